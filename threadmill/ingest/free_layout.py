@@ -1,0 +1,26 @@
+"""Exports whose elements ignore line boundaries, such as pretty-printed or minified files.
+
+XML forbids a raw ``<`` inside a value, so cutting the text at every ``<`` yields one tag per
+record. That keeps the read splittable, even for a terabyte on a single line, and each tag can then
+be judged like a line.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadmill.sources.raw_files import read_lines
+
+_ROW_END_TAG = r"^</row\s*>\s*\z"
+_WHOLE_COMMENT_OR_INSTRUCTION = r"(?s)^<(?:!--.*-->|\?.*\?>)\s*\z"
+_OPEN_ROW_TAG = r"(?s)^(<row(?:\s.*)?)(?<!/)>\s*\z"
+
+
+def read_tags(spark: SparkSession, path: str) -> DataFrame:
+    """UTF-8 documents of any layout as ``(line_id, line)``, with one tag in each line."""
+    tags = read_lines(spark, path, separator="<").where(~F.col("line").rlike(r"^\s*\z"))
+    tag = F.concat(F.lit("<"), "line")
+    return tags.where(~tag.rlike(_ROW_END_TAG) & ~tag.rlike(_WHOLE_COMMENT_OR_INSTRUCTION)).withColumn(
+        "line", F.regexp_replace(tag, _OPEN_ROW_TAG, "$1/>")
+    )
