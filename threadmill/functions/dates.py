@@ -48,19 +48,3 @@ def within_days(instant: Column, first_day: date, last_day: date) -> Column:
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` less ``start``, each first cut down to whole seconds: 0.9 s to 1.1 s gives 1."""
     return F.unix_seconds(end) - F.unix_seconds(start)
-
-
-def utc_text(instant: Column) -> Column:
-    """A timestamp written like ``2022-01-31 08:00:00.250000``, in UTC."""
-    seconds = F.unix_seconds(instant)
-    return F.when(
-        instant.isNotNull(),
-        F.format_string(
-            "%s %02d:%02d:%02d.%06d",
-            utc_day(instant).cast("string"),
-            F.floor(F.pmod(seconds, SECONDS_PER_DAY) / 3600),
-            F.floor(F.pmod(seconds, 3600) / 60),
-            F.pmod(seconds, 60),
-            F.pmod(F.unix_micros(instant), 1_000_000),
-        ),
-    )

@@ -2,34 +2,65 @@
 
 Spark's casts are generous: ``y`` is a boolean, ``2020`` a timestamp and ``1d`` a number. An export
 that holds such values is damaged, so these conversions give null for them.
+
+Everything here takes and returns SQL text. Jobs apply it to every column of every table, and a
+whole SQL expression reaches the JVM in one call, where ``Column`` objects take several per node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, TimestampType
+from collections.abc import Iterable
 
-from threadmill.functions.dates import utc_text
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, TimestampType
 
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
+def identifier(name: str) -> str:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_array(texts: Iterable[str]) -> str:
+    """A constant array of strings."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """The OR of some conditions; false if there are none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def parse_value(text: str, data_type: DataType) -> str:
     """``text`` as ``data_type``, or null if it does not fit. Times carry no zone and are read as UTC."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, BooleanType):
-        return F.when(text.isin("True", "False", "true", "false"), text.try_cast(data_type))
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     if isinstance(data_type, TimestampType):
-        return F.when(text.rlike(_ISO_TIME), F.concat(text, F.lit("Z")).try_cast(data_type))
+        return f"CASE WHEN {text} RLIKE {literal(_ISO_TIME)} THEN try_cast({text} || 'Z' AS timestamp_ltz) END"
     if isinstance(data_type, DoubleType):
         # Every number sorts between "+" and ":", which spares long prose the pattern.
-        return F.when(text.between("+", ":") & text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
-    return text.try_cast(data_type)
+        is_number = f"{text} >= '+' AND {text} < ':' AND {text} RLIKE {literal(_DECIMAL_NUMBER)}"
+        return f"CASE WHEN {is_number} THEN try_cast({text} AS double) END"
+    return f"try_cast({text} AS {data_type.simpleString()})"
 
 
-def as_text(value: Column, data_type: DataType) -> Column:
-    """The one spelling of a typed value, so that equal values have equal text."""
-    return utc_text(value) if isinstance(data_type, TimestampType) else value.cast("string")
+def as_text(value: str, data_type: DataType) -> str:
+    """A typed value as text. Times are written like ``2022-01-31 08:00:00.250000``, in UTC."""
+    if isinstance(data_type, TimestampType):
+        # Spelled out, because date_format would go through the session's time zone.
+        seconds = f"unix_seconds({value})"
+        parts = (
+            f"cast(date_from_unix_date(cast(floor({seconds} / 86400) AS int)) AS string), "
+            f"pmod({seconds}, 86400) div 3600, pmod({seconds}, 3600) div 60, pmod({seconds}, 60), "
+            f"pmod(unix_micros({value}), 1000000)"
+        )
+        return f"CASE WHEN {value} IS NOT NULL THEN format_string('%s %02d:%02d:%02d.%06d', {parts}) END"
+    return f"cast({value} AS string)"

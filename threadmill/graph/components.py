@@ -10,9 +10,10 @@ from threadmill.sources.workspace import materialize_and_measure
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """Every ``(source, target)`` edge and its reverse, from one scan."""
+    """Every ``(source, target)`` edge and its reverse, from one scan. Further columns are kept."""
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
+    others = edges.drop("source", "target").columns
+    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

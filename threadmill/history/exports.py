@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from threadmill.functions.values import literal, literal_array
 from threadmill.ingest import parsing
 from threadmill.operators.ranking import latest_per_key
 from threadmill.sources.line_archive import of_sources, run_dates_of
@@ -29,9 +30,7 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
     Typed values are compared, so attribute order, quoting and spelling do not matter, while null
     differs from the empty string. All tables of both dates take one scan and one shuffle.
     """
-
-    def of_source(expression: Callable[[TableSpec], Column]) -> Column:
-        return parsing.by_source(manifest, expression)
+    of_source = partial(parsing.by_source, manifest)
 
     def last_version(run_date: date) -> Column:
         return F.max_by("cells", F.when(F.col("run_date") == run_date, F.col("line_id")))
@@ -39,14 +38,14 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
     rows = (
         parsing.classify_sources(lines.where(F.col("run_date").isin(old, new)), manifest)
         .where(parsing.is_good())
-        .withColumn("id", of_source(lambda spec: parsing.typed_value(spec.fields_by_column["id"]).cast("string")))
-        .withColumn("cells", of_source(lambda spec: F.array(*map(_comparable, spec.raw_schema))))
+        .withColumn("id", of_source(lambda spec: f"string({parsing.typed_value(spec.fields_by_column['id'])})"))
+        .withColumn("cells", of_source(lambda spec: f"array({', '.join(map(_comparable, spec.raw_schema))})"))
         .where(F.col("id").isNotNull())
     )
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     changed_columns = F.filter(
-        of_source(lambda spec: F.lit(list(spec.column_names))),
+        of_source(lambda spec: literal_array(spec.column_names)),
         lambda _, index: (change == "changed") & ~before[index].eqNullSafe(after[index]),
     )
     return (
@@ -54,7 +53,7 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
         .agg(last_version(old).alias("before"), last_version(new).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(
-            of_source(lambda spec: F.lit(spec.table_name)).alias("table_name"),
+            of_source(lambda spec: literal(spec.table_name)).alias("table_name"),
             "id",
             change.alias("change"),
             changed_columns.alias("changed_columns"),
@@ -62,12 +61,12 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
     )
 
 
-def _comparable(field: StructField) -> Column:
-    """A short text that is equal just when the values are. Long texts are shuffled as their SHA-256."""
+def _comparable(field: StructField) -> str:
+    """SQL for a short text that is equal just when the values are. Long texts are shuffled as their SHA-256."""
     value = parsing.typed_value(field)
     if isinstance(field.dataType, StringType):
-        return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
-    return (F.unix_micros(value) if isinstance(field.dataType, TimestampType) else value).cast("string")
+        return f"if(octet_length({value}) < {_DIGEST_LENGTH}, {value}, sha2({value}, 256))"
+    return f"string(unix_micros({value}))" if isinstance(field.dataType, TimestampType) else f"string({value})"
 
 
 def merge_exports(lines: DataFrame, spec: TableSpec, path: str) -> DataFrame:

@@ -50,14 +50,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     A field gets the first of bigint, double, boolean and timestamp that all its non-empty values
     fit, or else string. Positions follow the order of the field names.
     """
-    value = F.col("value")
-    best_fit = F.when(value == "", None)
-    for index, data_type in enumerate(_CANDIDATE_TYPES):
-        best_fit = best_fit.when(parse_value(value, data_type).isNotNull(), index)
-
+    tests = " ".join(
+        f"WHEN {parse_value('value', data_type)} IS NOT NULL THEN {index}"
+        for index, data_type in enumerate(_CANDIDATE_TYPES)
+    )
     fits = (
         attribute_values(lines)
-        .withColumn("fit", best_fit)
+        .withColumn("fit", F.expr(f"CASE WHEN value = '' THEN NULL {tests} END"))
         .groupBy("source_name", "field")
         .agg(F.count("*").alias("count"), F.min("fit").alias("narrowest"), F.max("fit").alias("widest"))
     )
@@ -105,5 +104,5 @@ def retype_file(
     """
     types = {field.name: field.dataType for field in infer_raw_schema(spark, path)} | dict(casts)
     kept = sorted(types if keep_others else casts)
-    columns = [parsing.typed_value(StructField(name, types[name])).alias(name) for name in kept]
+    columns = [F.expr(parsing.typed_value(StructField(name, types[name]))).alias(name) for name in kept]
     return write_table(parsing.row_lines(read_lines(spark, path)).select(*columns), destination)

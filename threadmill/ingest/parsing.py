@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from threadmill.functions import xml
-from threadmill.functions.values import parse_value
-from threadmill.operators.frames import any_of, with_costly_column
+from threadmill.functions.values import any_of, identifier, literal, parse_value
+from threadmill.operators.frames import with_costly_column
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import Manifest, TableSpec
 
@@ -40,37 +40,29 @@ def row_lines(lines: DataFrame) -> DataFrame:
     return with_attributes(lines).where(F.col("attributes").isNotNull())
 
 
-def raw_value(field: StructField) -> Column:
-    """An attribute's decoded text; null if the row lacks it."""
-    return F.col("attributes")[field.name]
+def raw_value(field: StructField) -> str:
+    """SQL for an attribute's decoded text; null if the row lacks it."""
+    return f"attributes[{literal(field.name)}]"
 
 
-def typed_value(field: StructField) -> Column:
-    """An attribute as its declared type; null if the row lacks it or it does not fit."""
+def typed_value(field: StructField) -> str:
+    """SQL for an attribute as its declared type; null if the row lacks it or it does not fit."""
     return parse_value(raw_value(field), field.dataType)
 
 
-def is_misfit(field: StructField) -> Column:
-    """Whether the row has an attribute, but with a value that does not fit its type."""
-    return raw_value(field).isNotNull() & typed_value(field).isNull()
-
-
 def checked_fields(spec: TableSpec) -> list[StructField]:
     """The fields that a value can fail to fit; any text fits a string."""
     return [field for field in spec.raw_schema if not isinstance(field.dataType, StringType)]
 
 
-def by_source(manifest: Manifest, expression: Callable[[TableSpec], Column]) -> Column:
-    """The expression that belongs to each line's ``source_name``, so one scan serves all sources."""
-    first, *others = manifest
-    chosen = F.when(F.col("source_name") == first.source_name, expression(first))
-    for spec in others:
-        chosen = chosen.when(F.col("source_name") == spec.source_name, expression(spec))
-    return chosen
+def by_source(manifest: Manifest, sql: Callable[[TableSpec], str]) -> Column:
+    """The SQL expression that belongs to each line's ``source_name``, so one scan serves all sources."""
+    branches = " ".join(f"WHEN {literal(spec.source_name)} THEN {sql(spec)}" for spec in manifest)
+    return F.expr(f"CASE source_name {branches} END")
 
 
-def _has_misfit(spec: TableSpec) -> Column:
-    return any_of(is_misfit(field) for field in checked_fields(spec))
+def _has_misfit(spec: TableSpec) -> str:
+    return any_of(f"{raw_value(field)} IS NOT NULL AND {typed_value(field)} IS NULL" for field in checked_fields(spec))
 
 
 def _with_kind(lines: DataFrame, has_misfit: Column) -> DataFrame:
@@ -81,7 +73,7 @@ def _with_kind(lines: DataFrame, has_misfit: Column) -> DataFrame:
 
 def classify_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``attributes`` and ``kind`` to the lines of one source."""
-    return _with_kind(lines, _has_misfit(spec))
+    return _with_kind(lines, F.expr(_has_misfit(spec)))
 
 
 def classify_sources(lines: DataFrame, manifest: Manifest) -> DataFrame:
@@ -99,11 +91,11 @@ def is_bad() -> Column:
     return F.col("kind").isin(MISFIT, MALFORMED)
 
 
-def table_columns(spec: TableSpec) -> list[Column]:
-    """The typed, renamed columns of a line that has ``attributes``."""
-    return [typed_value(field).alias(name) for name, field in spec.fields_by_column.items()]
+def table_columns(spec: TableSpec) -> list[str]:
+    """SQL for the typed, renamed columns of a line that has ``attributes``."""
+    return [f"{typed_value(field)} AS {identifier(name)}" for name, field in spec.fields_by_column.items()]
 
 
 def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """One typed row per good line of one source, followed by the line's ``kept`` columns."""
-    return classify_file(lines, spec).where(is_good()).select(*table_columns(spec), *kept)
+    return classify_file(lines, spec).where(is_good()).selectExpr(*table_columns(spec), *kept)

@@ -69,7 +69,7 @@ def convert_export(spark: SparkSession, spec: TableSpec, root: str, run_date: da
     """Write the table and its quarantine, without yet marking the table as finished."""
     path = layout.raw_file(root, run_date, spec.source_name)
     lines = parsing.classify_file(_open_export(spark, path, options), spec)
-    good_row = F.when(parsing.is_good(), F.struct(*parsing.table_columns(spec)))
+    good_row = F.when(parsing.is_good(), F.expr(f"struct({', '.join(parsing.table_columns(spec))})"))
     bad_line = F.when(parsing.is_bad(), F.struct("line_id", F.col("kind").alias("reason"), "line"))
 
     # Parsing is the costly step, so it runs once for both outputs. The quarantine goes first:

@@ -6,13 +6,12 @@ All jobs take lines as ``(line_id, run_date, source_name, line)``, from the line
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import xml
-from threadmill.functions.values import parse_value
+from threadmill.functions.values import any_of, literal, literal_array, parse_value
 from threadmill.ingest import parsing
-from threadmill.operators.frames import any_of
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.raw_files import ends_with_root_tag
@@ -27,8 +26,8 @@ def account_for_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) ->
     ``missing_required`` counts the good lines that lack an attribute the manifest requires.
     """
 
-    def lacks_required(spec: TableSpec) -> Column:
-        return any_of(parsing.raw_value(field).isNull() for field in spec.raw_schema if not field.nullable)
+    def lacks_required(spec: TableSpec) -> str:
+        return any_of(f"{parsing.raw_value(field)} IS NULL" for field in spec.raw_schema if not field.nullable)
 
     return (
         parsing.classify_sources(lines, manifest)
@@ -68,7 +67,7 @@ def schema_drift(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataF
     declared = F.broadcast(declared)
     checked_types = {field.dataType for spec in manifest for field in parsing.checked_fields(spec)}
     misfit = any_of(
-        (F.col("data_type") == data_type.simpleString()) & parse_value(F.col("value"), data_type).isNull()
+        f"data_type = {literal(data_type.simpleString())} AND {parse_value('value', data_type)} IS NULL"
         for data_type in sorted(checked_types, key=str)
     )
     seen = (
@@ -76,13 +75,13 @@ def schema_drift(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataF
         .select(*FILE, F.explode("attributes").alias("field", "value"))
         .join(declared, ["source_name", "field"], "left")
         .groupBy(*FILE, "field")
-        .agg(F.count("*").alias("lines"), F.count_if(misfit).alias("misfits"))
+        .agg(F.count("*").alias("lines"), F.count_if(F.expr(misfit)).alias("misfits"))
     )
 
     # The marker's count is the file's number of rows. Handing it to every declared field of the
     # source also brings in the fields that no row has.
     is_marker = F.col("field") == xml.ROW_MARKER
-    declared_fields = parsing.by_source(manifest, lambda spec: F.lit(spec.raw_schema.names))
+    declared_fields = parsing.by_source(manifest, lambda spec: literal_array(spec.raw_schema.names))
     fields = (
         seen.withColumn("target", F.explode(F.when(is_marker, declared_fields).otherwise(F.array("field"))))
         .groupBy(*FILE, "target")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -20,16 +19,6 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The OR of some conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def distinct_names(names: Iterable[str]) -> tuple[str, ...]:
     """Make names from data usable as columns: underscores are added to one that is empty or, ignoring case, taken."""
     taken = {""}

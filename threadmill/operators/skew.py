@@ -16,19 +16,19 @@ HOT_KEY_ROWS = 100_000
 _SALTS_PER_PARTITION = 4
 
 
-def most_frequent(value: Column, how_many: int, tracked: int = 10_000) -> Column:
-    """Aggregate: the most frequent non-null values as an array of ``(item, count)``.
+def most_frequent(value: str, how_many: int, tracked: int = 10_000) -> str:
+    """SQL aggregate: the most frequent values, null among them, as an array of ``(item, count)``.
 
-    The counts come from a mergeable sketch of fixed size and exceed the true ones by at most
-    ``3 / tracked`` of all rows.
+    The counts come from a mergeable sketch of fixed size and are off by at most ``3 / tracked`` of
+    all rows.
     """
-    return F.call_function("approx_top_k", value, F.lit(how_many), F.lit(tracked))
+    return f"approx_top_k({value}, {how_many}, {tracked})"
 
 
 def hot_keys_of(key: str) -> Column:
-    """Aggregate: the array of a column's hot values, at most :data:`MAX_HOT_KEYS` of them."""
-    frequent = most_frequent(F.col(key), MAX_HOT_KEYS)
-    return F.filter(frequent, lambda entry: entry["item"].isNotNull() & (entry["count"] >= HOT_KEY_ROWS))["item"]
+    """Aggregate: the array of a column's hot values, at most :data:`MAX_HOT_KEYS`. Null can be one."""
+    frequent = most_frequent(key, MAX_HOT_KEYS)
+    return F.expr(f"filter({frequent}, entry -> entry.count >= {HOT_KEY_ROWS}).item")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -59,7 +59,7 @@ def lookup_join(
 
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(columns[0]).isin(*hot_keys)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    own_salt = F.when(is_hot | F.isnull(columns[0]), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [*columns, "_salt"], how)
     return salted.drop("_salt")

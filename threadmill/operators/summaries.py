@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField
 
-from threadmill.functions.values import as_text, parse_value
-from threadmill.operators.frames import column_named
+from threadmill.functions.values import as_text, identifier, literal, parse_value
 
-# 2**14 registers give a standard error of 0.8% for 8 KB a sketch.
+# 2**14 registers give a standard error of 0.8% for 16 KB a sketch.
 SKETCH_PRECISION = 14
 
-Statistics = Callable[[Column, DataType], Iterable[Column]]
+Statistics = Callable[[str, DataType], Mapping[str, str]]
 
 
 def per_column(rows: DataFrame, statistics: Statistics) -> DataFrame:
-    """``column_name`` and the named aggregates that ``statistics`` gives for each column."""
-    summaries = [
-        F.struct(F.lit(field.name).alias("column_name"), *statistics(column_named(field.name), field.dataType))
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    """``column_name`` and the named SQL aggregates that ``statistics`` gives for a column and its type."""
+
+    def summary(field: StructField) -> str:
+        aggregates = statistics(identifier(field.name), field.dataType)
+        named = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
+        return f"struct({literal(field.name)} AS column_name, {named})"
+
+    summaries = ", ".join(map(summary, rows.schema))
+    return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
 def summarize(rows: DataFrame, *, numbers_in_text: bool) -> DataFrame:
@@ -33,42 +34,40 @@ def summarize(rows: DataFrame, *, numbers_in_text: bool) -> DataFrame:
     columns and, with ``numbers_in_text``, of the strings that read as decimal numbers.
     """
 
-    def statistics(column: Column, data_type: DataType) -> list[Column]:
-        mean = stddev = F.lit(None).cast("double")
+    def statistics(column: str, data_type: DataType) -> dict[str, str]:
+        number = None
         if isinstance(data_type, NumericType):
-            mean, stddev = F.avg(column), F.stddev_samp(column)
+            number = f"double({column})"
         elif numbers_in_text and isinstance(data_type, StringType):
             number = parse_value(column, DoubleType())
-            mean, stddev = F.avg(number), F.stddev_samp(number)
-        return [
-            F.count(column).alias("count"),
-            mean.alias("mean"),
-            stddev.alias("stddev"),
-            as_text(F.min(column), data_type).alias("min"),
-            as_text(F.max(column), data_type).alias("max"),
-        ]
+        return {
+            "count": f"count({column})",
+            "mean": f"avg({number})" if number else "double(NULL)",
+            "stddev": f"stddev_samp({number})" if number else "double(NULL)",
+            "min": as_text(f"min({column})", data_type),
+            "max": as_text(f"max({column})", data_type),
+        }
 
     return per_column(rows, statistics)
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:
     """``(column_name, null_count)``. An empty string is not null."""
-    all_rows = F.count("*")
-    return per_column(rows, lambda column, _: [(all_rows - F.count(column)).alias("null_count")])
+    return per_column(rows, lambda column, _: {"null_count": f"count(*) - count({column})"})
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values."""
+def distinct_sketch(value: str) -> str:
+    """SQL aggregate: a mergeable HyperLogLog sketch of the non-null values."""
     # The sketch takes few types and skips empty strings, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """``(column_name, non_null_count, distinct_estimate)``, without shuffling any values."""
     return per_column(
         rows,
-        lambda column, _: [
-            F.count(column).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_estimate"),
-        ],
+        lambda column, _: {
+            "non_null_count": f"count({column})",
+            "distinct_estimate": f"hll_sketch_estimate({distinct_sketch(column)})",
+        },
     )

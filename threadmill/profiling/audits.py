@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.posts import DOWN_VOTE, UP_VOTE, is_answer, is_vote
+from threadmill.functions.values import literal_array
 from threadmill.operators import summaries
 from threadmill.operators.frames import union_all, union_labelled
 from threadmill.profiling.tables import Tables
@@ -173,5 +174,5 @@ def compare_profiles(source: Tables, written: Tables) -> DataFrame:
 
 def _typed_summary(rows: DataFrame) -> DataFrame:
     names, types = zip(*rows.dtypes)
-    type_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(types)))
-    return summaries.summarize(rows, numbers_in_text=False).withColumn("type", type_of[F.col("column_name")])
+    type_of = f"map_from_arrays({literal_array(names)}, {literal_array(types)})"
+    return summaries.summarize(rows, numbers_in_text=False).selectExpr("*", f"{type_of}[column_name] AS type")

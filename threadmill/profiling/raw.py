@@ -24,7 +24,7 @@ def profile_attributes(lines: DataFrame) -> DataFrame:
     value, number, integer = F.col("value"), F.col("number"), F.col("integer")
     values = (
         attribute_values(lines)
-        .withColumn("number", parse_value(value, DoubleType()))
+        .withColumn("number", F.expr(parse_value("value", DoubleType())))
         .withColumn("integer", F.when(number.isNotNull() & value.rlike(_INTEGER), value.try_cast("decimal(38, 0)")))
     )
     # With a set among the aggregates Spark hashes the groups; with text extremes alone it would

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from threadmill.functions.values import identifier, literal_array
 from threadmill.operators import summaries
-from threadmill.operators.frames import column_named, union_labelled
+from threadmill.operators.frames import union_labelled
 from threadmill.operators.skew import most_frequent
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest
 
@@ -30,8 +31,8 @@ def summary_profile(tables: Tables) -> DataFrame:
     """
 
     def describe(rows: DataFrame) -> DataFrame:
-        described = [column_named(f.name) for f in rows.schema if isinstance(f.dataType, (NumericType, StringType))]
-        return summaries.summarize(rows.select(*described), numbers_in_text=True)
+        described = [identifier(f.name) for f in rows.schema if isinstance(f.dataType, (NumericType, StringType))]
+        return summaries.summarize(rows.selectExpr(*described), numbers_in_text=True)
 
     return union_labelled({name: describe(rows) for name, rows in tables.items()})
 
@@ -41,7 +42,7 @@ def null_profile(tables: Tables, manifest: Manifest = FORUM_MANIFEST) -> DataFra
     required_columns = {spec.table_name: spec.required_columns for spec in manifest}
     counts = {
         name: summaries.count_nulls(rows).withColumn(
-            "required", F.col("column_name").isin(required_columns.get(name, []))
+            "required", F.expr(f"array_contains({literal_array(required_columns.get(name, []))}, column_name)")
         )
         for name, rows in tables.items()
     }
@@ -66,10 +67,10 @@ def frequent_values(tables: Tables, columns: Sequence[str], share: float = 0.002
     def sketch(rows: DataFrame) -> DataFrame:
         return summaries.per_column(
             rows.select(*columns),
-            lambda column, _: [
-                F.count(column).alias("filled"),
-                most_frequent(column, math.ceil(2 / share) + 1, tracked).alias("frequent"),
-            ],
+            lambda column, _: {
+                "filled": f"count({column})",
+                "frequent": most_frequent(column, math.ceil(2 / share) + 1, tracked),
+            },
         )
 
     return (

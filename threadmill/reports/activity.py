@@ -78,7 +78,7 @@ def estimate_active_users(posts: DataFrame, comments: DataFrame, history: DataFr
         ]
     ).dropna()
     monthly = actions.groupBy(utc_month("creation_date").alias("month")).agg(
-        distinct_sketch(F.col("user_id")).alias("users")
+        F.expr(distinct_sketch("user_id")).alias("users")
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     return (

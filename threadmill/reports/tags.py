@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.dates import utc_day, utc_year, within_days
 from threadmill.functions.posts import tag_list
-from threadmill.operators.frames import column_named, distinct_names
+from threadmill.functions.values import identifier
+from threadmill.operators.frames import distinct_names
 
 TOP_LIST_LENGTH = 15
 LEADING_TAGS = 5
@@ -83,7 +84,7 @@ def tags_by_year(posts: DataFrame, names: list[str]) -> DataFrame:
 
 def in_numbered_columns(by_year: DataFrame, names: list[str], slots: int = LEADING_TAGS) -> DataFrame:
     """:func:`tags_by_year` under a schema that does not depend on the data: ``tag_1, count_1, tag_2, ...``."""
-    filled = [(F.lit(name), column_named(column)) for name, column in zip(names, by_year.columns[1:])]
+    filled = [(F.lit(name), F.col(identifier(column))) for name, column in zip(names, by_year.columns[1:])]
     empty = [(F.lit(None).cast("string"), F.lit(None).cast("bigint"))] * (slots - len(filled))
     columns = []
     for slot, (tag, count) in enumerate(filled + empty, start=1):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from threadmill.functions.values import literal
 from threadmill.ingest import parsing
 from threadmill.operators.frames import union_all, union_labelled
 from threadmill.session import run_concurrently
@@ -39,7 +40,7 @@ class StreamingIngest(LiveTable):
 
         def append_table(spec: TableSpec) -> None:
             good = lines.where((F.col("source_name") == spec.source_name) & parsing.is_good())
-            append(good.select(*parsing.table_columns(spec), "run_date"), self._path_of(spec))
+            append(good.selectExpr(*parsing.table_columns(spec), "run_date"), self._path_of(spec))
 
         lines.persist(StorageLevel.DISK_ONLY)
         try:
@@ -62,7 +63,7 @@ class StreamingIngest(LiveTable):
             spec.table_name: self.table(spec).select("run_date", F.col("id").cast("string"), F.lit(parsing.GOOD).alias("kind"))
             for spec in self.manifest
         }
-        table_name = parsing.by_source(self.manifest, lambda spec: F.lit(spec.table_name))
+        table_name = parsing.by_source(self.manifest, lambda spec: literal(spec.table_name))
         others = self._set_aside().select(table_name.alias("table_name"), "run_date", "kind")
         return (
             union_all([union_labelled(ids), others])
