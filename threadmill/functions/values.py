@@ -13,8 +13,8 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, TimestampType
 
-_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL_NUMBER = r"^[+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def identifier(name: str) -> str:
@@ -27,40 +27,46 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def literal_list(texts: Iterable[str]) -> str:
+    """String constants in brackets, as ``IN`` takes them."""
+    return f"({', '.join(map(literal, texts))})"
+
+
 def literal_array(texts: Iterable[str]) -> str:
     """A constant array of strings."""
-    return f"array({', '.join(map(literal, texts))})"
+    return f"cast(array{literal_list(texts)} AS array<string>)"
+
 
+def is_integer(text: str) -> str:
+    """Whether a text is a decimal integer, of any size."""
+    return _is_number(text, _INTEGER)
 
-def any_of(conditions: Iterable[str]) -> str:
-    """The OR of some conditions; false if there are none."""
-    return f"({' OR '.join(conditions) or 'false'})"
+
+def _is_number(text: str, pattern: str) -> str:
+    # Every number sorts between "+" and ":", which spares prose the pattern.
+    return f"({text} >= '+' AND {text} < ':' AND {text} RLIKE {literal(pattern)})"
 
 
 def parse_value(text: str, data_type: DataType) -> str:
     """``text`` as ``data_type``, or null if it does not fit. Times carry no zone and are read as UTC."""
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, BooleanType):
-        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    if isinstance(data_type, TimestampType):
-        return f"CASE WHEN {text} RLIKE {literal(_ISO_TIME)} THEN try_cast({text} || 'Z' AS timestamp_ltz) END"
-    if isinstance(data_type, DoubleType):
-        # Every number sorts between "+" and ":", which spares long prose the pattern.
-        is_number = f"{text} >= '+' AND {text} < ':' AND {text} RLIKE {literal(_DECIMAL_NUMBER)}"
-        return f"CASE WHEN {is_number} THEN try_cast({text} AS double) END"
-    return f"try_cast({text} AS {data_type.simpleString()})"
+    match data_type:
+        case StringType():
+            return text
+        case BooleanType():
+            return f"CASE WHEN {text} IN ('True', 'true') THEN true WHEN {text} IN ('False', 'false') THEN false END"
+        case TimestampType():
+            # The cast takes a zone only after the seconds, so with the "T" this asks for a full date and time.
+            return f"CASE WHEN substr({text}, 11, 1) = 'T' THEN try_cast({text} || ' Z' AS timestamp_ltz) END"
+        case DoubleType():
+            return f"CASE WHEN {_is_number(text, _DECIMAL_NUMBER)} THEN try_cast({text} AS double) END"
+        case _:
+            return f"try_cast({text} AS {data_type.simpleString()})"
 
 
 def as_text(value: str, data_type: DataType) -> str:
     """A typed value as text. Times are written like ``2022-01-31 08:00:00.250000``, in UTC."""
     if isinstance(data_type, TimestampType):
-        # Spelled out, because date_format would go through the session's time zone.
-        seconds = f"unix_seconds({value})"
-        parts = (
-            f"cast(date_from_unix_date(cast(floor({seconds} / 86400) AS int)) AS string), "
-            f"pmod({seconds}, 86400) div 3600, pmod({seconds}, 3600) div 60, pmod({seconds}, 60), "
-            f"pmod(unix_micros({value}), 1000000)"
-        )
-        return f"CASE WHEN {value} IS NOT NULL THEN format_string('%s %02d:%02d:%02d.%06d', {parts}) END"
+        # Unlike date_format, to_csv can be given a zone other than the session's.
+        options = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC')"
+        return f"CASE WHEN {value} IS NOT NULL THEN to_csv(struct({value}), {options}) END"
     return f"cast({value} AS string)"

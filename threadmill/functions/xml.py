@@ -41,9 +41,8 @@ def row_attributes(line: Column) -> Column:
     attributes it was not told about. It fills a map only for a nested element with a child, which
     is why the row is wrapped and given one.
     """
-    document = F.concat(
-        F.lit("<line>"), F.regexp_substr(line, F.lit(_ROW_TAG_HEAD)), F.lit(f"><{ROW_MARKER}/></row></line>")
-    )
+    head = F.regexp_extract(line, _ROW_TAG_HEAD, 0)
+    document = F.concat(F.lit("<line>"), head, F.lit(f"><{ROW_MARKER}/></row></line>"))
     parsed = F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)
     return F.when(F.is_valid_utf8(line), parsed["row"])
 

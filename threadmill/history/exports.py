@@ -12,9 +12,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
-from threadmill.functions.values import literal, literal_array
+from threadmill.functions.values import literal, literal_array, parse_value
 from threadmill.ingest import parsing
 from threadmill.operators.ranking import latest_per_key
 from threadmill.sources.line_archive import of_sources, run_dates_of
@@ -39,7 +39,7 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
         parsing.classify_sources(lines.where(F.col("run_date").isin(old, new)), manifest)
         .where(parsing.is_good())
         .withColumn("id", of_source(lambda spec: f"string({parsing.typed_value(spec.fields_by_column['id'])})"))
-        .withColumn("cells", of_source(lambda spec: f"array({', '.join(map(_comparable, spec.raw_schema))})"))
+        .withColumn("cells", of_source(_comparable_cells))
         .where(F.col("id").isNotNull())
     )
     before, after = F.col("before"), F.col("after")
@@ -61,12 +61,20 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
     )
 
 
-def _comparable(field: StructField) -> str:
-    """SQL for a short text that is equal just when the values are. Long texts are shuffled as their SHA-256."""
-    value = parsing.typed_value(field)
-    if isinstance(field.dataType, StringType):
-        return f"if(octet_length({value}) < {_DIGEST_LENGTH}, {value}, sha2({value}, 256))"
-    return f"string(unix_micros({value}))" if isinstance(field.dataType, TimestampType) else f"string({value})"
+def _comparable_cells(spec: TableSpec) -> str:
+    """SQL for a row's values as short texts that are equal just when the values are.
+
+    A long text is replaced by its SHA-256, so post bodies are not shuffled.
+    """
+
+    def comparable(data_type: DataType) -> str:
+        value = parse_value("attributes[field]", data_type)
+        if isinstance(data_type, StringType):
+            return f"if(octet_length({value}) < {_DIGEST_LENGTH}, {value}, sha2({value}, 256))"
+        return f"string(unix_micros({value}))" if isinstance(data_type, TimestampType) else f"string({value})"
+
+    cell = parsing.by_declared_type(spec, "field", comparable)
+    return f"transform({literal_array(spec.raw_schema.names)}, field -> {cell})"
 
 
 def merge_exports(lines: DataFrame, spec: TableSpec, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from threadmill.functions import xml
-from threadmill.functions.values import parse_value
+from threadmill.functions.values import is_integer, parse_value
 from threadmill.ingest import parsing
 from threadmill.operators.frames import distinct_names
 from threadmill.sources.manifest import WORD_BOUNDARY, Manifest, TableSpec, snake_case
@@ -44,16 +44,19 @@ def with_missing_counts(per_field: DataFrame) -> DataFrame:
     return per_field.withColumn("null_count", source_rows - F.col("count")).where(~is_marker)
 
 
+def _fits(data_type: DataType) -> str:
+    fits = f"{parse_value('value', data_type)} IS NOT NULL"
+    # A cast that fails costs an exception, and most values are not integers.
+    return f"{is_integer('value')} AND {fits}" if data_type == LongType() else fits
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """``(source_name, field, position, data_type, nullable, column_name)`` from all rows, unsampled.
 
     A field gets the first of bigint, double, boolean and timestamp that all its non-empty values
     fit, or else string. Positions follow the order of the field names.
     """
-    tests = " ".join(
-        f"WHEN {parse_value('value', data_type)} IS NOT NULL THEN {index}"
-        for index, data_type in enumerate(_CANDIDATE_TYPES)
-    )
+    tests = " ".join(f"WHEN {_fits(data_type)} THEN {index}" for index, data_type in enumerate(_CANDIDATE_TYPES))
     fits = (
         attribute_values(lines)
         .withColumn("fit", F.expr(f"CASE WHEN value = '' THEN NULL {tests} END"))

@@ -12,14 +12,15 @@ Missing and unknown attributes never make a line bad. Nothing here shuffles.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import DataType, StructField
 
 from threadmill.functions import xml
-from threadmill.functions.values import any_of, identifier, literal, parse_value
+from threadmill.functions.values import identifier, literal, literal_list, parse_value
 from threadmill.operators.frames import with_costly_column
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import Manifest, TableSpec
@@ -40,19 +41,14 @@ def row_lines(lines: DataFrame) -> DataFrame:
     return with_attributes(lines).where(F.col("attributes").isNotNull())
 
 
-def raw_value(field: StructField) -> str:
-    """SQL for an attribute's decoded text; null if the row lacks it."""
-    return f"attributes[{literal(field.name)}]"
-
-
 def typed_value(field: StructField) -> str:
     """SQL for an attribute as its declared type; null if the row lacks it or it does not fit."""
-    return parse_value(raw_value(field), field.dataType)
+    return parse_value(f"attributes[{literal(field.name)}]", field.dataType)
 
 
-def checked_fields(spec: TableSpec) -> list[StructField]:
-    """The fields that a value can fail to fit; any text fits a string."""
-    return [field for field in spec.raw_schema if not isinstance(field.dataType, StringType)]
+def table_columns(spec: TableSpec) -> list[str]:
+    """SQL for the typed, renamed columns of a line that has ``attributes``."""
+    return [f"{typed_value(field)} AS {identifier(name)}" for name, field in spec.fields_by_column.items()]
 
 
 def by_source(manifest: Manifest, sql: Callable[[TableSpec], str]) -> Column:
@@ -61,24 +57,39 @@ def by_source(manifest: Manifest, sql: Callable[[TableSpec], str]) -> Column:
     return F.expr(f"CASE source_name {branches} END")
 
 
-def _has_misfit(spec: TableSpec) -> str:
-    return any_of(f"{raw_value(field)} IS NOT NULL AND {typed_value(field)} IS NULL" for field in checked_fields(spec))
+def by_declared_type(spec: TableSpec, field_name: str, sql: Callable[[DataType], str]) -> str:
+    """The SQL that belongs to the declared type of the field named by ``field_name``; null if it is unknown.
 
+    This is for loops over a row's attributes. Spelling a check out for each of dozens of fields
+    would generate a Java method too large for the JIT compiler, and run several times slower.
+    """
+    names = defaultdict(list)
+    for field in spec.raw_schema:
+        names[field.dataType].append(field.name)
+    branches = (f"WHEN {field_name} IN {literal_list(names[data_type])} THEN {sql(data_type)}" for data_type in names)
+    return f"CASE {' '.join(branches)} END"
 
-def _with_kind(lines: DataFrame, has_misfit: Column) -> DataFrame:
-    not_a_row = F.when(xml.is_frame(F.col("line")), FRAME).otherwise(MALFORMED)
-    kind = F.when(F.col("attributes").isNull(), not_a_row).when(has_misfit, MISFIT).otherwise(GOOD)
-    return with_costly_column(with_attributes(lines), "kind", kind)
+
+def misfit_fields(spec: TableSpec) -> str:
+    """SQL for the array of a row's fields whose values do not fit their declared types."""
+    is_misfit = by_declared_type(spec, "field", lambda data_type: f"{parse_value('value', data_type)} IS NULL")
+    return f"map_keys(map_filter(attributes, (field, value) -> {is_misfit} <=> true))"
 
 
 def classify_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``attributes`` and ``kind`` to the lines of one source."""
-    return _with_kind(lines, F.expr(_has_misfit(spec)))
+    return _with_kind(lines, F.expr(misfit_fields(spec)))
 
 
 def classify_sources(lines: DataFrame, manifest: Manifest) -> DataFrame:
     """Add ``attributes`` and ``kind`` to lines of mixed sources, leaving out those the manifest lacks."""
-    return _with_kind(of_sources(lines, manifest), by_source(manifest, _has_misfit))
+    return _with_kind(of_sources(lines, manifest), by_source(manifest, misfit_fields))
+
+
+def _with_kind(lines: DataFrame, misfits: Column) -> DataFrame:
+    not_a_row = F.when(xml.is_frame(F.col("line")), FRAME).otherwise(MALFORMED)
+    kind = F.when(F.col("attributes").isNull(), not_a_row).when(F.size(misfits) > 0, MISFIT).otherwise(GOOD)
+    return with_attributes(lines).withColumn("kind", kind)
 
 
 def is_good() -> Column:
@@ -91,11 +102,6 @@ def is_bad() -> Column:
     return F.col("kind").isin(MISFIT, MALFORMED)
 
 
-def table_columns(spec: TableSpec) -> list[str]:
-    """SQL for the typed, renamed columns of a line that has ``attributes``."""
-    return [f"{typed_value(field)} AS {identifier(name)}" for name, field in spec.fields_by_column.items()]
-
-
 def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """One typed row per good line of one source, followed by the line's ``kept`` columns."""
     return classify_file(lines, spec).where(is_good()).selectExpr(*table_columns(spec), *kept)

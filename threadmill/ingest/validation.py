@@ -6,29 +6,34 @@ All jobs take lines as ``(line_id, run_date, source_name, line)``, from the line
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions import xml
-from threadmill.functions.values import any_of, literal, literal_array, parse_value
+from threadmill.functions.values import literal_array
 from threadmill.ingest import parsing
 from threadmill.sources.line_archive import of_sources
-from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
+from threadmill.sources.manifest import FORUM_MANIFEST, Manifest
 from threadmill.sources.raw_files import ends_with_root_tag
-from threadmill.sources.tables import small_table, write_table
+from threadmill.sources.tables import write_table
 
 FILE = ("run_date", "source_name")
 
 
+def _required_fields(manifest: Manifest) -> Column:
+    return parsing.by_source(manifest, lambda spec: literal_array(f.name for f in spec.raw_schema if not f.nullable))
+
+
+def _optional_fields(manifest: Manifest) -> Column:
+    return parsing.by_source(manifest, lambda spec: literal_array(f.name for f in spec.raw_schema if f.nullable))
+
+
 def account_for_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
     """Per file: how many lines of each kind it has, and whether it is complete.
 
     ``missing_required`` counts the good lines that lack an attribute the manifest requires.
     """
-
-    def lacks_required(spec: TableSpec) -> str:
-        return any_of(f"{parsing.raw_value(field)} IS NULL" for field in spec.raw_schema if not field.nullable)
-
+    lacks_required = F.exists(_required_fields(manifest), lambda field: F.col("attributes")[field].isNull())
     return (
         parsing.classify_sources(lines, manifest)
         .groupBy(*FILE)
@@ -37,20 +42,21 @@ def account_for_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) ->
             F.count_if(F.col("kind") == parsing.FRAME).alias("frame_lines"),
             F.count_if(parsing.is_good()).alias("good_lines"),
             F.count_if(parsing.is_bad()).alias("bad_lines"),
-            F.count_if(parsing.is_good() & parsing.by_source(manifest, lacks_required)).alias("missing_required"),
-            ends_with_root_tag(F.col("line_id"), F.col("line")).alias("complete"),
+            F.count_if(parsing.is_good() & lacks_required).alias("missing_required"),
+            ends_with_root_tag().alias("complete"),
         )
     )
 
 
-def quarantined(classified: DataFrame) -> DataFrame:
-    """The bad ones among classified lines, unchanged, with the ``reason``: malformed or misfit."""
+def bad_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
+    """The lines that cannot be loaded, unchanged, with the ``reason``: malformed or misfit."""
+    classified = parsing.classify_sources(lines, manifest)
     return classified.where(parsing.is_bad()).select("line_id", *FILE, F.col("kind").alias("reason"), "line")
 
 
 def quarantine_bad_lines(lines: DataFrame, path: str, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
-    """Write every line that cannot be loaded to a table divided by file, replacing earlier output."""
-    return write_table(quarantined(parsing.classify_sources(lines, manifest)), path, partition_by=FILE)
+    """Write the :func:`bad_lines` to a table divided by file, in place of earlier output, and return it."""
+    return write_table(bad_lines(lines, manifest), path, partition_by=FILE)
 
 
 def schema_drift(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
@@ -58,50 +64,38 @@ def schema_drift(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataF
 
     The issues are ``unknown`` (the manifest lacks the attribute), ``misfit`` (a value does not fit
     its type), ``missing_required`` and ``never_present`` (an optional attribute that no row has).
+
+    Rows are first counted by their shape: the fields they have and those that misfit. A file of
+    any length has few shapes, and only these are compared with the manifest.
     """
-    declared = small_table(
-        lines.sparkSession,
-        [(s.source_name, f.name, f.dataType.simpleString(), not f.nullable) for s in manifest for f in s.raw_schema],
-        "source_name string, field string, data_type string, required boolean",
-    )
-    declared = F.broadcast(declared)
-    checked_types = {field.dataType for spec in manifest for field in parsing.checked_fields(spec)}
-    misfit = any_of(
-        f"data_type = {literal(data_type.simpleString())} AND {parse_value('value', data_type)} IS NULL"
-        for data_type in sorted(checked_types, key=str)
-    )
-    seen = (
+    shapes = (
         parsing.row_lines(of_sources(lines, manifest))
-        .select(*FILE, F.explode("attributes").alias("field", "value"))
-        .join(declared, ["source_name", "field"], "left")
-        .groupBy(*FILE, "field")
-        .agg(F.count("*").alias("lines"), F.count_if(F.expr(misfit)).alias("misfits"))
-    )
-
-    # The marker's count is the file's number of rows. Handing it to every declared field of the
-    # source also brings in the fields that no row has.
-    is_marker = F.col("field") == xml.ROW_MARKER
-    declared_fields = parsing.by_source(manifest, lambda spec: literal_array(spec.raw_schema.names))
-    fields = (
-        seen.withColumn("target", F.explode(F.when(is_marker, declared_fields).otherwise(F.array("field"))))
-        .groupBy(*FILE, "target")
-        .agg(
-            F.sum(F.when(is_marker, F.col("lines")).otherwise(0)).alias("file_rows"),
-            F.sum(F.when(is_marker, 0).otherwise(F.col("lines"))).alias("present"),
-            F.sum("misfits").alias("misfits"),
+        .groupBy(
+            *FILE,
+            F.map_keys("attributes").alias("fields"),
+            parsing.by_source(manifest, parsing.misfit_fields).alias("misfits"),
         )
-        .withColumnRenamed("target", "field")
-        .join(declared, ["source_name", "field"], "left")
+        .count()
     )
-    required, present, file_rows = F.col("required"), F.col("present"), F.col("file_rows")
-    issues = {
-        "unknown": F.when(required.isNull(), present),
+    required, optional = _required_fields(manifest), _optional_fields(manifest)
+    fields_by_issue = {
+        "unknown": F.array_except("fields", F.concat(required, optional)),
         "misfit": F.col("misfits"),
-        "missing_required": F.when(required, file_rows - present),
-        "never_present": F.when(~required & (present == 0), file_rows),
+        "missing_required": F.array_except(required, "fields"),
+        "never_present": F.array_except(optional, "fields"),
     }
+    findings = (
+        shapes.withColumns(fields_by_issue)
+        .unpivot([*FILE, "count"], list(fields_by_issue), "issue", "affected")
+        .withColumn("field", F.explode("affected"))
+        .groupBy(*FILE, "field", "issue")
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+    # The marker is an unknown field of every row, so the greatest count of a file is its number of rows.
+    in_every_row = F.col("row_count") == F.max("row_count").over(Window.partitionBy(*FILE))
     return (
-        fields.withColumns({"attribute": xml.attribute_name("field"), **issues})
-        .unpivot([*FILE, "attribute"], list(issues), "issue", "row_count")
-        .where(F.col("row_count") > 0)
+        findings.withColumn("holds", (F.col("issue") != "never_present") | in_every_row)
+        .where(F.col("holds") & (F.col("field") != xml.ROW_MARKER))
+        .select(*FILE, xml.attribute_name("field").alias("attribute"), "issue", "row_count")
     )

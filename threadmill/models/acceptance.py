@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +35,14 @@ def predict_acceptance(posts: DataFrame, users: DataFrame, cutoff: date) -> Data
     if successes in (0, seen):
         return _predictions(questions, F.lit(base_rate))
 
-    examples = materialize(_examples(questions, users, base_rate)).withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("accepted").cast("double")}
+    examples = materialize(_examples(questions, users, base_rate))
+    labelled = examples.where("training").select(
+        array_to_vector(F.col("features")).alias("features"), F.col("accepted").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=_RIDGE).fit(examples.where("training"))
-    return _predictions(model.transform(examples), vector_to_array(F.col("probability"))[1])
+    model = LogisticRegression(regParam=_RIDGE).fit(labelled)
+    # Scored as an expression: the model object holds on to its session and cannot be sent to tasks.
+    terms = (weight * F.col("features")[index] for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return _predictions(examples, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def _predictions(questions: DataFrame, probability: Column) -> DataFrame:

@@ -60,8 +60,9 @@ def find_run_dates(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
 
 
-def ends_with_root_tag(line_id: Column, line: Column) -> Column:
+def ends_with_root_tag() -> Column:
     """Aggregate over a file's lines: whether the last one that is not blank closes the root element."""
+    line_id, line = F.col("line_id"), F.col("line")
     last_content = F.max(F.when(~xml.is_blank(line), line_id))
     last_closing = F.max(F.when(xml.is_closing_root_tag(line), line_id))
     return F.coalesce(last_content == last_closing, F.lit(False))
@@ -83,4 +84,4 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         last_piece = f"{path}/{max(pieces, key=lambda name: (len(name), name))}"
     if _ENDS_WITH_ROOT_TAG.search(filesystem.read_tail(spark, last_piece, _TAIL_BYTES)):
         return True
-    return read_lines(spark, path).agg(ends_with_root_tag(F.col("line_id"), F.col("line"))).first()[0]
+    return read_lines(spark, path).agg(ends_with_root_tag()).first()[0]
