@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.graph.components import both_directions
+from threadmill.graph.edges import both_directions
 from threadmill.operators.frames import union_all
 from threadmill.operators.skew import hot_keys_of, lookup_join
 from threadmill.sources.workspace import materialize_and_measure
@@ -53,13 +53,15 @@ def _best_moves(
 ) -> DataFrame:
     """Each node's next community, and its part in the ``modularity`` of the division before the move."""
     degree, volume, at_home = F.col("degree").cast("double"), F.col("volume"), F.col("community") == F.col("home")
+    neighbours = members.select(F.col("node").alias("target"), "community")
     ties = (
-        lookup_join(arcs.drop("degree"), members.select(F.col("node").alias("target"), "community"), "target", hot_keys=hubs)
+        lookup_join(arcs.drop("degree"), neighbours, "target", hot_keys=hubs)
         .groupBy(F.col("source").alias("node"), "community")
         .agg(F.zeroifnull(F.sum("weight")).alias("tie"))
     )
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = lookup_join(ties, members.select("node", "degree", F.col("community").alias("home")), "node", hot_keys=hubs)
+    homes = members.select("node", "degree", F.col("community").alias("home"))
+    options = lookup_join(ties, homes, "node", hot_keys=hubs)
     options = lookup_join(options, volumes, "community", hot_keys=[*hubs, *crowded])
     if uphill_only:
         # While all nodes are alone, two of them would otherwise just trade places.

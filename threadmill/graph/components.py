@@ -2,55 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.graph.edges import simple
 from threadmill.operators.skew import hot_keys_of, lookup_join
 from threadmill.sources.workspace import materialize_and_measure
 
-
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Every ``(source, target)`` edge and its reverse, from one scan. Further columns are kept."""
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    others = edges.drop("source", "target").columns
-    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
+_ENDS = ("source", "target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for both ends of all ``(source, target)`` edges, directions ignored.
+    """``(node, component, size)`` for both ends of all edges between 64-bit ids, directions ignored.
 
-    A component is named after its smallest node. In each step every node moves to the
-    best-ranked node of its neighbourhood, under a ranking that is hashed afresh. That removes a
-    constant share of the nodes whatever the graph's shape, so even a long chain takes a
-    logarithmic number of steps, each on less data than the one before.
+    A component is named after its smallest node. In each step every node is merged into a leader
+    that it is connected to, and the edges are redrawn between the leaders. That removes a constant
+    share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
+    of steps, each on less data than the one before.
     """
-    moves = []
-    hubs = {"source": None, "target": None}
-    while True:
-        def ranked(end: str):
-            return F.struct(F.xxhash64(end, F.lit(len(moves))).alias("rank"), F.col(end).alias("node"))
-
-        best = F.min(F.least(ranked("source"), ranked("target")))["node"]
-        leaders = both_directions(edges).groupBy(F.col("source").alias("node")).agg(best.alias("leader"))
-        leaders, found = materialize_and_measure(leaders, hot=hot_keys_of("leader"))
-        moves.append((leaders, found["hot"]))
-
-        for end in ("source", "target"):
-            edges = lookup_join(edges, leaders.toDF(end, f"new_{end}"), end, hot_keys=hubs[end])
-        contracted = edges.where(F.col("new_source") != F.col("new_target")).select(
-            F.least("new_source", "new_target").alias("source"), F.greatest("new_source", "new_target").alias("target")
-        )
-        edges, hubs = materialize_and_measure(
-            contracted.distinct(), source=hot_keys_of("source"), target=hot_keys_of("target"), edges=F.count("*")
-        )
-        if not hubs["edges"]:
+    merges = []
+    for step in count():
+        hubs = {end: hot_keys_of(end) for end in _ENDS}
+        edges, graph = materialize_and_measure(edges, edges=F.count("*"), **hubs)
+        if merges and not graph["edges"]:
             break
+        leaders, found = materialize_and_measure(_choose_leaders(edges, step), hot=hot_keys_of("leader"))
+        merges.append((leaders, found["hot"]))
+        for end in _ENDS:
+            edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), end, hot_keys=graph[end])
+        ends = "source_leader", "target_leader"
+        edges = simple(edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")))
 
-    labels, _ = moves.pop()
-    for leaders, hot_leaders in reversed(moves):
+    labels, hot_labels = merges.pop()
+    for leaders, hot_leaders in reversed(merges):
         followed = lookup_join(leaders, labels.toDF("leader", "final"), "leader", "left", hot_leaders)
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        relabelled = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels, found = materialize_and_measure(relabelled, hot=hot_keys_of("leader"))
+        hot_labels = found["hot"]
 
-    labels, found = materialize_and_measure(labels, hot=hot_keys_of("leader"))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(labels, components, "leader", hot_keys=found["hot"]).drop("leader")
+    return lookup_join(labels, components, "leader", hot_keys=hot_labels).drop("leader")
+
+
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """``(node, leader)``: the best-ranked node that each node reaches within any one batch of edges.
+
+    Ranks are hashed afresh in every step. A leader is at least as good as the node's best
+    neighbour. Following paths through a batch costs no shuffle, and saves most of the steps.
+    """
+
+    # Nested so that it travels to the executors by value, and they need not have this package.
+    def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, target, source_rank, target_rank = (column.to_numpy() for column in batch.columns)
+            nodes, first, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
+            ranks = np.concatenate([source_rank, target_rank])[first]
+            by_rank = np.argsort(ranks, kind="stable")
+            left, right = np.argsort(by_rank)[ends].reshape(2, -1)
+
+            # Union-find over places in the ranking: hook each root to a better one, then flatten the trees.
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root[root] != root).any():
+                    root = root[root]
+            best = by_rank[root]
+            yield pa.record_batch({"node": nodes[by_rank], "leader": nodes[best], "rank": ranks[best]})
+
+    ranked = edges.select(*_ENDS, *(F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in _ENDS))
+    candidates = ranked.mapInArrow(best_in_batch, "node bigint, leader bigint, rank bigint")
+    return candidates.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))

@@ -14,7 +14,7 @@ from threadmill.reports.questions import most_viewed
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    return links.select(F.col("post_id").alias("source"), F.col("related_post_id").alias("target"))
+    return links.select(F.col("post_id").alias("source"), F.col("related_post_id").alias("target")).dropna()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -42,5 +42,6 @@ def post_importance(links: DataFrame) -> DataFrame:
 
 
 def hops_to_most_viewed(posts: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
-    """``(post_id, hops, nearest_question_id)`` for the posts that links connect to the ``k`` most viewed questions."""
-    return nearest_origins(_edges(links), most_viewed(posts, k).select("id")).toDF("post_id", "hops", "nearest_question_id")
+    """``(post_id, hops, nearest_question_id)`` for posts that links connect to the ``k`` most viewed questions."""
+    reached = nearest_origins(_edges(links), most_viewed(posts, k).select("id"))
+    return reached.toDF("post_id", "hops", "nearest_question_id")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.graph.edges import simple
 from threadmill.operators.frames import union_all
 from threadmill.operators.skew import hot_keys_of, lookup_join
 from threadmill.sources.workspace import materialize, materialize_and_measure
@@ -13,34 +17,61 @@ _STEPS_PER_CHECKPOINT = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """``(node, in_links, pagerank)`` for the distinct ``(source, target)`` edges, self-loops aside."""
-    edges, found = materialize_and_measure(edges.where(F.col("source") != F.col("target")).distinct(), hubs=hot_keys_of("source"))
-    hubs = found["hubs"]
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("is_target").alias("in_links"), F.sum(1 - F.col("is_target")).alias("out_links")))
-    shares = nodes.where(F.col("out_links") > 0).select(F.col("node").alias("source"), (damping / F.col("out_links")).alias("share"))
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    routes = materialize(union_all([lookup_join(edges, shares, "source", hot_keys=hubs), loops]))
+    """``(node, in_links, pagerank)`` for the distinct edges, self-loops aside. The ranks sum to 1.
+
+    Every node starts with one unit. In each step it passes ``damping`` times what it has just
+    received on to its targets, and its rank is all it ever received, scaled at the end. What a node
+    without edges would give to everybody only changes that scale, so it is never sent.
+
+    Once no node has just received more than ``tolerance``, all that is still to come is at most
+    that share of each node's rank. So the bound holds for the smallest rank as for the largest.
+    """
+    edges, graph = materialize_and_measure(simple(edges), hubs=hot_keys_of("source"))
+    nodes = materialize(_degrees(edges))
+    routes = materialize(_routes(edges, nodes, damping, graph["hubs"]))
 
-    state = nodes.select("node", F.lit(1.0).alias("fresh"), F.lit(1.0).alias("gain"))
-    gains = []
-    total = 0.0
+    state = nodes.select("node", F.lit(1.0).alias("fresh"), F.lit(1.0).alias("received"))
+    instalments, total = [], 0.0
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            flow = F.col("share") * F.col("fresh")
-            state = (
-                lookup_join(routes, state.withColumnRenamed("node", "source"), "source", hot_keys=hubs)
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.zeroifnull(F.sum(flow)).alias("fresh"), F.sum(F.coalesce(flow, "gain")).alias("gain"))
-            )
-        state, found = materialize_and_measure(state, largest=F.max("fresh"), gain=F.sum("gain"))
-        gains.append(state.select("node", "gain"))
-        total += found["gain"] or 0.0
-        if (found["largest"] or 0.0) <= tolerance:
+            state = _pass_on(state, routes, graph["hubs"])
+        state, found = materialize_and_measure(
+            state, largest=F.zeroifnull(F.max("fresh")), received=F.zeroifnull(F.sum("received"))
+        )
+        instalments.append(state.select("node", "received"))
+        total += found["received"]
+        if found["largest"] <= tolerance:
             break
-        state = state.where(F.col("fresh") > 0).withColumn("gain", F.lit(0.0))
+        state = state.where(F.col("fresh") > 0).withColumn("received", F.lit(0.0))
+
     return (
-        union_all([nodes.select("node", "in_links"), *gains])
+        union_all([nodes.select("node", "in_links"), *instalments])
         .groupBy("node")
-        .agg(F.sum("in_links").alias("in_links"), (F.sum("gain") / total).alias("pagerank"))
+        .agg(F.sum("in_links").alias("in_links"), (F.sum("received") / total).alias("pagerank"))
+    )
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "node"))
+    is_target = F.col("side") == 1
+    return ends.groupBy("node").agg(F.count_if(is_target).alias("in_links"), F.count_if(~is_target).alias("out_links"))
+
+
+def _routes(edges: DataFrame, nodes: DataFrame, damping: float, hubs: Sequence[Any]) -> DataFrame:
+    """The edges with the ``share`` that flows along each, and a loop without a share at every node.
+
+    The loop carries a node's own sum into the next step, so a step reads the state only once.
+    """
+    senders = nodes.where(F.col("out_links") > 0)
+    shares = senders.select(F.col("node").alias("source"), (damping / F.col("out_links")).alias("share"))
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    return union_all([lookup_join(edges, shares, "source", hot_keys=hubs), loops])
+
+
+def _pass_on(state: DataFrame, routes: DataFrame, hubs: Sequence[Any]) -> DataFrame:
+    flow = F.col("share") * F.col("fresh")
+    return (
+        lookup_join(routes, state.withColumnRenamed("node", "source"), "source", hot_keys=hubs)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.zeroifnull(F.sum(flow)).alias("fresh"), F.sum(F.coalesce(flow, "received")).alias("received"))
     )

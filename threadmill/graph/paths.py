@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.graph.components import both_directions
+from threadmill.graph.edges import both_directions, simple
 from threadmill.operators.frames import union_all
 from threadmill.operators.skew import hot_keys_of, lookup_join
 from threadmill.sources.workspace import materialize_and_measure
@@ -45,17 +45,21 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     breadth-first. A neighbour of one level lies in that level, the one before or the next, so a
     step checks against two levels and not against everything seen.
     """
-    steps, found = materialize_and_measure(both_directions(edges).distinct(), hubs=hot_keys_of("source"))
+    steps, graph = materialize_and_measure(simple(both_directions(edges)), hubs=hot_keys_of("source"))
     levels: list[DataFrame] = []
-    level = origins.toDF("node").distinct().withColumn("origin", F.col("node"))
+    level = origins.toDF("node").distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     while True:
-        level, reached = materialize_and_measure(level.select("node", F.lit(len(levels)).alias("hops"), "origin"), nodes=F.count("*"))
+        level, reached = materialize_and_measure(level, nodes=F.count("*"))
         levels.append(level)
         if not reached["nodes"]:
             return union_all(levels)
+        onward = lookup_join(steps, level.withColumnRenamed("node", "source"), "source", hot_keys=graph["hubs"])
+        arrivals = onward.select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "origin")
+        visited = union_all(levels[-2:]).select("node", F.lit(True).alias("visited"))
         level = (
-            lookup_join(steps, level.withColumnRenamed("node", "source"), "source", hot_keys=found["hubs"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"))
-            .join(union_all(levels[-2:]), "node", "left_anti")
+            union_all([arrivals, visited])
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"), F.count("visited").alias("visits"))
+            .where(F.col("visits") == 0)
+            .drop("visits")
         )

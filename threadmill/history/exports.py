@@ -49,7 +49,7 @@ def diff_exports(lines: DataFrame, old: date, new: date, manifest: Manifest = FO
         lambda _, index: (change == "changed") & ~before[index].eqNullSafe(after[index]),
     )
     return (
-        rows.groupBy("source_name", "id")
+        rows.groupBy("id", "source_name")
         .agg(last_version(old).alias("before"), last_version(new).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(
@@ -117,7 +117,8 @@ def track_versions(lines: DataFrame, spec: TableSpec, tracked: Sequence[str], pa
     """
     columns = spec.table_schema
     identity, values = StructType([columns["id"]]), StructType([columns[name] for name in tracked])
-    table = VersionedTable(lines.sparkSession, path, f"{identity.toDDL()}, valid_from date, valid_to date, {values.toDDL()}")
+    schema = f"{identity.toDDL()}, valid_from date, valid_to date, {values.toDDL()}"
+    table = VersionedTable(lines.sparkSession, path, schema)
     return _apply_exports(table, lines, spec, partial(extend_versions, tracked=tracked))
 
 

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from threadmill.sources.raw_files import read_lines
 
-_ROW_END_TAG = r"^</row\s*>\s*\z"
-_WHOLE_COMMENT_OR_INSTRUCTION = r"(?s)^<(?:!--.*-->|\?.*\?>)\s*\z"
-_OPEN_ROW_TAG = r"(?s)^(<row(?:\s.*)?)(?<!/)>\s*\z"
+# These patterns see a tag without its opening "<". Row end tags, comments, processing instructions
+# and a plain document type say nothing about the rows.
+_NO_CONTENT = r"(?s)^(?:(?:/row\s*|!--.*--|\?.*\?|!DOCTYPE[^\[]*)>)?\s*\z"
+_OPEN_ROW_TAG = r"(?s)^(row(?=[\s>])(?>.*(?=>)))(?<!/)>\s*\z"
 
 
 def read_tags(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 documents of any layout as ``(line_id, line)``, with one tag in each line."""
-    tags = read_lines(spark, path, separator="<").where(~F.col("line").rlike(r"^\s*\z"))
-    tag = F.concat(F.lit("<"), "line")
-    return tags.where(~tag.rlike(_ROW_END_TAG) & ~tag.rlike(_WHOLE_COMMENT_OR_INSTRUCTION)).withColumn(
-        "line", F.regexp_replace(tag, _OPEN_ROW_TAG, "$1/>")
-    )
+    """UTF-8 documents of any layout as ``(line_id, line)``, with one tag in each line.
+
+    ``<row ...></row>`` comes out as ``<row .../>``. A comment with a ``<`` in it, a CDATA section
+    or an inline DTD fails the read, because a task cannot know whether its tags lie inside one.
+    """
+    piece = F.col("line")
+    tag = F.concat(F.lit("<"), F.regexp_replace(piece, _OPEN_ROW_TAG, "$1/>"))
+    refusal = F.raise_error(f"{path} has a comment or section that may hide markup")
+    line = F.when(piece.startswith("!"), refusal).otherwise(tag)
+    return read_lines(spark, path, separator="<").where(~piece.rlike(_NO_CONTENT)).withColumn("line", line)

@@ -22,7 +22,7 @@ _RECEIPT = "_receipt.json"
 
 
 class IngestError(RuntimeError):
-    """An export was refused. The table that it would have replaced is untouched."""
+    """An export or a table was refused. A table that the export would have replaced is untouched."""
 
 
 @dataclass(frozen=True)
@@ -89,11 +89,10 @@ def convert_export(spark: SparkSession, spec: TableSpec, root: str, run_date: da
 def _open_export(spark: SparkSession, path: str, options: IngestOptions) -> DataFrame:
     if not filesystem.exists(spark, path):
         raise IngestError(f"{path} is missing")
-    if options.free_layout:
-        return free_layout.read_tags(spark, path)
-    if options.require_complete and not raw_files.is_complete(spark, path):
+    read = free_layout.read_tags if options.free_layout else raw_files.read_lines
+    if options.require_complete and not raw_files.is_complete(spark, path, read):
         raise IngestError(f"{path} does not end with a closing root tag")
-    return raw_files.read_lines(spark, path)
+    return read(spark, path)
 
 
 def _write_part(parsed: DataFrame, part: str, path: str) -> int:
@@ -104,8 +103,11 @@ def _write_part(parsed: DataFrame, part: str, path: str) -> int:
 
 
 def read_ingested(spark: SparkSession, spec: TableSpec, root: str, run_date: date) -> DataFrame:
-    """Open a table that the ingest wrote."""
-    return spark.read.schema(spec.table_schema).parquet(layout.snapshot_table(root, run_date, spec.table_name))
+    """Open a table that the ingest has finished. One that was left half-written is refused."""
+    path = layout.snapshot_table(root, run_date, spec.table_name)
+    if read_receipt(spark, root, run_date, spec.table_name) is None:
+        raise IngestError(f"{path} is not a finished table")
+    return spark.read.schema(spec.table_schema).parquet(path)
 
 
 def write_receipt(spark: SparkSession, root: str, run_date: date, receipt: Receipt) -> None:

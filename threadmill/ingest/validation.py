@@ -33,7 +33,7 @@ def account_for_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) ->
 
     ``missing_required`` counts the good lines that lack an attribute the manifest requires.
     """
-    lacks_required = F.exists(_required_fields(manifest), lambda field: F.col("attributes")[field].isNull())
+    lacks_required = F.size(F.array_except(_required_fields(manifest), F.map_keys("attributes"))) > 0
     return (
         parsing.classify_sources(lines, manifest)
         .groupBy(*FILE)

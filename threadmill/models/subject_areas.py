@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import start_of_day
 from threadmill.graph.communities import find_communities
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.operators.skew import hot_keys_of, lookup_join
-from threadmill.reports.subjects import answers_by_tag, questions_per_tag, tag_pairs
+from threadmill.reports.combinations import count_tags
+from threadmill.reports.subjects import answers_by_tag
 from threadmill.sources.workspace import materialize, materialize_and_measure
 
 # No tag is empty, so no area has this name.
 _WHOLE_FORUM = ""
 
 
-def _with_areas(per_tag: DataFrame, posts: DataFrame) -> DataFrame:
+def _with_areas(per_tag: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add each tag's ``area``. A tag that never shares a question is an area of its own."""
-    communities = find_communities(tag_pairs(posts).toDF("source", "target", "weight")).toDF("tag", "area")
+    communities = find_communities(pairs.toDF("source", "target", "weight")).toDF("tag", "area")
     return per_tag.join(communities, "tag", "left").withColumn("area", F.coalesce("area", "tag"))
 
 
@@ -29,7 +30,8 @@ def tag_communities(posts: DataFrame) -> DataFrame:
 
     A community is named after its most used tag, and its size is its number of tags.
     """
-    tags, found = materialize_and_measure(_with_areas(questions_per_tag(posts), posts), large=hot_keys_of("area"))
+    counts = count_tags(posts)
+    tags, found = materialize_and_measure(_with_areas(counts.singles, counts.pairs), large=hot_keys_of("area"))
     areas = tags.groupBy("area").agg(
         F.min_by("tag", F.struct(-F.col("questions"), "tag")).alias("community"), F.count("*").alias("community_size")
     )
@@ -52,26 +54,17 @@ def recommend_tags(posts: DataFrame, cutoff: date, k: int = 5, curiosity: float
         answers_by_tag(posts, earlier).groupBy("user_id", "tag").agg(F.count("*").alias("answers")),
         hot_tags=hot_keys_of("tag"),
     )
-    popularity = _with_areas(known.groupBy("tag").agg(F.sum("answers").alias("popularity")), earlier)
-
-    own_area_and_forum = F.explode(F.array("area", F.lit(_WHOLE_FORUM)))
-    area = Window.partitionBy("area")
-    lists = materialize(
-        popularity.withColumn("area", own_area_and_forum).select(
-            "area",
-            "tag",
-            F.row_number().over(area.orderBy(F.desc("popularity"), "tag")).alias("place"),
-            (F.col("popularity") / F.sum("popularity").over(area)).alias("share"),
-        )
-    )
+    popularity = known.groupBy("tag").agg(F.sum("answers").alias("popularity"))
+    lists = materialize(_ranked_lists(_with_areas(popularity, count_tags(earlier).pairs)))
 
     is_forum = F.col("area") == _WHOLE_FORUM
+    places = F.sequence(F.lit(1), F.col("known").cast("int") + k)
     candidates = (
         lookup_join(known, lists.where(~is_forum).select("tag", "area"), "tag", hot_keys=found["hot_tags"])
-        .withColumn("area", own_area_and_forum)
+        .withColumn("area", _own_area_and_forum())
         .groupBy("user_id", "area")
         .agg(F.when(is_forum, curiosity).otherwise(F.sum("answers")).alias("interest"), F.count("*").alias("known"))
-        .select("user_id", "area", "interest", F.explode(F.sequence(F.lit(1), F.col("known").cast("int") + k)).alias("place"))
+        .select("user_id", "area", "interest", F.explode(places).alias("place"))
     )
     scores = (
         lookup_join(candidates, lists, ["area", "place"])
@@ -80,3 +73,18 @@ def recommend_tags(posts: DataFrame, cutoff: date, k: int = 5, curiosity: float
         .join(known, ["user_id", "tag"], "left_anti")
     )
     return top_k_per_group(scores, ["user_id"], [F.desc("score"), "tag"], k).select("user_id", "position", "tag")
+
+
+def _own_area_and_forum() -> Column:
+    return F.explode(F.array("area", F.lit(_WHOLE_FORUM)))
+
+
+def _ranked_lists(popularity: DataFrame) -> DataFrame:
+    """``(area, tag, place, share)``. A list has a row per tag name, however many posts and users there are."""
+    area = Window.partitionBy("area")
+    return popularity.withColumn("area", _own_area_and_forum()).select(
+        "area",
+        "tag",
+        F.row_number().over(area.orderBy(F.desc("popularity"), "tag")).alias("place"),
+        (F.col("popularity") / F.sum("popularity").over(area)).alias("share"),
+    )

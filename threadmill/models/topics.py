@@ -1,72 +1,78 @@
-"""Topics of questions, by latent Dirichlet allocation."""
+"""Topics of questions, by spherical k-means on their words (Dhillon and Modha, 2001).
+
+A question is short and about one thing, so it gets one topic rather than a mixture. Words are
+hashed, which gives the model a fixed size without leaving any word or question out.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import utc_year
 from threadmill.functions.posts import is_question
 from threadmill.functions.text import question_words
-from threadmill.sources.tables import small_table
+from threadmill.operators.frames import union_all
+from threadmill.operators.ranking import top_k_per_group
 from threadmill.sources.workspace import materialize, materialize_and_measure
 
-_RESULT_SCHEMA = "creation_year int, topic int, top_words array<string>, questions bigint, share double"
-
-_VOCABULARY_SIZE = 2**16
-_MIN_QUESTIONS_PER_WORD = 2
+_WORD_BUCKETS = 2**15
 _WORDS_SHOWN = 10
 
-# Online LDA updates its topics after each mini-batch. Batches grow with the corpus so that the
-# updates together draw every question about twice.
-_UPDATES = 20
-_MIN_BATCH = 20_000
 
-
-def topic_shares(posts: DataFrame, topics: int = 12, max_word_share: float = 0.1, seed: int = 1) -> DataFrame:
+def topic_shares(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """``(creation_year, topic, top_words, questions, share)`` from the titles and bodies of all questions.
 
-    ``share`` is the topic's part of that year's questions, each of which is a mixture of topics,
-    and ``questions`` counts those in which it is the strongest. A word in more than
-    ``max_word_share`` of the questions is a stop word; a question with no other word has no topic.
-    The model has a fixed size, ``topics`` by at most 65,536 words.
+    ``share`` is the topic's part of that year's questions, and ``top_words`` are the words that
+    mark the topic best. Questions without a telling word are counted under a null topic.
+    """
+    assigned = materialize(assign_topics(posts, topics, seed).drop("question_id"))
+    return (
+        assigned.groupBy("creation_year", "topic")
+        .agg(F.count("*").alias("questions"))
+        .withColumn("share", F.col("questions") / F.sum("questions").over(Window.partitionBy("creation_year")))
+        .join(F.broadcast(_top_words(assigned)), "topic", "left")
+        .select("creation_year", "topic", "top_words", "questions", "share")
+    )
+
+
+def assign_topics(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
+    """``(question_id, creation_year, words, topic)`` for every question, with its distinct words.
+
+    Words are weighted by their rarity, so stop words of any language have next to no say.
     """
-    spark = posts.sparkSession
     texts, found = materialize_and_measure(
-        posts.where(is_question()).select(utc_year("creation_date").alias("creation_year"), question_words().alias("words")),
+        posts.where(is_question()).select(
+            F.col("id").alias("question_id"),
+            utc_year("creation_date").alias("creation_year"),
+            F.array_distinct(question_words()).alias("words"),
+        ),
         questions=F.count("*"),
     )
-    vocabulary = _vocabulary(texts, max_word_share * found["questions"])
-    if not vocabulary:
-        return small_table(spark, [], _RESULT_SCHEMA)
+    without_topics = texts.withColumn("topic", F.lit(None).cast("int"))
+    if not found["questions"]:
+        return without_topics
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    documents = materialize(vectorizer.transform(texts).drop("words"))
-    batch_share = min(1.0, max(_MIN_BATCH / found["questions"], 2 / _UPDATES))
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(documents)
+    hashed = HashingTF(inputCol="words", outputCol="buckets", numFeatures=_WORD_BUCKETS, binary=True).transform(texts)
+    documents = IDF(inputCol="buckets", outputCol="features").fit(hashed).transform(hashed)
+    has_direction = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
+    telling = documents.where(has_direction)
+    if telling.isEmpty():
+        return without_topics
 
-    described = model.describeTopics(_WORDS_SHOWN).collect()
-    labels = small_table(
-        spark, [(row.topic, [vocabulary[index] for index in row.termIndices]) for row in described], "topic int, top_words array<string>"
-    )
-    return (
-        model.transform(documents)
-        .select("creation_year", F.explode(F.array(vector_to_array(F.col("topicDistribution")))).alias("mixture"))
-        .select("creation_year", F.array_position("mixture", F.array_max("mixture")).alias("strongest"), F.posexplode("mixture").alias("topic", "weight"))
-        .where(F.col("weight") > 0)
-        .groupBy("creation_year", "topic")
-        .agg(F.count_if(F.col("strongest") == F.col("topic") + 1).alias("questions"), F.sum("weight").alias("weight"))
-        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("creation_year")))
-        .join(F.broadcast(labels), "topic")
-        .select("creation_year", "topic", "top_words", "questions", "share")
-    )
+    # The default start favours far-off points, and among short texts those are the freaks.
+    clustering = KMeans(k=topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic")
+    assigned = clustering.fit(telling).transform(telling)
+    return union_all([assigned, documents.where(~has_direction)]).select(*without_topics.columns)
 
 
-def _vocabulary(texts: DataFrame, max_questions: float) -> list[str]:
-    """The most widespread words that are not stop words. Ties go by spelling, so a rerun gets the same list."""
-    spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    kept = spread.where(F.col("count").between(_MIN_QUESTIONS_PER_WORD, max_questions))
-    return [row.word for row in kept.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()]
+def _top_words(assigned: DataFrame) -> DataFrame:
+    """One row per topic. A word marks a topic if many of its questions have it and few others do."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").count()
+    exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    scored = uses.withColumn("score", F.log1p("count") * exclusiveness)
+    best = top_k_per_group(scored, ["topic"], [F.desc("score"), "word"], _WORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return best.groupBy("topic").agg(in_order.alias("top_words"))

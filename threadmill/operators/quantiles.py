@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Buckets span 2**15 values. For durations in seconds that makes about a thousand buckets a year.
 _BUCKET_BITS = 15
 
+# Takes the size of a group and gives a position in it, counted from 1.
 Position = Callable[[Column], Column]
 
 
@@ -18,32 +19,24 @@ def nearest_rank(numerator: int, denominator: int) -> Position:
     return lambda n: F.call_function("div", n * numerator + (denominator - 1), F.lit(denominator))
 
 
-def upper_middle(n: Column) -> Column:
-    """The middle position, or the later of the middle two."""
-    return F.shiftright(n, 1) + 1
+def order_statistics(frequencies: DataFrame, key: str, value: str, positions: Mapping[str, Position]) -> DataFrame:
+    """One row per key, with the values that stand at the named ``positions`` of its sorted values.
 
-
-def order_statistics(rows: DataFrame, key: str, value: str, positions: Mapping[str, Position]) -> DataFrame:
-    """One row per key, with the values that stand at given positions of its sorted values.
-
-    ``positions`` maps an output column to a function from the group's size to a position, counted
-    from 1. Null keys and values are ignored.
+    ``frequencies`` has a ``count`` per key and value, as ``groupBy(key, value).count()`` gives.
+    Null keys and values are ignored.
 
     Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here a coarse
     histogram finds the bucket that holds each position, and only that bucket is sorted. What one
     task sees is bounded by the range of the values, whatever the number of rows.
     """
-    frequencies = (
-        rows.dropna(subset=[key, value])
-        .groupBy(key, F.col(value).alias("value"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("bucket", F.shiftright("value", _BUCKET_BITS))
+    bucketed = frequencies.dropna(subset=[key, value]).select(
+        key, value, "count", F.shiftright(value, _BUCKET_BITS).alias("bucket")
     )
 
     group = Window.partitionBy(key)
     buckets = (
-        frequencies.groupBy(key, "bucket")
-        .agg(F.sum("weight").alias("size"))
+        bucketed.groupBy(key, "bucket")
+        .agg(F.sum("count").alias("size"))
         .withColumn("before", F.sum("size").over(group.orderBy("bucket")) - F.col("size"))
         .withColumn("total", F.sum("size").over(group))
     )
@@ -55,11 +48,18 @@ def order_statistics(rows: DataFrame, key: str, value: str, positions: Mapping[s
         F.col("offset").between(1, F.col("size"))
     )
 
-    reached = F.sum("weight").over(Window.partitionBy(key, "bucket", "statistic").orderBy("value"))
+    reached = F.sum("count").over(Window.partitionBy(key, "bucket", "statistic").orderBy(value))
     return (
-        frequencies.join(targets, [key, "bucket"])
+        bucketed.join(targets, [key, "bucket"])
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("offset"))
         .groupBy(key)
-        .agg(*(F.min(F.when(F.col("statistic") == name, F.col("value"))).alias(name) for name in positions))
+        .agg(*(F.min(F.when(F.col("statistic") == name, F.col(value))).alias(name) for name in positions))
     )
+
+
+def medians(frequencies: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``(key, name)``: each key's exact median; for an even number of values, the mean of the middle two."""
+    middles = {"lower": nearest_rank(1, 2), "upper": lambda n: F.shiftright(n, 1) + 1}
+    median = (F.col("lower") + F.col("upper")) / 2
+    return order_statistics(frequencies, key, value, middles).select(key, median.alias(name))

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 100
 HOT_KEY_ROWS = 100_000
 
+# Every task reports a sketch, so it is kept small: this one finds any key with 0.2% of the rows.
+_TRACKED_KEYS = 1_500
+
 # Salts are hashed onto partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 4
 
 
-def most_frequent(value: str, how_many: int, tracked: int = 10_000) -> str:
+def most_frequent(value: str, how_many: int, tracked: int) -> str:
     """SQL aggregate: the most frequent values, null among them, as an array of ``(item, count)``.
 
     The counts come from a mergeable sketch of fixed size and are off by at most ``3 / tracked`` of
@@ -27,7 +30,7 @@ def most_frequent(value: str, how_many: int, tracked: int = 10_000) -> str:
 
 def hot_keys_of(key: str) -> Column:
     """Aggregate: the array of a column's hot values, at most :data:`MAX_HOT_KEYS`. Null can be one."""
-    frequent = most_frequent(key, MAX_HOT_KEYS)
+    frequent = most_frequent(key, MAX_HOT_KEYS, _TRACKED_KEYS)
     return F.expr(f"filter({frequent}, entry -> entry.count >= {HOT_KEY_ROWS}).item")
 
 

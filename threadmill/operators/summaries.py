@@ -4,70 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
 
 from threadmill.functions.values import as_text, identifier, literal, parse_value
 
-# 2**14 registers give a standard error of 0.8% for 16 KB a sketch.
+# 2**14 registers give a standard error of 0.8% for 8 KB a sketch.
 SKETCH_PRECISION = 14
 
+# Takes a column's SQL name and its type, and gives SQL aggregates by result name.
 Statistics = Callable[[str, DataType], Mapping[str, str]]
 
 
-def per_column(rows: DataFrame, statistics: Statistics) -> DataFrame:
-    """``column_name`` and the named SQL aggregates that ``statistics`` gives for a column and its type."""
+def column_summaries(schema: StructType, statistics: Statistics) -> Column:
+    """Aggregate: an array with one struct per column, holding ``column_name`` and its ``statistics``."""
 
     def summary(field: StructField) -> str:
         aggregates = statistics(identifier(field.name), field.dataType)
         named = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
         return f"struct({literal(field.name)} AS column_name, {named})"
 
-    summaries = ", ".join(map(summary, rows.schema))
-    return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+    return F.expr(f"array({', '.join(map(summary, schema))})")
+
+
+def per_column(rows: DataFrame, statistics: Statistics) -> DataFrame:
+    """One row per column of ``rows``: ``column_name`` and its ``statistics``."""
+    return rows.agg(column_summaries(rows.schema, statistics).alias("summaries")).select(F.inline("summaries"))
 
 
-def summarize(rows: DataFrame, *, numbers_in_text: bool) -> DataFrame:
-    """``(column_name, count, mean, stddev, min, max)``, with the extremes given as text.
+def description(column: str, data_type: DataType, *, numbers_in_text: bool = True) -> dict[str, str]:
+    """Statistics: ``count`` of values, ``mean``, sample ``stddev``, and ``min`` and ``max`` as text.
 
-    ``count`` skips nulls and ``stddev`` is the sample deviation. The moments are those of numeric
-    columns and, with ``numbers_in_text``, of the strings that read as decimal numbers.
+    The moments are those of a numeric column or, with ``numbers_in_text``, of the strings that
+    read as decimal numbers.
     """
+    number = None
+    if isinstance(data_type, NumericType):
+        number = f"double({column})"
+    elif numbers_in_text and isinstance(data_type, StringType):
+        number = parse_value(column, DoubleType())
+    return {
+        "count": f"count({column})",
+        "mean": f"avg({number})" if number else "double(NULL)",
+        "stddev": f"stddev_samp({number})" if number else "double(NULL)",
+        "min": as_text(f"min({column})", data_type),
+        "max": as_text(f"max({column})", data_type),
+    }
 
-    def statistics(column: str, data_type: DataType) -> dict[str, str]:
-        number = None
-        if isinstance(data_type, NumericType):
-            number = f"double({column})"
-        elif numbers_in_text and isinstance(data_type, StringType):
-            number = parse_value(column, DoubleType())
-        return {
-            "count": f"count({column})",
-            "mean": f"avg({number})" if number else "double(NULL)",
-            "stddev": f"stddev_samp({number})" if number else "double(NULL)",
-            "min": as_text(f"min({column})", data_type),
-            "max": as_text(f"max({column})", data_type),
-        }
 
-    return per_column(rows, statistics)
+def null_count(column: str, _: DataType) -> dict[str, str]:
+    """Statistics: ``null_count``. An empty string is not null."""
+    return {"null_count": f"count(*) - count({column})"}
 
 
-def count_nulls(rows: DataFrame) -> DataFrame:
-    """``(column_name, null_count)``. An empty string is not null."""
-    return per_column(rows, lambda column, _: {"null_count": f"count(*) - count({column})"})
+def distinct_estimate(column: str, _: DataType) -> dict[str, str]:
+    """Statistics: the exact ``non_null_count`` and a ``distinct_estimate``, for which no value is shuffled."""
+    return {
+        "non_null_count": f"count({column})",
+        "distinct_estimate": f"hll_sketch_estimate({distinct_sketch(column)})",
+    }
 
 
 def distinct_sketch(value: str) -> str:
     """SQL aggregate: a mergeable HyperLogLog sketch of the non-null values."""
     # The sketch takes few types and skips empty strings, so it is fed hashes.
     return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
-
-
-def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """``(column_name, non_null_count, distinct_estimate)``, without shuffling any values."""
-    return per_column(
-        rows,
-        lambda column, _: {
-            "non_null_count": f"count({column})",
-            "distinct_estimate": f"hll_sketch_estimate({distinct_sketch(column)})",
-        },
-    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.plans import PERIOD_END, PERIOD_START, RUN_DATE
-from threadmill.reports import activity, publishing, questions, subjects, tags, users
+from threadmill.reports import activity, combinations, publishing, questions, subjects, tags, users
 from threadmill.sources.tables import read_table, read_tables, write_snapshot, write_table
 from threadmill.sources.workspace import new_folder
 
@@ -100,12 +100,12 @@ def tag_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which tags are used together, and how much more often than by chance."""
-    return subjects.tag_cooccurrence(read_table(spark, data_dir, "posts"))
+    return combinations.tag_cooccurrence(read_table(spark, data_dir, "posts"))
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all combinations of tags that a thousandth of the questions share."""
-    return subjects.frequent_tag_sets(read_table(spark, data_dir, "posts"))
+    return combinations.frequent_tag_sets(read_table(spark, data_dir, "posts"))
 
 
 def tag_answer_health(spark: SparkSession, data_dir: str) -> DataFrame:

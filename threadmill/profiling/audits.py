@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.posts import DOWN_VOTE, UP_VOTE, is_answer, is_vote
-from threadmill.functions.values import literal_array
-from threadmill.operators import summaries
 from threadmill.operators.frames import union_all, union_labelled
-from threadmill.profiling.tables import Tables
-from threadmill.session import run_concurrently
-from threadmill.sources.tables import small_table, write_snapshot
+from threadmill.sources.tables import Tables, small_table
 
-_STATISTICS = ("count", "mean", "stddev", "min", "max")
-_RELATIVE_TOLERANCE = 1e-9
+# The stored counters of a post, and the names of their recounts.
+_RECOUNTS = {"score": "recounted_score", "comment_count": "recounted_comments", "answer_count": "recounted_answers"}
 
 
 class ForeignKey(NamedTuple):
@@ -67,32 +62,29 @@ def dangling_references(tables: Tables, keys: Sequence[ForeignKey] = FORUM_FOREI
     targets = sorted({key.target for key in keys})
 
     def pointer(key: ForeignKey) -> Column:
-        value = F.col(key.column_name)
-        number, text = value.cast("bigint"), F.lit(None).cast("string")
+        """The id that a value points to. Text does so only in that id's own decimal spelling."""
+        number, text = F.col(key.column_name).try_cast("bigint"), F.lit(None).cast("string")
         if dict(tables[key.table_name].dtypes)[key.column_name] == "string":
-            # Text points to an id only in that id's own decimal spelling.
-            number, text = F.when(value.try_cast("bigint").cast("string") == value, value.try_cast("bigint")), value
+            text = F.col(key.column_name)
+            number = F.when(number.cast("string") == text, number)
         return F.struct(
-            F.lit(keys.index(key)).alias("key"),
-            F.lit(targets.index(key.target)).alias("target"),
             number.alias("id"),
             text.alias("text"),
+            F.lit(keys.index(key)).alias("key"),
+            F.lit(targets.index(key.target)).alias("target"),
         )
 
     pointers = union_all(
-        rows.select(F.inline(F.array(*(pointer(key) for key in keys if key.table_name == name))))
-        for name, rows in tables.items()
-        if any(key.table_name == name for key in keys)
+        tables[name].select(F.inline(F.array(*(pointer(key) for key in keys if key.table_name == name))))
+        for name in sorted({key.table_name for key in keys})
     ).dropna(how="all", subset=["id", "text"])
-    ids = union_all(
-        tables[name].select(F.lit(index).alias("target"), "id") for index, name in enumerate(targets)
-    ).distinct()
+    ids = union_all(tables[name].select("id", F.lit(index).alias("target")) for index, name in enumerate(targets))
 
     dangling = F.col("found").isNull()
     totals = (
-        pointers.groupBy("key", "target", "id", "text")
+        pointers.groupBy("id", "text", "key", "target")
         .agg(F.count("*").alias("rows"))
-        .join(ids.withColumn("found", F.lit(True)), ["target", "id"], "left")
+        .join(ids.distinct().withColumn("found", F.lit(True)), ["id", "target"], "left")
         .groupBy("key")
         .agg(
             F.sum("rows").alias("filled_rows"),
@@ -105,7 +97,7 @@ def dangling_references(tables: Tables, keys: Sequence[ForeignKey] = FORUM_FOREI
         [(index, *key) for index, key in enumerate(keys)],
         "key int, table_name string, column_name string, target string",
     )
-    return every_key.join(F.broadcast(totals), "key", "left").drop("key").fillna(0)
+    return every_key.join(totals, "key", "left").drop("key").fillna(0)
 
 
 def stale_post_counters(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
@@ -119,60 +111,14 @@ def stale_post_counters(posts: DataFrame, comments: DataFrame, votes: DataFrame)
         comments.select("id", "post_id").distinct().select("post_id", F.lit(1).alias("recounted_comments")),
         posts.where(is_answer()).select(F.col("parent_id").alias("post_id"), F.lit(1).alias("recounted_answers")),
     ]
-    recount_of = {"score": "recounted_score", "comment_count": "recounted_comments", "answer_count": "recounted_answers"}
-    recounts = union_all(contributions).groupBy("post_id").agg(*(F.sum(name).alias(name) for name in recount_of.values()))
+    sums = (F.sum(name).alias(name) for name in _RECOUNTS.values())
+    recounts = union_all(contributions).groupBy("post_id").agg(*sums)
 
-    stored = F.array(*(F.zeroifnull(name).cast("bigint") for name in recount_of))
+    stored = F.array(*(F.zeroifnull(name).cast("bigint") for name in _RECOUNTS))
     return (
-        posts.select(F.col("id").alias("post_id"), *recount_of)
+        posts.select(F.col("id").alias("post_id"), *_RECOUNTS)
         .join(recounts, "post_id", "left")
-        .fillna(0, subset=list(recount_of.values()))
-        .where(stored != F.array(*recount_of.values()))
-        .select("post_id", *(name for pair in recount_of.items() for name in pair))
+        .fillna(0, subset=list(_RECOUNTS.values()))
+        .where(stored != F.array(*_RECOUNTS.values()))
+        .select("post_id", *(name for pair in _RECOUNTS.items() for name in pair))
     )
-
-
-def write_and_compare(spark: SparkSession, source: Tables, root: str, run_date: date) -> DataFrame:
-    """Write tables as a run date's snapshot, read them back under the files' own schemas and compare."""
-    paths = write_snapshot(spark, source, root, run_date)
-    written = run_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())
-    return compare_profiles(source, dict(zip(paths, written)))
-
-
-def compare_profiles(source: Tables, written: Tables) -> DataFrame:
-    """Compare tables with their copies in storage, column by column.
-
-    Each side is summarised on its own. ``matches`` says that the type, count and extremes are
-    equal, and that mean and deviation agree up to the order of floating-point additions. A column
-    that only one side has does not match.
-    """
-
-    def profile(tables: Tables, side: str) -> DataFrame:
-        stacked = union_labelled({name: _typed_summary(rows) for name, rows in tables.items()})
-        return stacked.withColumnsRenamed({name: f"{side}_{name}" for name in ("type", *_STATISTICS)})
-
-    def same(name: str) -> Column:
-        return F.col(f"source_{name}").eqNullSafe(F.col(f"written_{name}"))
-
-    def close(name: str) -> Column:
-        scale = F.greatest(F.abs("source_mean"), F.abs("source_stddev"), F.lit(1.0))
-        within = F.abs(F.col(f"source_{name}") - F.col(f"written_{name}")) <= _RELATIVE_TOLERANCE * scale
-        return same(name) | F.coalesce(within, F.lit(False))
-
-    return (
-        profile(source, "source")
-        .join(profile(written, "written"), ["table_name", "column_name"], "full")
-        .select(
-            "table_name",
-            "column_name",
-            F.col("written_type").alias("data_type"),
-            *(f"{side}_{name}" for name in _STATISTICS for side in ("source", "written")),
-            (same("type") & same("count") & same("min") & same("max") & close("mean") & close("stddev")).alias("matches"),
-        )
-    )
-
-
-def _typed_summary(rows: DataFrame) -> DataFrame:
-    names, types = zip(*rows.dtypes)
-    type_of = f"map_from_arrays({literal_array(names)}, {literal_array(types)})"
-    return summaries.summarize(rows, numbers_in_text=False).selectExpr("*", f"{type_of}[column_name] AS type")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from threadmill.functions import xml
-from threadmill.functions.values import parse_value
+from threadmill.functions.values import is_integer, parse_value
 from threadmill.ingest import parsing
 from threadmill.ingest.inference import attribute_values, with_missing_counts
+from threadmill.operators.frames import union_all
 from threadmill.operators.ranking import top_k_per_group
+from threadmill.sources.workspace import materialize
 
-_INTEGER = r"^[+-]?\d++\z"
+# How many lines that are not rows a file is expected to open with, at most.
+_OPENING_SLACK = 20
 
 
 def profile_attributes(lines: DataFrame) -> DataFrame:
@@ -22,35 +27,46 @@ def profile_attributes(lines: DataFrame) -> DataFrame:
     written; they compare as numbers if every value of the attribute is an integer, else as text.
     """
     value, number, integer = F.col("value"), F.col("number"), F.col("integer")
-    values = (
-        attribute_values(lines)
-        .withColumn("number", F.expr(parse_value("value", DoubleType())))
-        .withColumn("integer", F.when(number.isNotNull() & value.rlike(_INTEGER), value.try_cast("decimal(38, 0)")))
+    values = attribute_values(lines).withColumns(
+        {
+            "number": F.expr(parse_value("value", DoubleType())),
+            "integer": F.when(F.expr(is_integer("value")), value.try_cast("decimal(38, 0)")),
+        }
     )
     # With a set among the aggregates Spark hashes the groups; with text extremes alone it would
-    # sort every value of every partition first.
+    # sort every value of every partition first. The set holds true, false or both.
     all_integers = F.collect_set(integer.isNotNull()) == F.lit([True])
 
-    def extreme(pick) -> Column:
+    def extreme(pick: Callable[[Column], Column]) -> Column:
         return F.when(all_integers, pick(F.struct(integer, value))["value"]).otherwise(pick(value))
 
+    statistics = {
+        "mean": F.avg(number),
+        "stddev": F.stddev_samp(number),
+        "min": extreme(F.min),
+        "max": extreme(F.max),
+    }
     profile = values.groupBy("source_name", "field").agg(
-        F.count("*").alias("count"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("stddev"),
-        extreme(F.min).alias("min"),
-        extreme(F.max).alias("max"),
-    )
-    return with_missing_counts(profile).select(
-        "source_name", xml.attribute_name("field").alias("attribute"), "count", "null_count", "mean", "stddev", "min", "max"
+        F.count("*").alias("count"), *(statistic.alias(name) for name, statistic in statistics.items())
     )
+    attribute = xml.attribute_name("field").alias("attribute")
+    return with_missing_counts(profile).select("source_name", attribute, "count", "null_count", *statistics)
 
 
 def preview_rows(lines: DataFrame, rows_per_source: int = 2) -> DataFrame:
-    """The first rows of each source, uncut, as ``(source_name, row_no, attribute, value)``."""
-    rows = parsing.row_lines(lines).select("source_name", "line_id", "attributes")
+    """The first rows of each source, uncut, as ``(source_name, row_no, attribute, value)``.
+
+    Only the opening lines of each source are parsed. A source that has too few rows among them is
+    searched in full.
+    """
+    opening_lines = top_k_per_group(lines, ["source_name"], ["line_id"], rows_per_source + _OPENING_SLACK)
+    opening_rows = materialize(parsing.row_lines(opening_lines))
+    found = opening_rows.groupBy("source_name").count().collect()
+    is_served = F.col("source_name").isin([source_name for source_name, rows in found if rows >= rows_per_source])
+
+    candidates = union_all([opening_rows.where(is_served), parsing.row_lines(lines.where(~is_served))])
     return (
-        top_k_per_group(rows, ["source_name"], ["line_id"], rows_per_source, position="row_no")
+        top_k_per_group(candidates, ["source_name"], ["line_id"], rows_per_source, position="row_no")
         .select("source_name", "row_no", F.explode("attributes").alias("field", "value"))
         .where(F.col("field") != xml.ROW_MARKER)
         .select("source_name", "row_no", xml.attribute_name("field").alias("attribute"), "value")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from threadmill.operators import summaries
 from threadmill.operators.frames import union_labelled
 from threadmill.operators.skew import most_frequent
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest
-
-Tables = Mapping[str, DataFrame]
+from threadmill.sources.tables import Tables
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -32,7 +31,7 @@ def summary_profile(tables: Tables) -> DataFrame:
 
     def describe(rows: DataFrame) -> DataFrame:
         described = [identifier(f.name) for f in rows.schema if isinstance(f.dataType, (NumericType, StringType))]
-        return summaries.summarize(rows.selectExpr(*described), numbers_in_text=True)
+        return summaries.per_column(rows.selectExpr(*described), summaries.description)
 
     return union_labelled({name: describe(rows) for name, rows in tables.items()})
 
@@ -41,7 +40,7 @@ def null_profile(tables: Tables, manifest: Manifest = FORUM_MANIFEST) -> DataFra
     """The nulls in every column. ``violated`` flags those in a column that the manifest requires."""
     required_columns = {spec.table_name: spec.required_columns for spec in manifest}
     counts = {
-        name: summaries.count_nulls(rows).withColumn(
+        name: summaries.per_column(rows, summaries.null_count).withColumn(
             "required", F.expr(f"array_contains({literal_array(required_columns.get(name, []))}, column_name)")
         )
         for name, rows in tables.items()
@@ -51,7 +50,8 @@ def null_profile(tables: Tables, manifest: Manifest = FORUM_MANIFEST) -> DataFra
 
 def distinct_profile(tables: Tables) -> DataFrame:
     """The exact number of values in every column, and an estimate of how many of them differ."""
-    return union_labelled({name: summaries.estimate_distinct(rows) for name, rows in tables.items()})
+    estimates = {name: summaries.per_column(rows, summaries.distinct_estimate) for name, rows in tables.items()}
+    return union_labelled(estimates)
 
 
 def frequent_values(tables: Tables, columns: Sequence[str], share: float = 0.002) -> DataFrame:

@@ -29,9 +29,12 @@ def standard_reports(posts: DataFrame, users: DataFrame, tags: DataFrame, year:
         "posts_per_day": activity.created_per_day(posts),
         "posts_per_month": activity.created_per_month(posts),
         "new_users_per_month": activity.created_per_month(users),
+        "posts_vs_new_users": activity.posts_vs_new_users(posts, users),
         "top_tags": tag_reports.top_tags(tags),
+        "tag_daily_counts": tag_reports.tag_daily_counts(posts),
         "top_tag_daily_counts": tag_reports.top_tag_daily_counts(posts, tags),
         "top_tag_totals": tag_reports.top_tag_totals(posts, tags),
+        "tag_count_reconciliation": tag_reports.reconcile_tag_counts(posts, tags),
         "top_tags_by_year": tag_reports.top_tag_yearly_counts(posts, tags),
         "tag_totals_in_period": tag_reports.tag_totals_in_period(posts, *period),
         "top_tags_in_period": tag_reports.top_tags_in_period(posts, *period),

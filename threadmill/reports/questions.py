@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.dates import utc_day, utc_year
 from threadmill.functions.posts import BOUNTY_OFFER, is_answer, is_question, is_vote
 from threadmill.operators.frames import union_all
-from threadmill.operators.skew import find_hot_keys, lookup_join
+from threadmill.operators.skew import find_hot_keys, hot_keys_of, lookup_join
+from threadmill.sources.workspace import materialize_and_measure
 
 BOUNTY_DAYS = 7
 
@@ -42,10 +43,18 @@ def acceptance(posts: DataFrame) -> DataFrame:
     """One row: the questions without and with an accepted answer, whether or not that answer still exists."""
     accepted = F.count("accepted_answer_id")
     return posts.where(is_question()).agg(
-        (F.count("*") - accepted).alias("without_accepted"), accepted.alias("with_accepted"), F.count("*").alias("questions")
+        (F.count("*") - accepted).alias("without_accepted"),
+        accepted.alias("with_accepted"),
+        F.count("*").alias("questions"),
     )
 
 
+def first_answers(posts: DataFrame) -> DataFrame:
+    """``(id, answered_at)``: when each post that has answers got its earliest."""
+    answers = posts.where(is_answer())
+    return answers.groupBy(F.col("parent_id").alias("id")).agg(F.min("creation_date").alias("answered_at"))
+
+
 def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per question that sums up its thread: the question, its answers and the comments on either.
 
@@ -77,13 +86,14 @@ def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     # The list is the one thing that must be gathered per question, so it carries two numbers per
     # answer and nothing else.
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("score").cast("bigint"), "id")))["id"]
-    answers = posts.where(is_answer()).groupBy(F.col("parent_id").alias("question_id")).agg(best_first.alias("answer_ids"))
+    answers = posts.where(is_answer()).withColumnRenamed("parent_id", "question_id")
+    answer_lists = answers.groupBy("question_id").agg(best_first.alias("answer_ids"))
 
     return (
         posts.where(is_question())
         .withColumnRenamed("id", "question_id")
         .join(activity, "question_id")
-        .join(answers, "question_id", "left")
+        .join(answer_lists, "question_id", "left")
         .select(
             "question_id",
             "title",
@@ -103,10 +113,11 @@ def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
     Offers are never paired with answers. Both are reduced to days per post, and running sums over
     those days give the two counts, so the work per post is bounded by the calendar.
     """
-    offers = (
+    offers, found = materialize_and_measure(
         votes.where(is_vote(BOUNTY_OFFER) & F.col("creation_date").isNotNull())
         .select(F.col("id").alias("vote_id"), "post_id", utc_day("creation_date").alias("day"), "bounty_amount")
-        .distinct()
+        .distinct(),
+        hot_posts=hot_keys_of("post_id"),
     )
     answers = posts.where(is_answer() & F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("post_id"), utc_day("creation_date").alias("day"), F.col("id").alias("answer_id")
@@ -124,6 +135,6 @@ def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
         )
         .where(F.col("offers") > 0)
     )
-    return lookup_join(offers, offer_days, ["post_id", "day"]).select(
+    return lookup_join(offers, offer_days, ["post_id", "day"], hot_keys=found["hot_posts"]).select(
         "vote_id", "post_id", F.col("day").alias("offered_on"), "bounty_amount", "answers_before", "new_answers"
     )

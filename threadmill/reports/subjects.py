@@ -1,4 +1,4 @@
-"""Tags as subjects of questions: how they trend, combine and get answered.
+"""Tags as subjects of questions: how they trend, get viewed and get answered.
 
 Unlike the counts of uses in :mod:`threadmill.reports.tags`, these look at questions only and take
 a question's tags as a set, so repeats and empty pieces do not count.
@@ -6,18 +6,18 @@ a question's tags as a set, so repeats and empty pieces do not count.
 
 from __future__ import annotations
 
-from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import utc_year, whole_seconds_between
 from threadmill.functions.posts import is_answer, is_question, tag_set
-from threadmill.operators.quantiles import nearest_rank, order_statistics, upper_middle
+from threadmill.operators.quantiles import medians
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.operators.skew import lookup_join
+from threadmill.reports.questions import first_answers
+from threadmill.sources.workspace import materialize
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -37,7 +37,7 @@ def tag_year_trends(posts: DataFrame) -> DataFrame:
     """
     # Every question is also counted under a null tag, which gives the year's total in the same scan.
     tags_and_total = F.array_append(F.coalesce(tag_set("tags"), F.array()), F.lit(None).cast("string"))
-    counts = (
+    counts = materialize(
         posts.where(is_question())
         .select(utc_year("creation_date").alias("creation_year"), F.explode(tags_and_total).alias("tag"))
         .groupBy("creation_year", "tag")
@@ -66,89 +66,31 @@ def tag_year_trends(posts: DataFrame) -> DataFrame:
     )
 
 
-def tag_pairs(posts: DataFrame) -> DataFrame:
-    """``(tag_a, tag_b, questions)`` for the tags that share a question, with ``tag_a`` sorting first.
-
-    Pairs are formed inside each question's own row, from its handful of tags, and counted before
-    the shuffle. No rows are joined, so a tag on a third of all questions costs no more than another.
-    """
-    tags = F.col("tags")
-    return (
-        _tagged_questions(posts)
-        .select(F.sort_array(tag_set("tags")).alias("tags"))
-        .select(tags, F.posexplode_outer(tags).alias("index", "tag_a"))
-        .select("tag_a", F.explode(F.slice(tags, F.col("index") + 2, F.size(tags))).alias("tag_b"))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count("*").alias("questions"))
-    )
-
-
-def questions_per_tag(posts: DataFrame) -> DataFrame:
-    """``(tag, questions)``."""
-    return _tagged_questions(posts).select(_each_tag()).groupBy("tag").agg(F.count("*").alias("questions"))
-
-
-def _tag_sets(posts: DataFrame) -> DataFrame:
-    return _tagged_questions(posts).select(tag_set("tags").alias("tags")).where(F.size("tags") > 0)
-
-
-def tag_cooccurrence(posts: DataFrame) -> DataFrame:
-    """:func:`tag_pairs` with their ``lift``: how many times more often they meet than chance would have it."""
-    tagged = _tag_sets(posts).agg(F.count("*")).scalar()
-    singles = questions_per_tag(posts)
-    expected = F.col("with_a").cast("double") * F.col("with_b") / tagged
-    return (
-        tag_pairs(posts)
-        .join(singles.toDF("tag_a", "with_a"), "tag_a")
-        .join(singles.toDF("tag_b", "with_b"), "tag_b")
-        .select("tag_a", "tag_b", "questions", (F.col("questions") / expected).alias("lift"))
-    )
-
-
-def frequent_tag_sets(posts: DataFrame, min_support: Fraction = Fraction(1, 1000), min_questions: int = 2) -> DataFrame:
-    """All sets of two or more tags that enough questions share, found by parallel FP-growth.
-
-    Returns ``(tag_set, set_size, questions, support)``, with the set written like ``<a><b>`` and
-    the support taken among the questions that have any tag.
-    """
-    baskets = _tag_sets(posts)
-    tagged = baskets.count()
-    needed = max(min_questions, ceil(min_support * tagged))
-    # FP-growth takes a share and multiplies it out again; half a question of slack makes that exact.
-    share = min(1.0, (needed - 0.5) / max(tagged, 1))
-    itemsets = FPGrowth(itemsCol="tags", minSupport=share).fit(baskets).freqItemsets
-    return itemsets.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.concat(F.lit("<"), F.array_join(F.sort_array("items"), "><"), F.lit(">")).alias("tag_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("questions"),
-        (F.col("freq") / tagged).alias("support"),
-    )
-
-
 def tag_answer_health(posts: DataFrame) -> DataFrame:
     """Per tag: how many questions were answered, accepted and closed, and the exact median wait.
 
     The wait runs from a question to its earliest answer, in whole seconds; an answer older than
     its question (merged threads have them) counts as no wait.
     """
-    first_answers = (
-        posts.where(is_answer()).groupBy(F.col("parent_id").alias("id")).agg(F.min("creation_date").alias("answered_at"))
-    )
     wait = whole_seconds_between("creation_date", "answered_at")
-    questions = (
+    per_wait = materialize(
         _tagged_questions(posts)
-        .join(first_answers, "id", "left")
+        .join(first_answers(posts), "id", "left")
         .select(_each_tag(), F.when(wait < 0, 0).otherwise(wait).alias("wait"), "accepted_answer_id", "closed_date")
+        .groupBy("tag", "wait")
+        .agg(
+            F.count("*").alias("count"),
+            F.count("accepted_answer_id").alias("accepted"),
+            F.count("closed_date").alias("closed"),
+        )
     )
-    totals = questions.groupBy("tag").agg(
-        F.count("*").alias("questions"),
-        F.count("wait").alias("answered"),
-        F.count("accepted_answer_id").alias("accepted"),
-        F.count("closed_date").alias("closed"),
+    totals = per_wait.groupBy("tag").agg(
+        F.sum("count").alias("questions"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("count")).otherwise(0)).alias("answered"),
+        F.sum("accepted").alias("accepted"),
+        F.sum("closed").alias("closed"),
     )
-    middles = order_statistics(questions, "tag", "wait", {"lower": nearest_rank(1, 2), "upper": upper_middle})
-    medians = middles.select("tag", ((F.col("lower") + F.col("upper")) / 2).alias("median_wait_seconds"))
-    return totals.join(medians, "tag", "left")
+    return totals.join(medians(per_wait, "tag", "wait", "median_wait_seconds"), "tag", "left")
 
 
 def top_questions_per_tag(posts: DataFrame, k: int = 10) -> DataFrame:
@@ -173,7 +115,11 @@ def top_answerers_per_tag(posts: DataFrame, users: DataFrame, k: int = 5) -> Dat
     totals = (
         answers_by_tag(posts, posts)
         .groupBy("tag", "user_id")
-        .agg(F.count("*").alias("answers"), F.sum("score").alias("total_score"), F.count_if("accepted").alias("accepted"))
+        .agg(
+            F.count("*").alias("answers"),
+            F.sum("score").alias("total_score"),
+            F.count_if("accepted").alias("accepted"),
+        )
     )
     return (
         top_k_per_group(totals, ["tag"], [F.desc("total_score"), "user_id"], k)

@@ -30,7 +30,8 @@ def tenure_by_signup_year(users: DataFrame) -> DataFrame:
         F.avg("seconds").alias("mean_seconds"),
     )
     positions = {"median_seconds": nearest_rank(1, 2), "p90_seconds": nearest_rank(9, 10)}
-    return totals.join(order_statistics(tenures, "signup_year", "seconds", positions), "signup_year", "left")
+    frequencies = tenures.groupBy("signup_year", "seconds").count()
+    return totals.join(order_statistics(frequencies, "signup_year", "seconds", positions), "signup_year", "left")
 
 
 def activity_summary(
@@ -50,7 +51,8 @@ def activity_summary(
         F.col("score").alias("post_score"),
         *when,
     )
-    remarks = comments.select("id", "user_id", "creation_date").distinct().select("user_id", one.alias("comments"), *when)
+    each_comment = comments.select("id", "user_id", "creation_date").distinct()
+    remarks = each_comment.select("user_id", one.alias("comments"), *when)
     edits = (
         history.where(F.col("post_history_type_id").isin(*EDIT_TYPES))
         .groupBy("user_id", "revision_guid")

@@ -5,10 +5,11 @@ Paths may therefore be local, ``hdfs://``, ``s3a://`` or anything else the clust
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -33,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     filesystem, target = _resolve(spark, path)

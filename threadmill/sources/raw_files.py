@@ -7,6 +7,7 @@ accepts a cut-off file. Its text source splits a file of any size and hides noth
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from threadmill.functions import xml
 from threadmill.operators.frames import union_all
 from threadmill.sources import filesystem, layout
 
+# Opens a path as ``(line_id, line)``.
+LineReader = Callable[[SparkSession, str], DataFrame]
+
 _TAIL_BYTES = 4096
 _ENDS_WITH_ROOT_TAG = re.compile(rb"\n[ \t\r]*</(?!row>)[A-Za-z_][\w.-]*>[ \t\r\n]*\Z")
 
@@ -68,7 +72,7 @@ def ends_with_root_tag() -> Column:
     return F.coalesce(last_content == last_closing, F.lit(False))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str, read: LineReader = read_lines) -> bool:
     """Whether an export is there and its last non-blank line is a closing root tag.
 
     The last bytes of a healthy file settle this at once. Only a file that looks cut off, or is
@@ -84,4 +88,4 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         last_piece = f"{path}/{max(pieces, key=lambda name: (len(name), name))}"
     if _ENDS_WITH_ROOT_TAG.search(filesystem.read_tail(spark, last_piece, _TAIL_BYTES)):
         return True
-    return read_lines(spark, path).agg(ends_with_root_tag()).first()[0]
+    return read(spark, path).agg(ends_with_root_tag()).first()[0]

@@ -112,9 +112,11 @@ class UpsertTable:
 
     def _generation(self, batch_id: int | None) -> int:
         """The first batch of the newest generation that has its base and does not start after ``batch_id``."""
-        starts = sorted(map(int, _suffixes(self.spark, self.path, "generation-")), reverse=True)
-        usable = (start for start in starts if batch_id is None or start <= batch_id)
-        return next((start for start in usable if _is_committed(self.spark, f"{self._generation_folder(start)}/base")), 0)
+        for start in sorted(map(int, _suffixes(self.spark, self.path, "generation-")), reverse=True):
+            has_begun = batch_id is None or start <= batch_id
+            if has_begun and _is_committed(self.spark, f"{self._generation_folder(start)}/base"):
+                return start
+        return 0
 
     def _folders(self, before_batch: int | None) -> list[str]:
         folder = self._generation_folder(self._generation(before_batch))

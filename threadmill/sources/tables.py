@@ -15,17 +15,23 @@ from threadmill.session import run_concurrently
 from threadmill.sources import filesystem, layout
 from threadmill.sources.manifest import FORUM_TABLES
 
+# Tables keyed by name.
+Tables = Mapping[str, DataFrame]
 
-def read_table(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """Open one forum table, such as ``posts``.
+
+def table_path(spark: SparkSession, folder: str, table_name: str) -> str:
+    """Where a forum table, such as ``posts``, is stored.
 
     ``folder`` is a snapshot as the ingest writes it (``posts.parquet``), or a folder shared with
     other data, where the forum's tables carry a prefix (``forum_posts.parquet``).
     """
-    path = f"{folder}/forum_{table_name}.parquet"
-    if not filesystem.exists(spark, path):
-        path = f"{folder}/{table_name}.parquet"
-    return spark.read.schema(FORUM_TABLES[table_name].table_schema).parquet(path)
+    prefixed = f"{folder}/forum_{table_name}.parquet"
+    return prefixed if filesystem.exists(spark, prefixed) else f"{folder}/{table_name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+    """Open one forum table. The schema is the manifest's, so opening it runs no job."""
+    return spark.read.schema(FORUM_TABLES[table_name].table_schema).parquet(table_path(spark, folder, table_name))
 
 
 def read_tables(spark: SparkSession, folder: str, *table_names: str) -> dict[str, DataFrame]:
@@ -35,7 +41,9 @@ def read_tables(spark: SparkSession, folder: str, *table_names: str) -> dict[str
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Open a table that has no folder until something is written to it."""
-    return spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else small_table(spark, [], schema)
+    if not filesystem.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -45,11 +53,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_date: date) -> dict[str, str]:
-    """Store tables that are already typed as a run date's snapshot, and return their paths by name."""
-    paths = {name: layout.snapshot_table(root, run_date, name) for name in tables}
-    run_concurrently(spark, lambda name: tables[name].write.mode("overwrite").parquet(paths[name]), tables)
-    return paths
+def write_snapshot(spark: SparkSession, tables: Tables, root: str, run_date: date) -> None:
+    """Store tables that are already typed as a run date's snapshot."""
+    run_concurrently(spark, lambda name: write_table(tables[name], layout.snapshot_table(root, run_date, name)), tables)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

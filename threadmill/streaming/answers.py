@@ -24,7 +24,9 @@ class PromptAnswers(LiveTable):
     may change once the table has a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24), salts: int = 4) -> None:
+    feed_columns = ("id", "post_type_id", "parent_id", "creation_date")
+
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1), salts: int = 4) -> None:
         super().__init__(spark, folder)
         self.within = within
         self.salts = salts

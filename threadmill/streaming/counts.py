@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,71 +17,85 @@ from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.live_table import LiveTable
 
 
-class DailyPostCounts(LiveTable):
-    """Posts, questions and answers per UTC day, from a feed of posts."""
+class RunningTotals(LiveTable):
+    """A streaming aggregation by ``keys``, stored as a table of the given ``schema``."""
+
+    schema: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = UpsertTable(spark, self.table_path, self.schema, self.keys)
 
-    @property
-    def _table(self) -> UpsertTable:
-        schema = "creation_date date, count bigint, questions bigint, answers bigint"
-        return UpsertTable(self.spark, self.table_path, schema, keys=["creation_date"])
+    @abstractmethod
+    def totals(self, feed: DataFrame) -> DataFrame:
+        """The aggregation."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        counts = feed.groupBy(utc_day("creation_date").alias("creation_date")).agg(
+        return self.totals(feed).writeStream.outputMode("update").foreachBatch(self.table.upsert)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class DailyPostCounts(RunningTotals):
+    """Posts, questions and answers per UTC day, from a feed of posts."""
+
+    feed_columns = ("post_type_id", "creation_date")
+    schema = "creation_date date, count bigint, questions bigint, answers bigint"
+    keys = ("creation_date",)
+
+    def totals(self, feed: DataFrame) -> DataFrame:
+        return feed.groupBy(utc_day("creation_date").alias("creation_date")).agg(
             F.count("*").alias("count"),
             F.count_if(is_question()).alias("questions"),
             F.count_if(is_answer()).alias("answers"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._table.upsert)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-
-class MonthlyTopTags(LiveTable):
+class MonthlyTopTags(RunningTotals):
     """Each month's ``k`` most used dictionary tags, from a feed of posts and a static tag dictionary.
 
     The counts of all tags are stored, since late posts can lift any of them into the ranking. The
     dictionary is applied on reading, so a tag that joins it brings its whole past along.
     """
 
+    feed_columns = ("creation_date", "tags")
+    schema = "creation_date_month date, tag string, count bigint"
+    keys = ("creation_date_month", "tag")
+
     def __init__(self, spark: SparkSession, folder: str, tags: DataFrame, k: int = TOP_LIST_LENGTH) -> None:
         super().__init__(spark, folder)
         self.tags = tags
         self.k = k
 
-    @property
-    def _table(self) -> UpsertTable:
-        schema = "creation_date_month date, tag string, count bigint"
-        return UpsertTable(self.spark, self.table_path, schema, keys=["creation_date_month", "tag"])
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        uses = feed.select(utc_month("creation_date").alias("creation_date_month"), F.explode(tag_list("tags")).alias("tag"))
-        counts = uses.groupBy("creation_date_month", "tag").count()
-        return counts.writeStream.outputMode("update").foreachBatch(self._table.upsert)
+    def totals(self, feed: DataFrame) -> DataFrame:
+        month = utc_month("creation_date").alias("creation_date_month")
+        return feed.select(month, F.explode(tag_list("tags")).alias("tag")).groupBy(*self.keys).count()
 
     def read(self) -> DataFrame:
-        known = self._table.read(matching=self.tags.select(F.col("tag_name").alias("tag")))
+        known = self.table.read(matching=self.tags.select(F.col("tag_name").alias("tag")))
         ranking = top_k_per_group(known, ["creation_date_month"], [F.desc("count"), "tag"], self.k)
         return ranking.select("creation_date_month", "position", "tag", "count")
 
 
-class VoteTallies(LiveTable):
+class VoteTallies(RunningTotals):
     """Each post's vote totals, from a feed that may deliver a vote again at any later time.
 
     That promise takes one state entry per vote id, spread evenly over the cluster. Totals are
     summed within each task first, so a post with a third of the votes is no hot spot.
     """
 
-    @property
-    def _table(self) -> UpsertTable:
-        schema = "post_id bigint, up_votes bigint, down_votes bigint, favorites bigint, score bigint, last_vote_date timestamp"
-        return UpsertTable(self.spark, self.table_path, schema, keys=["post_id"])
+    feed_columns = ("id", "post_id", "vote_type_id", "creation_date")
+    schema = (
+        "post_id bigint, up_votes bigint, down_votes bigint, favorites bigint, score bigint, last_vote_date timestamp"
+    )
+    keys = ("post_id",)
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
+    def totals(self, feed: DataFrame) -> DataFrame:
         up_votes, down_votes = F.count_if(is_vote(UP_VOTE)), F.count_if(is_vote(DOWN_VOTE))
-        tallies = (
-            feed.select("id", "post_id", "vote_type_id", "creation_date")
-            .dropDuplicates(["id"])
+        return (
+            feed.dropDuplicates(["id"])
             .groupBy("post_id")
             .agg(
                 up_votes.alias("up_votes"),
@@ -88,7 +105,3 @@ class VoteTallies(LiveTable):
                 F.max("creation_date").alias("last_vote_date"),
             )
         )
-        return tallies.writeStream.outputMode("update").foreachBatch(self._table.upsert)
-
-    def read(self) -> DataFrame:
-        return self._table.read()

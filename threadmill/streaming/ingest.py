@@ -11,6 +11,7 @@ from threadmill.functions.values import literal
 from threadmill.ingest import parsing
 from threadmill.operators.frames import union_all, union_labelled
 from threadmill.session import run_concurrently
+from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
@@ -23,29 +24,34 @@ class StreamingIngest(LiveTable):
     overwrites just those, so every line lands exactly once, without any state.
     """
 
+    feed_columns = ("line_id", "run_date", "source_name", "line")
+
     def __init__(self, spark: SparkSession, folder: str, manifest: Manifest = FORUM_MANIFEST) -> None:
         super().__init__(spark, folder)
         self.manifest = manifest
         self._set_aside_path = f"{folder}/set_aside"
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # A good line needs only its attributes from here on, any other line only its text.
-        lines = parsing.classify_sources(feed, self.manifest).withColumn("line", F.when(~parsing.is_good(), F.col("line")))
-        return lines.writeStream.foreachBatch(self._load)
+        lines = parsing.classify_sources(feed, self.manifest)
+        # A good line needs only its attributes from here on.
+        return lines.withColumn("line", F.when(~parsing.is_good(), F.col("line"))).writeStream.foreachBatch(self._load)
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        def append(rows: DataFrame, path: str) -> None:
-            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
+        def append(path: str) -> None:
+            writer = outputs[path].withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-        def append_table(spec: TableSpec) -> None:
-            good = lines.where((F.col("source_name") == spec.source_name) & parsing.is_good())
-            append(good.selectExpr(*parsing.table_columns(spec), "run_date"), self._path_of(spec))
-
         lines.persist(StorageLevel.DISK_ONLY)
         try:
-            append(lines.where(~parsing.is_good()).drop("attributes"), self._set_aside_path)
-            run_concurrently(lines.sparkSession, append_table, self.manifest)
+            good = lines.where(parsing.is_good())
+            present = {row.source_name for row in good.select("source_name").distinct().collect()}
+            outputs = {
+                self._path_of(spec): of_sources(good, [spec]).selectExpr(*parsing.table_columns(spec), "run_date")
+                for spec in self.manifest
+                if spec.source_name in present
+            }
+            outputs[self._set_aside_path] = lines.where(~parsing.is_good()).drop("attributes")
+            run_concurrently(lines.sparkSession, append, outputs)
         finally:
             lines.unpersist()
 
@@ -59,10 +65,8 @@ class StreamingIngest(LiveTable):
 
     def read(self) -> DataFrame:
         """``(run_date, table_name, row_count, distinct_ids, bad_lines)`` per file, counted from storage."""
-        ids = {
-            spec.table_name: self.table(spec).select("run_date", F.col("id").cast("string"), F.lit(parsing.GOOD).alias("kind"))
-            for spec in self.manifest
-        }
+        loaded = ["run_date", F.col("id").cast("string"), F.lit(parsing.GOOD).alias("kind")]
+        ids = {spec.table_name: self.table(spec).select(*loaded) for spec in self.manifest}
         table_name = parsing.by_source(self.manifest, lambda spec: literal(spec.table_name))
         others = self._set_aside().select(table_name.alias("table_name"), "run_date", "kind")
         return (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from math import ceil
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from threadmill.session import session_settings
-from threadmill.sources import filesystem
+from threadmill.sources.workspace import new_folder
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
 STATE_SETTINGS = {
@@ -21,13 +23,19 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# By default the file source ignores files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class LiveTable(ABC):
     """A stored result and the streaming query that maintains it, both kept under ``folder``.
 
-    A new instance on the same folder carries on where the last one stopped.
+    A new instance on the same folder carries on where the last one stopped. ``feed_columns`` are
+    the columns that the query needs from its feed.
     """
 
+    feed_columns: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -41,29 +49,34 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        writer = self.writer(feed.select(*self.feed_columns))
         with session_settings(self.spark, STATE_SETTINGS):
-            return writer.start()
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
-    def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Fill a new live table from stored rows, and return the result.
+    def replay(self, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
+        """Fill a new live table by streaming a stored Parquet table through it, and return the result.
 
-        The rows are dealt at random into deliveries, which land in ``<folder>/feed`` one by one.
-        After each, the query resumes from its checkpoint, catches up and stops. Later files can be
-        dropped into further subfolders of that feed.
+        The query stops after the first file and resumes from its checkpoint for the rest, so a
+        replay also proves that the table recovers. Files are streamed where they lie. Only a table
+        with fewer files than ``batches`` is first copied into more.
         """
-        waiting, landed = f"{self.folder}/waiting", f"{self.folder}/feed"
-        rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries)).write.partitionBy("delivery").parquet(waiting)
-        filesystem.make_folder(self.spark, landed)
-        feed = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landed)
-        for name in filesystem.list_names(self.spark, waiting):
-            if name.startswith("delivery="):
-                filesystem.move(self.spark, f"{waiting}/{name}", f"{landed}/{name}")
-                self.catch_up(feed)
+        stored = self.spark.read.schema(schema).parquet(path).select(*self.feed_columns)
+        if len(stored.inputFiles()) < batches:
+            path = new_folder(self.spark, "feed")
+            stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(path)
+        files = self.spark.read.schema(stored.schema).parquet(path).inputFiles()
+
+        def feed(**options: Any) -> DataFrame:
+            reader = self.spark.readStream.schema(stored.schema)
+            return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
+
+        self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]))
+        if len(files) > 1:
+            self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))))
         return self.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,10 @@ from threadmill.operators.ranking import latest_per_key
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.live_table import LiveTable
 
+_SCHEMA = "post_id bigint, field string, history_id bigint, revised_at timestamp, text string"
+_KEYS = ("post_id", "field")
+_PRECEDENCE = ("revised_at", "history_id")
+
 
 class CurrentRevisions(LiveTable):
     """The latest history row of every post and field, by its own time and then its id.
@@ -19,12 +23,11 @@ class CurrentRevisions(LiveTable):
     makes the query stateless, and no text is held in a state store.
     """
 
-    @property
-    def _table(self) -> UpsertTable:
-        schema = "post_id bigint, field string, history_id bigint, revised_at timestamp, text string"
-        return UpsertTable(
-            self.spark, self.table_path, schema, keys=["post_id", "field"], precedence=["revised_at", "history_id"]
-        )
+    feed_columns = ("id", "post_history_type_id", "post_id", "creation_date", "text")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = UpsertTable(spark, self.table_path, _SCHEMA, _KEYS, _PRECEDENCE)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         edits = feed.where(revises(*HISTORY_TYPES)).select(
@@ -37,8 +40,7 @@ class CurrentRevisions(LiveTable):
         return edits.writeStream.foreachBatch(self._apply)
 
     def _apply(self, edits: DataFrame, batch_id: int) -> None:
-        table = self._table
-        table.upsert(latest_per_key(edits, table.keys, table.precedence), batch_id)
+        self.table.upsert(latest_per_key(edits, _KEYS, _PRECEDENCE), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()

@@ -12,6 +12,8 @@ from threadmill.operators.frames import union_all
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.live_table import LiveTable
 
+_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, comments bigint"
+
 
 class CommentSessions(LiveTable):
     """Each user's runs of comments with no pause longer than ``gap``, open ones included.
@@ -21,18 +23,15 @@ class CommentSessions(LiveTable):
     so a late comment can still extend a session or join two.
     """
 
+    feed_columns = ("id", "user_id", "creation_date")
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
+        self.table = UpsertTable(spark, self.table_path, _SCHEMA, keys=("user_id", "session_start"))
         self._gap_micros = gap // timedelta(microseconds=1)
 
-    @property
-    def _table(self) -> UpsertTable:
-        schema = "user_id bigint, session_start timestamp, session_end timestamp, comments bigint"
-        return UpsertTable(self.spark, self.table_path, schema, keys=["user_id", "session_start"])
-
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        comments = feed.select("id", "user_id", "creation_date").dropna().dropDuplicates(["id"])
-        return comments.writeStream.foreachBatch(self._apply)
+        return feed.dropna().dropDuplicates(["id"]).writeStream.foreachBatch(self._apply)
 
     def _apply(self, comments: DataFrame, batch_id: int) -> None:
         # Comments in one slot of the gap's length always share a session. Folding them first
@@ -47,8 +46,8 @@ class CommentSessions(LiveTable):
             .persist()
         )
         try:
-            stored = self._table.read(before_batch=batch_id, matching=arrivals.select("user_id"))
-            self._table.upsert(self._changes(union_all([arrivals, stored])), batch_id)
+            stored = self.table.read(before_batch=batch_id, matching=arrivals.select("user_id"))
+            self.table.upsert(self._changes(union_all([arrivals, stored])), batch_id)
         finally:
             arrivals.unpersist()
 
@@ -76,4 +75,4 @@ class CommentSessions(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
