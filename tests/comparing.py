@@ -33,9 +33,11 @@ def rows_in_order(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(result: DataFrame | pa.Table, expected) -> None:
     """Equal rows in any order, repeats counted, and floats equal to nine digits."""
     actual, expected = sorted(rows_in_order(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
-    assert actual == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row) for row in expected
-    ]
+    assert actual == [tuple(map(_with_tolerance, row)) for row in expected]
+
+
+def _with_tolerance(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

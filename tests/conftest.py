@@ -48,3 +48,10 @@ def empty_forum(tmp_path_factory) -> str:
 def small_keys_are_hot(monkeypatch):
     """Send test-sized data down the paths that are meant for huge groups."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+
+
+@pytest.fixture(params=["large_forum", "odd_forum", "empty_forum"])
+def any_forum(request) -> str:
+    if request.param == "odd_forum":
+        request.getfixturevalue("small_keys_are_hot")
+    return request.getfixturevalue(request.param)

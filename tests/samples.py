@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from threadmill.sources import layout
 from threadmill.sources.manifest import FORUM_TABLES, TableSpec
 
 RUN_DATES = [date(2022, 6, 6), date(2022, 12, 1), date(2023, 1, 10), date(2023, 1, 19)]
@@ -115,8 +116,33 @@ def export(*lines: str) -> list[str]:
     return ['\ufeff<?xml version="1.0" encoding="utf-8"?>', '<rows kind="test">', *lines, "</rows>\r", ""]
 
 
+def write_raw(root: Path, run_date: date, source_name: str, lines: list[str]) -> Path:
+    """Put a raw file into the lake at ``root``."""
+    path = Path(layout.raw_file(str(root), run_date, source_name))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(lines).encode())
+    return path
+
+
+def question(post_id: int, tags: str | None = None, created: datetime = INSTANTS[1], **columns) -> dict:
+    return {"id": post_id, "post_type_id": 1, "creation_date": created, "score": 0, "tags": tags} | columns
+
+
+def answer(post_id: int, parent_id: int | None, created: datetime = INSTANTS[1], **columns) -> dict:
+    return {"id": post_id, "post_type_id": 2, "creation_date": created, "score": 0, "parent_id": parent_id} | columns
+
+
+def stored_rows(data_dir: str, table_name: str) -> list[dict]:
+    """A forum table as plain Python, for brute-force answers."""
+    return pq.read_table(f"{data_dir}/forum_{table_name}.parquet").to_pylist()
+
+
+def tags_of(post: dict) -> set[str]:
+    return set((post["tags"] or "").removeprefix("<").removesuffix(">").split("><")) - {""}
+
+
 def odd_tables() -> dict:
-    """A forum full of nulls, ties, copies, dangling ids and boundary values, in which one key has a third of the rows."""
+    """A forum full of nulls, ties, copies, dangling ids and boundary values. One key has a third of the rows."""
     rng = random.Random(7)
     pick = rng.choice
     post_ids, user_ids = [*range(1, 150), BIG, BIG + 1], [-1, *range(1, 30), BIG]
@@ -157,8 +183,8 @@ def odd_tables() -> dict:
     chain = [(BIG + step, BIG + step + 1) for step in range(10, 21)]
     cycle_with_tail = [(900, 901), (901, 902), (902, 900), (903, 900), (904, 904)]
     marks = [
-        {"id": 1000 + index, "creation_date": INSTANTS[0], "post_id": post, "related_post_id": target, "link_type_id": 3}
-        for index, (post, target) in enumerate(chain + cycle_with_tail)
+        {"id": index, "creation_date": INSTANTS[0], "post_id": post, "related_post_id": target, "link_type_id": 3}
+        for index, (post, target) in enumerate(chain + cycle_with_tail, start=1000)
     ]
     counts = {"A": 9, "a": 9, ".net": 9, "creation_year": 8, None: 8}
     tables = {

@@ -43,12 +43,14 @@ SQL_OF_PLAN = {
     reports.new_users_per_month: reports_sql.NEW_USERS_PER_MONTH,
     reports.posts_vs_new_users: reports_sql.POSTS_VS_NEW_USERS,
     reports.daily_activity_trend: reports_sql.DAILY_ACTIVITY_TREND,
+    reports.weekly_rhythm: reports_sql.WEEKLY_RHYTHM,
     reports.top_tags: reports_sql.TOP_TAGS,
     reports.split_tags: reports_sql.SPLIT_TAGS,
     reports.tag_daily_counts: reports_sql.TAG_DAILY_COUNTS,
     reports.top_tag_daily_counts: reports_sql.TOP_TAG_DAILY_COUNTS,
     reports.top_tag_totals: reports_sql.TOP_TAG_TOTALS,
     reports.tag_count_reconciliation: reports_sql.TAG_COUNT_RECONCILIATION,
+    reports.unlisted_tags: reports_sql.UNLISTED_TAGS,
     reports.top_tags_by_year: reports_sql.TOP_TAGS_BY_YEAR,
     reports.tag_totals_in_period: reports_sql.TAG_TOTALS_IN_PERIOD,
     reports.top_tags_in_period: reports_sql.TOP_TAGS_IN_PERIOD,
@@ -63,12 +65,14 @@ SQL_OF_PLAN = {
     reports.most_viewed_questions: reports_sql.MOST_VIEWED_QUESTIONS,
     reports.most_commented_questions: reports_sql.MOST_COMMENTED_QUESTIONS,
     reports.question_acceptance: reports_sql.QUESTION_ACCEPTANCE,
+    reports.unanswered_backlog: reports_sql.UNANSWERED_BACKLOG,
     reports.question_threads: reports_sql.QUESTION_THREADS,
     reports.bounty_outcomes: reports_sql.BOUNTY_OUTCOMES,
     reports.longest_tenure_users: reports_sql.LONGEST_TENURE_USERS,
     reports.tenure_by_signup_year: reports_sql.TENURE_BY_SIGNUP_YEAR,
     reports.user_activity_summary: reports_sql.USER_ACTIVITY_SUMMARY,
     reports.signup_cohort_retention: reports_sql.SIGNUP_COHORT_RETENTION,
+    reports.newcomer_returns: reports_sql.NEWCOMER_RETURNS,
     reports.badge_summary: reports_sql.BADGE_SUMMARY,
     reports.publish_reports: reports_sql.CHART_POINTS,
     history.snapshot_diff: history_sql.EXPORT_DIFFERENCES,
@@ -77,6 +81,7 @@ SQL_OF_PLAN = {
     history.posts_as_of_date: history_sql.POSTS_AS_OF_DATE,
     history.tag_edit_changes: history_sql.TAG_EDIT_CHANGES,
     history.post_score_timeline: history_sql.POST_SCORE_TIMELINE,
+    history.closings_by_reason: history_sql.CLOSINGS_BY_REASON,
     streaming.stream_ingest_dump: ingest_sql.FILE_COUNTS,
     streaming.stream_posts_per_day: streaming_sql.DAILY_POST_COUNTS,
     streaming.stream_top_tags_per_month: streaming_sql.MONTHLY_TOP_TAGS,

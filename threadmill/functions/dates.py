@@ -30,6 +30,11 @@ def utc_year(instant: Column | str) -> Column:
     return F.year(utc_day(instant))
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The hour of a timestamp's UTC day, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+
+
 def month_number(day: Column | str) -> Column:
     """Months since the year 0, so that subtracting two of them counts calendar months."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -24,6 +24,8 @@ BADGE_CLASSES = {"gold": 1, "silver": 2, "bronze": 3}
 # post_history.post_history_type_id by the field it sets: first version, edit, rollback
 HISTORY_TYPES = {"title": (1, 4, 7), "body": (2, 5, 8), "tags": (3, 6, 9)}
 EDIT_TYPES = (4, 5, 6, 7, 8, 9)
+POST_CLOSED = 10
+POST_REOPENED = 11
 
 
 def is_question() -> Column:

@@ -21,7 +21,8 @@ _LINE_START = rf"^\x{{FEFF}}?{_SPACE}*+"
 _LINE_END = rf"{_SPACE}*+\z"
 _NAME_CHARACTER = r"[\p{L}\p{M}\p{N}_:.-]"
 _ROOT_NAME = rf"(?!row(?!{_NAME_CHARACTER}))[\p{{L}}_:]{_NAME_CHARACTER}*+"
-_ATTRIBUTE = rf"""{_SPACE}++{_NAME_CHARACTER}++{_SPACE}*+={_SPACE}*+(?:"[^"<]*+"|'[^'<]*+')"""
+_QUOTED_VALUE = r"""(?:"([^"<]*+)"|'([^'<]*+)')"""
+_ATTRIBUTE = rf"{_SPACE}++({_NAME_CHARACTER}++){_SPACE}*+={_SPACE}*+{_QUOTED_VALUE}"
 _DECLARATION = rf"<\?xml{_SPACE}[^<>]*\?>"
 _OPENING_ROOT_TAG = rf"<{_ROOT_NAME}(?:{_ATTRIBUTE})*+{_SPACE}*+>"
 _CLOSING_ROOT_TAG = rf"</{_ROOT_NAME}{_SPACE}*+>"
@@ -31,6 +32,9 @@ _ROW_TAG_HEAD = rf"{_LINE_START}<row(?:{_SPACE}[^<]*)?(?=/>{_LINE_END})"
 
 _PARSER_OPTIONS = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
 
+# Spark's XML parser rejects longer attribute values, but takes the text of an element at any length.
+MAX_ATTRIBUTE_LENGTH = 2**19
+
 
 def row_attributes(line: Column) -> Column:
     """The decoded attributes of a line, keyed like ``_Id``, plus :data:`ROW_MARKER`.
@@ -42,9 +46,20 @@ def row_attributes(line: Column) -> Column:
     is why the row is wrapped and given one.
     """
     head = F.regexp_extract(line, _ROW_TAG_HEAD, 0)
-    document = F.concat(F.lit("<line>"), head, F.lit(f"><{ROW_MARKER}/></row></line>"))
-    parsed = F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)
-    return F.when(F.is_valid_utf8(line), parsed["row"])
+    is_short = F.octet_length(line) < MAX_ATTRIBUTE_LENGTH
+    opened_row = F.when(is_short, F.concat(head, F.lit(">"))).otherwise(_with_values_as_children(head))
+    document = F.concat(F.lit("<line>"), opened_row, F.lit(f"<{ROW_MARKER}/></row></line>"))
+    # The parser checks for every other character that XML forbids.
+    is_text = F.is_valid_utf8(line) & ~line.contains("\ufffe") & ~line.contains("\uffff")
+    return F.when(is_text, F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)["row"])
+
+
+def _with_values_as_children(head: Column) -> Column:
+    """``<row Id="1"`` as ``<row Id=""><_Id>1</_Id>``, which parses to the same map."""
+    attributes = F.regexp_replace(F.substring_index(head, "<row", -1), _SPACE, " ")
+    child = f"<{ATTRIBUTE_PREFIX}$1>$2$3</{ATTRIBUTE_PREFIX}$1>"
+    children = F.regexp_replace(F.replace(attributes, F.lit(">"), F.lit("&gt;")), _ATTRIBUTE, child)
+    return F.concat(F.regexp_replace(head, _QUOTED_VALUE, '""'), F.lit(">"), children)
 
 
 def attribute_name(field: Column | str) -> Column:

@@ -18,8 +18,10 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """``(node, community)`` for undirected ``(source, target, weight)`` edges, each given once.
 
     All nodes start alone. In each step every node moves to the neighbouring community to which it
-    is tied most strongly beyond what chance would give. The search ends when a step adds less than
-    ``min_gain`` to the modularity, and returns the best division it saw. It uses no randomness.
+    is tied most strongly beyond what chance would give. Since all move at once, two groups could
+    trade places for ever, so every other step allows only moves into larger communities. The search
+    ends when two steps add less than ``min_gain`` to the modularity, and returns the best division
+    it saw. It uses no randomness.
     """
     arcs = both_directions(edges)
     # A weightless arc from each node to itself carries its degree and keeps staying put an option.
@@ -29,15 +31,16 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     members = arcs.where(F.col("degree").isNotNull()).select(
         F.col("source").alias("node"), F.col("source").alias("community"), "degree"
     )
-    best, best_modularity, crowded = None, -1.0, []
+    divisions, modularities, crowded = [], [], []
     while graph["weight"]:
-        moves = _best_moves(arcs, members, graph["weight"], graph["hubs"], crowded, uphill_only=best is None)
+        uphill_only = len(divisions) % 2 == 0
+        moves = _best_moves(arcs, members, graph["weight"], graph["hubs"], crowded, uphill_only=uphill_only)
         moved, found = materialize_and_measure(moves, modularity=F.sum("modularity"), crowded=hot_keys_of("community"))
-        gain = found["modularity"] - best_modularity
-        if gain > 0:
-            best, best_modularity = members, found["modularity"]
-        if gain < min_gain:
-            return best.select("node", "community")
+        divisions.append(members)
+        modularities.append(found["modularity"])
+        if len(modularities) > 2 and modularities[-1] - modularities[-3] < min_gain:
+            members = divisions[modularities.index(max(modularities))]
+            break
         members, crowded = moved, found["crowded"]
     return members.select("node", "community")
 
@@ -60,12 +63,13 @@ def _best_moves(
         .agg(F.zeroifnull(F.sum("weight")).alias("tie"))
     )
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = members.select("node", "degree", F.col("community").alias("home"))
+    homes = lookup_join(members, volumes, "community", hot_keys=crowded).select(
+        "node", "degree", F.col("community").alias("home"), volume.alias("home_volume")
+    )
     options = lookup_join(ties, homes, "node", hot_keys=hubs)
     options = lookup_join(options, volumes, "community", hot_keys=[*hubs, *crowded])
     if uphill_only:
-        # While all nodes are alone, two of them would otherwise just trade places.
-        options = options.where((volume > degree) | ((volume == degree) & (F.col("community") <= F.col("home"))))
+        options = options.where(F.struct("volume", "community") >= F.struct("home_volume", "home"))
 
     gain = F.col("tie") - degree * F.when(at_home, volume - degree).otherwise(volume) / total_weight
     return options.groupBy("node", "degree").agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from threadmill.sources.workspace import materialize_and_measure
 
 _ENDS = ("source", "target")
 
+# A million edges at Spark's default batch size, which bounds a task's memory at about 200 MB.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for both ends of all edges between 64-bit ids, directions ignored.
@@ -50,16 +53,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """``(node, leader)``: the best-ranked node that each node reaches within any one batch of edges.
+    """``(node, leader)``: the best-ranked node that each node reaches within any one chunk of edges.
 
     Ranks are hashed afresh in every step. A leader is at least as good as the node's best
-    neighbour. Following paths through a batch costs no shuffle, and saves most of the steps.
+    neighbour. Following paths through a chunk costs no shuffle, and saves most of the steps.
     """
 
     # Nested so that it travels to the executors by value, and they need not have this package.
-    def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            source, target, source_rank, target_rank = (column.to_numpy() for column in batch.columns)
+    def best_in_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            source, target, source_rank, target_rank = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
             ranks = np.concatenate([source_rank, target_rank])[first]
             by_rank = np.argsort(ranks, kind="stable")
@@ -75,5 +78,5 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
             yield pa.record_batch({"node": nodes[by_rank], "leader": nodes[best], "rank": ranks[best]})
 
     ranked = edges.select(*_ENDS, *(F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in _ENDS))
-    candidates = ranked.mapInArrow(best_in_batch, "node bigint, leader bigint, rank bigint")
+    candidates = ranked.mapInArrow(best_in_chunk, "node bigint, leader bigint, rank bigint")
     return candidates.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))

@@ -34,8 +34,8 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-    ended = F.col("ended")
-    return walks.select("source", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("hops")).alias("hops"))
+    end, hops = (F.when(F.col("ended"), F.col(name)) for name in ("target", "hops"))
+    return walks.select("source", end.alias("end"), hops.alias("hops"))
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -7,9 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.dates import start_of_day, utc_day
-from threadmill.functions.posts import DOWN_VOTE, HISTORY_TYPES, UP_VOTE, is_vote, revises, tag_set
+from threadmill.functions.dates import start_of_day, utc_day, utc_year
+from threadmill.functions.posts import (
+    DOWN_VOTE,
+    HISTORY_TYPES,
+    POST_CLOSED,
+    POST_REOPENED,
+    UP_VOTE,
+    is_vote,
+    revises,
+    tag_set,
+)
 from threadmill.operators.sequences import value_changes
+from threadmill.operators.skew import find_hot_keys, lookup_join
 
 
 def posts_as_of(history: DataFrame, day: date) -> DataFrame:
@@ -30,7 +40,7 @@ def posts_as_of(history: DataFrame, day: date) -> DataFrame:
 
 def tag_edit_changes(history: DataFrame) -> DataFrame:
     """``(tag, added, removed, posts)``: how often edits added and removed each tag, and on how many posts."""
-    versions = history.where(revises("tags") & F.col("text").isNotNull()).select("post_id", "creation_date", "id", "text")
+    versions = history.where(revises("tags")).select("post_id", "creation_date", "id", "text").dropna()
     edits = value_changes(versions, "post_id", ["creation_date", "id"], "text").select(
         "post_id", tag_set("previous").alias("before"), tag_set("text").alias("after")
     )
@@ -61,3 +71,19 @@ def score_timeline(votes: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("post_id").orderBy("vote_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_score", F.sum(F.col("up_votes") - F.col("down_votes")).over(so_far))
+
+
+def closings_by_reason(history: DataFrame) -> DataFrame:
+    """``(closing_year, reason, closings, reopened)``: why posts were closed, and how often that was undone.
+
+    The reason is the code that the closing's comment holds. A closing counts as undone if the post
+    was reopened at any later time.
+    """
+    event = F.col("post_history_type_id")
+    closings = history.where(event == POST_CLOSED).select("id", "post_id", "creation_date", "comment")
+    reopenings = history.where(event == POST_REOPENED).groupBy("post_id").agg(F.max("creation_date").alias("last"))
+    return (
+        lookup_join(closings.distinct(), reopenings, "post_id", "left", find_hot_keys(closings, "post_id"))
+        .groupBy(utc_year("creation_date").alias("closing_year"), F.col("comment").alias("reason"))
+        .agg(F.count("*").alias("closings"), F.count_if(F.col("last") > F.col("creation_date")).alias("reopened"))
+    )

@@ -35,7 +35,8 @@ QUALIFY run_date = max(run_date) OVER (PARTITION BY id)
 
 USER_PROFILE_VERSIONS = f"""{WITH_PARSED_LINES},
 exports AS (
-  SELECT run_date, row_number() OVER (ORDER BY run_date) AS export_no, lead(run_date) OVER (ORDER BY run_date) AS next_date
+  SELECT run_date, row_number() OVER (ORDER BY run_date) AS export_no,
+    lead(run_date) OVER (ORDER BY run_date) AS next_date
   FROM (SELECT DISTINCT run_date FROM dump_lines WHERE source_name = 'Users')),
 runs AS (
   SELECT *, export_no - row_number() OVER (PARTITION BY id, display_name, location, reputation ORDER BY run_date) AS run
@@ -73,3 +74,12 @@ FROM (SELECT post_id, creation_date::date AS vote_date, count(DISTINCT id) FILTE
         count(DISTINCT id) FILTER (vote_type_id = 3) AS down_votes
       FROM forum_votes WHERE vote_type_id IN (2, 3) AND creation_date IS NOT NULL GROUP BY 1, 2)
 """
+
+CLOSINGS_BY_REASON = """
+SELECT year(creation_date)::int AS closing_year, comment AS reason, count(*) AS closings,
+  count(*) FILTER (EXISTS (
+    SELECT 1 FROM forum_post_history r
+    WHERE r.post_history_type_id = 11 AND r.post_id = c.post_id AND r.creation_date > c.creation_date)) AS reopened
+FROM (SELECT DISTINCT * FROM forum_post_history WHERE post_history_type_id = 10) c
+GROUP BY 1, 2
+"""

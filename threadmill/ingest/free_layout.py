@@ -7,7 +7,7 @@ be judged like a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.sources.raw_files import read_lines
@@ -21,11 +21,15 @@ _OPEN_ROW_TAG = r"(?s)^(row(?=[\s>])(?>.*(?=>)))(?<!/)>\s*\z"
 def read_tags(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 documents of any layout as ``(line_id, line)``, with one tag in each line.
 
-    ``<row ...></row>`` comes out as ``<row .../>``. A comment with a ``<`` in it, a CDATA section
-    or an inline DTD fails the read, because a task cannot know whether its tags lie inside one.
+    ``<row ...></row>`` comes out as ``<row .../>``.
     """
-    piece = F.col("line")
-    tag = F.concat(F.lit("<"), F.regexp_replace(piece, _OPEN_ROW_TAG, "$1/>"))
-    refusal = F.raise_error(f"{path} has a comment or section that may hide markup")
-    line = F.when(piece.startswith("!"), refusal).otherwise(tag)
-    return read_lines(spark, path, separator="<").where(~piece.rlike(_NO_CONTENT)).withColumn("line", line)
+    pieces = read_lines(spark, path, separator="<").where(~F.col("line").rlike(_NO_CONTENT))
+    return pieces.withColumn("line", F.concat(F.lit("<"), F.regexp_replace("line", _OPEN_ROW_TAG, "$1/>")))
+
+
+def may_hide_markup() -> Column:
+    """Whether a tag opens a CDATA section, an inline DTD or a comment that holds a ``<``.
+
+    A task cannot know whether its tags lie inside one, so such a document is not safe to load.
+    """
+    return F.col("line").startswith("<!")

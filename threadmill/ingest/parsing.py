@@ -105,3 +105,12 @@ def is_bad() -> Column:
 def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """One typed row per good line of one source, followed by the line's ``kept`` columns."""
     return classify_file(lines, spec).where(is_good()).selectExpr(*table_columns(spec), *kept)
+
+
+def split_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each line of one source as a typed row in ``good``, as ``(line_id, reason, line)`` in ``bad``, or as neither."""
+    typed_row = F.expr(f"struct({', '.join(table_columns(spec))})")
+    bad_line = F.struct("line_id", F.col("kind").alias("reason"), "line")
+    return classify_file(lines, spec).select(
+        F.when(is_good(), typed_row).alias("good"), F.when(is_bad(), bad_line).alias("bad")
+    )

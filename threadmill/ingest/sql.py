@@ -23,7 +23,7 @@ _ROOT_NAME = r"[\pL_][\pL\pN_.-]*"
 DECIMAL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 _DECLARED_FIELDS = ", ".join(
-    f"('{spec.source_name}', '{spec.table_name}', '{field.name[1:]}', '{field.dataType.simpleString()}', {not field.nullable})"
+    str((spec.source_name, spec.table_name, field.name[1:], field.dataType.simpleString(), not field.nullable))
     for spec in FORUM_MANIFEST
     for field in spec.raw_schema
 )
@@ -32,7 +32,7 @@ _FITS = {
     "int": r"regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS int) IS NOT NULL",
     "bigint": r"regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS bigint) IS NOT NULL",
     "double": f"regexp_full_match(value, '{DECIMAL_NUMBER}')",
-    "boolean": "lower(value) IN ('true', 'false')",
+    "boolean": "value IN ('True', 'true', 'False', 'false')",
     "timestamp": r"""regexp_full_match(value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
       AND try_cast(value AS timestamp) IS NOT NULL""",
 }
@@ -48,7 +48,8 @@ shaped AS MATERIALIZED (
     regexp_extract_all(content, '{_ATTRIBUTE}', 1) AS names,
     regexp_full_match(content, '<row(?:{_ATTRIBUTE})*\s*/>') AND list_unique(names) = len(names) AS is_row,
     regexp_full_match(content, '</{_ROOT_NAME}\s*>') AND NOT regexp_matches(content, '^</row\s*>') AS closes,
-    regexp_full_match(content, '<{_ROOT_NAME}(?:{_ATTRIBUTE})*\s*>') AND NOT regexp_matches(content, '^<row[\s>]') AS opens
+    regexp_full_match(content, '<{_ROOT_NAME}(?:{_ATTRIBUTE})*\s*>')
+      AND NOT regexp_matches(content, '^<row[\s>]') AS opens
   FROM dump_lines),
 decoded AS (
   SELECT line_id, run_date, source_name, attribute, concat(array_to_string([
@@ -84,7 +85,8 @@ def good_rows(spec: TableSpec) -> str:
 
 def table_of(table_name: str, run_date: str = "2023-01-19") -> str:
     """The table that one export becomes."""
-    return f"SELECT * EXCLUDE (line_id, run_date) FROM {good_rows(FORUM_TABLES[table_name])} WHERE run_date = '{run_date}'"
+    rows = good_rows(FORUM_TABLES[table_name])
+    return f"SELECT * EXCLUDE (line_id, run_date) FROM {rows} WHERE run_date = '{run_date}'"
 
 
 BADGES_TABLE = WITH_PARSED_LINES + table_of("badges")
@@ -125,7 +127,8 @@ FROM sources s LEFT JOIN {_FILES} f ON f.table_name = s.table_name AND run_date
 
 BACKFILL_OUTCOMES = f"""{WITH_PARSED_LINES}
 SELECT run_date, table_name,
-  CASE WHEN table_name = first_broken THEN 'failed' WHEN table_name > first_broken THEN 'cancelled' ELSE 'loaded' END AS status,
+  CASE WHEN table_name = first_broken THEN 'failed'
+    WHEN table_name > first_broken THEN 'cancelled' ELSE 'loaded' END AS status,
   CASE WHEN status = 'loaded' THEN good_lines END AS row_count
 FROM (SELECT *, min(table_name) FILTER (complete IS NOT TRUE) OVER (PARTITION BY run_date) AS first_broken
       FROM (SELECT table_name, unnest((SELECT list(DISTINCT run_date) FROM dump_lines)) AS run_date FROM sources)
@@ -147,7 +150,8 @@ expected AS (
 SELECT * FROM (
   SELECT run_date, source_name, attribute, 'unknown' AS issue, present AS row_count FROM seen WHERE data_type IS NULL
   UNION ALL SELECT run_date, source_name, attribute, 'misfit', misfits FROM seen
-  UNION ALL SELECT run_date, source_name, attribute, 'missing_required', file_rows - present FROM expected WHERE required
+  UNION ALL SELECT run_date, source_name, attribute, 'missing_required', file_rows - present FROM expected
+    WHERE required
   UNION ALL SELECT run_date, source_name, attribute, 'never_present', file_rows FROM expected
     WHERE NOT required AND present = 0)
 WHERE row_count > 0
@@ -159,7 +163,8 @@ SELECT source_name, '_' || attribute AS field,
   CASE WHEN bool_and({_FITS["bigint"]}) FILTER (value <> '') THEN 'bigint'
     WHEN bool_and({_FITS["double"]}) FILTER (value <> '') THEN 'double'
     WHEN bool_and({_FITS["boolean"]}) FILTER (value <> '') THEN 'boolean'
-    WHEN bool_and({_FITS["timestamp"]}) FILTER (value <> '') THEN 'timestamp' ELSE 'string' END AS data_type,
+    WHEN bool_and({_FITS["timestamp"]}) FILTER (value <> '') THEN 'timestamp'
+    ELSE 'string' END AS data_type,
   count(*) < (SELECT count(*) FROM shaped s WHERE is_row AND s.source_name = c.source_name AND run_date = '2023-01-19')
     AS nullable,
   lower(regexp_replace(attribute, '([a-z0-9])([A-Z])', '\1_\2', 'g')) AS column_name

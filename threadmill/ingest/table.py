@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.ingest import free_layout, parsing
@@ -68,22 +68,22 @@ def ingest_table(
 def convert_export(spark: SparkSession, spec: TableSpec, root: str, run_date: date, options: IngestOptions) -> Receipt:
     """Write the table and its quarantine, without yet marking the table as finished."""
     path = layout.raw_file(root, run_date, spec.source_name)
-    lines = parsing.classify_file(_open_export(spark, path, options), spec)
-    good_row = F.when(parsing.is_good(), F.expr(f"struct({', '.join(parsing.table_columns(spec))})"))
-    bad_line = F.when(parsing.is_bad(), F.struct("line_id", F.col("kind").alias("reason"), "line"))
+    quarantine = layout.quarantine_partition(root, run_date, spec.source_name)
 
     # Parsing is the costly step, so it runs once for both outputs. The quarantine goes first:
     # the old table stays readable until the whole file has been read and accepted.
-    parsed = lines.select(good_row.alias("good"), bad_line.alias("bad")).persist(StorageLevel.DISK_ONLY)
+    parsed = parsing.split_file(_open_export(spark, path, options), spec).persist(StorageLevel.DISK_ONLY)
     try:
-        bad_lines = _write_part(parsed, "bad", layout.quarantine_partition(root, run_date, spec.source_name))
-        if options.max_bad_lines is not None and bad_lines > options.max_bad_lines:
-            raise IngestError(f"{path} has {bad_lines} bad lines; at most {options.max_bad_lines} are allowed")
-        row_count = _write_part(parsed, "good", layout.snapshot_table(root, run_date, spec.table_name))
+        bad = _write_part(parsed, "bad", quarantine, F.count_if(free_layout.may_hide_markup()).alias("unsafe"))
+        if options.free_layout and bad["unsafe"]:
+            raise IngestError(f"{path} has a comment or section that may hide markup; see {quarantine}")
+        if options.max_bad_lines is not None and bad["rows"] > options.max_bad_lines:
+            raise IngestError(f"{path} has {bad['rows']} bad lines, over {options.max_bad_lines}; see {quarantine}")
+        good = _write_part(parsed, "good", layout.snapshot_table(root, run_date, spec.table_name))
     finally:
         parsed.unpersist()
-    log.info("%s: %d rows loaded, %d lines quarantined", path, row_count, bad_lines)
-    return Receipt(spec.table_name, row_count, bad_lines)
+    log.info("%s: %d rows loaded, %d lines quarantined", path, good["rows"], bad["rows"])
+    return Receipt(spec.table_name, good["rows"], bad["rows"])
 
 
 def _open_export(spark: SparkSession, path: str, options: IngestOptions) -> DataFrame:
@@ -95,11 +95,11 @@ def _open_export(spark: SparkSession, path: str, options: IngestOptions) -> Data
     return read(spark, path)
 
 
-def _write_part(parsed: DataFrame, part: str, path: str) -> int:
+def _write_part(parsed: DataFrame, part: str, path: str, *counters: Column) -> dict[str, int]:
     written = Observation()
     rows = parsed.where(F.col(part).isNotNull()).select(f"{part}.*")
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    return written.get["rows"]
+    rows.observe(written, F.count("*").alias("rows"), *counters).write.mode("overwrite").parquet(path)
+    return written.get
 
 
 def read_ingested(spark: SparkSession, spec: TableSpec, root: str, run_date: date) -> DataFrame:

@@ -49,3 +49,8 @@ def tag_edit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every post's score day by day from its votes."""
     return events.score_timeline(read_table(spark, data_dir, "votes"))
+
+
+def closings_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per year why posts were closed, and how many of those closings were undone."""
+    return events.closings_by_reason(read_table(spark, data_dir, "post_history"))

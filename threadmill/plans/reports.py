@@ -37,6 +37,11 @@ def daily_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_activity_trend(**read_tables(spark, data_dir, "posts", "comments", "votes", "users"))
 
 
+def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count questions, answers and comments by weekday and hour, to show when the forum is busy."""
+    return activity.weekly_rhythm(**read_tables(spark, data_dir, "posts", "comments"))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct active users per month, per year and overall."""
     return activity.estimate_active_users(*read_tables(spark, data_dir, "posts", "comments", "post_history").values())
@@ -72,6 +77,11 @@ def tag_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.reconcile_tag_counts(**read_tables(spark, data_dir, "posts", "tags"))
 
 
+def unlisted_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tags on posts that the dictionary lacks, each with the entry that was probably meant."""
+    return tags.unlisted_tags(**read_tables(spark, data_dir, "posts", "tags"))
+
+
 def top_tags_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the five top tags by year: saved with a column per tag, returned in numbered columns."""
     names = tags.top_tag_names(read_table(spark, data_dir, "tags"))
@@ -153,6 +163,11 @@ def question_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.acceptance(read_table(spark, data_dir, "posts"))
 
 
+def unanswered_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow month by month how many open questions still wait for a first answer."""
+    return questions.unanswered_backlog(read_table(spark, data_dir, "posts"))
+
+
 def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one table that sums up each question with its answers and comments."""
     threads = questions.threads(**read_tables(spark, data_dir, "posts", "comments"))
@@ -185,6 +200,11 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.cohort_retention(**read_tables(spark, data_dir, "users", "posts", "comments"))
 
 
+def newcomer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how many newcomers post again, by how quickly their first question was answered."""
+    return users.newcomer_returns(read_table(spark, data_dir, "posts"))
+
+
 def badge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often each badge was awarded, to how many users and to whom first."""
     return users.badge_summary(read_table(spark, data_dir, "badges"))

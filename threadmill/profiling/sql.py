@@ -41,7 +41,8 @@ ROW_COUNTS = for_each_table(
 SUMMARY_PROFILE = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(cell) AS count, avg(number) AS mean,
       stddev_samp(number) AS stddev, min(cell)::varchar AS min, max(cell)::varchar AS max
-    FROM (SELECT {column} AS cell, if(regexp_full_match(cell::varchar, '{DECIMAL_NUMBER}'), cell::double, NULL) AS number
+    FROM (SELECT {column} AS cell,
+            if(regexp_full_match(cell::varchar, '{DECIMAL_NUMBER}'), cell::double, NULL) AS number
           FROM forum_{table})"""
     for table, column, data_type, _ in _COLUMNS
     if data_type in (*_INTEGER_TYPES, "string")
@@ -60,7 +61,8 @@ REPEATED_IDS = for_each_table(
 )
 
 DANGLING_REFERENCES = "\nUNION ALL\n".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target, count(r.{column}) AS filled_rows,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target,
+      count(r.{column}) AS filled_rows,
       count(r.{column}) FILTER (t.id IS NULL) AS dangling_rows,
       count(DISTINCT r.{column}) FILTER (t.id IS NULL) AS dangling_values
     FROM forum_{table} r LEFT JOIN forum_{target} t ON t.id::varchar = r.{column}::varchar"""
@@ -73,7 +75,8 @@ SELECT * FROM (
     (SELECT count(DISTINCT id) FILTER (vote_type_id = 2) - count(DISTINCT id) FILTER (vote_type_id = 3)
      FROM forum_votes v WHERE v.post_id = p.id) AS recounted_score,
     comment_count, (SELECT count(DISTINCT id) FROM forum_comments c WHERE c.post_id = p.id) AS recounted_comments,
-    answer_count, (SELECT count(*) FROM forum_posts a WHERE a.post_type_id = 2 AND a.parent_id = p.id) AS recounted_answers
+    answer_count,
+    (SELECT count(*) FROM forum_posts a WHERE a.post_type_id = 2 AND a.parent_id = p.id) AS recounted_answers
   FROM forum_posts p)
 WHERE score <> recounted_score OR coalesce(comment_count, 0) <> recounted_comments
   OR coalesce(answer_count, 0) <> recounted_answers

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.dates import utc_day, utc_month
+from threadmill.functions.dates import utc_day, utc_hour, utc_month
+from threadmill.functions.posts import is_answer, is_question
 from threadmill.operators.frames import union_all, union_labelled
 from threadmill.operators.summaries import distinct_sketch
 
@@ -26,15 +29,29 @@ def _count_newest_first(rows: DataFrame, period: Column, name: str) -> DataFrame
     return rows.groupBy(period.alias(name)).count().orderBy(F.desc(name))
 
 
-def _count_side_by_side(period: Column, name: str, **tables: DataFrame) -> DataFrame:
+def _count_side_by_side(keys: Mapping[str, Column], **tables: DataFrame) -> DataFrame:
     """One count column per table. Stacking the tables takes one shuffle, where joining counts takes several."""
-    stacked = union_labelled({table: rows.select(period.alias(name)) for table, rows in tables.items()})
-    return stacked.groupBy(name).agg(*(F.count_if(F.col("table_name") == table).alias(table) for table in tables))
+    stacked = union_labelled({table: rows.withColumns(keys).select(*keys) for table, rows in tables.items()})
+    return stacked.groupBy(*keys).agg(*(F.count_if(F.col("table_name") == table).alias(table) for table in tables))
+
+
+def _dated_once(rows: DataFrame) -> DataFrame:
+    return rows.select("id", "creation_date").dropna().distinct()
 
 
 def posts_vs_new_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """``(creation_date_month, posts, new_users)`` for the months that have either; the other is then 0."""
-    return _count_side_by_side(utc_month("creation_date"), "creation_date_month", posts=posts, new_users=users)
+    return _count_side_by_side({"creation_date_month": utc_month("creation_date")}, posts=posts, new_users=users)
+
+
+def weekly_rhythm(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``(weekday, hour, questions, answers, comments)`` for each active UTC hour of the week. Monday is 1."""
+    return _count_side_by_side(
+        {"weekday": F.weekday(utc_day("creation_date")) + 1, "hour": utc_hour("creation_date")},
+        questions=posts.where(is_question()),
+        answers=posts.where(is_answer()),
+        comments=_dated_once(comments),
+    )
 
 
 def daily_activity_trend(posts: DataFrame, comments: DataFrame, votes: DataFrame, users: DataFrame) -> DataFrame:
@@ -44,12 +61,8 @@ def daily_activity_trend(posts: DataFrame, comments: DataFrame, votes: DataFrame
     ``posts_to_date`` the running total. The windows see one row per calendar day, however large
     the tables are.
     """
-
-    def dated_once(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "creation_date").dropna().distinct()
-
-    series = {"posts": posts, "comments": dated_once(comments), "votes": dated_once(votes), "new_users": users}
-    busy_days = _count_side_by_side(utc_day("creation_date"), "day", **series)
+    series = {"posts": posts, "comments": _dated_once(comments), "votes": _dated_once(votes), "new_users": users}
+    busy_days = _count_side_by_side({"day": utc_day("creation_date")}, **series)
 
     until_next = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
     every_day = busy_days.withColumn("until", until_next).withColumn(

@@ -1,11 +1,11 @@
-"""Questions: rankings, acceptance, threads and bounties."""
+"""Questions: rankings, acceptance, backlog, threads and bounties."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions.dates import utc_day, utc_year
+from threadmill.functions.dates import utc_day, utc_month, utc_year
 from threadmill.functions.posts import BOUNTY_OFFER, is_answer, is_question, is_vote
 from threadmill.operators.frames import union_all
 from threadmill.operators.skew import find_hot_keys, hot_keys_of, lookup_join
@@ -55,6 +55,30 @@ def first_answers(posts: DataFrame) -> DataFrame:
     return answers.groupBy(F.col("parent_id").alias("id")).agg(F.min("creation_date").alias("answered_at"))
 
 
+def unanswered_backlog(posts: DataFrame) -> DataFrame:
+    """``(month, asked, answered, closed, backlog)``: the open questions without an answer at each month's end.
+
+    A question leaves the backlog with its first answer or its closing, whichever comes first, and
+    never before it was asked. Months in which nothing moved are absent.
+    """
+    settled_at = F.least("answered_at", "closed_date")
+    way_out = F.when(settled_at == F.col("answered_at"), "answered").when(settled_at.isNotNull(), "closed")
+    moves = F.array(
+        F.struct(F.lit("asked").alias("move"), F.col("creation_date").alias("time")),
+        F.struct(way_out.alias("move"), F.greatest(settled_at, "creation_date").alias("time")),
+    )
+    growth = F.col("asked") - F.col("answered") - F.col("closed")
+    return (
+        posts.where(is_question())
+        .join(first_answers(posts), "id", "left")
+        .select(F.inline(moves))
+        .dropna()
+        .groupBy(utc_month("time").alias("month"))
+        .agg(*(F.count_if(F.col("move") == move).alias(move) for move in ("asked", "answered", "closed")))
+        .withColumn("backlog", F.sum(growth).over(Window.orderBy("month")))
+    )
+
+
 def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per question that sums up its thread: the question, its answers and the comments on either.
 

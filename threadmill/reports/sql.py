@@ -51,6 +51,14 @@ SELECT *, avg(posts) OVER (ORDER BY activity_date ROWS 27 PRECEDING) AS posts_av
 FROM daily
 """
 
+WEEKLY_RHYTHM = """
+SELECT isodow(creation_date)::int AS weekday, hour(creation_date)::int AS hour,
+  count(*) FILTER (kind = 1) AS questions, count(*) FILTER (kind = 2) AS answers, count(*) FILTER (kind = 0) AS comments
+FROM (SELECT post_type_id AS kind, id, creation_date FROM forum_posts WHERE post_type_id IN (1, 2)
+      UNION SELECT 0, id, creation_date FROM forum_comments)
+GROUP BY 1, 2
+"""
+
 TOP_TAGS = "SELECT tag_name, count FROM forum_tags ORDER BY count DESC, tag_name NULLS LAST LIMIT 15"
 
 SPLIT_TAGS = f"SELECT id, tags, {tag_list('tags')} AS tags_split FROM forum_posts"
@@ -82,6 +90,13 @@ FROM forum_tags LEFT JOIN {_USES} u ON u.tag = tag_name
 GROUP BY 1, 2, 3
 """
 
+UNLISTED_TAGS = f"""
+SELECT tag, count(*) AS uses,
+  (SELECT first(tag_name ORDER BY count DESC, tag_name) FROM forum_tags
+   WHERE lower(trim(tag_name, ' ')) = lower(trim(tag, ' '))) AS likely_tag
+FROM {_USES} ANTI JOIN forum_tags ON tag_name = tag GROUP BY tag
+"""
+
 TAG_TOTALS_IN_PERIOD = f"SELECT tag, count(*) AS sum FROM {_USES} WHERE year(creation_date) = 2022 GROUP BY 1"
 
 TOP_TAGS_IN_PERIOD = f"{TAG_TOTALS_IN_PERIOD} ORDER BY sum DESC, tag LIMIT 15"
@@ -162,6 +177,24 @@ SELECT count(*) FILTER (accepted_answer_id IS NULL) AS without_accepted,
 FROM {_QUESTIONS}
 """
 
+_ANSWERED_AT = f"(SELECT min(a.creation_date) FROM {_ANSWERS} a WHERE a.parent_id = q.id)"
+
+UNANSWERED_BACKLOG = f"""
+WITH lives AS (
+  SELECT {_MONTH} AS opened,
+    CASE WHEN answered_at <= coalesce(closed_date, answered_at) THEN 'answered'
+      WHEN closed_date IS NOT NULL THEN 'closed' END AS fate,
+    if(fate IS NULL, NULL, greatest(opened, date_trunc('month', if(fate = 'closed', closed_date, answered_at))::date))
+      AS settled
+  FROM (SELECT *, {_ANSWERED_AT} AS answered_at FROM {_QUESTIONS} q)),
+months AS (SELECT opened AS month FROM lives UNION SELECT settled FROM lives WHERE settled IS NOT NULL)
+SELECT month, count(*) FILTER (opened = month) AS asked,
+  count(*) FILTER (settled = month AND fate = 'answered') AS answered,
+  count(*) FILTER (settled = month AND fate = 'closed') AS closed,
+  count(*) FILTER (settled IS NULL OR settled > month) AS backlog
+FROM months JOIN lives ON opened <= month GROUP BY 1
+"""
+
 QUESTION_THREADS = f"""
 WITH members AS (
   SELECT id AS thread, * FROM {_QUESTIONS} UNION ALL SELECT parent_id, * FROM {_ANSWERS}),
@@ -231,6 +264,19 @@ FROM cohorts JOIN actions USING (id) WHERE active_month >= cohort_month
 GROUP BY 1, 2, 3
 """
 
+NEWCOMER_RETURNS = f"""
+WITH debuts AS (
+  SELECT *, max(creation_date) OVER (PARTITION BY owner_user_id) AS last_posted
+  FROM forum_posts WHERE owner_user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY owner_user_id ORDER BY creation_date, id) = 1 AND post_type_id = 1)
+SELECT year(creation_date)::int AS first_year,
+  CASE WHEN wait <= 86400 THEN 'prompt' WHEN wait > 86400 THEN 'late' ELSE 'unanswered' END AS reception,
+  count(*) AS newcomers, count(*) FILTER (floor(epoch(last_posted)) - floor(epoch(creation_date)) > 86400) AS returned,
+  returned / newcomers AS return_rate
+FROM (SELECT *, floor(epoch({_ANSWERED_AT})) - floor(epoch(creation_date)) AS wait FROM debuts q)
+GROUP BY 1, 2
+"""
+
 BADGE_SUMMARY = """
 SELECT name, class, tag_based, count(DISTINCT id) AS awards, count(DISTINCT user_id) AS holders,
   min(date) AS first_awarded, max(date) AS last_awarded, first(user_id ORDER BY date, id) AS first_user_id

@@ -29,6 +29,10 @@ def _uses(posts: DataFrame, *kept: Column) -> DataFrame:
     return posts.where(F.col("tags").isNotNull()).select(*kept, F.explode(tag_list("tags")).alias("tag"))
 
 
+def _recounts(posts: DataFrame) -> DataFrame:
+    return _uses(posts).groupBy("tag").agg(F.count("*").alias("uses"))
+
+
 def _most_used(tags: DataFrame, k: int) -> DataFrame:
     return tags.select("tag_name", "count").orderBy(F.desc("count"), F.asc_nulls_last("tag_name")).limit(k)
 
@@ -94,19 +98,35 @@ def in_numbered_columns(by_year: DataFrame, names: list[str], slots: int = LEADI
 
 def reconcile_tag_counts(posts: DataFrame, tags: DataFrame) -> DataFrame:
     """Every dictionary entry with its stored count, a recount from the posts, and whether they agree."""
-    recounts = _uses(posts).groupBy("tag").agg(F.count("*").alias("uses"))
     return (
         tags.select(F.col("id").alias("tag_id"), F.col("tag_name").alias("tag"), F.col("count").alias("stored_count"))
-        .join(recounts, "tag", "left")
+        .join(_recounts(posts), "tag", "left")
         .select("tag_id", "tag", "stored_count", F.zeroifnull("uses").alias("post_count"))
         .withColumn("matches", F.col("stored_count").eqNullSafe(F.col("post_count")))
     )
 
 
+def unlisted_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:
+    """``(tag, uses, likely_tag)`` for the tags on posts that the dictionary lacks.
+
+    ``likely_tag`` is the most used dictionary name that differs only in case and padding, if any.
+    """
+    names = tags.where(F.col("tag_name").isNotNull()).select(F.col("tag_name").alias("tag"), "count")
+    spelling = F.lower(F.trim("tag"))
+    most_used = F.min_by("tag", F.struct(-F.col("count").cast("bigint"), "tag"))
+    return (
+        _recounts(posts)
+        .join(names.select("tag").distinct(), "tag", "left_anti")
+        .withColumn("spelling", spelling)
+        .join(names.groupBy(spelling.alias("spelling")).agg(most_used.alias("likely_tag")), "spelling", "left")
+        .select("tag", "uses", "likely_tag")
+    )
+
+
 def tag_totals_in_period(posts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``(tag, sum)``: the uses on posts created in a range of days, both ends included."""
     in_period = posts.where(within_days(F.col("creation_date"), first_day, last_day))
-    return _uses(in_period).groupBy("tag").agg(F.count("*").alias("sum"))
+    return _recounts(in_period).withColumnRenamed("uses", "sum")
 
 
 def top_tags_in_period(posts: DataFrame, first_day: date, last_day: date, k: int = TOP_LIST_LENGTH) -> DataFrame:

@@ -9,6 +9,8 @@ from threadmill.functions.dates import SECONDS_PER_DAY, month_number, utc_month,
 from threadmill.functions.posts import BADGE_CLASSES, EDIT_TYPES, is_answer, is_question
 from threadmill.operators.frames import union_all
 from threadmill.operators.quantiles import nearest_rank, order_statistics
+from threadmill.operators.ranking import top_k_per_group
+from threadmill.reports.questions import first_answers
 
 
 def _tenure() -> Column:
@@ -102,6 +104,28 @@ def cohort_retention(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
     )
 
 
+def newcomer_returns(posts: DataFrame) -> DataFrame:
+    """``(first_year, reception, newcomers, returned, return_rate)``: does a quick answer make people stay?
+
+    A newcomer is a user whose earliest post is a question. Its ``reception`` is ``prompt`` if it was
+    answered within a day, ``late`` if after that, or ``unanswered``. The user has returned if they
+    posted again more than a day after asking.
+    """
+    owned = posts.where(F.col("owner_user_id").isNotNull())
+    debuts = top_k_per_group(owned, ["owner_user_id"], ["creation_date", "id"], 1).where(is_question())
+    last_posts = owned.groupBy("owner_user_id").agg(F.max("creation_date").alias("last_posted"))
+
+    wait, stay = (whole_seconds_between("creation_date", end) for end in ("answered_at", "last_posted"))
+    reception = F.when(wait.isNull(), "unanswered").when(wait <= SECONDS_PER_DAY, "prompt").otherwise("late")
+    return (
+        debuts.join(last_posts, "owner_user_id")
+        .join(first_answers(posts), "id", "left")
+        .groupBy(utc_year("creation_date").alias("first_year"), reception.alias("reception"))
+        .agg(F.count("*").alias("newcomers"), F.count_if(stay > SECONDS_PER_DAY).alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("newcomers"))
+    )
+
+
 def badge_summary(badges: DataFrame) -> DataFrame:
     """Per badge: its awards, its holders, its first and last award, and who won it first."""
     return (

@@ -58,6 +58,8 @@ class TableSpec:
         for name in (self.source_name, self.table_name):
             if not re.fullmatch(r"\w[\w .-]*", name):
                 raise ManifestError(f"{name!r} cannot be used as a file name")
+        if not self.raw_schema.fields:
+            raise ManifestError(f"{self.source_name}: the schema has no fields")
         if len(self.column_names) != len(self.raw_schema):
             raise ManifestError(
                 f"{self.source_name}: {len(self.column_names)} column names for {len(self.raw_schema)} fields"

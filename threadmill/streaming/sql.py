@@ -44,6 +44,7 @@ WITH pauses AS (
     AS after_pause
   FROM (SELECT DISTINCT id, user_id, creation_date FROM forum_comments WHERE user_id IS NOT NULL))
 SELECT user_id, min(creation_date) AS session_start, max(creation_date) AS session_end, count(*) AS comments
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY creation_date) AS session_no FROM pauses)
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY creation_date) AS session_no
+      FROM pauses)
 GROUP BY user_id, session_no
 """
