@@ -15,7 +15,7 @@ from threadmill.session import session_settings
 from threadmill.sources import workspace
 from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
-from threadmill.sources.tables import small_table
+from threadmill.sources.tables import read_table, small_table
 
 FIRST, SECOND, THIRD, FOURTH = (date(2024, month, 1) for month in range(1, 5))
 POSTS, USERS = FORUM_TABLES["posts"], FORUM_TABLES["users"]
@@ -50,6 +50,15 @@ def test_session_settings_are_restored_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("leftovers", [[], ["_temporary"], ["_temporary", "part-0.parquet"]])
+def test_a_half_written_table_cannot_be_opened(spark, tmp_path, leftovers):
+    (tmp_path / "posts.parquet").mkdir()
+    for name in leftovers:
+        (tmp_path / "posts.parquet" / name).touch()
+    with pytest.raises(FileNotFoundError, match="no finished table posts"):
+        read_table(spark, str(tmp_path), "posts")
+
+
 def test_an_upsert_table_takes_each_batch_once_across_replays_and_generations(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], batches_per_generation=2)
     batches = [{"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {}, {"b": 5}]

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import samples
 from tests.comparing import assert_agrees_with_sql, assert_same_rows
@@ -24,12 +25,12 @@ from threadmill.streaming.sessions import CommentSessions
 NOON = datetime(2022, 3, 1, 12)
 
 
-def deliver(live, rows: pa.Table) -> None:
+def deliver(live, rows: pa.Table) -> StreamingQuery:
     """Add a file to the feed and run the query until it has caught up."""
     feed = Path(live.folder, "feed")
     feed.mkdir(exist_ok=True)
     pq.write_table(rows, feed / f"{len(list(feed.iterdir()))}.parquet")
-    live.catch_up(live.spark.readStream.schema(from_arrow_schema(rows.schema)).parquet(str(feed)))
+    return live.catch_up(live.spark.readStream.schema(from_arrow_schema(rows.schema)).parquet(str(feed)))
 
 
 def forget_commit(live, batch_id: int) -> None:
@@ -63,6 +64,15 @@ def test_a_batch_that_is_run_again_after_a_failure_counts_once(
     assert_agrees_with_sql(restarted.read(), odd_forum, statement)
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    vote = {"id": 1, "post_id": 1, "vote_type_id": 2}
+    tallies = VoteTallies(spark, str(tmp_path))
+    query = deliver(tallies, samples.to_arrow("votes", [vote] * 50_000 + [vote | {"id": 2, "vote_type_id": 3}]))
+    assert_same_rows(tallies.read(), [(1, 1, 1, 0, 0, None)])
+    (deduplication,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     def at(minutes: float) -> datetime:
         return NOON + timedelta(minutes=minutes)

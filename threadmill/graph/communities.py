@@ -18,43 +18,39 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """``(node, community)`` for undirected ``(source, target, weight)`` edges, each given once.
 
     All nodes start alone. In each step every node moves to the neighbouring community to which it
-    is tied most strongly beyond what chance would give. Since all move at once, two groups could
-    trade places for ever, so every other step allows only moves into larger communities. The search
-    ends when two steps add less than ``min_gain`` to the modularity, and returns the best division
-    it saw. It uses no randomness.
+    is tied most strongly beyond what chance would give. Since all move at once, two groups can
+    trade places for ever. So at first, and after a step that adds less than ``min_gain`` to the
+    modularity, nodes may only move uphill, into larger communities. If that gains nothing either,
+    the best division so far is returned. No randomness is used.
     """
     arcs = both_directions(edges)
     # A weightless arc from each node to itself carries its degree and keeps staying put an option.
     loops = arcs.groupBy("source").agg(F.sum("weight").alias("degree")).withColumn("target", F.col("source"))
     arcs, graph = materialize_and_measure(union_all([arcs, loops]), weight=F.sum("weight"), hubs=hot_keys_of("target"))
 
-    members = arcs.where(F.col("degree").isNotNull()).select(
-        F.col("source").alias("node"), F.col("source").alias("community"), "degree"
+    members = alone = arcs.where(F.col("degree").isNotNull()).select(
+        F.col("source").alias("node"), "degree", F.col("source").alias("community")
     )
-    divisions, modularities, crowded = [], [], []
-    while graph["weight"]:
-        uphill_only = len(divisions) % 2 == 0
-        moves = _best_moves(arcs, members, graph["weight"], graph["hubs"], crowded, uphill_only=uphill_only)
-        moved, found = materialize_and_measure(moves, modularity=F.sum("modularity"), crowded=hot_keys_of("community"))
-        divisions.append(members)
-        modularities.append(found["modularity"])
-        if len(modularities) > 2 and modularities[-1] - modularities[-3] < min_gain:
-            members = divisions[modularities.index(max(modularities))]
-            break
-        members, crowded = moved, found["crowded"]
-    return members.select("node", "community")
+    best, best_modularity, crowded, stalls = members, -1.0, [], 0
+    while graph["weight"] and stalls < 2:
+        moves, found = materialize_and_measure(
+            _best_moves(arcs, members, graph["weight"], graph["hubs"], crowded),
+            modularity=F.sum("modularity"),
+            anywhere=hot_keys_of("anywhere"),
+            uphill=hot_keys_of("uphill"),
+        )
+        stalls = stalls + 1 if found["modularity"] < best_modularity + min_gain else 0
+        if found["modularity"] >= best_modularity:
+            best, best_modularity = members, found["modularity"]
+        move = "uphill" if stalls or members is alone else "anywhere"
+        members, crowded = moves.select("node", "degree", F.col(move).alias("community")), found[move]
+    return best.select("node", "community")
 
 
 def _best_moves(
-    arcs: DataFrame,
-    members: DataFrame,
-    total_weight: float,
-    hubs: Sequence[Any],
-    crowded: Sequence[Any],
-    *,
-    uphill_only: bool,
+    arcs: DataFrame, members: DataFrame, total_weight: float, hubs: Sequence[Any], crowded: Sequence[Any]
 ) -> DataFrame:
-    """Each node's next community, and its part in the ``modularity`` of the division before the move."""
+    """Each node's best community ``anywhere`` and ``uphill``, and its part in the present ``modularity``."""
     degree, volume, at_home = F.col("degree").cast("double"), F.col("volume"), F.col("community") == F.col("home")
     neighbours = members.select(F.col("node").alias("target"), "community")
     ties = (
@@ -68,11 +64,12 @@ def _best_moves(
     )
     options = lookup_join(ties, homes, "node", hot_keys=hubs)
     options = lookup_join(options, volumes, "community", hot_keys=[*hubs, *crowded])
-    if uphill_only:
-        options = options.where(F.struct("volume", "community") >= F.struct("home_volume", "home"))
 
     gain = F.col("tie") - degree * F.when(at_home, volume - degree).otherwise(volume) / total_weight
+    appeal = F.struct(gain, at_home, "community")
+    is_uphill = F.struct("volume", "community") >= F.struct("home_volume", "home")
     return options.groupBy("node", "degree").agg(
-        F.max_by("community", F.struct(gain, at_home, "community")).alias("community"),
+        F.max_by("community", appeal).alias("anywhere"),
+        F.max_by("community", F.when(is_uphill, appeal)).alias("uphill"),
         (F.sum(F.when(at_home, F.col("tie") - degree * volume / total_weight)) / total_weight).alias("modularity"),
     )

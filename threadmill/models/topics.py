@@ -16,11 +16,14 @@ from threadmill.functions.posts import is_question
 from threadmill.functions.text import question_words
 from threadmill.operators.frames import union_all
 from threadmill.operators.ranking import top_k_per_group
-from threadmill.sources.workspace import materialize, materialize_and_measure
+from threadmill.sources.workspace import materialize_and_measure
 
 _WORD_BUCKETS = 2**15
 _WORDS_SHOWN = 10
 
+# In cosine distance: once no centre moves further, hardly any question would change its topic.
+_SETTLED = 0.002
+
 
 def topic_shares(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
     """``(creation_year, topic, top_words, questions, share)`` from the titles and bodies of all questions.
@@ -28,7 +31,7 @@ def topic_shares(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame
     ``share`` is the topic's part of that year's questions, and ``top_words`` are the words that
     mark the topic best. Questions without a telling word are counted under a null topic.
     """
-    assigned = materialize(assign_topics(posts, topics, seed).drop("question_id"))
+    assigned = assign_topics(posts, topics, seed)
     return (
         assigned.groupBy("creation_year", "topic")
         .agg(F.count("*").alias("questions"))
@@ -43,28 +46,26 @@ def assign_topics(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFram
 
     Words are weighted by their rarity, so stop words of any language have next to no say.
     """
-    texts, found = materialize_and_measure(
-        posts.where(is_question()).select(
-            F.col("id").alias("question_id"),
-            utc_year("creation_date").alias("creation_year"),
-            F.array_distinct(question_words()).alias("words"),
-        ),
-        questions=F.count("*"),
+    texts = posts.where(is_question()).select(
+        F.col("id").alias("question_id"),
+        utc_year("creation_date").alias("creation_year"),
+        F.array_distinct(question_words()).alias("words"),
     )
     without_topics = texts.withColumn("topic", F.lit(None).cast("int"))
-    if not found["questions"]:
+    if texts.isEmpty():
         return without_topics
 
     hashed = HashingTF(inputCol="words", outputCol="buckets", numFeatures=_WORD_BUCKETS, binary=True).transform(texts)
-    documents = IDF(inputCol="buckets", outputCol="features").fit(hashed).transform(hashed)
+    weighted = IDF(inputCol="buckets", outputCol="features").fit(hashed).transform(hashed).drop("buckets")
     has_direction = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
-    telling = documents.where(has_direction)
-    if telling.isEmpty():
+    documents, found = materialize_and_measure(weighted, telling=F.count_if(has_direction))
+    if not found["telling"]:
         return without_topics
 
+    telling = documents.where(has_direction)
     # The default start favours far-off points, and among short texts those are the freaks.
-    clustering = KMeans(k=topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic")
-    assigned = clustering.fit(telling).transform(telling)
+    clustering = KMeans(k=topics, distanceMeasure="cosine", initMode="random", tol=_SETTLED, seed=seed)
+    assigned = clustering.fit(telling).transform(telling).withColumnRenamed("prediction", "topic")
     return union_all([assigned, documents.where(~has_direction)]).select(*without_topics.columns)
 
 

@@ -15,7 +15,7 @@ from threadmill.operators.frames import union_all
 from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
 from threadmill.reports import publishing
 from threadmill.sources import layout
-from threadmill.sources.line_archive import read_archive, read_for_parsing, restore_lake, run_dates_of
+from threadmill.sources.line_archive import read_archive, read_for_parsing, restore_file, restore_lake, run_dates_of
 from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES, Manifest, load_manifest, save_manifest
 from threadmill.sources.tables import small_table
 from threadmill.sources.workspace import materialize, new_folder
@@ -38,7 +38,7 @@ def _restore(spark: SparkSession, data_dir: str, manifest: Manifest, run_date: d
 
 def _ingest(spark: SparkSession, data_dir: str, table_name: str, run_date: date) -> DataFrame:
     spec = FORUM_TABLES[table_name]
-    root = _restore(spark, data_dir, [spec], run_date)
+    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date)
     ingest_table(spark, spec, root, run_date, _SALVAGE)
     return read_ingested(spark, spec, root, run_date)
 
@@ -154,7 +154,7 @@ def infer_schema(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
 def retype_inferred_tags(spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
     """Load the tag dictionary without a manifest, cast its fields and save it."""
     spec = FORUM_TABLES["tags"]
-    root = _restore(spark, data_dir, [spec], run_date)
+    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date)
     raw_file = layout.raw_file(root, run_date, spec.source_name)
     return inference.retype_file(spark, raw_file, f"{root}/parquet/Tags.parquet", _TAG_CASTS, keep_others=False)
 

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no min/max statistics, so date filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM compiles no larger method, so for very wide tables Spark should generate smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

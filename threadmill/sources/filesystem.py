@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(target)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder that is not empty."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target) and len(filesystem.listStatus(target)) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, target = _resolve(spark, folder)

@@ -55,6 +55,17 @@ def run_dates_of(lines: DataFrame) -> list[date]:
     return sorted(row.run_date for row in lines.select("run_date").distinct().collect())
 
 
+def restore_file(lines: DataFrame, source_name: str, run_date: date) -> str:
+    """Write the archived lines of one raw file into a new lake in the shared folder, and return its root.
+
+    The file becomes a folder of pieces, with its lines in the order in which they were stored.
+    """
+    root = workspace.new_folder(lines.sparkSession, "lake")
+    of_file = lines.where((F.col("run_date") == run_date) & (F.col("source_name") == source_name))
+    of_file.select("line").write.text(layout.raw_file(root, run_date, source_name))
+    return root
+
+
 def restore_lake(
     lines: DataFrame, manifest: Manifest, run_dates: Iterable[date] = (), *, keep_order: bool = True
 ) -> str:

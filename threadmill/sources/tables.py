@@ -18,15 +18,21 @@ from threadmill.sources.manifest import FORUM_TABLES
 # Tables keyed by name.
 Tables = Mapping[str, DataFrame]
 
+# Spark keeps this folder inside a table until the write is committed.
+_WRITE_IN_PROGRESS = "_temporary"
+
 
 def table_path(spark: SparkSession, folder: str, table_name: str) -> str:
     """Where a forum table, such as ``posts``, is stored.
 
     ``folder`` is a snapshot as the ingest writes it (``posts.parquet``), or a folder shared with
-    other data, where the forum's tables carry a prefix (``forum_posts.parquet``).
+    other data, where the forum's tables carry a prefix (``forum_posts.parquet``). What a running or
+    stopped write has left is refused, since it would read as a table with too few rows.
     """
-    prefixed = f"{folder}/forum_{table_name}.parquet"
-    return prefixed if filesystem.exists(spark, prefixed) else f"{folder}/{table_name}.parquet"
+    for path in (f"{folder}/forum_{table_name}.parquet", f"{folder}/{table_name}.parquet"):
+        if filesystem.has_content(spark, path) and not filesystem.exists(spark, f"{path}/{_WRITE_IN_PROGRESS}"):
+            return path
+    raise FileNotFoundError(f"{folder} has no finished table {table_name}")
 
 
 def read_table(spark: SparkSession, folder: str, table_name: str) -> DataFrame:

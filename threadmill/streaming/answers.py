@@ -19,14 +19,14 @@ class PromptAnswers(LiveTable):
     """Every answer written from 0 to ``within`` after its question, whichever of the two arrives first.
 
     This is a stream-stream join into Spark's exactly-once file sink. Its state is keyed by
-    question, time slot and one of ``salts``, so the answers of a single busy question are spread
-    over many tasks. The price is ``2 * salts`` small state entries per question. Neither argument
-    may change once the table has a checkpoint.
+    question, by time slot and by one of ``salts``, so the answers of a single busy question are
+    split by day, and those of one day once more. The price is ``2 * salts`` small state entries per
+    question. Neither argument may change once the table has a checkpoint.
     """
 
     feed_columns = ("id", "post_type_id", "parent_id", "creation_date")
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1), salts: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1), salts: int = 2) -> None:
         super().__init__(spark, folder)
         self.within = within
         self.salts = salts

@@ -14,6 +14,7 @@ from threadmill.functions.posts import DOWN_VOTE, FAVORITE_VOTE, UP_VOTE, is_ans
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.reports.tags import TOP_LIST_LENGTH
 from threadmill.sources.stored_tables import UpsertTable
+from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
 
 
@@ -82,8 +83,7 @@ class MonthlyTopTags(RunningTotals):
 class VoteTallies(RunningTotals):
     """Each post's vote totals, from a feed that may deliver a vote again at any later time.
 
-    That promise takes one state entry per vote id, spread evenly over the cluster. Totals are
-    summed within each task first, so a post with a third of the votes is no hot spot.
+    Totals are summed within each task first, so a post with a third of the votes is no hot spot.
     """
 
     feed_columns = ("id", "post_id", "vote_type_id", "creation_date")
@@ -95,7 +95,7 @@ class VoteTallies(RunningTotals):
     def totals(self, feed: DataFrame) -> DataFrame:
         up_votes, down_votes = F.count_if(is_vote(UP_VOTE)), F.count_if(is_vote(DOWN_VOTE))
         return (
-            feed.dropDuplicates(["id"])
+            drop_copies(feed)
             .groupBy("post_id")
             .agg(
                 up_votes.alias("up_votes"),

@@ -16,6 +16,9 @@ from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
 
+# Every task writes a file per table, so fewer lines than this are not worth a task of their own.
+_LINES_PER_TASK = 25_000
+
 
 class StreamingIngest(LiveTable):
     """Typed tables partitioned by run date, from a feed of ``(line_id, run_date, source_name, line)``.
@@ -32,16 +35,23 @@ class StreamingIngest(LiveTable):
         self._set_aside_path = f"{folder}/set_aside"
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        lines = parsing.classify_sources(feed, self.manifest)
+        return feed.writeStream.foreachBatch(self._load)
+
+    def _classify(self, batch: DataFrame) -> DataFrame:
+        # A batch of a few large files would leave most cores idle during the costly parsing.
+        cores = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() <= cores and (tasks := min(cores, batch.count() // _LINES_PER_TASK)) > 1:
+            batch = batch.repartition(tasks, "line_id")
         # A good line needs only its attributes from here on.
-        return lines.withColumn("line", F.when(~parsing.is_good(), F.col("line"))).writeStream.foreachBatch(self._load)
+        text_of_others = F.when(~parsing.is_good(), F.col("line"))
+        return parsing.classify_sources(batch, self.manifest).withColumn("line", text_of_others)
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         def append(path: str) -> None:
             writer = outputs[path].withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-        lines.persist(StorageLevel.DISK_ONLY)
+        lines = self._classify(batch).persist(StorageLevel.DISK_ONLY)
         try:
             good = lines.where(parsing.is_good())
             present = {row.source_name for row in good.select("source_name").distinct().collect()}

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from threadmill.session import session_settings
+from threadmill.sources import filesystem
 from threadmill.sources.workspace import new_folder
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
 # By default the file source ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 2**18, 2**25
+
 
 class LiveTable(ABC):
     """A stored result and the streaming query that maintains it, both kept under ``folder``.
@@ -50,21 +54,26 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
 
     def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the query with a trigger such as ``processingTime="1 minute"``."""
+        """Start the query with a trigger such as ``processingTime="1 minute"``.
+
+        The session's number of shuffle partitions at the first start divides the state for good.
+        """
         writer = self.writer(feed.select(*self.feed_columns))
         with session_settings(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(feed, availableNow=True).awaitTermination()
+    def catch_up(self, feed: DataFrame) -> StreamingQuery:
+        """Process everything that has arrived since the last run, and return the ended query."""
+        query = self.start(feed, availableNow=True)
+        query.awaitTermination()
+        return query
 
     def replay(self, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
         """Fill a new live table by streaming a stored Parquet table through it, and return the result.
 
         The query stops after the first file and resumes from its checkpoint for the rest, so a
         replay also proves that the table recovers. Files are streamed where they lie. Only a table
-        with fewer files than ``batches`` is first copied into more.
+        with fewer files than ``batches`` is first copied into more. The state is sized for this table.
         """
         stored = self.spark.read.schema(schema).parquet(path).select(*self.feed_columns)
         if len(stored.inputFiles()) < batches:
@@ -76,7 +85,16 @@ class LiveTable(ABC):
             reader = self.spark.readStream.schema(stored.schema)
             return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
-        self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]))
-        if len(files) > 1:
-            self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))))
+        with session_settings(self.spark, {_PARTITIONS_SETTING: str(_state_partitions(self.spark, path))}):
+            self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]))
+            if len(files) > 1:
+                self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))))
         return self.read()
+
+
+def _state_partitions(spark: SparkSession, path: str) -> int:
+    """As many partitions as a table's size calls for. Spark coalesces those of a batch job, but not a stream's."""
+    size = filesystem.total_bytes(spark, path)
+    per_core = size / spark.sparkContext.defaultParallelism
+    partition_bytes = min(max(per_core, _MIN_PARTITION_BYTES), _MAX_PARTITION_BYTES)
+    return min(ceil(size / partition_bytes), int(spark.conf.get(_PARTITIONS_SETTING)))

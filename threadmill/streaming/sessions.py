@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.operators.frames import union_all
 from threadmill.sources.stored_tables import UpsertTable
+from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
 
 _SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, comments bigint"
@@ -31,7 +32,7 @@ class CommentSessions(LiveTable):
         self._gap_micros = gap // timedelta(microseconds=1)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.dropna().dropDuplicates(["id"]).writeStream.foreachBatch(self._apply)
+        return drop_copies(feed.dropna()).writeStream.foreachBatch(self._apply)
 
     def _apply(self, comments: DataFrame, batch_id: int) -> None:
         # Comments in one slot of the gap's length always share a session. Folding them first
