@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import samples
 from tests.comparing import assert_agrees_with_sql
 from threadmill.graph import sql as graph_sql
 from threadmill.history import sql as history_sql
@@ -110,3 +111,20 @@ def test_on_odd_rows_with_hot_keys(spark, odd_forum, small_keys_are_hot, plan):
 @each_plan
 def test_on_empty_tables(spark, empty_forum, plan):
     assert_agrees_with_sql(plan(spark, empty_forum), empty_forum, SQL_OF_PLAN[plan])
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        ingest.schema_drift,
+        ingest.infer_schema,
+        profiling.preview_dump_rows,
+        history.snapshot_diff,
+        history.merge_post_snapshots,
+        history.user_profile_versions,
+    ],
+)
+def test_on_raw_files_instead_of_their_archive(spark, odd_forum, tmp_path, plan):
+    for (run_date, source_name), lines in samples.odd_tables()["files"].items():
+        samples.write_raw(tmp_path, run_date, source_name, lines)
+    assert_agrees_with_sql(plan(spark, str(tmp_path)), odd_forum, SQL_OF_PLAN[plan])

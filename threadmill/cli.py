@@ -173,7 +173,7 @@ def _parser() -> ArgumentParser:
     add("plans", _plans)
     run = add("run", _run)
     run.add_argument("plan")
-    run.add_argument("data_dir", help="a snapshot, such as <root>/parquet/<run_date>")
+    run.add_argument("data_dir", help="a snapshot such as <root>/parquet/<run_date>, or <root> for plans on raw lines")
     run.add_argument("options", nargs="*", metavar="option=value", help="such as first_day=2019-01-01")
     run.add_argument("--output", help="save the result here as Parquet, in place of earlier output")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.history import events, exports
 from threadmill.plans import PERIOD_START, PREVIOUS_RUN_DATE, RUN_DATE
-from threadmill.sources.line_archive import read_for_parsing
+from threadmill.sources.lines import open_lines
 from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.tables import read_table
 from threadmill.sources.workspace import new_folder
@@ -20,18 +20,18 @@ def snapshot_diff(
     spark: SparkSession, data_dir: str, *, old: date = PREVIOUS_RUN_DATE, new: date = RUN_DATE
 ) -> DataFrame:
     """List the rows added, removed or changed between two full exports."""
-    return exports.diff_exports(read_for_parsing(spark, data_dir), old, new)
+    return exports.diff_exports(open_lines(spark, data_dir, old, new), old, new)
 
 
 def merge_post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all exports, one by one, into a current posts table that remembers deleted posts."""
-    lines, path = read_for_parsing(spark, data_dir), new_folder(spark, "current-posts")
+    lines, path = open_lines(spark, data_dir), new_folder(spark, "current-posts")
     return exports.merge_exports(lines, FORUM_TABLES["posts"], path)
 
 
 def user_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of users' names, locations and reputations from all exports."""
-    lines, path = read_for_parsing(spark, data_dir), new_folder(spark, "user-profiles")
+    lines, path = open_lines(spark, data_dir), new_folder(spark, "user-profiles")
     versions = exports.track_versions(lines, FORUM_TABLES["users"], _PROFILE_COLUMNS, path)
     return versions.withColumnRenamed("id", "user_id")
 

@@ -15,7 +15,8 @@ from threadmill.operators.frames import union_all
 from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
 from threadmill.reports import publishing
 from threadmill.sources import layout
-from threadmill.sources.line_archive import read_archive, read_for_parsing, restore_file, restore_lake, run_dates_of
+from threadmill.sources.line_archive import read_archive, restore_file, restore_lake, run_dates_of
+from threadmill.sources.lines import open_lines
 from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES, Manifest, load_manifest, save_manifest
 from threadmill.sources.tables import small_table
 from threadmill.sources.workspace import materialize, new_folder
@@ -129,22 +130,22 @@ def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every raw file, and tell which files were cut off."""
-    return validation.account_for_lines(read_for_parsing(spark, data_dir))
+    return validation.account_for_lines(open_lines(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every line that cannot be loaded, with the reason."""
-    return validation.quarantine_bad_lines(read_for_parsing(spark, data_dir), new_folder(spark, "quarantine"))
+    return validation.quarantine_bad_lines(open_lines(spark, data_dir), new_folder(spark, "quarantine"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where raw files and the manifest disagree."""
-    return validation.schema_drift(read_for_parsing(spark, data_dir))
+    return validation.schema_drift(open_lines(spark, data_dir))
 
 
 def infer_schema(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Discover the fields and types of a run date's files, and save them as a draft manifest."""
-    fields = materialize(inference.infer_fields(read_for_parsing(spark, data_dir, run_date)))
+    fields = materialize(inference.infer_fields(open_lines(spark, data_dir, run_date)))
     draft_file = f"{new_folder(spark, 'draft')}/manifest.json"
     save_manifest(spark, inference.draft_manifest(fields), draft_file)
     load_manifest(spark, draft_file)

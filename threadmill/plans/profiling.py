@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.ingest.parsing import good_rows
 from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
 from threadmill.profiling import audits, raw, roundtrip, tables
-from threadmill.sources.line_archive import of_sources, read_for_parsing
+from threadmill.sources.line_archive import of_sources
+from threadmill.sources.lines import open_lines
 from threadmill.sources.manifest import FORUM_MANIFEST
 from threadmill.sources.tables import read_tables
 from threadmill.sources.workspace import new_folder
@@ -17,12 +18,12 @@ from threadmill.sources.workspace import new_folder
 
 def raw_dump_profile(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Summarise every attribute of a run date's raw files, without a schema."""
-    return raw.profile_attributes(read_for_parsing(spark, data_dir, run_date))
+    return raw.profile_attributes(open_lines(spark, data_dir, run_date))
 
 
 def preview_dump_rows(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Show the first two records of each raw file, attribute by attribute."""
-    return raw.preview_rows(read_for_parsing(spark, data_dir, run_date))
+    return raw.preview_rows(open_lines(spark, data_dir, run_date))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,6 @@ def post_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def roundtrip_audit(spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
     """Check that Parquet gives back the schema and the column summaries of the XML it was written from."""
-    lines = read_for_parsing(spark, data_dir, run_date)
+    lines = open_lines(spark, data_dir, run_date)
     parsed = {spec.table_name: good_rows(of_sources(lines, [spec]), spec) for spec in FORUM_MANIFEST}
     return roundtrip.write_and_compare(spark, parsed, new_folder(spark, "lake"), run_date)

@@ -16,9 +16,6 @@ from threadmill.sources.manifest import Manifest
 
 LINE_SCHEMA = "line_id bigint, run_date date, source_name string, line string"
 
-_MEGABYTE = 2**20
-_SPLIT_BYTES = 128 * _MEGABYTE
-
 
 def archive_path(folder: str) -> str:
     """Where a data folder keeps its line archive."""
@@ -31,20 +28,6 @@ def read_archive(spark: SparkSession, folder: str, *run_dates: date) -> DataFram
     return lines.where(F.col("run_date").isin(*run_dates)) if run_dates else lines
 
 
-def read_for_parsing(spark: SparkSession, folder: str, *run_dates: date) -> DataFrame:
-    """Like :func:`read_archive`, but a small archive is dealt out evenly over the cores.
-
-    Spark splits files by their compressed bytes, while parsing is paid by the line. Over many waves
-    of tasks that evens out, so a large archive is never shuffled. With a single wave, most cores
-    would wait for the fullest split.
-    """
-    lines = read_archive(spark, folder, *run_dates)
-    one_wave = spark.sparkContext.defaultParallelism * _SPLIT_BYTES
-    if _MEGABYTE < filesystem.total_bytes(spark, archive_path(folder)) < one_wave:
-        return lines.repartition("line_id")
-    return lines
-
-
 def of_sources(lines: DataFrame, manifest: Manifest) -> DataFrame:
     """The lines of the sources that a manifest lists."""
     return lines.where(F.col("source_name").isin([spec.source_name for spec in manifest]))
