@@ -32,7 +32,11 @@ LINES_BY_KIND = {
         *(f'<row Date="{value}" />' for value in ["", "now", "2021", "18:12:15", "2021-01-01T"]),
         *(f'<row Date="{value}:00.000" />' for value in ["2021-02-29T00:00", "2021-13-01T00:00", "2021-01-01T25:00"]),
     ],
-    parsing.MALFORMED: [*samples.DAMAGED_LINES, "<row>", "<row Id=1 />", '<row Id="1"Name="a" />', '<Row Id="1" />'],
+    parsing.MALFORMED: [
+        *samples.DAMAGED_LINES,
+        *["<row>", "<row Id=1 />", '<row Id="1"Name="a" />', '<Row Id="1" />', "<row/>\ufeff"],
+        *['<row Id="1">/>', '<row Id="1">text/>', "</line/>", "<!-- a --/>", "</>", "/><", "<", "/>"],
+    ],
 }
 
 

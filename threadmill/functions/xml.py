@@ -27,9 +27,6 @@ _DECLARATION = rf"<\?xml{_SPACE}[^<>]*\?>"
 _OPENING_ROOT_TAG = rf"<{_ROOT_NAME}(?:{_ATTRIBUTE})*+{_SPACE}*+>"
 _CLOSING_ROOT_TAG = rf"</{_ROOT_NAME}{_SPACE}*+>"
 
-# A row tag up to its final "/>". A value cannot hold a raw "<", so a second one is a second tag.
-_ROW_TAG_HEAD = rf"{_LINE_START}<row(?:{_SPACE}[^<]*)?(?=/>{_LINE_END})"
-
 _PARSER_OPTIONS = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
 
 # Spark's XML parser rejects longer attribute values, but takes the text of an element at any length.
@@ -45,21 +42,35 @@ def row_attributes(line: Column) -> Column:
     attributes it was not told about. It fills a map only for a nested element with a child, which
     is why the row is wrapped and given one.
     """
-    head = F.regexp_extract(line, _ROW_TAG_HEAD, 0)
-    is_short = F.octet_length(line) < MAX_ATTRIBUTE_LENGTH
-    opened_row = F.when(is_short, F.concat(head, F.lit(">"))).otherwise(_with_values_as_children(head))
-    document = F.concat(F.lit("<line>"), opened_row, F.lit(f"<{ROW_MARKER}/></row></line>"))
-    # The parser checks for every other character that XML forbids.
-    is_text = F.is_valid_utf8(line) & ~line.contains("\ufffe") & ~line.contains("\uffff")
-    return F.when(is_text, F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)["row"])
-
-
-def _with_values_as_children(head: Column) -> Column:
-    """``<row Id="1"`` as ``<row Id=""><_Id>1</_Id>``, which parses to the same map."""
-    attributes = F.regexp_replace(F.substring_index(head, "<row", -1), _SPACE, " ")
+    # Cut out by bytes: a regular expression over the whole line would cost half as much as the parser.
+    before, after = F.substring_index(line, "<", 1), F.substring_index(line, "/>", -1)
+    around = F.concat(before, F.lit("</>"), after)
+    length = F.octet_length(line) - F.octet_length(around)
+    tag = F.substring(line.cast("binary"), F.octet_length(before) + 2, length).cast("string")
+    # A value cannot hold a raw "<", so a second one would be a second tag.
+    is_one_tag = around.rlike(f"{_LINE_START}</>{_LINE_END}") & ~tag.contains("<")
+
+    opened = F.when(length < MAX_ATTRIBUTE_LENGTH, _start_tag(tag)).otherwise(_with_values_as_children(tag))
+    document = F.concat(F.lit("<line>"), opened, F.lit(f"<{ROW_MARKER}/></row></line>"))
+    parsed = F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)
+    return F.when(is_one_tag & _is_xml_text(line), parsed["row"])
+
+
+def _is_xml_text(line: Column) -> Column:
+    """Valid UTF-8 without the two characters that XML forbids and the parser lets through."""
+    return F.is_valid_utf8(line) & ~line.contains("\ufffe") & ~line.contains("\uffff")
+
+
+def _start_tag(tag: Column) -> Column:
+    return F.concat(F.lit("<"), tag, F.lit(">"))
+
+
+def _with_values_as_children(tag: Column) -> Column:
+    """``row Id="1"`` as ``<row Id=""><_Id>1</_Id>``, which parses to the same map."""
+    attributes = F.regexp_replace(F.substr(tag, F.lit(len("row") + 1)), _SPACE, " ")
     child = f"<{ATTRIBUTE_PREFIX}$1>$2$3</{ATTRIBUTE_PREFIX}$1>"
     children = F.regexp_replace(F.replace(attributes, F.lit(">"), F.lit("&gt;")), _ATTRIBUTE, child)
-    return F.concat(F.regexp_replace(head, _QUOTED_VALUE, '""'), F.lit(">"), children)
+    return F.concat(_start_tag(F.regexp_replace(tag, _QUOTED_VALUE, '""')), children)
 
 
 def attribute_name(field: Column | str) -> Column:

@@ -77,19 +77,23 @@ def misfit_fields(spec: TableSpec) -> str:
 
 
 def classify_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``attributes`` and ``kind`` to the lines of one source."""
-    return _with_kind(lines, F.expr(misfit_fields(spec)))
+    """Add ``attributes``, the typed and renamed ``row``, and ``kind`` to the lines of one source."""
+    typed = with_costly_column(with_attributes(lines), "row", F.expr(f"struct({', '.join(table_columns(spec))})"))
+    # If every attribute became a value there is no misfit, which spares nearly all rows a second look.
+    values = F.expr(" + ".join(f"int(row.{identifier(name)} IS NOT NULL)" for name in spec.column_names))
+    has_leftovers = values < F.size("attributes") - 1
+    return typed.withColumn("kind", _kind(has_leftovers & (F.size(F.expr(misfit_fields(spec))) > 0)))
 
 
 def classify_sources(lines: DataFrame, manifest: Manifest) -> DataFrame:
     """Add ``attributes`` and ``kind`` to lines of mixed sources, leaving out those the manifest lacks."""
-    return _with_kind(of_sources(lines, manifest), by_source(manifest, misfit_fields))
+    has_misfit = F.size(by_source(manifest, misfit_fields)) > 0
+    return with_attributes(of_sources(lines, manifest)).withColumn("kind", _kind(has_misfit))
 
 
-def _with_kind(lines: DataFrame, misfits: Column) -> DataFrame:
+def _kind(has_misfit: Column) -> Column:
     not_a_row = F.when(xml.is_frame(F.col("line")), FRAME).otherwise(MALFORMED)
-    kind = F.when(F.col("attributes").isNull(), not_a_row).when(F.size(misfits) > 0, MISFIT).otherwise(GOOD)
-    return with_attributes(lines).withColumn("kind", kind)
+    return F.when(F.col("attributes").isNull(), not_a_row).when(has_misfit, MISFIT).otherwise(GOOD)
 
 
 def is_good() -> Column:
@@ -104,13 +108,12 @@ def is_bad() -> Column:
 
 def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """One typed row per good line of one source, followed by the line's ``kept`` columns."""
-    return classify_file(lines, spec).where(is_good()).selectExpr(*table_columns(spec), *kept)
+    return classify_file(lines, spec).where(is_good()).select("row.*", *kept)
 
 
 def split_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Each line of one source as a typed row in ``good``, as ``(line_id, reason, line)`` in ``bad``, or as neither."""
-    typed_row = F.expr(f"struct({', '.join(table_columns(spec))})")
     bad_line = F.struct("line_id", F.col("kind").alias("reason"), "line")
     return classify_file(lines, spec).select(
-        F.when(is_good(), typed_row).alias("good"), F.when(is_bad(), bad_line).alias("bad")
+        F.when(is_good(), F.col("row")).alias("good"), F.when(is_bad(), bad_line).alias("bad")
     )

@@ -53,18 +53,20 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, feed: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="1 minute"``.
 
-        The session's number of shuffle partitions at the first start divides the state for good.
+        The first start divides the state for good: into ``partitions``, or else into the session's
+        number of shuffle partitions.
         """
         writer = self.writer(feed.select(*self.feed_columns))
-        with session_settings(self.spark, STATE_SETTINGS):
+        settings = STATE_SETTINGS | ({_PARTITIONS_SETTING: str(partitions)} if partitions else {})
+        with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, feed: DataFrame) -> StreamingQuery:
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> StreamingQuery:
         """Process everything that has arrived since the last run, and return the ended query."""
-        query = self.start(feed, availableNow=True)
+        query = self.start(feed, partitions, availableNow=True)
         query.awaitTermination()
         return query
 
@@ -85,10 +87,10 @@ class LiveTable(ABC):
             reader = self.spark.readStream.schema(stored.schema)
             return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
-        with session_settings(self.spark, {_PARTITIONS_SETTING: str(_state_partitions(self.spark, path))}):
-            self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]))
-            if len(files) > 1:
-                self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))))
+        partitions = _state_partitions(self.spark, path)
+        self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]), partitions)
+        if len(files) > 1:
+            self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))), partitions)
         return self.read()
 
 
