@@ -59,9 +59,9 @@ def test_a_half_written_table_cannot_be_opened(spark, tmp_path, leftovers):
         read_table(spark, str(tmp_path), "posts")
 
 
-def test_an_upsert_table_takes_each_batch_once_across_replays_and_generations(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], batches_per_generation=2)
-    batches = [{"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {}, {"b": 5}]
+def test_an_upsert_table_takes_each_batch_once_across_replays_and_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], fan_in=2)
+    batches = [{"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {}, {"b": 5}, {"a": None}, {"d": 7}]
     state = {}
     for batch_id, batch in enumerate(batches):
         changes = small_table(spark, batch.items(), table.schema).withColumn("deleted", F.isnull("value"))
@@ -70,13 +70,14 @@ def test_an_upsert_table_takes_each_batch_once_across_replays_and_generations(sp
         assert dict(table.read(before_batch=batch_id).collect()) == state
         state = {key: value for key, value in (state | batch).items() if value is not None}
         assert dict(table.read().collect()) == state
-    assert all("generation-4" in file for file in table.read().inputFiles())
+    assert [Path(folder).name for folder in table.current_folders()] == ["batches-0-3", "batches-4-5", "batches-6-6"]
 
 
-def test_a_batch_that_was_written_but_not_committed_is_invisible(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["batches-1-1", "batches-0-15"])
+def test_a_folder_that_was_written_but_not_committed_is_invisible(spark, tmp_path, folder):
     table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(1), 0)
-    spark.range(9).selectExpr("*", "false deleted", "1L batch_id").write.parquet(f"{tmp_path}/generation-0/batch-1")
+    spark.range(9).selectExpr("*", "false deleted", "1L batch_id").write.parquet(f"{tmp_path}/{folder}")
     assert_same_rows(table.read(), [(0,)])
 
 

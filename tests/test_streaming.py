@@ -86,6 +86,9 @@ def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     assert sessions.read().count() == 3
     deliver(sessions, comments(30, 60, -5))
     assert_same_rows(sessions.read(), [(7, at(-5), at(60), 4), (7, at(90.01), at(90.01), 1)])
+    deliver(sessions, comments(0))
+    deliver(sessions, comments(120.01))
+    assert_same_rows(sessions.read(), [(7, at(-5), at(60), 4), (7, at(90.01), at(120.01), 2)])
 
 
 def test_an_answer_may_arrive_long_before_its_question(spark, tmp_path):

@@ -108,7 +108,8 @@ def is_bad() -> Column:
 
 def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """One typed row per good line of one source, followed by the line's ``kept`` columns."""
-    return classify_file(lines, spec).where(is_good()).select("row.*", *kept)
+    # Not a filter: the optimizer would derive a constraint from it for every subset of the columns.
+    return classify_file(lines, spec).select(F.inline(F.when(is_good(), F.array("row"))), *kept)
 
 
 def split_file(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,11 +7,11 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.ingest import free_layout, parsing
+from threadmill.operators.frames import persisted
 from threadmill.sources import filesystem, layout, raw_files
 from threadmill.sources.manifest import TableSpec
 
@@ -72,16 +72,13 @@ def convert_export(spark: SparkSession, spec: TableSpec, root: str, run_date: da
 
     # Parsing is the costly step, so it runs once for both outputs. The quarantine goes first:
     # the old table stays readable until the whole file has been read and accepted.
-    parsed = parsing.split_file(_open_export(spark, path, options), spec).persist(StorageLevel.DISK_ONLY)
-    try:
+    with persisted(parsing.split_file(_open_export(spark, path, options), spec)) as parsed:
         bad = _write_part(parsed, "bad", quarantine, F.count_if(free_layout.may_hide_markup()).alias("unsafe"))
         if options.free_layout and bad["unsafe"]:
             raise IngestError(f"{path} has a comment or section that may hide markup; see {quarantine}")
         if options.max_bad_lines is not None and bad["rows"] > options.max_bad_lines:
             raise IngestError(f"{path} has {bad['rows']} bad lines, over {options.max_bad_lines}; see {quarantine}")
         good = _write_part(parsed, "good", layout.snapshot_table(root, run_date, spec.table_name))
-    finally:
-        parsed.unpersist()
     log.info("%s: %d rows loaded, %d lines quarantined", path, good["rows"], bad["rows"])
     return Receipt(spec.table_name, good["rows"], bad["rows"])
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,13 @@ def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFr
     once per mention. It cannot do that through a generator, so the value goes through one.
     """
     return rows.select("*", F.explode(F.array(expression)).alias(name))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks for the length of a block. Lost partitions are computed again."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

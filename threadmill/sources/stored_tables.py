@@ -2,8 +2,8 @@
 
 A change never touches the files that hold the current state. It writes a new folder and then marks
 it as committed, so a job can stop at any moment and readers still see the last whole state. There
-must be one writer at a time. Nothing is deleted: expire old versions and generations with the
-storage's own retention rules.
+must be one writer at a time. Nothing is deleted; between runs, any folder other than a table's
+``current_folders()`` can go.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import latest_per_key
@@ -52,9 +52,13 @@ class VersionedTable:
         dates = [date.fromisoformat(suffix) for suffix in _suffixes(self.spark, self.path, "as-of-")]
         return [run_date for run_date in dates if _is_committed(self.spark, self._folder(run_date))]
 
+    def current_folders(self) -> list[str]:
+        """The folder of the newest committed version, if there is one."""
+        return [self._folder(run_date) for run_date in self.versions()[-1:]]
+
     def read(self) -> DataFrame:
         """The newest committed version; empty before the first."""
-        return _read(self.spark, [self._folder(run_date) for run_date in self.versions()[-1:]], self.schema)
+        return _read(self.spark, self.current_folders(), self.schema)
 
     def commit(self, rows: DataFrame, run_date: date) -> None:
         """Store the state as of a run date."""
@@ -66,11 +70,12 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table that a stream updates. A batch writes only the rows it changed.
+    """A keyed table that a stream updates, as ``<path>/batches-<first>-<last>``.
 
-    Readers take each key's greatest row by ``precedence`` and then by batch. After every
-    ``batches_per_generation`` batches that state is written as the base of a new generation, which
-    keeps reads short and makes all older generations dispensable.
+    A batch writes only the rows it changed, and readers take each key's greatest row by
+    ``precedence`` and then by batch. Every ``fan_in`` batches are also merged into one folder, every
+    ``fan_in`` of those again, and so on. After n batches a reader opens about log n times ``fan_in``
+    folders, and no row has been rewritten more than log n times.
     """
 
     spark: SparkSession
@@ -78,48 +83,66 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    batches_per_generation: int = 32
+    fan_in: int = 16
 
-    def read(self, *, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, *, before_batch: int | None = None, matching: DataFrame | None = None, since: Column | None = None
+    ) -> DataFrame:
         """The current rows, or those that a batch found when it began.
 
-        ``matching`` has some of the key columns, and narrows the table before its batches are merged.
+        Two filters narrow the table before its batches are merged. ``matching`` has some of the key
+        columns. ``since`` is a lower bound on the first ``precedence`` column, and skips old files.
         """
-        return self._merged(self._folders(before_batch), matching).drop("batch_id", "deleted")
+        changes = self._changes(self._spans(before_batch))
+        if since is not None:
+            changes = changes.where(F.col(self.precedence[0]) >= since)
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
+        return self._latest(changes).where(~F.col("deleted")).drop("batch_id", "deleted")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per changed key. Where ``changes`` has a true ``deleted`` column, the key goes.
 
         A batch that is replayed after a failure overwrites its own folder, so it takes effect once.
         """
-        generation = self._generation(batch_id)
-        if batch_id - generation >= self.batches_per_generation:
-            _commit(self._merged(self._folders(batch_id)), f"{self._generation_folder(batch_id)}/base")
-            generation = batch_id
+        self._merge_before(batch_id)
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _commit(stamped, f"{self._generation_folder(generation)}/batch-{batch_id}")
-
-    def _merged(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = _read(self.spark, folders, f"{self.schema}, deleted boolean, batch_id bigint")
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return latest_per_key(rows, self.keys, [*self.precedence, "batch_id"]).where(~F.col("deleted"))
-
-    def _generation_folder(self, first_batch: int) -> str:
-        return f"{self.path}/generation-{first_batch}"
-
-    def _generation(self, batch_id: int | None) -> int:
-        """The first batch of the newest generation that has its base and does not start after ``batch_id``."""
-        for start in sorted(map(int, _suffixes(self.spark, self.path, "generation-")), reverse=True):
-            has_begun = batch_id is None or start <= batch_id
-            if has_begun and _is_committed(self.spark, f"{self._generation_folder(start)}/base"):
-                return start
-        return 0
-
-    def _folders(self, before_batch: int | None) -> list[str]:
-        folder = self._generation_folder(self._generation(before_batch))
-        batches = map(int, _suffixes(self.spark, folder, "batch-"))
-        names = ["base", *(f"batch-{batch}" for batch in batches if before_batch is None or batch < before_batch)]
-        return [f"{folder}/{name}" for name in names if _is_committed(self.spark, f"{folder}/{name}")]
+        _commit(stamped, self._folder(range(batch_id, batch_id + 1)))
+
+    def current_folders(self) -> list[str]:
+        """The folders that together hold the current state."""
+        return [self._folder(span) for span in self._spans()]
+
+    def _merge_before(self, batch_id: int) -> None:
+        length = 1
+        while batch_id and batch_id % (length * self.fan_in) == 0:
+            length *= self.fan_in
+        merged = range(batch_id - length, batch_id)
+        parts = [span for span in self._spans(batch_id) if span.start in merged] if length > 1 else []
+        if len(parts) > 1:
+            rows = self._latest(self._changes(parts))
+            _commit(rows.sortWithinPartitions(*self.precedence or self.keys), self._folder(merged))
+
+    def _spans(self, before_batch: int | None = None) -> list[range]:
+        """The fewest committed spans of batches that cover all before ``before_batch``."""
+        bounds = (suffix.split("-") for suffix in _suffixes(self.spark, self.path, "batches-"))
+        stored = [range(int(first), int(last) + 1) for first, last in bounds]
+        spans, covered = [], 0
+        for span in sorted(stored, key=lambda span: (span.start, -span.stop)):
+            is_wanted = span.start >= covered and (before_batch is None or span.stop <= before_batch)
+            if is_wanted and _is_committed(self.spark, self._folder(span)):
+                spans.append(span)
+                covered = span.stop
+        return spans
+
+    def _changes(self, spans: Sequence[range]) -> DataFrame:
+        folders = [self._folder(span) for span in spans]
+        return _read(self.spark, folders, f"{self.schema}, deleted boolean, batch_id bigint")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, [*self.precedence, "batch_id"])
+
+    def _folder(self, span: range) -> str:
+        return f"{self.path}/batches-{span[0]}-{span[-1]}"

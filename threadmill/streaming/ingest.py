@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.values import literal
 from threadmill.ingest import parsing
-from threadmill.operators.frames import union_all, union_labelled
+from threadmill.operators.frames import persisted, union_all, union_labelled
 from threadmill.session import run_concurrently
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
@@ -47,12 +46,12 @@ class StreamingIngest(LiveTable):
         return parsing.classify_sources(batch, self.manifest).withColumn("line", text_of_others)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        def append(path: str) -> None:
-            writer = outputs[path].withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
+        def append(output: tuple[str, DataFrame]) -> None:
+            path, rows = output
+            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-        lines = self._classify(batch).persist(StorageLevel.DISK_ONLY)
-        try:
+        with persisted(self._classify(batch)) as lines:
             good = lines.where(parsing.is_good())
             present = {row.source_name for row in good.select("source_name").distinct().collect()}
             outputs = {
@@ -61,9 +60,7 @@ class StreamingIngest(LiveTable):
                 if spec.source_name in present
             }
             outputs[self._set_aside_path] = lines.where(~parsing.is_good()).drop("attributes")
-            run_concurrently(lines.sparkSession, append, outputs)
-        finally:
-            lines.unpersist()
+            run_concurrently(lines.sparkSession, append, outputs.items())
 
     def table(self, spec: TableSpec) -> DataFrame:
         """The rows of one table loaded so far, with their ``run_date``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from threadmill.operators.frames import union_all
+from threadmill.operators.frames import persisted, union_all
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
@@ -21,14 +21,16 @@ class CommentSessions(LiveTable):
 
     Spark's ``session_window`` emits a session only once a watermark has closed it, after which late
     comments are dropped. Here each batch is merged into the stored sessions of its users instead,
-    so a late comment can still extend a session or join two.
+    so a late comment can still extend a session or join two. A batch looks back only as far as its
+    oldest comment can reach.
     """
 
     feed_columns = ("id", "user_id", "creation_date")
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, self.table_path, _SCHEMA, keys=("user_id", "session_start"))
+        # A session only ever grows, so of its versions the one that ends last is the current one.
+        self.table = UpsertTable(spark, self.table_path, _SCHEMA, ("user_id", "session_start"), ("session_end",))
         self._gap_micros = gap // timedelta(microseconds=1)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -37,20 +39,17 @@ class CommentSessions(LiveTable):
     def _apply(self, comments: DataFrame, batch_id: int) -> None:
         # Comments in one slot of the gap's length always share a session. Folding them first
         # bounds a user's rows by the calendar, however much that user writes.
-        arrivals = (
-            comments.groupBy("user_id", F.floor(F.unix_micros("creation_date") / self._gap_micros).alias("slot"))
-            .agg(
-                F.min("creation_date").alias("session_start"),
-                F.max("creation_date").alias("session_end"),
-                F.count("*").alias("comments"),
-            )
-            .persist()
+        slot = F.floor(F.unix_micros("creation_date") / self._gap_micros)
+        arrivals = comments.groupBy("user_id", slot.alias("slot")).agg(
+            F.min("creation_date").alias("session_start"),
+            F.max("creation_date").alias("session_end"),
+            F.count("*").alias("comments"),
         )
-        try:
-            stored = self.table.read(before_batch=batch_id, matching=arrivals.select("user_id"))
+        with persisted(arrivals):
+            oldest = arrivals.agg(F.unix_micros(F.min("session_start"))).first()[0]
+            reach = F.timestamp_micros(F.lit(oldest).cast("bigint") - self._gap_micros)
+            stored = self.table.read(before_batch=batch_id, matching=arrivals.select("user_id"), since=reach)
             self.table.upsert(self._changes(union_all([arrivals, stored])), batch_id)
-        finally:
-            arrivals.unpersist()
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Merge new pieces (those with a slot) and stored sessions into upserts and deletions."""
