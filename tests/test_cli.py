@@ -1,11 +1,13 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests import samples
 from tests.comparing import assert_same_rows
 from threadmill.cli import BAD_USAGE, DATA_REFUSED, SUCCESS, main
+from threadmill.plans.catalog import all_plans
 from threadmill.session import DEFAULT_SETTINGS, session_settings
 from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES
 
@@ -53,6 +55,7 @@ def test_a_drafted_manifest_can_direct_the_ingest(spark, lake, tmp_path):
 
 
 def test_a_cut_off_file_fails_every_command_that_reads_it(lake, tmp_path, capsys):
+    # Made-up damage: the file ends right after its opening tag.
     samples.write_raw(tmp_path, DAY, "Badges", ["<badges>"])
     assert main(["validate", *lake]) == main(["ingest", *lake]) == main(["backfill", *lake[:2]]) == DATA_REFUSED
     output = capsys.readouterr()
@@ -82,3 +85,8 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     listing = capsys.readouterr().out
     assert "top_tags_in_period [first_day=2022-01-01] [last_day=2022-12-31]" in listing
     assert "None" not in listing
+
+
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_plans() if f"- `{name}`: " not in readme] == []

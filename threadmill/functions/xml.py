@@ -33,32 +33,30 @@ _PARSER_OPTIONS = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces
 MAX_ATTRIBUTE_LENGTH = 2**19
 
 
-def row_attributes(line: Column) -> Column:
-    """The decoded attributes of a line, keyed like ``_Id``, plus :data:`ROW_MARKER`.
+def self_closing_tag(line: Column) -> Column:
+    """What stands between a line's opening ``<`` and its final ``/>``; null if it has no such ends."""
+    # Cut out by bytes: a regular expression over the whole line would cost half as much as the parser.
+    before, after = F.substring_index(line, "<", 1), F.substring_index(line, "/>", -1)
+    ends = F.concat(before, F.lit("</>"), after)
+    inside = F.substring(line.cast("binary"), F.octet_length(before) + 2, F.octet_length(line) - F.octet_length(ends))
+    return F.when(ends.rlike(f"{_LINE_START}</>{_LINE_END}"), inside.cast("string"))
+
 
-    Null unless the line is exactly one well-formed, self-closing ``row`` element in valid UTF-8.
+def row_attributes(tag: Column) -> Column:
+    """The decoded attributes of a :func:`self_closing_tag`, keyed like ``_Id``, plus :data:`ROW_MARKER`.
+
+    Null unless it is exactly one well-formed ``row`` element in valid UTF-8.
 
     The result is a map because ``from_xml`` matches struct fields regardless of case and drops
     attributes it was not told about. It fills a map only for a nested element with a child, which
     is why the row is wrapped and given one.
     """
-    # Cut out by bytes: a regular expression over the whole line would cost half as much as the parser.
-    before, after = F.substring_index(line, "<", 1), F.substring_index(line, "/>", -1)
-    around = F.concat(before, F.lit("</>"), after)
-    length = F.octet_length(line) - F.octet_length(around)
-    tag = F.substring(line.cast("binary"), F.octet_length(before) + 2, length).cast("string")
-    # A value cannot hold a raw "<", so a second one would be a second tag.
-    is_one_tag = around.rlike(f"{_LINE_START}</>{_LINE_END}") & ~tag.contains("<")
-
-    opened = F.when(length < MAX_ATTRIBUTE_LENGTH, _start_tag(tag)).otherwise(_with_values_as_children(tag))
+    is_short = F.octet_length(tag) < MAX_ATTRIBUTE_LENGTH
+    opened = F.when(is_short, _start_tag(tag)).otherwise(_with_values_as_children(tag))
     document = F.concat(F.lit("<line>"), opened, F.lit(f"<{ROW_MARKER}/></row></line>"))
-    parsed = F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)
-    return F.when(is_one_tag & _is_xml_text(line), parsed["row"])
-
-
-def _is_xml_text(line: Column) -> Column:
-    """Valid UTF-8 without the two characters that XML forbids and the parser lets through."""
-    return F.is_valid_utf8(line) & ~line.contains("\ufffe") & ~line.contains("\uffff")
+    # A "<" would begin a second tag. XML forbids the other two, and the parser lets them through.
+    is_flawed = tag.contains("<") | tag.contains("\ufffe") | tag.contains("\uffff") | ~F.is_valid_utf8(tag)
+    return F.when(~is_flawed, F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)["row"])
 
 
 def _start_tag(tag: Column) -> Column:

@@ -33,7 +33,8 @@ MALFORMED = "malformed"
 
 def with_attributes(lines: DataFrame) -> DataFrame:
     """Add ``attributes``: the line's attributes as a map, or null if it is not a row element."""
-    return with_costly_column(lines, "attributes", xml.row_attributes(F.col("line")))
+    tags = lines.withColumn("tag", xml.self_closing_tag(F.col("line")))
+    return with_costly_column(tags, "attributes", xml.row_attributes(F.col("tag"))).drop("tag")
 
 
 def row_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,6 @@ from datetime import date
 RUN_DATE = date(2023, 1, 19)
 PREVIOUS_RUN_DATE = date(2023, 1, 10)
 
-# The year under review. Models learn from the time before it.
+# The year that period reports cover. Models learn from the time before it.
 PERIOD_START = date(2022, 1, 1)
 PERIOD_END = date(2022, 12, 31)

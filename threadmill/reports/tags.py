@@ -7,13 +7,13 @@ tag repeated in a post counts each time, which is how the stored counts are mean
 from __future__ import annotations
 
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import utc_day, utc_year, within_days
 from threadmill.functions.posts import tag_list
-from threadmill.functions.values import identifier
 from threadmill.operators.frames import distinct_names
 
 TOP_LIST_LENGTH = 15
@@ -88,12 +88,12 @@ def tags_by_year(posts: DataFrame, names: list[str]) -> DataFrame:
 
 def in_numbered_columns(by_year: DataFrame, names: list[str], slots: int = LEADING_TAGS) -> DataFrame:
     """:func:`tags_by_year` under a schema that does not depend on the data: ``tag_1, count_1, tag_2, ...``."""
-    filled = [(F.lit(name), F.col(identifier(column))) for name, column in zip(names, by_year.columns[1:])]
-    empty = [(F.lit(None).cast("string"), F.lit(None).cast("bigint"))] * (slots - len(filled))
+    counts = [f"count_{slot}" for slot in range(1, len(names) + 1)]
     columns = []
-    for slot, (tag, count) in enumerate(filled + empty, start=1):
-        columns += [tag.alias(f"tag_{slot}"), count.alias(f"count_{slot}")]
-    return by_year.select("creation_year", *columns).orderBy("creation_year")
+    for slot, name, count in zip_longest(range(1, slots + 1), names, counts):
+        uses = F.col(count) if count else F.lit(None)
+        columns += [F.lit(name).cast("string").alias(f"tag_{slot}"), uses.cast("bigint").alias(f"count_{slot}")]
+    return by_year.toDF("creation_year", *counts).select("creation_year", *columns).orderBy("creation_year")
 
 
 def reconcile_tag_counts(posts: DataFrame, tags: DataFrame) -> DataFrame:

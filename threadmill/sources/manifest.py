@@ -56,7 +56,7 @@ class TableSpec:
 
     def __post_init__(self) -> None:
         for name in (self.source_name, self.table_name):
-            if not re.fullmatch(r"\w[\w .-]*", name):
+            if "/" in name:
                 raise ManifestError(f"{name!r} cannot be used as a file name")
         if not self.raw_schema.fields:
             raise ManifestError(f"{self.source_name}: the schema has no fields")
