@@ -15,6 +15,7 @@ from threadmill.graph.pagerank import pagerank
 from threadmill.plans import graph as plans
 from threadmill.session import session_settings
 from threadmill.sources.tables import small_table
+from threadmill.sources.workspace import shared_folder
 
 
 def as_edges(spark, pairs):
@@ -48,6 +49,13 @@ def test_components_are_whole_when_no_task_sees_more_than_a_sliver(spark, small_
     assert_same_rows(found, [(node, min(others), len(others)) for node, others in reached.items()])
 
 
+@pytest.mark.parametrize("plan", [plans.linked_post_groups, plans.duplicate_roots, plans.hops_to_top_questions])
+def test_results_rest_on_the_shared_folder_and_not_on_any_executor(spark, odd_forum, plan):
+    files = plan(spark, odd_forum).inputFiles()
+    assert files
+    assert all(shared_folder(spark) in file for file in files)
+
+
 def test_long_chains_end_and_cycles_do_not(spark):
     chain, ring, tail = list(pairwise(range(301))), list(pairwise([*range(500, 564), 500])), [(600, 601), (601, 500)]
     expected = [(node, 300, 300 - node) for node, _ in chain] + [(node, None, None) for node, _ in ring + tail]

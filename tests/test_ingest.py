@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import IntegerType, StringType
 
 from tests import samples
@@ -99,6 +100,22 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path, free_layout):
     assert len(files_of(tmp_path, "badges")) > 4
 
 
+def test_parsed_rows_that_are_lost_between_the_two_writes_are_parsed_again(spark, tmp_path, monkeypatch):
+    write, lost = DataFrameWriter.parquet, []
+
+    def write_and_lose_stored_blocks(writer, path):
+        write(writer, path)
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_stored_blocks)
+    write_raw(tmp_path, DAY, "Badges", export(*rows(1, "x", 2)))
+    assert ingest_table(spark, BADGES, str(tmp_path), DAY) == Receipt("badges", row_count=2, bad_lines=1)
+    assert lost
+    assert loaded_ids(spark, tmp_path) == [1, 2]
+
+
 def test_line_ids_follow_the_file_across_splits(spark, tmp_path):
     lines = rows(*range(1500))
     with session_settings(spark, TINY_SPLITS):

@@ -57,8 +57,9 @@ def test_a_batch_that_is_run_again_after_a_failure_counts_once(
     backwards = pq.read_table(f"{odd_forum}/{source}.parquet")[::-1]
     live = live_table(spark, str(tmp_path))
     deliver(live, backwards[0::3])
+    deliver(live, backwards[:0])
     deliver(live, backwards[1::3])
-    forget_commit(live, 1)
+    forget_commit(live, 2)
     restarted = live_table(spark, str(tmp_path))
     deliver(restarted, backwards[2::3])
     assert_agrees_with_sql(restarted.read(), odd_forum, statement)
@@ -73,6 +74,15 @@ def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
     assert deduplication.customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_streamed_lines_become_typed_rows_or_are_quarantined(spark, tmp_path):
+    # The last two lines are made-up damage.
+    lines = samples.export('<row Id="7" TagName="a" Count="2" />', '<row Count="many" />', '<row Id="8')
+    ingest = StreamingIngest(spark, str(tmp_path))
+    deliver(ingest, samples.archive({(NOON.date(), "Tags"): lines}))
+    assert_same_rows(ingest.table(FORUM_TABLES["tags"]), [("7", "a", 2, None, None, NOON.date())])
+    assert_same_rows(ingest.quarantine().select("reason", "line"), [("misfit", lines[3]), ("malformed", lines[4])])
+
+
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     def at(minutes: float) -> datetime:
         return NOON + timedelta(minutes=minutes)

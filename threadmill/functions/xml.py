@@ -71,6 +71,11 @@ def _with_values_as_children(tag: Column) -> Column:
     return F.concat(_start_tag(F.regexp_replace(tag, _QUOTED_VALUE, '""')), children)
 
 
+def attribute_count(attributes: Column | str) -> Column:
+    """How many attributes a map of :func:`row_attributes` holds beside its marker."""
+    return F.size(attributes) - 1
+
+
 def attribute_name(field: Column | str) -> Column:
     """A key of the attribute map as the XML spells it: ``_Id`` gives ``Id``."""
     return F.substr(field, F.lit(len(ATTRIBUTE_PREFIX) + 1))

@@ -82,7 +82,7 @@ def classify_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
     typed = with_costly_column(with_attributes(lines), "row", F.expr(f"struct({', '.join(table_columns(spec))})"))
     # If every attribute became a value there is no misfit, which spares nearly all rows a second look.
     values = F.expr(" + ".join(f"int(row.{identifier(name)} IS NOT NULL)" for name in spec.column_names))
-    has_leftovers = values < F.size("attributes") - 1
+    has_leftovers = values < xml.attribute_count("attributes")
     return typed.withColumn("kind", _kind(has_leftovers & (F.size(F.expr(misfit_fields(spec))) > 0)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.posts import is_question, tag_set
+from threadmill.operators.skew import hot_keys_of, lookup_join
 from threadmill.sources.workspace import materialize_and_measure
 
 # No tag is empty, so the empty string can stand for "any tag" in a table of counts.
@@ -21,12 +22,13 @@ class TagCounts(NamedTuple):
     """How many questions have two given tags, one given tag, and any tag at all.
 
     ``pairs`` is ``(tag_a, tag_b, questions)`` with ``tag_a`` sorting first, and ``singles`` is
-    ``(tag, questions)``.
+    ``(tag, questions)``. ``hubs`` are the tags in so many pairs that a join must spread them.
     """
 
     pairs: DataFrame
     singles: DataFrame
     tagged: int
+    hubs: list[str]
 
 
 def _tag_sets(posts: DataFrame) -> DataFrame:
@@ -49,20 +51,20 @@ def count_tags(posts: DataFrame) -> TagCounts:
         .groupBy("tag_a", "tag_b")
         .agg(F.count("*").alias("questions")),
         tagged=F.zeroifnull(F.max("questions")),
+        hot_a=hot_keys_of("tag_a"),
+        hot_b=hot_keys_of("tag_b"),
     )
     singles = counts.where((tag_a == _ANY) & (tag_b != _ANY)).select(tag_b.alias("tag"), "questions")
-    return TagCounts(counts.where(tag_a != _ANY), singles, found["tagged"])
+    return TagCounts(counts.where(tag_a != _ANY), singles, found["tagged"], [*found["hot_a"], *found["hot_b"]])
 
 
 def tag_cooccurrence(posts: DataFrame) -> DataFrame:
     """``(tag_a, tag_b, questions, lift)``. The lift is how many times more often they meet than by chance."""
-    pairs, singles, tagged = count_tags(posts)
+    pairs, singles, tagged, hubs = count_tags(posts)
+    pairs = lookup_join(pairs, singles.toDF("tag_a", "with_a"), "tag_a", hot_keys=hubs)
+    pairs = lookup_join(pairs, singles.toDF("tag_b", "with_b"), "tag_b", hot_keys=hubs)
     expected = F.col("with_a").cast("double") * F.col("with_b") / tagged
-    return (
-        pairs.join(singles.toDF("tag_a", "with_a"), "tag_a")
-        .join(singles.toDF("tag_b", "with_b"), "tag_b")
-        .select("tag_a", "tag_b", "questions", (F.col("questions") / expected).alias("lift"))
-    )
+    return pairs.select("tag_a", "tag_b", "questions", (F.col("questions") / expected).alias("lift"))
 
 
 def frequent_tag_sets(posts: DataFrame, min_support: Fraction = Fraction(1, 1000), min_questions: int = 2) -> DataFrame:

@@ -59,7 +59,8 @@ def unanswered_backlog(posts: DataFrame) -> DataFrame:
     """``(month, asked, answered, closed, backlog)``: the open questions without an answer at each month's end.
 
     A question leaves the backlog with its first answer or its closing, whichever comes first, and
-    never before it was asked. Months in which nothing moved are absent.
+    never before it was asked. Months in which nothing moved are absent. The running sum sees one
+    row per calendar month, however many posts there are.
     """
     settled_at = F.least("answered_at", "closed_date")
     way_out = F.when(settled_at == F.col("answered_at"), "answered").when(settled_at.isNotNull(), "closed")

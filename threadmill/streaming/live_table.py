@@ -28,7 +28,10 @@ STATE_SETTINGS = {
 _ANY_FILE_AGE = "36500d"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 2**18, 2**25
+
+# How much of a replayed table one partition of the state should cover.
+_MIN_PARTITION_BYTES = 2**18
+_MAX_PARTITION_BYTES = 2**25
 
 
 class LiveTable(ABC):
