@@ -2,6 +2,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
@@ -54,6 +55,27 @@ def test_a_drafted_manifest_can_direct_the_ingest(spark, lake, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/parquet/{DAY}/tags.parquet"), [(1, 1, "a")])
 
 
+def test_a_stored_table_is_carried_from_run_to_run(spark, tmp_path):
+    later = date(2021, 2, 5)
+    for run_date, post_id in [(DAY, 1), (later, 2)]:
+        root = tmp_path / str(run_date)
+        samples.write_raw(root, run_date, "Posts", samples.export(f'<row Id="{post_id}" />'))
+        run = ["run", "merge_post_snapshots", str(root), f"store={tmp_path}/posts"]
+        assert main([*run, "--output", f"{tmp_path}/result"]) == SUCCESS
+    current = spark.read.parquet(f"{tmp_path}/result").select("id", "last_seen", "deleted")
+    assert_same_rows(current, [(1, DAY, True), (2, later, False)])
+
+
+def test_following_a_feed_takes_each_file_once(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    follow = ["follow", "monthly-tags", "--feed", f"{tmp_path}/feed", "--folder", f"{tmp_path}/live"]
+    for post_id in (1, 2):
+        posts = samples.to_arrow("posts", [samples.question(post_id, "<a>")])
+        pq.write_table(posts, tmp_path / f"feed/{post_id}.parquet")
+        assert main([*follow, "--output", f"{tmp_path}/result"]) == SUCCESS
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), [(date(2020, 2, 1), 1, "a", 2)])
+
+
 def test_a_cut_off_file_fails_every_command_that_reads_it(lake, tmp_path, capsys):
     # Made-up damage: the file ends right after its opening tag.
     samples.write_raw(tmp_path, DAY, "Badges", ["<badges>"])

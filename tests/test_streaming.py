@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import samples
@@ -30,7 +29,7 @@ def deliver(live, rows: pa.Table) -> StreamingQuery:
     feed = Path(live.folder, "feed")
     feed.mkdir(exist_ok=True)
     pq.write_table(rows, feed / f"{len(list(feed.iterdir()))}.parquet")
-    return live.catch_up(live.spark.readStream.schema(from_arrow_schema(rows.schema)).parquet(str(feed)))
+    return live.catch_up(live.file_feed(str(feed)))
 
 
 def forget_commit(live, batch_id: int) -> None:
@@ -139,6 +138,6 @@ def test_a_replay_takes_several_batches_and_misses_no_old_file(spark, tmp_path,
         pq.write_table(posts[number::files], path)
         written = datetime(2020 - number, 1, 1).timestamp()
         os.utime(path, (written, written))
-    counts = DailyPostCounts(spark, f"{tmp_path}/live").replay(f"{tmp_path}/posts", FORUM_TABLES["posts"].table_schema)
+    counts = DailyPostCounts(spark, f"{tmp_path}/live").replay(f"{tmp_path}/posts")
     assert_same_rows(counts, [(NOON.date(), 70, 70, 0)])
     assert len(list(tmp_path.glob("live/checkpoint/commits/[0-9]*"))) == 3

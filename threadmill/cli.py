@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.ingest import inference, snapshot, validation
 from threadmill.ingest.table import IngestError, IngestOptions
@@ -21,9 +21,24 @@ from threadmill.sources import layout
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, ManifestError, TableSpec, load_manifest, save_manifest
 from threadmill.sources.raw_files import read_export
 from threadmill.sources.tables import write_table
+from threadmill.streaming.answers import PromptAnswers
+from threadmill.streaming.counts import DailyPostCounts, MonthlyTopTags, VoteTallies
+from threadmill.streaming.ingest import StreamingIngest
+from threadmill.streaming.revisions import CurrentRevisions
+from threadmill.streaming.sessions import CommentSessions
 
 SUCCESS, DATA_REFUSED, BAD_USAGE = 0, 1, 2
 
+_LIVE_TABLES = {
+    "ingest": StreamingIngest,
+    "daily-posts": DailyPostCounts,
+    "monthly-tags": MonthlyTopTags,
+    "vote-tallies": VoteTallies,
+    "prompt-answers": PromptAnswers,
+    "current-revisions": CurrentRevisions,
+    "comment-sessions": CommentSessions,
+}
+
 
 class UsageError(ValueError):
     """The arguments are well-formed but do not make sense together."""
@@ -92,6 +107,17 @@ def _publish(arguments: Namespace) -> int:
     return SUCCESS
 
 
+def _follow(arguments: Namespace) -> int:
+    """Bring a live table up to date with the files that have landed in a feed, and save or show it."""
+    live = _LIVE_TABLES[arguments.table](build_session(), arguments.folder)
+    feed = live.file_feed(arguments.feed)
+    if arguments.every:
+        live.start(feed, processingTime=arguments.every).awaitTermination()
+    else:
+        live.catch_up(feed)
+    return _deliver(live.read(), arguments)
+
+
 def _plans(_: Namespace) -> int:
     """List the plans that can be run."""
     for name, plan in all_plans().items():
@@ -106,7 +132,10 @@ def _run(arguments: Namespace) -> int:
     if plan is None:
         raise UsageError(f"there is no plan named {arguments.plan}; see the plans command")
     options = _plan_options(plan, arguments.options)
-    result = plan(build_session(), arguments.data_dir, **options)
+    return _deliver(plan(build_session(), arguments.data_dir, **options), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> int:
     if arguments.output:
         write_table(result, arguments.output)
     else:
@@ -144,7 +173,7 @@ def _options(arguments: Namespace) -> IngestOptions:
 
 
 def _parser() -> ArgumentParser:
-    lake, dated, sources, strictness = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, dated, sources, strictness, delivery = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--root", required=True, help="the folder that holds raw/ and parquet/, as a path or URI")
     dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="the export's date, as YYYY-MM-DD")
     sources.add_argument("--source-name", help="take only this source, such as Posts")
@@ -154,6 +183,8 @@ def _parser() -> ArgumentParser:
     strictness.add_argument("--allow-incomplete", action="store_true", help="load files that were cut off")
     strictness.add_argument("--max-bad-lines", type=int, help="refuse a file with more bad lines than this")
     strictness.add_argument("--free-layout", action="store_true", help="rows may span or share lines")
+    delivery.add_argument("--output", help="save the result here as Parquet, in place of earlier output")
+    delivery.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
 
     parser = ArgumentParser(prog="threadmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -170,11 +201,14 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, lake, dated, sources)
     add("draft-manifest", _draft_manifest, lake, dated).add_argument("--output", required=True, help="the JSON file")
     add("publish", _publish, lake, dated).add_argument("--year", type=int, help="default: the last full year")
+    follow = add("follow", _follow, delivery)
+    follow.add_argument("table", choices=_LIVE_TABLES)
+    follow.add_argument("--feed", required=True, help="the folder in which new Parquet files land")
+    follow.add_argument("--folder", required=True, help="where the table and its checkpoint are kept")
+    follow.add_argument("--every", help='keep running, and look for new files this often, such as "1 minute"')
     add("plans", _plans)
-    run = add("run", _run)
+    run = add("run", _run, delivery)
     run.add_argument("plan")
     run.add_argument("data_dir", help="a snapshot such as <root>/parquet/<run_date>, or <root> for plans on raw lines")
     run.add_argument("options", nargs="*", metavar="option=value", help="such as first_day=2019-01-01")
-    run.add_argument("--output", help="save the result here as Parquet, in place of earlier output")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
     return parser

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 from threadmill.functions.values import literal, literal_array, parse_value
 from threadmill.ingest import parsing
@@ -115,9 +115,7 @@ def track_versions(lines: DataFrame, spec: TableSpec, tracked: Sequence[str], pa
     an id was present with the same values. ``valid_to`` is the first export after the run, or null
     while the run lasts. Exports that were applied before are skipped.
     """
-    columns = spec.table_schema
-    identity, values = StructType([columns["id"]]), StructType([columns[name] for name in tracked])
-    schema = f"{identity.toDDL()}, valid_from date, valid_to date, {values.toDDL()}"
+    schema = f"{spec.schema_of('id').toDDL()}, valid_from date, valid_to date, {spec.schema_of(*tracked).toDDL()}"
     table = VersionedTable(lines.sparkSession, path, schema)
     return _apply_exports(table, lines, spec, partial(extend_versions, tracked=tracked))
 

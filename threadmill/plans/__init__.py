@@ -2,8 +2,8 @@
 
 ``data_dir`` holds a snapshot's tables or, for the jobs on raw exports, the line archive. Those that
 only examine or compare exports also take the root of a lake. A plan just wires these inputs to the
-library. Whatever it writes goes to a new folder under ``spark.checkpoint.dir``; call the library
-itself to choose the place. Dates are keyword arguments, with the defaults below.
+library. Whatever it writes goes to a new folder under ``spark.checkpoint.dir``, unless it takes a
+``store`` and is given one. Dates are keyword arguments, with the defaults below.
 """
 
 from datetime import date

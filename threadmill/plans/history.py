@@ -23,15 +23,15 @@ def snapshot_diff(
     return exports.diff_exports(open_lines(spark, data_dir, old, new), old, new)
 
 
-def merge_post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_post_snapshots(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Upsert all exports, one by one, into a current posts table that remembers deleted posts."""
-    lines, path = open_lines(spark, data_dir), new_folder(spark, "current-posts")
+    lines, path = open_lines(spark, data_dir), store or new_folder(spark, "current-posts")
     return exports.merge_exports(lines, FORUM_TABLES["posts"], path)
 
 
-def user_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profile_versions(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Build the history of users' names, locations and reputations from all exports."""
-    lines, path = open_lines(spark, data_dir), new_folder(spark, "user-profiles")
+    lines, path = open_lines(spark, data_dir), store or new_folder(spark, "user-profiles")
     versions = exports.track_versions(lines, FORUM_TABLES["users"], _PROFILE_COLUMNS, path)
     return versions.withColumnRenamed("id", "user_id")
 

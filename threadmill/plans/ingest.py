@@ -133,9 +133,9 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.account_for_lines(open_lines(spark, data_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Keep every line that cannot be loaded, with the reason."""
-    return validation.quarantine_bad_lines(open_lines(spark, data_dir), new_folder(spark, "quarantine"))
+    return validation.quarantine_bad_lines(open_lines(spark, data_dir), store or new_folder(spark, "quarantine"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,11 +82,11 @@ def unlisted_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.unlisted_tags(**read_tables(spark, data_dir, "posts", "tags"))
 
 
-def top_tags_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tags_by_year(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Cross-tabulate the five top tags by year: saved with a column per tag, returned in numbered columns."""
     names = tags.top_tag_names(read_table(spark, data_dir, "tags"))
     by_year = tags.tags_by_year(read_table(spark, data_dir, "posts"), names)
-    return tags.in_numbered_columns(write_table(by_year, new_folder(spark, "top-tags-by-year")), names)
+    return tags.in_numbered_columns(write_table(by_year, store or new_folder(spark, "top-tags-by-year")), names)
 
 
 def tag_totals_in_period(
@@ -168,10 +168,10 @@ def unanswered_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.unanswered_backlog(read_table(spark, data_dir, "posts"))
 
 
-def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_threads(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Write one table that sums up each question with its answers and comments."""
     threads = questions.threads(**read_tables(spark, data_dir, "posts", "comments"))
-    return write_table(threads, new_folder(spark, "question-threads"))
+    return write_table(threads, store or new_folder(spark, "question-threads"))
 
 
 def bounty_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +189,10 @@ def tenure_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.tenure_by_signup_year(read_table(spark, data_dir, "users"))
 
 
-def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_summary(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Write one row per user with their posts, comments, edits and badges."""
     tables = read_tables(spark, data_dir, "users", "posts", "comments", "post_history", "badges")
-    return write_table(users.activity_summary(*tables.values()), new_folder(spark, "user-activity"))
+    return write_table(users.activity_summary(*tables.values()), store or new_folder(spark, "user-activity"))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

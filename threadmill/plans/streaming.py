@@ -4,53 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.sources.line_archive import LINE_SCHEMA, archive_path
-from threadmill.sources.manifest import FORUM_TABLES
+from threadmill.sources.line_archive import archive_path
 from threadmill.sources.tables import read_table, table_path
 from threadmill.sources.workspace import new_folder
 from threadmill.streaming.answers import PromptAnswers
 from threadmill.streaming.counts import DailyPostCounts, MonthlyTopTags, VoteTallies
 from threadmill.streaming.ingest import StreamingIngest
-from threadmill.streaming.live_table import LiveTable
 from threadmill.streaming.revisions import CurrentRevisions
 from threadmill.streaming.sessions import CommentSessions
 
 
-def _replay(live: LiveTable, data_dir: str, table_name: str) -> DataFrame:
-    return live.replay(table_path(live.spark, data_dir, table_name), FORUM_TABLES[table_name].table_schema)
-
-
 def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw lines into typed tables as they arrive, and count what was stored per file."""
-    return StreamingIngest(spark, new_folder(spark, "live-ingest")).replay(archive_path(data_dir), LINE_SCHEMA)
+    live = StreamingIngest(spark, new_folder(spark, "live-ingest"))
+    return live.replay(archive_path(data_dir))
 
 
 def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily post counts current while posts arrive."""
-    return _replay(DailyPostCounts(spark, new_folder(spark, "live-posts")), data_dir, "posts")
+    live = DailyPostCounts(spark, new_folder(spark, "live-posts"))
+    return live.replay(table_path(spark, data_dir, "posts"))
 
 
 def stream_top_tags_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's ranking of dictionary tags current while posts arrive."""
     tags = read_table(spark, data_dir, "tags")
-    return _replay(MonthlyTopTags(spark, new_folder(spark, "live-tags"), tags), data_dir, "posts")
+    live = MonthlyTopTags(spark, new_folder(spark, "live-tags"), tags)
+    return live.replay(table_path(spark, data_dir, "posts"))
 
 
 def stream_vote_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each post's vote totals current from a feed that delivers some votes twice."""
-    return _replay(VoteTallies(spark, new_folder(spark, "live-votes")), data_dir, "votes")
+    live = VoteTallies(spark, new_folder(spark, "live-votes"))
+    return live.replay(table_path(spark, data_dir, "votes"))
 
 
 def stream_answers_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving questions with the answers they get within 24 hours."""
-    return _replay(PromptAnswers(spark, new_folder(spark, "live-answers")), data_dir, "posts")
+    live = PromptAnswers(spark, new_folder(spark, "live-answers"))
+    return live.replay(table_path(spark, data_dir, "posts"))
 
 
 def stream_current_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a feed of edits to a table of each post's current title, body and tags."""
-    return _replay(CurrentRevisions(spark, new_folder(spark, "live-revisions")), data_dir, "post_history")
+    live = CurrentRevisions(spark, new_folder(spark, "live-revisions"))
+    return live.replay(table_path(spark, data_dir, "post_history"))
 
 
 def stream_comment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving comments into sessions."""
-    return _replay(CommentSessions(spark, new_folder(spark, "live-sessions")), data_dir, "comments")
+    live = CommentSessions(spark, new_folder(spark, "live-sessions"))
+    return live.replay(table_path(spark, data_dir, "comments"))

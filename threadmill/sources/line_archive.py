@@ -10,11 +10,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from threadmill.sources import filesystem, layout, workspace
 from threadmill.sources.manifest import Manifest
 
-LINE_SCHEMA = "line_id bigint, run_date date, source_name string, line string"
+LINE_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("run_date", DateType()),
+        StructField("source_name", StringType()),
+        StructField("line", StringType()),
+    ]
+)
 
 
 def archive_path(folder: str) -> str:

@@ -85,6 +85,11 @@ class TableSpec:
         """The columns that every row should have."""
         return [name for name, field in self.fields_by_column.items() if not field.nullable]
 
+    def schema_of(self, *columns: str) -> StructType:
+        """The part of :attr:`table_schema` that has the given columns."""
+        schema = self.table_schema
+        return StructType([schema[name] for name in columns])
+
     @classmethod
     def from_entry(cls, source_name: str, entry: Mapping[str, Any]) -> TableSpec:
         """Read one entry of the JSON manifest."""

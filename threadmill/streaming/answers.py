@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.posts import is_answer, is_question
+from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
 
@@ -24,7 +25,7 @@ class PromptAnswers(LiveTable):
     question. Neither argument may change once the table has a checkpoint.
     """
 
-    feed_columns = ("id", "post_type_id", "parent_id", "creation_date")
+    feed_schema = FORUM_TABLES["posts"].schema_of("id", "post_type_id", "parent_id", "creation_date")
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1), salts: int = 2) -> None:
         super().__init__(spark, folder)

@@ -13,6 +13,7 @@ from threadmill.functions.dates import utc_day, utc_month
 from threadmill.functions.posts import DOWN_VOTE, FAVORITE_VOTE, UP_VOTE, is_answer, is_question, is_vote, tag_list
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.reports.tags import TOP_LIST_LENGTH
+from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
@@ -42,7 +43,7 @@ class RunningTotals(LiveTable):
 class DailyPostCounts(RunningTotals):
     """Posts, questions and answers per UTC day, from a feed of posts."""
 
-    feed_columns = ("post_type_id", "creation_date")
+    feed_schema = FORUM_TABLES["posts"].schema_of("post_type_id", "creation_date")
     schema = "creation_date date, count bigint, questions bigint, answers bigint"
     keys = ("creation_date",)
 
@@ -55,17 +56,19 @@ class DailyPostCounts(RunningTotals):
 
 
 class MonthlyTopTags(RunningTotals):
-    """Each month's ``k`` most used dictionary tags, from a feed of posts and a static tag dictionary.
+    """Each month's ``k`` most used tags, from a feed of posts. Given a tag dictionary, only its tags compete.
 
     The counts of all tags are stored, since late posts can lift any of them into the ranking. The
     dictionary is applied on reading, so a tag that joins it brings its whole past along.
     """
 
-    feed_columns = ("creation_date", "tags")
+    feed_schema = FORUM_TABLES["posts"].schema_of("creation_date", "tags")
     schema = "creation_date_month date, tag string, count bigint"
     keys = ("creation_date_month", "tag")
 
-    def __init__(self, spark: SparkSession, folder: str, tags: DataFrame, k: int = TOP_LIST_LENGTH) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tags: DataFrame | None = None, k: int = TOP_LIST_LENGTH
+    ) -> None:
         super().__init__(spark, folder)
         self.tags = tags
         self.k = k
@@ -75,8 +78,9 @@ class MonthlyTopTags(RunningTotals):
         return feed.select(month, F.explode(tag_list("tags")).alias("tag")).groupBy(*self.keys).count()
 
     def read(self) -> DataFrame:
-        known = self.table.read(matching=self.tags.select(F.col("tag_name").alias("tag")))
-        ranking = top_k_per_group(known, ["creation_date_month"], [F.desc("count"), "tag"], self.k)
+        known = None if self.tags is None else self.tags.select(F.col("tag_name").alias("tag"))
+        counts = self.table.read(matching=known)
+        ranking = top_k_per_group(counts, ["creation_date_month"], [F.desc("count"), "tag"], self.k)
         return ranking.select("creation_date_month", "position", "tag", "count")
 
 
@@ -86,7 +90,7 @@ class VoteTallies(RunningTotals):
     Totals are summed within each task first, so a post with a third of the votes is no hot spot.
     """
 
-    feed_columns = ("id", "post_id", "vote_type_id", "creation_date")
+    feed_schema = FORUM_TABLES["votes"].schema_of("id", "post_id", "vote_type_id", "creation_date")
     schema = (
         "post_id bigint, up_votes bigint, down_votes bigint, favorites bigint, score bigint, last_vote_date timestamp"
     )

@@ -10,7 +10,7 @@ from threadmill.functions.values import literal
 from threadmill.ingest import parsing
 from threadmill.operators.frames import persisted, union_all, union_labelled
 from threadmill.session import run_concurrently
-from threadmill.sources.line_archive import of_sources
+from threadmill.sources.line_archive import LINE_SCHEMA, of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
@@ -26,7 +26,7 @@ class StreamingIngest(LiveTable):
     overwrites just those, so every line lands exactly once, without any state.
     """
 
-    feed_columns = ("line_id", "run_date", "source_name", "line")
+    feed_schema = LINE_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, manifest: Manifest = FORUM_MANIFEST) -> None:
         super().__init__(spark, folder)

@@ -37,11 +37,11 @@ _MAX_PARTITION_BYTES = 2**25
 class LiveTable(ABC):
     """A stored result and the streaming query that maintains it, both kept under ``folder``.
 
-    A new instance on the same folder carries on where the last one stopped. ``feed_columns`` are
+    A new instance on the same folder carries on where the last one stopped. ``feed_schema`` has
     the columns that the query needs from its feed.
     """
 
-    feed_columns: ClassVar[tuple[str, ...]]
+    feed_schema: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -56,13 +56,18 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def file_feed(self, path: str, **options: Any) -> DataFrame:
+        """The Parquet files that land in a folder, as a feed. ``options`` are those of Spark's file source."""
+        reader = self.spark.readStream.schema(self.feed_schema)
+        return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
+
     def start(self, feed: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="1 minute"``.
 
         The first start divides the state for good: into ``partitions``, or else into the session's
         number of shuffle partitions.
         """
-        writer = self.writer(feed.select(*self.feed_columns))
+        writer = self.writer(feed.select(*self.feed_schema.names))
         settings = STATE_SETTINGS | ({_PARTITIONS_SETTING: str(partitions)} if partitions else {})
         with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
@@ -73,27 +78,26 @@ class LiveTable(ABC):
         query.awaitTermination()
         return query
 
-    def replay(self, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
+    def replay(self, path: str, batches: int = 3) -> DataFrame:
         """Fill a new live table by streaming a stored Parquet table through it, and return the result.
 
         The query stops after the first file and resumes from its checkpoint for the rest, so a
         replay also proves that the table recovers. Files are streamed where they lie. Only a table
         with fewer files than ``batches`` is first copied into more. The state is sized for this table.
         """
-        stored = self.spark.read.schema(schema).parquet(path).select(*self.feed_columns)
+        reader = self.spark.read.schema(self.feed_schema)
+        stored = reader.parquet(path)
         if len(stored.inputFiles()) < batches:
             path = new_folder(self.spark, "feed")
             stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(path)
-        files = self.spark.read.schema(stored.schema).parquet(path).inputFiles()
-
-        def feed(**options: Any) -> DataFrame:
-            reader = self.spark.readStream.schema(stored.schema)
-            return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
+            stored = reader.parquet(path)
+        first_file, *other_files = sorted(stored.inputFiles())
 
         partitions = _state_partitions(self.spark, path)
-        self.catch_up(feed(pathGlobFilter=min(files).rpartition("/")[2]), partitions)
-        if len(files) > 1:
-            self.catch_up(feed(maxFilesPerTrigger=ceil((len(files) - 1) / max(batches - 1, 1))), partitions)
+        self.catch_up(self.file_feed(path, pathGlobFilter=first_file.rpartition("/")[2]), partitions)
+        if other_files:
+            files_per_batch = ceil(len(other_files) / max(batches - 1, 1))
+            self.catch_up(self.file_feed(path, maxFilesPerTrigger=files_per_batch), partitions)
         return self.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.posts import HISTORY_TYPES, revises
 from threadmill.operators.ranking import latest_per_key
+from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.live_table import LiveTable
 
@@ -23,7 +24,9 @@ class CurrentRevisions(LiveTable):
     makes the query stateless, and no text is held in a state store.
     """
 
-    feed_columns = ("id", "post_history_type_id", "post_id", "creation_date", "text")
+    feed_schema = FORUM_TABLES["post_history"].schema_of(
+        "id", "post_history_type_id", "post_id", "creation_date", "text"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.operators.frames import persisted, union_all
+from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
@@ -25,7 +26,7 @@ class CommentSessions(LiveTable):
     oldest comment can reach.
     """
 
-    feed_columns = ("id", "user_id", "creation_date")
+    feed_schema = FORUM_TABLES["comments"].schema_of("id", "user_id", "creation_date")
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
