@@ -141,3 +141,5 @@ def test_a_replay_takes_several_batches_and_misses_no_old_file(spark, tmp_path,
     counts = DailyPostCounts(spark, f"{tmp_path}/live").replay(f"{tmp_path}/posts")
     assert_same_rows(counts, [(NOON.date(), 70, 70, 0)])
     assert len(list(tmp_path.glob("live/checkpoint/commits/[0-9]*"))) == 3
+    with pytest.raises(FileExistsError, match="twice"):
+        DailyPostCounts(spark, f"{tmp_path}/live").replay(f"{tmp_path}/posts")

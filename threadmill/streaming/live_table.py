@@ -47,6 +47,7 @@ class LiveTable(ABC):
         self.spark = spark
         self.folder = folder
         self.table_path = f"{folder}/table"
+        self.checkpoint_path = f"{folder}/checkpoint"
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -70,7 +71,7 @@ class LiveTable(ABC):
         writer = self.writer(feed.select(*self.feed_schema.names))
         settings = STATE_SETTINGS | ({_PARTITIONS_SETTING: str(partitions)} if partitions else {})
         with session_settings(self.spark, settings):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame, partitions: int | None = None) -> StreamingQuery:
         """Process everything that has arrived since the last run, and return the ended query."""
@@ -85,6 +86,8 @@ class LiveTable(ABC):
         replay also proves that the table recovers. Files are streamed where they lie. Only a table
         with fewer files than ``batches`` is first copied into more. The state is sized for this table.
         """
+        if filesystem.exists(self.spark, self.checkpoint_path):
+            raise FileExistsError(f"{self.folder} is already in use; a replay into it could count rows twice")
         reader = self.spark.read.schema(self.feed_schema)
         stored = reader.parquet(path)
         if len(stored.inputFiles()) < batches:
