@@ -85,7 +85,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> _Searc
     scanned = store(_scan(docs, shingles, shape["widths"] or [matching.shingle_words]))
     postings = scanned.where("is_known").select("row_key", "n_words", "position", "token")
     prefixes = store_for_join(_prefixes(shingles, postings, matching))
-    candidates = store_for_join(_candidates(postings, prefixes, shape["longest"] or 1, matching))
+    candidates = store(_candidates(postings, prefixes, shape["longest"] or 1, matching))
     lengths = scanned.where("is_first").select("row_key", F.col("n_words").cast("long"))
     return _Search(lengths, store(_verify(docs, candidates, matching)), windows)
 
@@ -188,5 +188,6 @@ def _verify(docs: DataFrame, candidates: DataFrame, matching: Matching) -> DataF
 
         return F.array_compact(F.transform("candidates", check))
 
-    suspects = docs.select(row_key(), "text").join(candidates, "row_key")
-    return suspects.select("row_key", F.inline(let(_words(), occurrences)))
+    # The bare keys are small enough to broadcast far longer than the candidates, and spare shuffling clean texts.
+    suspects = docs.select(row_key(), "text").join(store_for_join(candidates.select("row_key")), "row_key", "left_semi")
+    return suspects.join(candidates, "row_key").select("row_key", F.inline(let(_words(), occurrences)))
