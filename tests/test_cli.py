@@ -55,6 +55,32 @@ def test_a_drafted_manifest_can_direct_the_ingest(spark, lake, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/parquet/{DAY}/tags.parquet"), [(1, 1, "a")])
 
 
+def test_a_drafted_snapshot_is_published_and_profiled_under_its_own_schema(spark, lake, tmp_path):
+    post = samples.row_line(FORUM_TABLES["posts"], samples.question(1, "<a>", title="why"))
+    samples.write_raw(tmp_path, DAY, "Posts", samples.export(post))
+    samples.write_raw(tmp_path, DAY, "Users", samples.export('<row Id="1" />'))
+    samples.write_raw(tmp_path, DAY, "Polls", samples.export('<row Share="0.5" />', '<row Share="1" Note="x" />'))
+    draft = f"{tmp_path}/draft.json"
+    for command in (["draft-manifest", "--output", draft], ["ingest", "--manifest", draft], ["publish"]):
+        assert main([*command, *lake]) == SUCCESS
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{DAY}/top_scored_questions.parquet"), [("why", 0, "<a>")])
+    by_year = spark.read.parquet(f"{tmp_path}/reports/{DAY}/top_tags_by_year.parquet")
+    assert by_year.first().asDict() == {"creation_year": 2020, "a": 1}
+
+    assert main(["run", "null_profile", f"{tmp_path}/parquet/{DAY}", "--output", f"{tmp_path}/nulls"]) == SUCCESS
+    polls = spark.read.parquet(f"{tmp_path}/nulls").where("table_name = 'polls'")
+    assert_same_rows(polls, [("polls", "note", 1, False, False), ("polls", "share", 0, True, False)])
+
+
+def test_commands_read_minified_files_when_told_to(lake, tmp_path, capsys):
+    for spec in FORUM_MANIFEST:
+        samples.write_raw(tmp_path, DAY, spec.source_name, ['<rows><row Id="1"/><row Id="2"/></rows>'])
+    draft = ["draft-manifest", *lake, "--output", f"{tmp_path}/draft.json"]
+    assert main(draft) == DATA_REFUSED
+    assert main([*draft, "--free-layout"]) == main(["validate", *lake, "--free-layout"]) == SUCCESS
+    assert "Votes: complete, 2 good and 0 bad lines" in capsys.readouterr().out
+
+
 def test_a_stored_table_is_carried_from_run_to_run(spark, tmp_path):
     later = date(2021, 2, 5)
     for run_date, post_id in [(DAY, 1), (later, 2)]:

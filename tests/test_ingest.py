@@ -5,18 +5,21 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from tests import samples
 from tests.comparing import assert_same_rows, rows_in_order
 from tests.samples import export, write_raw
 from threadmill.ingest import inference, snapshot, validation
-from threadmill.ingest.table import IngestError, IngestOptions, Receipt, ingest_table, read_ingested
+from threadmill.ingest.table import IngestError, IngestOptions, ingest_table, ingest_tables, read_ingested
 from threadmill.session import session_settings
 from threadmill.sources import layout, raw_files
 from threadmill.sources.line_archive import restore_lake
 from threadmill.sources.manifest import FORUM_TABLES
+from threadmill.sources.snapshots import Receipt
+from threadmill.sources.tables import read_table
 
 DAY, NEXT_DAY = date(2024, 5, 1), date(2024, 5, 2)
 BADGES, TAGS, VOTES = MANIFEST = tuple(FORUM_TABLES[name] for name in ("badges", "tags", "votes"))
@@ -100,20 +103,29 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path, free_layout):
     assert len(files_of(tmp_path, "badges")) > 4
 
 
-def test_parsed_rows_that_are_lost_between_the_two_writes_are_parsed_again(spark, tmp_path, monkeypatch):
-    write, lost = DataFrameWriter.parquet, []
+def test_a_write_that_fails_in_mid_task_leaves_the_old_table_and_quarantine(spark, tmp_path):
+    def fail_at_a_row(spec, typed):
+        assert "InMemory" not in typed._jdf.queryExecution().optimizedPlan().toString()
+        return typed.where(F.assert_true(F.col("id") != 900, "lost").isNull())
+
+    write_raw(tmp_path, DAY, "Badges", export(*rows(1, "x")))
+    ingest_table(spark, BADGES, str(tmp_path), DAY)
+    write_raw(tmp_path, DAY, "Badges", export(*rows(*range(1000), "y", "z")))
+    with pytest.raises(PySparkException, match="lost"):
+        list(ingest_tables(spark, [BADGES], str(tmp_path), DAY, check=fail_at_a_row))
+    assert loaded_ids(spark, tmp_path) == [1]
+    assert [row.line for row in spark.read.parquet(layout.quarantine_table(str(tmp_path))).collect()] == rows("x")
+    assert not list(tmp_path.glob("_staging/*"))
 
-    def write_and_lose_stored_blocks(writer, path):
-        write(writer, path)
-        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(rdd_id, True)
-            lost.append(rdd_id)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_stored_blocks)
-    write_raw(tmp_path, DAY, "Badges", export(*rows(1, "x", 2)))
-    assert ingest_table(spark, BADGES, str(tmp_path), DAY) == Receipt("badges", row_count=2, bad_lines=1)
-    assert lost
-    assert loaded_ids(spark, tmp_path) == [1, 2]
+def test_reports_refuse_an_ingested_table_without_its_receipt(spark, tmp_path):
+    write_raw(tmp_path, DAY, "Badges", export(*rows(1)))
+    ingest_table(spark, BADGES, str(tmp_path), DAY)
+    folder = layout.snapshot_folder(str(tmp_path), DAY)
+    assert read_table(spark, folder, "badges").count() == 1
+    Path(folder, "badges.parquet/_receipt.json").unlink()
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        read_table(spark, folder, "badges")
 
 
 def test_line_ids_follow_the_file_across_splits(spark, tmp_path):
@@ -141,31 +153,6 @@ def test_restored_files_hold_the_archived_lines_in_order(spark):
     assert rows_in_order(restored.select("source_name", "line")) == [("Badges", line) for line in lines]
 
 
-def test_free_layout_reads_rows_that_span_or_share_lines(spark, tmp_path):
-    document = """<?xml version="1.0"?><!DOCTYPE rows><rows><!-- three
-    badges --><row Id="1"/><row
-       Id="2" Name="a > b/>&#xA;"
-    ></row >  <row Id='3' Name=""></row></rows>"""
-    write_raw(tmp_path, DAY, "Badges", [document])
-    assert ingest_table(spark, BADGES, str(tmp_path), DAY, FREE_LAYOUT).bad_lines == 0
-    badges = read_ingested(spark, BADGES, str(tmp_path), DAY)
-    assert_same_rows(badges.select("id", "name"), [(1, None), (2, "a > b/>\n"), (3, "")])
-
-
-@pytest.mark.parametrize(
-    ("document", "complaint"),
-    [
-        ('<rows><row Id="1"/><row Id="2"></row>', "closing root tag"),
-        ('<rows><!-- <row Id="1"/> <row Id="2"/> --></rows>', "may hide markup"),
-    ],
-)
-def test_free_layout_refuses_what_it_cannot_read_safely(spark, tmp_path, document, complaint):
-    write_raw(tmp_path, DAY, "Badges", [document])
-    with pytest.raises(IngestError, match=complaint):
-        ingest_table(spark, BADGES, str(tmp_path), DAY, FREE_LAYOUT)
-    assert not files_of(tmp_path, "badges")
-
-
 def test_a_snapshot_stops_at_the_first_table_that_fails(spark, tmp_path):
     for source_name in ("Badges", "Votes"):
         write_raw(tmp_path, DAY, source_name, export(*rows(1)))
@@ -176,14 +163,15 @@ def test_a_snapshot_stops_at_the_first_table_that_fails(spark, tmp_path):
 
 
 def test_a_resumed_snapshot_loads_only_what_was_unfinished(spark, tmp_path):
-    def stop_at_tags(receipt):
-        if receipt.table_name == "tags":
+    def stop_at_tags(spec, typed):
+        if spec is TAGS:
             raise InterruptedError
+        return typed
 
     for spec in MANIFEST:
         write_raw(tmp_path, DAY, spec.source_name, export(*rows(1, 2)))
     with pytest.raises(InterruptedError):
-        snapshot.resume_snapshot(spark, str(tmp_path), DAY, MANIFEST, approve=stop_at_tags)
+        snapshot.resume_snapshot(spark, str(tmp_path), DAY, MANIFEST, check=stop_at_tags)
     with pytest.raises(IngestError, match="not a finished table"):
         read_ingested(spark, TAGS, str(tmp_path), DAY)
     finished_files = files_of(tmp_path, "badges")

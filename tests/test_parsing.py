@@ -82,10 +82,15 @@ def attributes_by_expat(line: str) -> dict | None:
     return {f"_{key}": value for key, value in attributes.items()} if is_row else None
 
 
-@pytest.mark.parametrize("as_if_huge", [False, True])
-def test_randomly_damaged_lines_are_read_as_another_xml_parser_reads_them(spark, monkeypatch, as_if_huge):
-    if as_if_huge:
-        monkeypatch.setattr(xml, "MAX_ATTRIBUTE_LENGTH", 0)
+@pytest.mark.parametrize("padding", [0, 600_000])
+def test_any_legal_name_and_any_number_of_attributes_at_any_length(spark, padding):
+    many = " ".join(f'A{number}="{number}"' for number in range(1100))
+    line = f'<row a·b="1" _.-é="&#38;lt;&#xFEFF;&#0065;" Pad="{"x" * padding}" {many} />'
+    (row,) = parsing.with_attributes(as_lines(spark, [line])).collect()
+    assert row.attributes == attributes_by_expat(line) | {xml.ROW_MARKER: ""}
+
+
+def test_randomly_damaged_lines_are_read_as_another_xml_parser_reads_them(spark):
     rng = random.Random(3)
     intact = """  <row Id="12" Name='a &amp; "b" &#233; >' Date="2020-02-29T23:59:59.997" Note="" />"""
     insertions = [*"<>&\"'/= \t\r;#x0é\x01\x7f\x85\u2028\ufffe", "", "", "/>", ' Id="1"', "&#0;", "&#xD800;", "]]>"]

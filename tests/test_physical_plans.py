@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests import samples
 from threadmill.ingest import parsing
 from threadmill.plans import history, ingest, profiling, reports
 from threadmill.sources.line_archive import read_archive
@@ -70,7 +72,7 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, small_forum
 )
 def test_jobs_on_raw_lines_parse_each_once_in_code_that_gets_compiled(spark, small_forum, explain, job):
     rows = job(spark, small_forum)
-    assert explain(rows).count("from_xml") == 1
+    assert explain(rows).count("str_to_map") == 1
     rows.collect()
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen")))) < JIT_LIMIT
 
@@ -78,5 +80,22 @@ def test_jobs_on_raw_lines_parse_each_once_in_code_that_gets_compiled(spark, sma
 def test_typing_the_widest_table_takes_no_shuffle_and_gets_compiled(spark, small_forum, explain):
     rows = parsing.split_file(read_archive(spark, small_forum), FORUM_TABLES["posts"])
     plan = explain(rows)
-    assert (plan.count("from_xml"), shuffles(plan)) == (1, 0)
+    assert (plan.count("str_to_map"), shuffles(plan)) == (1, 0)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen")))) < JIT_LIMIT
+
+
+@pytest.mark.parametrize("job", [ingest.validate_dump_files, profiling.preview_dump_rows])
+def test_the_lines_of_raw_files_are_not_all_sorted(spark, tmp_path, explain, monkeypatch, job):
+    samples.write_raw(tmp_path, samples.RUN_DATES[-1], "Tags", samples.export(*['<row Id="1" />'] * 2000))
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(explain(writer._df, "simple"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans.append(explain(job(spark, str(tmp_path)), "simple"))
+    scans = [plan.partition("FileScan text")[0] for plan in plans if "FileScan text" in plan]
+    assert scans
+    for above in scans:
+        assert re.findall(r"Sort|HashAggregate|sequence <= \d+", above)[-1] != "Sort"

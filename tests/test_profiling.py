@@ -60,6 +60,13 @@ def test_the_preview_finds_rows_behind_any_amount_of_junk(spark):
     )
 
 
+def test_integers_of_any_length_compare_as_numbers(spark):
+    values = ["9", "1" + "0" * 40, "+0011", "0", "-5", "-" + "2" * 50, "-0" + "3" * 50]
+    files = {(date(2024, 5, 1), "Big"): [f'<row N="{value}" />' for value in values]}
+    profile = raw.profile_attributes(spark.createDataFrame(samples.archive(files)))
+    assert_same_rows(profile.select("min", "max"), [(values[-1], values[1])])
+
+
 def test_distinct_estimates_are_close_to_exact_counts(spark, any_forum):
     profile = {tuple(row[:2]): row[2:] for row in plans.approx_distinct_profile(spark, any_forum).collect()}
     assert len(profile) == 75

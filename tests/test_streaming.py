@@ -7,17 +7,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import samples
 from tests.comparing import assert_agrees_with_sql, assert_same_rows
 from tests.samples import answer, question
 from threadmill.ingest.sql import FILE_COUNTS
+from threadmill.session import session_settings
 from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.streaming import sql
 from threadmill.streaming.answers import PromptAnswers
 from threadmill.streaming.counts import DailyPostCounts, MonthlyTopTags, VoteTallies
 from threadmill.streaming.ingest import StreamingIngest
+from threadmill.streaming.periods import near_any
 from threadmill.streaming.revisions import CurrentRevisions
 from threadmill.streaming.sessions import CommentSessions
 
@@ -80,6 +83,8 @@ def test_streamed_lines_become_typed_rows_or_are_quarantined(spark, tmp_path):
     deliver(ingest, samples.archive({(NOON.date(), "Tags"): lines}))
     assert_same_rows(ingest.table(FORUM_TABLES["tags"]), [("7", "a", 2, None, None, NOON.date())])
     assert_same_rows(ingest.quarantine().select("reason", "line"), [("misfit", lines[3]), ("malformed", lines[4])])
+    forget_commit(ingest, 0)
+    assert ingest.read().isEmpty()
 
 
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
@@ -111,6 +116,28 @@ def test_an_answer_may_arrive_long_before_its_question(spark, tmp_path):
     assert_same_rows(pairs.read(), [(3, 1, NOON, NOON), (4, 1, NOON, NOON + day)])
 
 
+def test_the_answers_of_one_question_and_day_are_spread_over_all_tasks(spark, tmp_path, small_keys_are_hot):
+    posts = samples.table(spark, "posts", [question(0, created=NOON), *(answer(i, 0, NOON) for i in range(1, 3001))])
+    as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, as_if_large | {"spark.sql.shuffle.partitions": "16"}):
+        pairs = PromptAnswers(spark, str(tmp_path))._new_pairs(posts.withColumn("is_new", F.lit(True)))
+        loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3000 and max(loads) < 600
+
+
+def test_one_very_late_row_adds_only_its_own_day_to_what_a_batch_reads(spark):
+    def on_days(*days_ago):
+        rows = [{"id": days, "creation_date": NOON - timedelta(days=days)} for days in days_ago]
+        return samples.table(spark, "comments", rows)
+
+    def read_for(*days_ago):
+        is_near = near_any(on_days(*days_ago), "creation_date", "creation_date", timedelta(minutes=30))
+        return {row.id for row in on_days(*range(1000)).where(is_near).collect()}
+
+    assert read_for(0, 1, 900) == {0, 1, 900}
+    assert read_for(*range(0, 1000, 7)) >= set(range(0, 1000, 7))
+
+
 def test_an_older_edit_that_arrives_later_does_not_win(spark, tmp_path):
     edit = {"post_id": 1, "post_history_type_id": 4, "creation_date": NOON, "text": "stale"}
     revisions = CurrentRevisions(spark, str(tmp_path))

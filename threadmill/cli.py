@@ -13,13 +13,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.ingest import inference, snapshot, validation
+from threadmill.ingest.onboarding import onboard_export
 from threadmill.ingest.table import IngestError, IngestOptions
 from threadmill.plans.catalog import Plan, all_plans
 from threadmill.reports.publishing import publish_reports
 from threadmill.session import build_session
 from threadmill.sources import layout
+from threadmill.sources.documents import read_documents
+from threadmill.sources.lines import open_lines
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, ManifestError, TableSpec, load_manifest, save_manifest
-from threadmill.sources.raw_files import read_export
+from threadmill.sources.raw_files import read_export, require_sources
 from threadmill.sources.tables import write_table
 from threadmill.streaming.answers import PromptAnswers
 from threadmill.streaming.counts import DailyPostCounts, MonthlyTopTags, VoteTallies
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("threadmill").setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
-    except (IngestError, FileNotFoundError) as refusal:
+    except (IngestError, FileNotFoundError, FileExistsError) as refusal:
         print(f"threadmill: {refusal}", file=sys.stderr)
         return DATA_REFUSED
     except (UsageError, ManifestError) as mistake:
@@ -81,7 +84,11 @@ def _validate(arguments: Namespace) -> int:
     """Account for every line of a run date's files, and fail if one is missing or cut off."""
     spark = build_session()
     manifest = _manifest(spark, arguments)
-    accounts = validation.account_for_lines(read_export(spark, arguments.root, arguments.run_date), manifest)
+    if arguments.free_layout:
+        documents = read_documents(spark, require_sources(spark, arguments.root, arguments.run_date))
+        accounts = validation.account_for_documents(documents, manifest)
+    else:
+        accounts = validation.account_for_lines(read_export(spark, arguments.root, arguments.run_date), manifest)
     files = {file.source_name: file for file in accounts.collect()}
     for spec in manifest:
         if file := files.get(spec.source_name):
@@ -95,11 +102,19 @@ def _validate(arguments: Namespace) -> int:
 def _draft_manifest(arguments: Namespace) -> int:
     """Infer the schemas of a run date's files and save them as a manifest."""
     spark = build_session()
-    fields = inference.infer_fields(read_export(spark, arguments.root, arguments.run_date))
-    save_manifest(spark, inference.draft_manifest(fields), arguments.output)
+    lines = open_lines(spark, arguments.root, arguments.run_date, free_layout=arguments.free_layout)
+    manifest = inference.draft_manifest(inference.infer_fields(lines))
+    if not manifest:
+        raise IngestError("no row with an attribute was found; if rows span or share lines, pass --free-layout")
+    save_manifest(spark, manifest, arguments.output)
     return SUCCESS
 
 
+def _onboard(arguments: Namespace) -> int:
+    """Draft a manifest for documents of any layout, ingest them, publish reports, and save or show a profile."""
+    return _deliver(onboard_export(build_session(), arguments.root, arguments.run_date), arguments)
+
+
 def _publish(arguments: Namespace) -> int:
     """Save the standard reports of a snapshot, and the points of their charts."""
     points = publish_reports(build_session(), arguments.root, arguments.run_date, arguments.year)
@@ -148,7 +163,7 @@ def _plan_options(plan: Plan, assignments: Sequence[str]) -> dict[str, Any]:
     for key, _, value in (assignment.partition("=") for assignment in assignments):
         if key not in defaults:
             raise UsageError(f"{plan.__name__} has no option {key}")
-        parse = date.fromisoformat if isinstance(defaults[key], date) else type(defaults[key])
+        parse = {date: date.fromisoformat, bool: _flag}.get(type(defaults[key]), type(defaults[key]))
         try:
             options[key] = parse(value)
         except ValueError as mistake:
@@ -156,6 +171,12 @@ def _plan_options(plan: Plan, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"{text!r} is neither true nor false")
+    return text.lower() == "true"
+
+
 def _manifest(spark: SparkSession, arguments: Namespace) -> Manifest:
     if arguments.file_config is not None:
         if not arguments.source_name:
@@ -173,7 +194,7 @@ def _options(arguments: Namespace) -> IngestOptions:
 
 
 def _parser() -> ArgumentParser:
-    lake, dated, sources, strictness, delivery = (ArgumentParser(add_help=False) for _ in range(5))
+    lake, dated, sources, strictness, form, delivery = (ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--root", required=True, help="the folder that holds raw/ and parquet/, as a path or URI")
     dated.add_argument("--run-date", required=True, type=date.fromisoformat, help="the export's date, as YYYY-MM-DD")
     sources.add_argument("--source-name", help="take only this source, such as Posts")
@@ -182,7 +203,7 @@ def _parser() -> ArgumentParser:
     schemas.add_argument("--file-config", type=json.loads, help="the manifest entry of that one source, as JSON")
     strictness.add_argument("--allow-incomplete", action="store_true", help="load files that were cut off")
     strictness.add_argument("--max-bad-lines", type=int, help="refuse a file with more bad lines than this")
-    strictness.add_argument("--free-layout", action="store_true", help="rows may span or share lines")
+    form.add_argument("--free-layout", action="store_true", help="rows may span or share lines")
     delivery.add_argument("--output", help="save the result here as Parquet, in place of earlier output")
     delivery.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
 
@@ -194,12 +215,14 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("ingest", _ingest, lake, dated, sources, strictness).add_argument(
+    add("ingest", _ingest, lake, dated, sources, strictness, form).add_argument(
         "--resume", action="store_true", help="keep the tables that an earlier attempt finished"
     )
-    add("backfill", _backfill, lake, sources, strictness)
-    add("validate", _validate, lake, dated, sources)
-    add("draft-manifest", _draft_manifest, lake, dated).add_argument("--output", required=True, help="the JSON file")
+    add("backfill", _backfill, lake, sources, strictness, form)
+    add("validate", _validate, lake, dated, sources, form)
+    draft = add("draft-manifest", _draft_manifest, lake, dated, form)
+    draft.add_argument("--output", required=True, help="the JSON file")
+    add("onboard", _onboard, lake, dated, delivery)
     add("publish", _publish, lake, dated).add_argument("--year", type=int, help="default: the last full year")
     follow = add("follow", _follow, delivery)
     follow.add_argument("table", choices=_LIVE_TABLES)

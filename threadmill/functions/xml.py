@@ -1,78 +1,110 @@
-"""Expressions over single lines of an XML export.
+"""The grammar of an XML export, and expressions over its single lines.
 
 An export is a declaration, an opening root tag, one ``<row Id="1" ... />`` per line and a closing
 root tag. Judging each line alone lets Spark split a file across tasks, and keeps one damaged row
 from taking its neighbours with it.
+
+Rows are read with regular expressions. ``from_xml`` rejects values over 512 KiB and elements with over
+1,000 attributes, and neither limit can be lifted. The public patterns suit both Java and Python.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadmill.functions.values import literal
+
 ATTRIBUTE_PREFIX = "_"
 
-# A key that every attribute map holds beside the attributes. It has no prefix, so it cannot
+# A key that every attribute map holds beside the attributes. No name is empty, so it cannot
 # collide with one, and counting it counts rows, including rows without any attribute.
-ROW_MARKER = "end"
-
-_SPACE = r"[ \t\r\n]"
-_LINE_START = rf"^\x{{FEFF}}?{_SPACE}*+"
-_LINE_END = rf"{_SPACE}*+\z"
-_NAME_CHARACTER = r"[\p{L}\p{M}\p{N}_:.-]"
-_ROOT_NAME = rf"(?!row(?!{_NAME_CHARACTER}))[\p{{L}}_:]{_NAME_CHARACTER}*+"
-_QUOTED_VALUE = r"""(?:"([^"<]*+)"|'([^'<]*+)')"""
-_ATTRIBUTE = rf"{_SPACE}++({_NAME_CHARACTER}++){_SPACE}*+={_SPACE}*+{_QUOTED_VALUE}"
-_DECLARATION = rf"<\?xml{_SPACE}[^<>]*\?>"
-_OPENING_ROOT_TAG = rf"<{_ROOT_NAME}(?:{_ATTRIBUTE})*+{_SPACE}*+>"
-_CLOSING_ROOT_TAG = rf"</{_ROOT_NAME}{_SPACE}*+>"
-
-_PARSER_OPTIONS = {"attributePrefix": ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
-
-# Spark's XML parser rejects longer attribute values, but takes the text of an element at any length.
-MAX_ATTRIBUTE_LENGTH = 2**19
-
-
-def self_closing_tag(line: Column) -> Column:
-    """What stands between a line's opening ``<`` and its final ``/>``; null if it has no such ends."""
-    # Cut out by bytes: a regular expression over the whole line would cost half as much as the parser.
-    before, after = F.substring_index(line, "<", 1), F.substring_index(line, "/>", -1)
-    ends = F.concat(before, F.lit("</>"), after)
-    inside = F.substring(line.cast("binary"), F.octet_length(before) + 2, F.octet_length(line) - F.octet_length(ends))
-    return F.when(ends.rlike(f"{_LINE_START}</>{_LINE_END}"), inside.cast("string"))
-
-
-def row_attributes(tag: Column) -> Column:
-    """The decoded attributes of a :func:`self_closing_tag`, keyed like ``_Id``, plus :data:`ROW_MARKER`.
-
-    Null unless it is exactly one well-formed ``row`` element in valid UTF-8.
-
-    The result is a map because ``from_xml`` matches struct fields regardless of case and drops
-    attributes it was not told about. It fills a map only for a nested element with a child, which
-    is why the row is wrapped and given one.
+ROW_MARKER = ATTRIBUTE_PREFIX
+
+# Character classes and predefined entities of XML 1.0, fifth edition.
+FORBIDDEN_CHARACTERS = r"\x00-\x08\x0B\x0C\x0E-\x1F￾￿"
+_NAME_START = (
+    r"A-Za-z_:\xC0-\xD6\xD8-\xF6\xF8-˿Ͱ-ͽͿ-῿‌‍⁰-↏"
+    r"Ⰰ-⿯、-퟿豈-﷏ﷰ-�" + "\U00010000-\U000effff"
+)
+_NAME_CHARACTER = rf"[{_NAME_START}0-9.\xB7̀-ͯ‿⁀-]"
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+_IS_LEGAL_CODE = (
+    "code IN (9, 10, 13) OR code BETWEEN 32 AND 55295 OR code BETWEEN 57344 AND 65533 OR code BETWEEN 65536 AND 1114111"
+)
+
+# What opens and what closes a comment, a processing instruction and a CDATA section.
+SECTIONS = {"<!--": "-->", "<?": "?>", "<![CDATA[": "]]>"}
+
+SPACE = r"[ \t\r\n]"
+NAME = rf"[{_NAME_START}]{_NAME_CHARACTER}*+"
+REFERENCE = r"&(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);"
+_VALUE = "|".join(rf"{quote}(?:[^{quote}<&]++|{REFERENCE})*+{quote}" for quote in "\"'")
+ATTRIBUTES = rf"(?:{SPACE}++{NAME}{SPACE}*+={SPACE}*+(?:{_VALUE}))*+{SPACE}*+"
+ROW_ELEMENT = rf"<row{ATTRIBUTES}/>"
+
+# Takes the name and the value, in either kind of quotes, from attributes that are known to be well-formed.
+NAME_AND_VALUE = rf"""{SPACE}++([^=/ \t\r\n]++){SPACE}*+={SPACE}*+(?:"([^"]*+)"|'([^']*+)')"""
+
+_LINE_START = rf"^\x{{FEFF}}?{SPACE}*+"
+_LINE_END = rf"{SPACE}*+\z"
+_ROOT_NAME = rf"(?!row(?!{_NAME_CHARACTER})){NAME}"
+_DECLARATION = rf"<\?xml{SPACE}[^<>]*\?>"
+_OPENING_ROOT_TAG = rf"<{_ROOT_NAME}{ATTRIBUTES}>"
+_CLOSING_ROOT_TAG = rf"</{_ROOT_NAME}{SPACE}*+>"
+
+# XML forbids these characters, so they are free to mark an illegal reference and to separate attributes.
+_ILLEGAL, _BEFORE_NAME, _BEFORE_VALUE = "\x01", "\x02", "\x03"
+
+
+def listed_attributes(line: str) -> str:
+    """SQL for the names and values of a line's one ``row`` element as one string; null if it is anything else.
+
+    Only numeric references and ampersands are still escaped in it.
     """
-    is_short = F.octet_length(tag) < MAX_ATTRIBUTE_LENGTH
-    opened = F.when(is_short, _start_tag(tag)).otherwise(_with_values_as_children(tag))
-    document = F.concat(F.lit("<line>"), opened, F.lit(f"<{ROW_MARKER}/></row></line>"))
-    # A "<" would begin a second tag. XML forbids the other two, and the parser lets them through.
-    is_flawed = tag.contains("<") | tag.contains("\ufffe") | tag.contains("\uffff") | ~F.is_valid_utf8(tag)
-    return F.when(~is_flawed, F.from_xml(document, "row map<string, string>", _PARSER_OPTIONS)["row"])
-
-
-def _start_tag(tag: Column) -> Column:
-    return F.concat(F.lit("<"), tag, F.lit(">"))
+    is_row = f"{line} RLIKE {literal(_LINE_START + ROW_ELEMENT + _LINE_END)}"
+    is_clean = f"is_valid_utf8({line}) AND {line} RLIKE " + literal(rf"^[^{FORBIDDEN_CHARACTERS}]*+\z")
+    # The end of the tag matches too, and becomes the marker.
+    pattern = literal(rf"\G(?:^[^<]*+<row)?(?:{NAME_AND_VALUE}|[^=]++)")
+    listed = f"regexp_replace({line}, {pattern}, {literal(f'{_BEFORE_NAME}{ATTRIBUTE_PREFIX}$1{_BEFORE_VALUE}$2$3')})"
+    white_space = {"\r\n": " ", "\r": " ", "\n": " ", "\t": " ", "&#xA;": "\n", "&#xD;": "\r"}
+    decoded = reduce(lambda text, pair: _replace(text, *pair), (white_space | _ENTITIES).items(), listed)
+    return f"CASE WHEN {is_row} AND {is_clean} THEN {decoded} END"
+
+
+def resolved_references(listed: str) -> str:
+    """SQL for :func:`listed_attributes` with characters in place of its numeric references."""
+    digits = "substring_index(piece, ';', 1)"
+    from_hex = "conv(regexp_extract(piece, '^x0*([0-9a-fA-F]{1,6});'), 16, 10)"
+    code = f"try_cast(if(startswith(piece, 'x'), {from_hex}, {digits}) AS int)"
+    # With its own byte order mark in front, the decoder does not swallow one that the text means.
+    decoded = "decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')"
+    character = f"CASE WHEN code = 38 THEN '&amp;' WHEN {_IS_LEGAL_CODE} THEN {decoded} ELSE {literal(_ILLEGAL)} END"
+    resolved = f"transform(array({code}), code -> {character})[0] || substr(piece, length({digits}) + 2)"
+    pieces = f"transform(split({listed}, '&#'), (piece, place) -> if(place = 0, piece, {resolved}))"
+    return f"if(contains({listed}, '&#'), array_join({pieces}, ''), {listed})"
+
+
+def attribute_map(resolved: str) -> str:
+    """SQL for the map of :func:`resolved_references`, keyed like ``_Id``, plus :data:`ROW_MARKER`.
+
+    Null if a name repeats or a reference was illegal.
+    """
+    names = f"regexp_extract_all({resolved}, {literal(f'([^{_BEFORE_VALUE}]++)[^{_BEFORE_NAME}]*+')})"
+    count = f"octet_length({resolved}) - octet_length({_replace(resolved, _BEFORE_NAME, '')})"
+    is_legal = f"NOT contains({resolved}, {literal(_ILLEGAL)}) AND size(array_distinct({names})) = {count}"
+    text = _replace(f"string(substr(binary({resolved}), 2))", "&amp;", "&")
+    return f"CASE WHEN {is_legal} THEN str_to_map({text}, {literal(_BEFORE_NAME)}, {literal(_BEFORE_VALUE)}) END"
 
 
-def _with_values_as_children(tag: Column) -> Column:
-    """``row Id="1"`` as ``<row Id=""><_Id>1</_Id>``, which parses to the same map."""
-    attributes = F.regexp_replace(F.substr(tag, F.lit(len("row") + 1)), _SPACE, " ")
-    child = f"<{ATTRIBUTE_PREFIX}$1>$2$3</{ATTRIBUTE_PREFIX}$1>"
-    children = F.regexp_replace(F.replace(attributes, F.lit(">"), F.lit("&gt;")), _ATTRIBUTE, child)
-    return F.concat(_start_tag(F.regexp_replace(tag, _QUOTED_VALUE, '""')), children)
+def _replace(text: str, old: str, new: str) -> str:
+    return f"replace({text}, {literal(old)}, {literal(new)})"
 
 
 def attribute_count(attributes: Column | str) -> Column:
-    """How many attributes a map of :func:`row_attributes` holds beside its marker."""
+    """How many attributes an :func:`attribute_map` holds beside its marker."""
     return F.size(attributes) - 1
 
 

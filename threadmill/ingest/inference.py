@@ -23,6 +23,7 @@ from threadmill.functions import xml
 from threadmill.functions.values import is_integer, parse_value
 from threadmill.ingest import parsing
 from threadmill.operators.frames import distinct_names
+from threadmill.sources.documents import read_documents
 from threadmill.sources.manifest import WORD_BOUNDARY, Manifest, TableSpec, snake_case
 from threadmill.sources.raw_files import read_lines
 from threadmill.sources.tables import write_table
@@ -90,14 +91,20 @@ def draft_manifest(fields: DataFrame) -> Manifest:
     )
 
 
-def infer_raw_schema(spark: SparkSession, path: str) -> StructType:
-    """The inferred schema of one raw file, with fields named like ``_Id``."""
-    drafts = draft_manifest(infer_fields(read_lines(spark, path).withColumn("source_name", F.lit("file"))))
+def infer_raw_schema(lines: DataFrame) -> StructType:
+    """The inferred schema of the lines of one raw file, with fields named like ``_Id``."""
+    drafts = draft_manifest(infer_fields(lines.withColumn("source_name", F.lit("file"))))
     return drafts[0].raw_schema if drafts else StructType()
 
 
 def retype_file(
-    spark: SparkSession, path: str, destination: str, casts: Mapping[str, DataType], *, keep_others: bool = True
+    spark: SparkSession,
+    path: str,
+    destination: str,
+    casts: Mapping[str, DataType],
+    *,
+    keep_others: bool = True,
+    free_layout: bool = False,
 ) -> DataFrame:
     """Save a raw file as Parquet under its inferred schema, with ``casts`` overriding chosen fields.
 
@@ -105,7 +112,8 @@ def retype_file(
     that does not fit becomes null and its row stays. A cast field that no row has is all null.
     Returns the written table.
     """
-    types = {field.name: field.dataType for field in infer_raw_schema(spark, path)} | dict(casts)
+    lines = read_documents(spark, {"file": path}).rows if free_layout else read_lines(spark, path)
+    types = {field.name: field.dataType for field in infer_raw_schema(lines)} | dict(casts)
     kept = sorted(types if keep_others else casts)
     columns = [F.expr(parsing.typed_value(StructField(name, types[name]))).alias(name) for name in kept]
-    return write_table(parsing.row_lines(read_lines(spark, path)).select(*columns), destination)
+    return write_table(parsing.row_lines(lines).select(*columns), destination)

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType, StringType, StructField
 
 from threadmill.functions import xml
 from threadmill.functions.values import identifier, literal, literal_list, parse_value
@@ -33,8 +33,9 @@ MALFORMED = "malformed"
 
 def with_attributes(lines: DataFrame) -> DataFrame:
     """Add ``attributes``: the line's attributes as a map, or null if it is not a row element."""
-    tags = lines.withColumn("tag", xml.self_closing_tag(F.col("line")))
-    return with_costly_column(tags, "attributes", xml.row_attributes(F.col("tag"))).drop("tag")
+    listed = with_costly_column(lines, "listed", F.expr(xml.listed_attributes("line")))
+    resolved = listed.withColumn("listed", F.expr(xml.resolved_references("listed")))
+    return with_costly_column(resolved, "attributes", F.expr(xml.attribute_map("listed"))).drop("listed")
 
 
 def row_lines(lines: DataFrame) -> DataFrame:
@@ -77,11 +78,17 @@ def misfit_fields(spec: TableSpec) -> str:
     return f"map_keys(map_filter(attributes, (field, value) -> {is_misfit} <=> true))"
 
 
-def classify_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def classify_file(lines: DataFrame, spec: TableSpec, empty_is_null: bool = False) -> DataFrame:
     """Add ``attributes``, the typed and renamed ``row``, and ``kind`` to the lines of one source."""
-    typed = with_costly_column(with_attributes(lines), "row", F.expr(f"struct({', '.join(table_columns(spec))})"))
+    lines = with_attributes(lines)
+    if empty_is_null:
+        is_text = by_declared_type(spec, "field", lambda data_type: str(data_type == StringType()))
+        filled = f"map_filter(attributes, (field, value) -> value != '' OR coalesce({is_text}, true))"
+        lines = lines.withColumn("attributes", F.expr(filled))
+    typed = with_costly_column(lines, "row", F.expr(f"struct({', '.join(table_columns(spec))})"))
     # If every attribute became a value there is no misfit, which spares nearly all rows a second look.
-    values = F.expr(" + ".join(f"int(row.{identifier(name)} IS NOT NULL)" for name in spec.column_names))
+    are_null = (f"row.{identifier(name)} IS NULL" for name in spec.column_names)
+    values = F.size(F.array_remove(F.expr(f"array({', '.join(are_null)})"), True))
     has_leftovers = values < xml.attribute_count("attributes")
     return typed.withColumn("kind", _kind(has_leftovers & (F.size(F.expr(misfit_fields(spec))) > 0)))
 
@@ -113,9 +120,14 @@ def good_rows(lines: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     return classify_file(lines, spec).select(F.inline(F.when(is_good(), F.array("row"))), *kept)
 
 
-def split_file(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def split_file(lines: DataFrame, spec: TableSpec, empty_is_null: bool = False) -> DataFrame:
     """Each line of one source as a typed row in ``good``, as ``(line_id, reason, line)`` in ``bad``, or as neither."""
     bad_line = F.struct("line_id", F.col("kind").alias("reason"), "line")
-    return classify_file(lines, spec).select(
+    return classify_file(lines, spec, empty_is_null).select(
         F.when(is_good(), F.col("row")).alias("good"), F.when(is_bad(), bad_line).alias("bad")
     )
+
+
+def as_malformed(lines: DataFrame) -> DataFrame:
+    """Lines that go to quarantine unjudged, as ``(line_id, reason, line)``."""
+    return lines.select("line_id", F.lit(MALFORMED).alias("reason"), "line")

@@ -3,26 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from threadmill.ingest.table import (
-    DEFAULT_OPTIONS,
-    IngestError,
-    IngestOptions,
-    Receipt,
-    convert_export,
-    ingest_table,
-    read_receipt,
-    write_receipt,
-)
+from threadmill.ingest.table import DEFAULT_OPTIONS, Check, IngestError, IngestOptions, ingest_tables
 from threadmill.session import run_concurrently
 from threadmill.sources import filesystem, layout, raw_files
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, load_manifest
+from threadmill.sources.snapshots import Receipt, read_receipt
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +45,7 @@ def ingest_snapshot(
 
     ``manifest`` may be the path of a JSON manifest, here and in the other jobs of this module.
     """
-    return [ingest_table(spark, spec, root, run_date, options) for spec in _resolve(spark, manifest)]
+    return list(ingest_tables(spark, _resolve(spark, manifest), root, run_date, options))
 
 
 def resume_snapshot(
@@ -64,25 +54,22 @@ def resume_snapshot(
     run_date: date,
     manifest: Manifest | str = FORUM_MANIFEST,
     options: IngestOptions = DEFAULT_OPTIONS,
-    approve: Callable[[Receipt], None] | None = None,
+    check: Check | None = None,
 ) -> list[Receipt]:
     """Load the tables of a run date that are not finished yet, and return the receipts of all.
 
     A table counts as finished only once its receipt is stored, which happens last. Whatever a
-    stopped attempt left behind without one is loaded again. ``approve`` is called between writing
-    a table and storing its receipt; it can raise to leave the table unfinished and end the attempt.
+    stopped attempt left behind without one is loaded again. ``check`` gets each table's typed rows on
+    their way to storage; if it makes their write fail, the table stays unfinished and the attempt ends.
     """
-    attempt = _register_attempt(spark, root, run_date)
-    receipts = []
-    for spec in _resolve(spark, manifest):
-        receipt = read_receipt(spark, root, run_date, spec.table_name)
-        if receipt is None:
-            receipt = replace(convert_export(spark, spec, root, run_date, options), attempt=attempt)
-            if approve:
-                approve(receipt)
-            write_receipt(spark, root, run_date, receipt)
-        receipts.append(receipt)
-    return receipts
+
+    def receipts() -> list[Receipt | None]:
+        return [read_receipt(spark, layout.snapshot_table(root, run_date, spec.table_name)) for spec in specs]
+
+    specs, attempt = _resolve(spark, manifest), _register_attempt(spark, root, run_date)
+    unfinished = [spec for spec, receipt in zip(specs, receipts()) if receipt is None]
+    list(ingest_tables(spark, unfinished, root, run_date, options, attempt=attempt, check=check))
+    return receipts()
 
 
 def _register_attempt(spark: SparkSession, root: str, run_date: date) -> int:
@@ -109,9 +96,8 @@ def backfill(
     def load_date(run_date: date) -> list[TableOutcome]:
         outcomes: list[TableOutcome] = []
         try:
-            for spec in manifest:
-                receipt = ingest_table(spark, spec, root, run_date, options)
-                outcomes.append(TableOutcome(run_date, spec.table_name, LOADED, receipt.row_count))
+            for receipt in ingest_tables(spark, manifest, root, run_date, options):
+                outcomes.append(TableOutcome(run_date, receipt.table_name, LOADED, receipt.row_count))
         except IngestError as refusal:
             log.error("%s", refusal)
             failed, *cancelled = manifest[len(outcomes) :]

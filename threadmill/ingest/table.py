@@ -1,28 +1,31 @@
-"""Convert one source's XML export into one Parquet table of a dated snapshot."""
+"""Convert XML exports into the Parquet tables of a dated snapshot."""
 
 from __future__ import annotations
 
-import json
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.ingest import free_layout, parsing
-from threadmill.operators.frames import persisted
+from threadmill.ingest import parsing
+from threadmill.operators.frames import observed
+from threadmill.session import as_they_finish
 from threadmill.sources import filesystem, layout, raw_files
-from threadmill.sources.manifest import TableSpec
+from threadmill.sources.documents import Documents, read_documents
+from threadmill.sources.manifest import Manifest, TableSpec
+from threadmill.sources.snapshots import Receipt, Staging, read_receipt
 
 log = logging.getLogger(__name__)
 
-# Kept inside the table's folder: readers skip it, and replacing the table withdraws it.
-_RECEIPT = "_receipt.json"
+# Sees a table's typed rows on their way to storage, and may make the write fail.
+Check = Callable[[TableSpec, DataFrame], DataFrame]
 
 
 class IngestError(RuntimeError):
-    """An export or a table was refused. A table that the export would have replaced is untouched."""
+    """An export or a table was refused. The table and quarantine that it would have replaced are untouched."""
 
 
 @dataclass(frozen=True)
@@ -31,27 +34,21 @@ class IngestOptions:
 
     ``require_complete`` refuses a file that does not end with its closing root tag.
     ``max_bad_lines`` refuses a file with more bad lines than that; by default any number may be
-    set aside. ``free_layout`` reads files that do not keep to one row per line.
+    set aside. ``empty_is_null`` takes an empty value outside a string for a missing one, not a misfit.
+
+    ``free_layout`` reads each file as one XML document, whatever its lines. A document that is not
+    well-formed is then refused like a cut-off file, or else goes to quarantine whole.
     """
 
     require_complete: bool = True
     max_bad_lines: int | None = None
     free_layout: bool = False
+    empty_is_null: bool = False
 
 
 DEFAULT_OPTIONS = IngestOptions()
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """What one load delivered. Stored with a table, it is the proof that the table is finished."""
-
-    table_name: str
-    row_count: int
-    bad_lines: int
-    attempt: int = 1
-
-
 def ingest_table(
     spark: SparkSession, spec: TableSpec, root: str, run_date: date, options: IngestOptions = DEFAULT_OPTIONS
 ) -> Receipt:
@@ -60,65 +57,89 @@ def ingest_table(
     Every good line becomes a row and every bad line goes to quarantine; nothing is cleaned or
     deduplicated. Earlier output of the same source and run date is replaced.
     """
-    receipt = convert_export(spark, spec, root, run_date, options)
-    write_receipt(spark, root, run_date, receipt)
+    (receipt,) = ingest_tables(spark, [spec], root, run_date, options)
     return receipt
 
 
-def convert_export(spark: SparkSession, spec: TableSpec, root: str, run_date: date, options: IngestOptions) -> Receipt:
-    """Write the table and its quarantine, without yet marking the table as finished."""
-    path = layout.raw_file(root, run_date, spec.source_name)
-    quarantine = layout.quarantine_partition(root, run_date, spec.source_name)
-
-    # Parsing is the costly step, so it runs once for both outputs. The quarantine goes first:
-    # the old table stays readable until the whole file has been read and accepted.
-    with persisted(parsing.split_file(_open_export(spark, path, options), spec)) as parsed:
-        bad = _write_part(parsed, "bad", quarantine, F.count_if(free_layout.may_hide_markup()).alias("unsafe"))
-        if options.free_layout and bad["unsafe"]:
-            raise IngestError(f"{path} has a comment or section that may hide markup; see {quarantine}")
-        if options.max_bad_lines is not None and bad["rows"] > options.max_bad_lines:
-            raise IngestError(f"{path} has {bad['rows']} bad lines, over {options.max_bad_lines}; see {quarantine}")
-        good = _write_part(parsed, "good", layout.snapshot_table(root, run_date, spec.table_name))
-    log.info("%s: %d rows loaded, %d lines quarantined", path, good["rows"], bad["rows"])
-    return Receipt(spec.table_name, good["rows"], bad["rows"])
-
+def ingest_tables(
+    spark: SparkSession,
+    specs: Manifest,
+    root: str,
+    run_date: date,
+    options: IngestOptions = DEFAULT_OPTIONS,
+    *,
+    attempt: int = 1,
+    check: Check | None = None,
+    documents: Documents | None = None,
+) -> Iterator[Receipt]:
+    """Stage tables side by side, and publish them in order up to the first that fails.
+
+    ``documents`` spares reading files in free layout again if the caller has done so.
+    """
 
-def _open_export(spark: SparkSession, path: str, options: IngestOptions) -> DataFrame:
+    def stage(spec: TableSpec) -> Receipt:
+        path = layout.raw_file(root, run_date, spec.source_name)
+        lines, rejected = _open_export(spark, spec, path, options, documents)
+        row_count, bad_lines = _stage(staging, spec, lines, rejected, options, check)
+        if options.max_bad_lines is not None and bad_lines > options.max_bad_lines:
+            raise IngestError(f"{path} has {bad_lines} bad lines, over {options.max_bad_lines}")
+        log.info("%s: %d rows loaded, %d lines quarantined", path, row_count, bad_lines)
+        return Receipt(spec.table_name, row_count, bad_lines, attempt)
+
+    with Staging(spark, root, run_date) as staging, as_they_finish(spark, stage, specs) as receipts:
+        for spec, receipt in zip(specs, receipts):
+            quarantine = layout.quarantine_partition(root, run_date, spec.source_name)
+            staging.publish(receipt, spec.declared_schema, quarantine)
+            yield receipt
+
+
+def _open_export(
+    spark: SparkSession, spec: TableSpec, path: str, options: IngestOptions, documents: Documents | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lines to be judged, and those of rejected documents if there are any."""
     if not filesystem.exists(spark, path):
         raise IngestError(f"{path} is missing")
-    read = free_layout.read_tags if options.free_layout else raw_files.read_lines
-    if options.require_complete and not raw_files.is_complete(spark, path, read):
-        raise IngestError(f"{path} does not end with a closing root tag")
-    return read(spark, path)
-
+    if not options.free_layout:
+        if options.require_complete and not raw_files.is_complete(spark, path):
+            raise IngestError(f"{path} does not end with a closing root tag")
+        return raw_files.read_lines(spark, path), None
+
+    own = (documents or read_documents(spark, {spec.source_name: path})).of_source(spec.source_name)
+    total, flawed = own.verdicts.agg(F.count("*"), F.min(F.when(~F.col("well_formed"), F.col("document")))).first()
+    if options.require_complete and (flawed or not total):
+        raise IngestError(f"{flawed or path} is not well-formed up to its closing root tag")
+    return own.rows, own.rejected if flawed else None
+
+
+def _stage(
+    staging: Staging,
+    spec: TableSpec,
+    lines: DataFrame,
+    rejected: DataFrame | None,
+    options: IngestOptions,
+    check: Check | None,
+) -> tuple[int, int]:
+    """Write the table and its quarantine, and count the rows of both.
+
+    Lines go from the parser straight to the writer, so nothing is parked on the executors. Only a
+    file that turns out to have bad lines is read a second time, for those.
+    """
+    parsed = parsing.split_file(lines, spec, options.empty_is_null)
+    counted, seen = observed(parsed, bad=F.count("bad"))
+    rows = counted.where("good is not null").select("good.*")
+    table = layout.snapshot_table(staging.root, staging.run_date, spec.table_name)
+    row_count = staging.write(check(spec, rows) if check else rows, table)["rows"]
 
-def _write_part(parsed: DataFrame, part: str, path: str, *counters: Column) -> dict[str, int]:
-    written = Observation()
-    rows = parsed.where(F.col(part).isNotNull()).select(f"{part}.*")
-    rows.observe(written, F.count("*").alias("rows"), *counters).write.mode("overwrite").parquet(path)
-    return written.get
+    bad = parsed.where("bad is not null" if seen.get["bad"] else "false").select("bad.*")
+    if rejected is not None:
+        bad = bad.unionByName(parsing.as_malformed(rejected))
+    quarantine = layout.quarantine_partition(staging.root, staging.run_date, spec.source_name)
+    return row_count, staging.write(bad, quarantine)["rows"]
 
 
 def read_ingested(spark: SparkSession, spec: TableSpec, root: str, run_date: date) -> DataFrame:
     """Open a table that the ingest has finished. One that was left half-written is refused."""
     path = layout.snapshot_table(root, run_date, spec.table_name)
-    if read_receipt(spark, root, run_date, spec.table_name) is None:
+    if read_receipt(spark, path) is None:
         raise IngestError(f"{path} is not a finished table")
     return spark.read.schema(spec.table_schema).parquet(path)
-
-
-def write_receipt(spark: SparkSession, root: str, run_date: date, receipt: Receipt) -> None:
-    """Mark a table as finished."""
-    path = f"{layout.snapshot_table(root, run_date, receipt.table_name)}/{_RECEIPT}"
-    filesystem.write_text(spark, path, json.dumps(asdict(receipt)))
-
-
-def read_receipt(spark: SparkSession, root: str, run_date: date, table_name: str) -> Receipt | None:
-    """The receipt of a finished table; ``None`` if the table, or the receipt itself, is unfinished."""
-    path = f"{layout.snapshot_table(root, run_date, table_name)}/{_RECEIPT}"
-    if not filesystem.exists(spark, path):
-        return None
-    try:
-        return Receipt(**json.loads(filesystem.read_text(spark, path)))
-    except json.JSONDecodeError:
-        return None

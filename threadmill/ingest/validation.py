@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from threadmill.functions import xml
 from threadmill.functions.values import literal_array
 from threadmill.ingest import parsing
+from threadmill.sources.documents import Documents
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest
-from threadmill.sources.raw_files import ends_with_root_tag
+from threadmill.sources.raw_files import count_and_check_end
 from threadmill.sources.tables import write_table
 
 FILE = ("run_date", "source_name")
@@ -33,19 +34,29 @@ def account_for_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) ->
 
     ``missing_required`` counts the good lines that lack an attribute the manifest requires.
     """
+    return count_and_check_end(parsing.classify_sources(lines, manifest), FILE, **_counters(manifest))
+
+
+def account_for_documents(documents: Documents, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
+    """:func:`account_for_lines` per source of documents in any layout, where each row element counts as a line.
+
+    A source is complete if all its documents are well-formed. The rows of the others are not counted.
+    """
+    counters = [counter.alias(name) for name, counter in _counters(manifest).items()]
+    counts = parsing.classify_sources(documents.rows, manifest).groupBy("source_name").agg(*counters)
+    ends = of_sources(documents.verdicts, manifest).groupBy("source_name").agg(F.every("well_formed").alias("complete"))
+    return counts.join(ends, "source_name", "right").fillna(0)
+
+
+def _counters(manifest: Manifest) -> dict[str, Column]:
     lacks_required = F.size(F.array_except(_required_fields(manifest), F.map_keys("attributes"))) > 0
-    return (
-        parsing.classify_sources(lines, manifest)
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("kind") == parsing.FRAME).alias("frame_lines"),
-            F.count_if(parsing.is_good()).alias("good_lines"),
-            F.count_if(parsing.is_bad()).alias("bad_lines"),
-            F.count_if(parsing.is_good() & lacks_required).alias("missing_required"),
-            ends_with_root_tag().alias("complete"),
-        )
-    )
+    return {
+        "line_count": F.count("*"),
+        "frame_lines": F.count_if(F.col("kind") == parsing.FRAME),
+        "good_lines": F.count_if(parsing.is_good()),
+        "bad_lines": F.count_if(parsing.is_bad()),
+        "missing_required": F.count_if(parsing.is_good() & lacks_required),
+    }
 
 
 def bad_lines(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,12 @@ def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFr
     return rows.select("*", F.explode(F.array(expression)).alias(name))
 
 
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that are ready once an action has run on them."""
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors' disks for the length of a block. Lost partitions are computed again."""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.sources.workspace import materialize
+
 
 def top_k_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, position: str = "position"
@@ -25,3 +27,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """For every key, the row with the greatest ``order`` columns, reduced before the shuffle."""
     newest_first = [F.desc(name) for name in order]
     return top_k_per_group(rows, keys, newest_first, 1, position="_recency").drop("_recency")
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add for each amount its sum over the rows of the group up to this one. Keys must not be null, nor orders tie.
+
+    Groups are cut into ranges of equal size, each is summed up by its own task, and only one row per
+    range goes through the window that spans a whole group.
+    """
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # The cuts are drawn from a sample, so they are stored before two branches rely on them.
+    in_ranges = rows.repartitionByRange(*keys, *order)
+    ranged = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), **amounts}))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
+    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
+    joined = ranged.join(totals.select(*keys, "_range", before.alias("_before")), [*keys, "_range"])
+    sums = {name: F.col("_before")[name] + F.sum(name).over(within) for name in amounts}
+    return joined.withColumns(sums).drop("_range", "_before")

@@ -53,6 +53,24 @@ def description(column: str, data_type: DataType, *, numbers_in_text: bool = Tru
     }
 
 
+def description_by_type(column: str, data_type: DataType) -> dict[str, str]:
+    """Statistics: the type and counts; moments and extremes of numbers; extremes and total length of strings."""
+    number = f"double({column if isinstance(data_type, NumericType) else 'NULL'})"
+    text = column if isinstance(data_type, StringType) else "string(NULL)"
+    return {
+        "data_type": literal(data_type.simpleString()),
+        "count": f"count({column})",
+        **null_count(column, data_type),
+        "mean": f"avg({number})",
+        "stddev": f"stddev_samp({number})",
+        "min_number": f"min({number})",
+        "max_number": f"max({number})",
+        "min_text": f"min({text})",
+        "max_text": f"max({text})",
+        "total_length": f"sum(length({text}))",
+    }
+
+
 def null_count(column: str, _: DataType) -> dict[str, str]:
     """Statistics: ``null_count``. An empty string is not null."""
     return {"null_count": f"count(*) - count({column})"}

@@ -2,14 +2,15 @@
 
 ``data_dir`` holds a snapshot's tables or, for the jobs on raw exports, the line archive. Those that
 only examine or compare exports also take the root of a lake. A plan just wires these inputs to the
-library. Whatever it writes goes to a new folder under ``spark.checkpoint.dir``, unless it takes a
-``store`` and is given one. Dates are keyword arguments, with the defaults below.
+library. Every plan that writes takes a ``store`` to write to, and without one uses a new folder
+under ``spark.checkpoint.dir``. Dates are keyword arguments, with the defaults below.
 """
 
 from datetime import date
 
 RUN_DATE = date(2023, 1, 19)
 PREVIOUS_RUN_DATE = date(2023, 1, 10)
+DOCUMENTS_RUN_DATE = date(2023, 2, 6)
 
 # The year that period reports cover. Models learn from the time before it.
 PERIOD_START = date(2022, 1, 1)

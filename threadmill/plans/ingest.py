@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from threadmill.ingest import inference, snapshot, validation
-from threadmill.ingest.table import IngestOptions, Receipt, ingest_table, read_ingested
-from threadmill.operators.frames import union_all
-from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
+from threadmill.ingest import curation, inference, recovery, snapshot, validation
+from threadmill.ingest.onboarding import onboard_export
+from threadmill.ingest.table import IngestOptions, ingest_table, read_ingested
+from threadmill.operators.frames import union_all, union_labelled
+from threadmill.plans import DOCUMENTS_RUN_DATE, PREVIOUS_RUN_DATE, RUN_DATE
+from threadmill.profiling.tables import row_counts
 from threadmill.reports import publishing
 from threadmill.sources import layout
-from threadmill.sources.line_archive import read_archive, restore_file, restore_lake, run_dates_of
+from threadmill.sources.line_archive import (
+    read_archive,
+    read_document_archive,
+    restore_documents,
+    restore_file,
+    restore_lake,
+    run_dates_of,
+)
 from threadmill.sources.lines import open_lines
-from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES, Manifest, load_manifest, save_manifest
-from threadmill.sources.tables import small_table
-from threadmill.sources.workspace import materialize, new_folder
+from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES, Manifest, TableSpec, load_manifest, save_manifest
+from threadmill.sources.tables import read_tables, small_table
+from threadmill.sources.workspace import new_folder
 
 # Load whatever good lines a file has, even if it breaks off. Only the backfill refuses such files.
 _SALVAGE = IngestOptions(require_complete=False)
 
+_DRILL_STOP = "the restart drill stops this write on purpose"
+
 _TAG_CASTS = {
     "_Count": IntegerType(),
     "_ExcerptPostId": StringType(),
@@ -33,60 +45,60 @@ _TAG_CASTS = {
 }
 
 
-def _restore(spark: SparkSession, data_dir: str, manifest: Manifest, run_date: date) -> str:
-    return restore_lake(read_archive(spark, data_dir, run_date), manifest, [run_date], keep_order=False)
+def _restore(spark: SparkSession, data_dir: str, manifest: Manifest, run_date: date, store: str) -> str:
+    return restore_lake(read_archive(spark, data_dir, run_date), manifest, [run_date], store, keep_order=False)
 
 
-def _ingest(spark: SparkSession, data_dir: str, table_name: str, run_date: date) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, table_name: str, run_date: date, store: str) -> DataFrame:
     spec = FORUM_TABLES[table_name]
-    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date)
+    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date, store)
     ingest_table(spark, spec, root, run_date, _SALVAGE)
     return read_ingested(spark, spec, root, run_date)
 
 
-def ingest_badges(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_badges(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of badge awards into a typed table."""
-    return _ingest(spark, data_dir, "badges", run_date)
+    return _ingest(spark, data_dir, "badges", run_date, store)
 
 
-def ingest_comments(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_comments(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of comments into a typed table."""
-    return _ingest(spark, data_dir, "comments", run_date)
+    return _ingest(spark, data_dir, "comments", run_date, store)
 
 
-def ingest_post_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_post_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of revision events into a typed table."""
-    return _ingest(spark, data_dir, "post_history", run_date)
+    return _ingest(spark, data_dir, "post_history", run_date, store)
 
 
-def ingest_post_links(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_post_links(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of links between posts into a typed table."""
-    return _ingest(spark, data_dir, "post_links", run_date)
+    return _ingest(spark, data_dir, "post_links", run_date, store)
 
 
-def ingest_posts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_posts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of posts into a typed table."""
-    return _ingest(spark, data_dir, "posts", run_date)
+    return _ingest(spark, data_dir, "posts", run_date, store)
 
 
-def ingest_tags(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_tags(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of the tag dictionary into a typed table."""
-    return _ingest(spark, data_dir, "tags", run_date)
+    return _ingest(spark, data_dir, "tags", run_date, store)
 
 
-def ingest_users(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_users(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of accounts into a typed table."""
-    return _ingest(spark, data_dir, "users", run_date)
+    return _ingest(spark, data_dir, "users", run_date, store)
 
 
-def ingest_votes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_votes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert the XML export of votes into a typed table."""
-    return _ingest(spark, data_dir, "votes", run_date)
+    return _ingest(spark, data_dir, "votes", run_date, store)
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_snapshot(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Convert all files of a run date as a JSON manifest directs, and count rows and bad lines per table."""
-    root = _restore(spark, data_dir, FORUM_MANIFEST, run_date)
+    root = _restore(spark, data_dir, FORUM_MANIFEST, run_date, store)
     manifest_file = f"{root}/manifest.json"
     save_manifest(spark, FORUM_MANIFEST, manifest_file)
     receipts = snapshot.ingest_snapshot(spark, root, run_date, manifest_file, _SALVAGE)
@@ -94,22 +106,21 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
     return small_table(spark, counts, "table_name string, row_count bigint, bad_lines bigint")
 
 
-class _DrillStop(Exception):
-    """Ends the first attempt of a restart drill."""
-
-
 def restart_snapshot_ingest(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stop_at: str = "posts"
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stop_at: str = "posts", store: str = ""
 ) -> DataFrame:
     """A recovery drill: stop an ingest within one table, resume it, and show which attempt delivered what."""
 
-    def stop(receipt: Receipt) -> None:
-        if receipt.table_name == stop_at:
-            raise _DrillStop
+    def with_a_failing_task(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        failing = spark.range(1, numPartitions=1).where(F.raise_error(_DRILL_STOP).isNull()).select()
+        return union_all([rows, failing]) if spec.table_name == stop_at else rows
 
-    root = _restore(spark, data_dir, FORUM_MANIFEST, run_date)
-    with suppress(_DrillStop):
-        snapshot.resume_snapshot(spark, root, run_date, options=_SALVAGE, approve=stop)
+    root = _restore(spark, data_dir, FORUM_MANIFEST, run_date, store)
+    try:
+        snapshot.resume_snapshot(spark, root, run_date, options=_SALVAGE, check=with_a_failing_task)
+    except (PySparkException, Py4JJavaError) as failure:
+        if _DRILL_STOP not in str(failure):
+            raise
     return union_all(
         read_ingested(spark, FORUM_TABLES[receipt.table_name], root, run_date).agg(
             F.lit(receipt.table_name).alias("table_name"),
@@ -121,10 +132,10 @@ def restart_snapshot_ingest(
     )
 
 
-def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_snapshots(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Ingest every run date; a missing or cut-off file fails its table and cancels that date's later ones."""
     lines = read_archive(spark, data_dir)
-    outcomes = snapshot.backfill(spark, restore_lake(lines, FORUM_MANIFEST, run_dates_of(lines)))
+    outcomes = snapshot.backfill(spark, restore_lake(lines, FORUM_MANIFEST, run_dates_of(lines), store))
     return small_table(spark, outcomes, "run_date date, table_name string, status string, row_count bigint")
 
 
@@ -138,29 +149,66 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, store: str = "")
     return validation.quarantine_bad_lines(open_lines(spark, data_dir), store or new_folder(spark, "quarantine"))
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: str, *, free_layout: bool = False) -> DataFrame:
     """Show where raw files and the manifest disagree."""
-    return validation.schema_drift(open_lines(spark, data_dir))
+    return validation.schema_drift(open_lines(spark, data_dir, free_layout=free_layout))
 
 
-def infer_schema(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def infer_schema(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, free_layout: bool = False, store: str = ""
+) -> DataFrame:
     """Discover the fields and types of a run date's files, and save them as a draft manifest."""
-    fields = materialize(inference.infer_fields(open_lines(spark, data_dir, run_date)))
-    draft_file = f"{new_folder(spark, 'draft')}/manifest.json"
+    inferred = inference.infer_fields(open_lines(spark, data_dir, run_date, free_layout=free_layout))
+    fields = small_table(spark, inferred.collect(), inferred.schema.toDDL())
+    draft_file = layout.draft_manifest(store or new_folder(spark, "draft"), run_date)
     save_manifest(spark, inference.draft_manifest(fields), draft_file)
     load_manifest(spark, draft_file)
     return fields
 
 
-def retype_inferred_tags(spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
+def retype_inferred_tags(
+    spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE, store: str = ""
+) -> DataFrame:
     """Load the tag dictionary without a manifest, cast its fields and save it."""
     spec = FORUM_TABLES["tags"]
-    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date)
+    root = restore_file(read_archive(spark, data_dir), spec.source_name, run_date, store)
     raw_file = layout.raw_file(root, run_date, spec.source_name)
     return inference.retype_file(spark, raw_file, f"{root}/parquet/Tags.parquet", _TAG_CASTS, keep_others=False)
 
 
-def dump_to_top_tags_by_year(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def dump_to_top_tags_by_year(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = ""
+) -> DataFrame:
     """Go from raw XML through a Parquet snapshot to the yearly uses of the five top tags."""
-    root = _restore(spark, data_dir, publishing.TAG_REPORT_SOURCES, run_date)
+    root = _restore(spark, data_dir, publishing.TAG_REPORT_SOURCES, run_date, store)
     return publishing.top_tags_from_export(spark, root, run_date, _SALVAGE)
+
+
+def onboard_unknown_export(
+    spark: SparkSession, data_dir: str, *, run_date: date = DOCUMENTS_RUN_DATE, store: str = ""
+) -> DataFrame:
+    """Take documents of any layout, without a manifest, to a snapshot and its reports, and profile every column."""
+    return onboard_export(spark, restore_documents(read_document_archive(spark, data_dir), run_date, store), run_date)
+
+
+def recover_split_rows(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
+    """Load the rows of malformed lines that were merely split or glued together, and list where each came from."""
+    archives = {
+        "dump_lines": read_archive(spark, data_dir).withColumn("document", F.lit("")),
+        "loose_lines": read_document_archive(spark, data_dir),
+    }
+    lines = union_labelled(archives, "origin")
+    return recovery.load_with_recovered_rows(lines, store or new_folder(spark, "recovered"))
+
+
+def curate_snapshot(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
+    """Write a copy of a snapshot without repeats, orphans or dangling references, and account for every row."""
+    root = store or new_folder(spark, "curated")
+    accounts = curation.curate(spark, read_tables(spark, data_dir, *FORUM_TABLES), root, run_date)
+    kept = dict(row_counts(read_tables(spark, layout.snapshot_folder(root, run_date))).collect())
+    return small_table(
+        spark,
+        [(*account[:-1], kept[account.table_name], account.cleared_references) for account in accounts],
+        "table_name string, input_rows bigint, repeated bigint, orphaned bigint, kept bigint, "
+        "cleared_references bigint",
+    )

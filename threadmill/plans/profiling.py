@@ -11,19 +11,23 @@ from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
 from threadmill.profiling import audits, raw, roundtrip, tables
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.lines import open_lines
-from threadmill.sources.manifest import FORUM_MANIFEST
-from threadmill.sources.tables import read_tables
+from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES
+from threadmill.sources.tables import read_tables, required_columns
 from threadmill.sources.workspace import new_folder
 
 
-def raw_dump_profile(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def raw_dump_profile(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, free_layout: bool = False
+) -> DataFrame:
     """Summarise every attribute of a run date's raw files, without a schema."""
-    return raw.profile_attributes(open_lines(spark, data_dir, run_date))
+    return raw.profile_attributes(open_lines(spark, data_dir, run_date, free_layout=free_layout))
 
 
-def preview_dump_rows(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def preview_dump_rows(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, free_layout: bool = False
+) -> DataFrame:
     """Show the first two records of each raw file, attribute by attribute."""
-    return raw.preview_rows(open_lines(spark, data_dir, run_date))
+    return raw.preview_rows(open_lines(spark, data_dir, run_date, free_layout=free_layout))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,8 @@ def summary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls of every column, and flag those in required columns."""
-    return tables.null_profile(read_tables(spark, data_dir))
+    snapshot = read_tables(spark, data_dir)
+    return tables.null_profile(snapshot, {name: required_columns(spark, data_dir, name) for name in snapshot})
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +59,13 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that a table holds more than once."""
-    return audits.repeated_ids(read_tables(spark, data_dir))
+    snapshot = read_tables(spark, data_dir)
+    return audits.repeated_ids({name: rows for name, rows in snapshot.items() if "id" in rows.columns})
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many pointers to posts and users lead nowhere."""
-    return audits.dangling_references(read_tables(spark, data_dir))
+    return audits.dangling_references(read_tables(spark, data_dir, *FORUM_TABLES))
 
 
 def post_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,10 @@ def post_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.stale_post_counters(**read_tables(spark, data_dir, "posts", "comments", "votes"))
 
 
-def roundtrip_audit(spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
+def roundtrip_audit(
+    spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE, store: str = ""
+) -> DataFrame:
     """Check that Parquet gives back the schema and the column summaries of the XML it was written from."""
     lines = open_lines(spark, data_dir, run_date)
     parsed = {spec.table_name: good_rows(of_sources(lines, [spec]), spec) for spec in FORUM_MANIFEST}
-    return roundtrip.write_and_compare(spark, parsed, new_folder(spark, "lake"), run_date)
+    return roundtrip.write_and_compare(spark, parsed, store or new_folder(spark, "lake"), run_date)

@@ -210,8 +210,9 @@ def badge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.badge_summary(read_table(spark, data_dir, "badges"))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """File the tables as a dated snapshot, save its standard reports and return the points of their charts."""
-    root = new_folder(spark, "lake")
-    write_snapshot(spark, read_tables(spark, data_dir, "posts", "users", "tags"), root, run_date)
+    root, snapshot = store or new_folder(spark, "lake"), read_tables(spark, data_dir, "posts", "users", "tags")
+    # No report reads the bodies, which are most of the bytes.
+    write_snapshot(spark, snapshot | {"posts": snapshot["posts"].drop("body")}, root, run_date)
     return publishing.publish_reports(spark, root, run_date)

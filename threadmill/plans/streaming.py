@@ -14,44 +14,44 @@ from threadmill.streaming.revisions import CurrentRevisions
 from threadmill.streaming.sessions import CommentSessions
 
 
-def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_dump(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Load raw lines into typed tables as they arrive, and count what was stored per file."""
-    live = StreamingIngest(spark, new_folder(spark, "live-ingest"))
+    live = StreamingIngest(spark, store or new_folder(spark, "live-ingest"))
     return live.replay(archive_path(data_dir))
 
 
-def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posts_per_day(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Keep daily post counts current while posts arrive."""
-    live = DailyPostCounts(spark, new_folder(spark, "live-posts"))
+    live = DailyPostCounts(spark, store or new_folder(spark, "live-posts"))
     return live.replay(table_path(spark, data_dir, "posts"))
 
 
-def stream_top_tags_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_tags_per_month(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Keep each month's ranking of dictionary tags current while posts arrive."""
     tags = read_table(spark, data_dir, "tags")
-    live = MonthlyTopTags(spark, new_folder(spark, "live-tags"), tags)
+    live = MonthlyTopTags(spark, store or new_folder(spark, "live-tags"), tags)
     return live.replay(table_path(spark, data_dir, "posts"))
 
 
-def stream_vote_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vote_tallies(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Keep each post's vote totals current from a feed that delivers some votes twice."""
-    live = VoteTallies(spark, new_folder(spark, "live-votes"))
+    live = VoteTallies(spark, store or new_folder(spark, "live-votes"))
     return live.replay(table_path(spark, data_dir, "votes"))
 
 
-def stream_answers_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answers_within_day(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Match arriving questions with the answers they get within 24 hours."""
-    live = PromptAnswers(spark, new_folder(spark, "live-answers"))
+    live = PromptAnswers(spark, store or new_folder(spark, "live-answers"))
     return live.replay(table_path(spark, data_dir, "posts"))
 
 
-def stream_current_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_revisions(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Apply a feed of edits to a table of each post's current title, body and tags."""
-    live = CurrentRevisions(spark, new_folder(spark, "live-revisions"))
+    live = CurrentRevisions(spark, store or new_folder(spark, "live-revisions"))
     return live.replay(table_path(spark, data_dir, "post_history"))
 
 
-def stream_comment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comment_sessions(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Group each user's arriving comments into sessions."""
-    live = CommentSessions(spark, new_folder(spark, "live-sessions"))
+    live = CommentSessions(spark, store or new_folder(spark, "live-sessions"))
     return live.replay(table_path(spark, data_dir, "comments"))

@@ -14,10 +14,11 @@ from threadmill.ingest import parsing
 from threadmill.ingest.inference import attribute_values, with_missing_counts
 from threadmill.operators.frames import union_all
 from threadmill.operators.ranking import top_k_per_group
+from threadmill.sources.raw_files import with_places
 from threadmill.sources.workspace import materialize
 
-# How many lines that are not rows a file is expected to open with, at most.
-_OPENING_SLACK = 20
+# How far beyond its first line id a source is searched at first, and by which factor that widens.
+_FIRST_REACH = 256
 
 
 def profile_attributes(lines: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def profile_attributes(lines: DataFrame) -> DataFrame:
     values = attribute_values(lines).withColumns(
         {
             "number": F.expr(parse_value("value", DoubleType())),
-            "integer": F.when(F.expr(is_integer("value")), value.try_cast("decimal(38, 0)")),
+            "integer": F.when(F.expr(is_integer("value")), _numeric_order(value)),
         }
     )
     # With a set among the aggregates Spark hashes the groups; with text extremes alone it would
@@ -53,21 +54,43 @@ def profile_attributes(lines: DataFrame) -> DataFrame:
     return with_missing_counts(profile).select("source_name", attribute, "count", "null_count", *statistics)
 
 
+def _numeric_order(integer: Column) -> Column:
+    """Sorts as the integer does, at any length: by its signed number of digits, and then by those digits."""
+    digits = F.ltrim(integer, F.lit("+-0"))
+    ascending = F.struct(F.length(digits).alias("size"), digits.alias("digits"))
+    complement = F.translate(digits, "0123456789", "9876543210")
+    descending = F.struct((-F.length(digits)).alias("size"), complement.alias("digits"))
+    return F.when(integer.startswith("-"), descending).otherwise(ascending)
+
+
 def preview_rows(lines: DataFrame, rows_per_source: int = 2) -> DataFrame:
     """The first rows of each source, uncut, as ``(source_name, row_no, attribute, value)``.
 
-    Only the opening lines of each source are parsed. A source that has too few rows among them is
-    searched in full.
+    Where each source begins is found from the line ids alone. Only a range from there is parsed and
+    sorted, and it widens for the sources that have too few rows in it.
     """
-    opening_lines = top_k_per_group(lines, ["source_name"], ["line_id"], rows_per_source + _OPENING_SLACK)
-    opening_rows = materialize(parsing.row_lines(opening_lines))
-    found = opening_rows.groupBy("source_name").count().collect()
-    is_served = F.col("source_name").isin([source_name for source_name, rows in found if rows >= rows_per_source])
-
-    candidates = union_all([opening_rows.where(is_served), parsing.row_lines(lines.where(~is_served))])
-    return (
-        top_k_per_group(candidates, ["source_name"], ["line_id"], rows_per_source, position="row_no")
-        .select("source_name", "row_no", F.explode("attributes").alias("field", "value"))
-        .where(F.col("field") != xml.ROW_MARKER)
-        .select("source_name", "row_no", xml.attribute_name("field").alias("attribute"), "value")
-    )
+    placed, source = with_places(lines), F.col("source_name")
+    extent = F.min("sequence").alias("first"), F.max("sequence").alias("last")
+    blocks = placed.groupBy("source_name", "block").agg(*extent)
+    first_blocks = top_k_per_group(blocks, ["source_name"], ["block"], 1)
+    pending = first_blocks.select("source_name", F.xxhash64("block").alias("block"), "first", "last").collect()
+
+    def first_rows(wanted: Column) -> DataFrame:
+        rows = parsing.row_lines(placed.where(wanted))
+        return top_k_per_group(rows, ["source_name"], ["line_id"], rows_per_source, position="row_no")
+
+    found, reach = [first_rows(F.lit(False))], _FIRST_REACH
+    while pending:
+        whole = [each.source_name for each in pending if each.first + reach > each.last]
+        wanted = source.isin(whole)
+        for each in pending:
+            in_reach = (F.xxhash64("block") == each.block) & (F.col("sequence") <= min(each.first + reach, each.last))
+            wanted |= (source == each.source_name) & in_reach
+        rows = materialize(first_rows(wanted))
+        full = [name for name, count in rows.groupBy("source_name").count().collect() if count == rows_per_source]
+        found.append(rows.where(source.isin(whole + full)))
+        pending, reach = [each for each in pending if each.source_name not in whole + full], reach * _FIRST_REACH
+
+    values = union_all(found).select("source_name", "row_no", F.explode("attributes").alias("field", "value"))
+    attribute = xml.attribute_name("field").alias("attribute")
+    return values.where(F.col("field") != xml.ROW_MARKER).select("source_name", "row_no", attribute, "value")

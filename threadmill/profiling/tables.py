@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from threadmill.functions.values import identifier, literal_array
 from threadmill.operators import summaries
 from threadmill.operators.frames import union_labelled
 from threadmill.operators.skew import most_frequent
-from threadmill.sources.manifest import FORUM_MANIFEST, Manifest
 from threadmill.sources.tables import Tables
 
 
@@ -36,9 +35,8 @@ def summary_profile(tables: Tables) -> DataFrame:
     return union_labelled({name: describe(rows) for name, rows in tables.items()})
 
 
-def null_profile(tables: Tables, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
-    """The nulls in every column. ``violated`` flags those in a column that the manifest requires."""
-    required_columns = {spec.table_name: spec.required_columns for spec in manifest}
+def null_profile(tables: Tables, required_columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The nulls in every column. ``violated`` flags those in a column that is required of its table."""
     counts = {
         name: summaries.per_column(rows, summaries.null_count).withColumn(
             "required", F.expr(f"array_contains({literal_array(required_columns.get(name, []))}, column_name)")

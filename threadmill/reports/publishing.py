@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from threadmill.ingest.snapshot import ingest_snapshot
 from threadmill.ingest.table import DEFAULT_OPTIONS, IngestOptions
@@ -17,52 +18,86 @@ from threadmill.reports import users as user_reports
 from threadmill.session import run_concurrently
 from threadmill.sources import layout
 from threadmill.sources.manifest import FORUM_TABLES
-from threadmill.sources.tables import read_tables, write_table
+from threadmill.sources.tables import Tables, find_table, read_tables, small_table, write_table
 
 TAG_REPORT_SOURCES = (FORUM_TABLES["posts"], FORUM_TABLES["tags"])
 
+_TABLES = ("posts", "users", "tags")
+_POINTS = "chart string, series string, label string, value bigint"
 
-def standard_reports(posts: DataFrame, users: DataFrame, tags: DataFrame, year: int) -> dict[str, DataFrame]:
-    """The reports that go out with every snapshot, by name. ``year`` is the period of the period reports."""
+
+def standard_reports(tables: Tables, year: int) -> dict[str, DataFrame]:
+    """The reports that go out with every snapshot, as far as its tables have the columns for them.
+
+    ``year`` is the period of the period reports.
+    """
+    posts, users, tags = map(tables.get, _TABLES)
     period = date(year, 1, 1), date(year, 12, 31)
-    return {
-        "posts_per_day": activity.created_per_day(posts),
-        "posts_per_month": activity.created_per_month(posts),
-        "new_users_per_month": activity.created_per_month(users),
-        "posts_vs_new_users": activity.posts_vs_new_users(posts, users),
-        "top_tags": tag_reports.top_tags(tags),
-        "tag_daily_counts": tag_reports.tag_daily_counts(posts),
-        "top_tag_daily_counts": tag_reports.top_tag_daily_counts(posts, tags),
-        "top_tag_totals": tag_reports.top_tag_totals(posts, tags),
-        "tag_count_reconciliation": tag_reports.reconcile_tag_counts(posts, tags),
-        "top_tags_by_year": tag_reports.top_tag_yearly_counts(posts, tags),
-        "tag_totals_in_period": tag_reports.tag_totals_in_period(posts, *period),
-        "top_tags_in_period": tag_reports.top_tags_in_period(posts, *period),
-        "longest_tenure_users": user_reports.longest_tenure(users),
-        "top_scored_questions": questions.top_scored(posts),
-        "lowest_scored_questions": questions.lowest_scored(posts),
-        "most_viewed_questions": questions.most_viewed(posts),
-        "most_commented_questions": questions.most_commented(posts),
-        "question_acceptance": questions.acceptance(posts),
+    dated, joined, listed = "posts.creation_date", "users.creation_date", "tags.tag_name tags.count"
+    tagged, asked = f"{dated} posts.tags", "posts.id posts.post_type_id posts.title"
+    tenure = f"{joined} users.id users.last_access_date"
+    reports: dict[str, tuple[str, Callable[[], DataFrame]]] = {
+        "posts_per_day": (dated, lambda: activity.created_per_day(posts)),
+        "posts_per_month": (dated, lambda: activity.created_per_month(posts)),
+        "new_users_per_month": (joined, lambda: activity.created_per_month(users)),
+        "posts_vs_new_users": (f"{dated} {joined}", lambda: activity.posts_vs_new_users(posts, users)),
+        "top_tags": (listed, lambda: tag_reports.top_tags(tags)),
+        "tag_daily_counts": (tagged, lambda: tag_reports.tag_daily_counts(posts)),
+        "top_tag_daily_counts": (f"{tagged} {listed}", lambda: tag_reports.top_tag_daily_counts(posts, tags)),
+        "top_tag_totals": (f"posts.tags {listed}", lambda: tag_reports.top_tag_totals(posts, tags)),
+        "tag_count_reconciliation": (
+            f"posts.tags {listed} tags.id",
+            lambda: tag_reports.reconcile_tag_counts(posts, tags),
+        ),
+        "top_tag_yearly_counts": (f"{tagged} {listed}", lambda: tag_reports.top_tag_yearly_counts(posts, tags)),
+        "top_tags_by_year": (
+            f"{tagged} {listed}",
+            lambda: tag_reports.tags_by_year(posts, tag_reports.top_tag_names(tags)),
+        ),
+        "tag_totals_in_period": (tagged, lambda: tag_reports.tag_totals_in_period(posts, *period)),
+        "top_tags_in_period": (tagged, lambda: tag_reports.top_tags_in_period(posts, *period)),
+        "longest_tenure_users": (tenure, lambda: user_reports.longest_tenure(users)),
+        "top_scored_questions": (f"{asked} posts.score posts.tags", lambda: questions.top_scored(posts)),
+        "lowest_scored_questions": (f"{asked} posts.score", lambda: questions.lowest_scored(posts)),
+        "most_viewed_questions": (f"{asked} posts.view_count posts.tags", lambda: questions.most_viewed(posts)),
+        "most_commented_questions": (
+            f"{asked} posts.comment_count posts.tags",
+            lambda: questions.most_commented(posts),
+        ),
+        "question_acceptance": ("posts.post_type_id posts.accepted_answer_id", lambda: questions.acceptance(posts)),
     }
+    usable = {
+        f"{name}.{field.name}"
+        for name, rows in tables.items()
+        for field in FORUM_TABLES[name].table_schema
+        if field.name in rows.columns and _can_stand_for(rows.schema[field.name].dataType, field.dataType)
+    }
+    return {name: build() for name, (needs, build) in reports.items() if usable.issuperset(needs.split())}
+
 
+def _can_stand_for(stored: DataType, usual: DataType) -> bool:
+    return stored == usual or isinstance(stored, NumericType) and isinstance(usual, NumericType)
 
-def publish_reports(spark: SparkSession, root: str, run_date: date, year: int | None = None) -> DataFrame:
+
+def publish_reports(
+    spark: SparkSession, root: str, run_date: date, year: int | None = None, *, partial: bool = False
+) -> DataFrame:
     """Save the standard reports of a snapshot under ``reports/<run_date>/``, replacing that date's.
 
-    ``year`` defaults to the last full year before the run date. Returns the points of the charts.
+    ``year`` defaults to the last full year before the run date. Unless ``partial`` is set, posts,
+    users and tags must all be finished. Returns the points of the charts.
     """
-    year = year or run_date.year - 1
-    snapshot = read_tables(spark, layout.snapshot_folder(root, run_date), "posts", "users", "tags")
-    reports = standard_reports(**snapshot, year=year)
+    year, folder = year or run_date.year - 1, layout.snapshot_folder(root, run_date)
+    names = [name for name in _TABLES if not partial or find_table(spark, folder, name)]
+    reports = standard_reports(read_tables(spark, folder, *names) if names else {}, year)
     saved = run_concurrently(
         spark, lambda name: write_table(reports[name], layout.report_table(root, run_date, name)), reports
     )
-    return chart_points(dict(zip(reports, saved)), year)
+    return union_all([small_table(spark, [], _POINTS), *chart_series(dict(zip(reports, saved)), year)])
 
 
-def chart_points(reports: Mapping[str, DataFrame], year: int) -> DataFrame:
-    """The series behind the charts as ``(chart, series, label, value)``, ready for any plotting tool."""
+def chart_series(reports: Mapping[str, DataFrame], year: int) -> list[DataFrame]:
+    """The series behind the charts, each as ``(chart, series, label, value)``, ready for any plotting tool."""
 
     def points(report: str, chart: str, series: Column, label: Column, value: str) -> DataFrame:
         return reports[report].select(
@@ -73,15 +108,14 @@ def chart_points(reports: Mapping[str, DataFrame], year: int) -> DataFrame:
         )
 
     month = F.date_format("creation_date_month", "yyyy-MM")
-    return union_all(
-        [
-            points("posts_per_month", "activity", F.lit("posts"), month, "count"),
-            points("new_users_per_month", "activity", F.lit("new_users"), month, "count"),
-            points("top_tags", "top_tags", F.lit("stored"), F.col("tag_name"), "count"),
-            points("top_tags_by_year", "top_tags_by_year", F.col("tag"), F.col("creation_year"), "count"),
-            points("top_tags_in_period", "top_tags_in_period", F.lit(str(year)), F.col("tag"), "sum"),
-        ]
-    )
+    charts = {
+        "posts_per_month": ("activity", F.lit("posts"), month, "count"),
+        "new_users_per_month": ("activity", F.lit("new_users"), month, "count"),
+        "top_tags": ("top_tags", F.lit("stored"), F.col("tag_name"), "count"),
+        "top_tag_yearly_counts": ("top_tags_by_year", F.col("tag"), F.col("creation_year"), "count"),
+        "top_tags_in_period": ("top_tags_in_period", F.lit(str(year)), F.col("tag"), "sum"),
+    }
+    return [points(report, *chart) for report, chart in charts.items() if report in reports]
 
 
 def top_tags_from_export(

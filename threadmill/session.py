@@ -61,6 +61,21 @@ def run_concurrently(
 
     Results come back in the order of ``items``. The caller's job group and tags carry over.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with as_they_finish(spark, action, items, at_once) as results:
+        return list(results)
+
+
+@contextmanager
+def as_they_finish(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> Iterator[Iterator[Result]]:
+    """Like :func:`run_concurrently`, but each result is there as soon as it and those before it are.
+
+    Leaving the block cancels the actions that have not begun, and waits for the others.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in pending]
+        yield (future.result() for future in pending)
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -63,6 +63,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it. This is only for scratch folders that the caller has just made."""
+    filesystem, target = _resolve(spark, folder)
+    filesystem.delete(target, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, target = _resolve(spark, path)

@@ -4,6 +4,10 @@
 <root>/parquet/<run_date>/<table>.parquet                   the typed snapshot
 <root>/quarantine/run_date=<run_date>/source_name=<Source>  lines that could not be loaded
 <root>/reports/<run_date>/<report>.parquet                  published reports
+<root>/manifests/<run_date>.json                            a drafted manifest
+<root>/removed/<run_date>/<table>.parquet                   rows that curation took out
+<root>/_staging/<run>                                       tables that are being written
+<root>/_replaced/<run>                                      earlier output that a run has set aside
 """
 
 from __future__ import annotations
@@ -51,3 +55,23 @@ def quarantine_partition(root: str, run_date: date, source_name: str) -> str:
 def report_table(root: str, run_date: date, report_name: str) -> str:
     """One published report."""
     return f"{root}/reports/{run_date}/{report_name}.parquet"
+
+
+def draft_manifest(root: str, run_date: date) -> str:
+    """The manifest that was inferred from one run date's files."""
+    return f"{root}/manifests/{run_date}.json"
+
+
+def removed_rows(root: str, run_date: date, table_name: str) -> str:
+    """The rows that curation took out of one table."""
+    return f"{root}/removed/{run_date}/{table_name}.parquet"
+
+
+def staging_folder(root: str, run: str) -> str:
+    """Where one run writes its tables before it publishes them."""
+    return f"{root}/_staging/{run}"
+
+
+def replaced_folder(root: str, run: str) -> str:
+    """Where one run keeps the output that it replaced."""
+    return f"{root}/_replaced/{run}"

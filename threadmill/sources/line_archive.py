@@ -1,12 +1,14 @@
 """The line archive: raw exports kept as one Parquet table with a row per line of XML.
 
 Audits query it directly. The ingest reads files, so :func:`restore_lake` turns it back into them.
+A second archive keeps exports whose sources are folders of documents in any layout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from threadmill.sources import filesystem, layout, workspace
 from threadmill.sources.manifest import Manifest
+from threadmill.sources.tables import read_or_empty
 
 LINE_SCHEMA = StructType(
     [
@@ -36,6 +39,11 @@ def read_archive(spark: SparkSession, folder: str, *run_dates: date) -> DataFram
     return lines.where(F.col("run_date").isin(*run_dates)) if run_dates else lines
 
 
+def read_document_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived lines of documents in any layout, with the name of their ``document``; none without that archive."""
+    return read_or_empty(spark, f"{folder}/loose_lines.parquet", f"{LINE_SCHEMA.toDDL()}, document string")
+
+
 def of_sources(lines: DataFrame, manifest: Manifest) -> DataFrame:
     """The lines of the sources that a manifest lists."""
     return lines.where(F.col("source_name").isin([spec.source_name for spec in manifest]))
@@ -46,28 +54,34 @@ def run_dates_of(lines: DataFrame) -> list[date]:
     return sorted(row.run_date for row in lines.select("run_date").distinct().collect())
 
 
-def restore_file(lines: DataFrame, source_name: str, run_date: date) -> str:
-    """Write the archived lines of one raw file into a new lake in the shared folder, and return its root.
+def _new_lake(spark: SparkSession, root: str) -> str:
+    if root and filesystem.exists(spark, layout.raw_root(root)):
+        raise FileExistsError(f"{root} has raw files already, and they are never overwritten")
+    return root or workspace.new_folder(spark, "lake")
+
+
+def restore_file(lines: DataFrame, source_name: str, run_date: date, root: str = "") -> str:
+    """Write the archived lines of one raw file into a new lake, by default in the shared folder, and return its root.
 
     The file becomes a folder of pieces, with its lines in the order in which they were stored.
     """
-    root = workspace.new_folder(lines.sparkSession, "lake")
+    root = _new_lake(lines.sparkSession, root)
     of_file = lines.where((F.col("run_date") == run_date) & (F.col("source_name") == source_name))
     of_file.select("line").write.text(layout.raw_file(root, run_date, source_name))
     return root
 
 
 def restore_lake(
-    lines: DataFrame, manifest: Manifest, run_dates: Iterable[date] = (), *, keep_order: bool = True
+    lines: DataFrame, manifest: Manifest, run_dates: Iterable[date] = (), root: str = "", *, keep_order: bool = True
 ) -> str:
-    """Write archived lines as the raw files of a new lake in the shared folder, and return its root.
+    """Write archived lines as the raw files of a new lake, by default in the shared folder, and return its root.
 
     Each file becomes a folder of pieces. Every source of the manifest gets one for every run date
     in ``lines`` and in ``run_dates``, empty if there are no lines for it. Order matters only to
     the check for cut-off files; ``keep_order=False`` saves the sort when that check is not wanted.
     """
     spark = lines.sparkSession
-    root = workspace.new_folder(spark, "lake")
+    root = _new_lake(spark, root)
     by_file = f"{root}/_restore"
 
     lines = of_sources(lines, manifest)
@@ -85,3 +99,21 @@ def restore_lake(
             else:
                 filesystem.make_folder(spark, raw_file)
     return root
+
+
+def restore_documents(lines: DataFrame, run_date: date, root: str = "") -> str:
+    """Write the archived documents of a run date into a new lake, and return its root.
+
+    A document becomes one file, in a folder of its own below its source's, so one task writes it.
+    """
+    spark = lines.sparkSession
+    root = _new_lake(spark, root)
+    by_source, document = f"{root}/_restore", ["source_name", "document"]
+    of_date = lines.where(F.col("run_date") == run_date)
+    in_order = of_date.repartition(*document).sortWithinPartitions(*document, "line_id")
+    in_order.select(*document, "line").write.partitionBy(*document).text(by_source)
+    for name in filesystem.list_names(spark, by_source):
+        if name.startswith("source_name="):
+            source_name = unquote(name.removeprefix("source_name="))
+            filesystem.move(spark, f"{by_source}/{name}", layout.raw_file(root, run_date, source_name))
+    return root

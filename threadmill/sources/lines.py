@@ -8,30 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators.frames import union_all
 from threadmill.sources import filesystem, raw_files
+from threadmill.sources.documents import read_documents
 from threadmill.sources.line_archive import archive_path, read_archive
 
-_MEGABYTE = 2**20
-_SPLIT_BYTES = 128 * _MEGABYTE
 
-
-def open_lines(spark: SparkSession, folder: str, *run_dates: date) -> DataFrame:
+def open_lines(spark: SparkSession, folder: str, *run_dates: date, free_layout: bool = False) -> DataFrame:
     """``(line_id, run_date, source_name, line)`` of the given run dates, or of all, ready to be parsed.
 
-    ``folder`` holds a line archive, or else is the root of a lake with raw files.
+    ``folder`` holds a line archive, or else is the root of a lake with raw files. With ``free_layout``
+    the raw files are read as documents, and each row element of the well-formed ones becomes a line.
     """
-    if filesystem.exists(spark, archive_path(folder)):
-        lines = read_archive(spark, folder, *run_dates)
-        return lines.repartition("line_id") if _makes_one_uneven_wave(spark, archive_path(folder)) else lines
+    if not free_layout and filesystem.exists(spark, archive_path(folder)):
+        return read_archive(spark, folder, *run_dates)
     found = run_dates or raw_files.find_run_dates(spark, folder)
     if not found:
-        raise FileNotFoundError(f"{folder} has neither a line archive nor raw files")
-    return union_all(raw_files.read_export(spark, folder, run_date) for run_date in found)
-
+        raise FileNotFoundError(f"{folder} has no raw files")
+    read = _read_row_elements if free_layout else raw_files.read_export
+    return union_all(read(spark, folder, run_date) for run_date in found)
 
-def _makes_one_uneven_wave(spark: SparkSession, archive: str) -> bool:
-    """Whether an archive is small enough that dealing it out over the cores pays.
 
-    Spark splits files by their compressed bytes, while parsing is paid by the line. Over many waves
-    of tasks that evens out. With a single wave, most cores would wait for the fullest split.
-    """
-    return _MEGABYTE < filesystem.total_bytes(spark, archive) < spark.sparkContext.defaultParallelism * _SPLIT_BYTES
+def _read_row_elements(spark: SparkSession, root: str, run_date: date) -> DataFrame:
+    return raw_files.dated(read_documents(spark, raw_files.require_sources(spark, root, run_date)).rows, run_date)

@@ -80,6 +80,11 @@ class TableSpec:
         """The schema of the typed, renamed table."""
         return StructType([StructField(name, field.dataType) for name, field in self.fields_by_column.items()])
 
+    @property
+    def declared_schema(self) -> StructType:
+        """:attr:`table_schema` with the required columns marked as not nullable."""
+        return StructType([StructField(name, f.dataType, f.nullable) for name, f in self.fields_by_column.items()])
+
     @property
     def required_columns(self) -> list[str]:
         """The columns that every row should have."""

@@ -7,55 +7,74 @@ accepts a cut-off file. Its text source splits a file of any size and hides noth
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import xml
-from threadmill.operators.frames import union_all
+from threadmill.operators.frames import union_labelled
 from threadmill.sources import filesystem, layout
 
-# Opens a path as ``(line_id, line)``.
-LineReader = Callable[[SparkSession, str], DataFrame]
+LINE_ID_TYPE = "struct<piece_name_length: int, piece: string, block_start: bigint, sequence: bigint>"
 
 _TAIL_BYTES = 4096
 _ENDS_WITH_ROOT_TAG = re.compile(rb"\n[ \t\r]*</(?!row>)[A-Za-z_][\w.-]*>[ \t\r\n]*\Z")
 
 
-def read_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str = "\n", name_by: str = "file_name") -> DataFrame:
     """A file, or a folder of pieces, as ``(line_id, line)``.
 
     ``line_id`` is a struct that sorts in file order and tells where a line was found; numbering
     the lines would take a second pass. Pieces sort by the length of their name and then by name,
     which puts ``part-10`` after ``part-9``.
     """
-    piece = F.col("_metadata.file_name")
+    piece = F.col("_metadata")[name_by]
     line_id = F.struct(
         F.length(piece).alias("piece_name_length"),
         piece.alias("piece"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("sequence"),
     )
-    return spark.read.text(path, lineSep=separator).select(line_id.alias("line_id"), F.col("value").alias("line"))
+    text = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
+    return text.select(line_id.alias("line_id"), F.col("value").alias("line"))
 
 
-def read_export(spark: SparkSession, root: str, run_date: date) -> DataFrame:
-    """Every XML file of a run date as ``(line_id, run_date, source_name, line)``, like the line archive."""
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add ``line_id`` in two parts: a ``block``, of which a file has few, and the number ``sequence`` within it.
+
+    Extremes of numbers come from a hash aggregation, where those of structs would make Spark sort all lines.
+    """
+    line_id = F.col("line_id")
+    if dict(lines.dtypes)["line_id"].startswith("struct"):
+        return lines.withColumns({"block": line_id.dropFields("sequence"), "sequence": line_id["sequence"]})
+    return lines.withColumns({"block": F.lit(""), "sequence": line_id})
+
+
+def find_sources(spark: SparkSession, root: str, run_date: date) -> dict[str, str]:
+    """The path of every XML file, or folder of them, of a run date, by the name of its source."""
     folder = layout.raw_folder(root, run_date)
     names = [name for name in filesystem.list_names(spark, folder) if name.endswith(layout.RAW_SUFFIX)]
-    if not names:
-        raise FileNotFoundError(f"no XML files in {folder}")
-    return union_all(
-        read_lines(spark, f"{folder}/{name}").select(
-            "line_id",
-            F.lit(run_date).alias("run_date"),
-            F.lit(name.removesuffix(layout.RAW_SUFFIX)).alias("source_name"),
-            "line",
-        )
-        for name in names
-    )
+    return {name.removesuffix(layout.RAW_SUFFIX): f"{folder}/{name}" for name in names}
+
+
+def require_sources(spark: SparkSession, root: str, run_date: date) -> dict[str, str]:
+    """Like :func:`find_sources`, but it is an error if there is none."""
+    if sources := find_sources(spark, root, run_date):
+        return sources
+    raise FileNotFoundError(f"no XML files in {layout.raw_folder(root, run_date)}")
+
+
+def read_export(spark: SparkSession, root: str, run_date: date) -> DataFrame:
+    """Every XML file of a run date as ``(line_id, run_date, source_name, line)``, like the line archive."""
+    files = {name: read_lines(spark, path) for name, path in require_sources(spark, root, run_date).items()}
+    return dated(union_labelled(files, "source_name"), run_date)
+
+
+def dated(lines: DataFrame, run_date: date) -> DataFrame:
+    """Lines of one run date in the columns of the line archive."""
+    return lines.select("line_id", F.lit(run_date).alias("run_date"), "source_name", "line")
 
 
 def find_run_dates(spark: SparkSession, root: str) -> list[date]:
@@ -64,15 +83,20 @@ def find_run_dates(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
 
 
-def ends_with_root_tag() -> Column:
-    """Aggregate over a file's lines: whether the last one that is not blank closes the root element."""
-    line_id, line = F.col("line_id"), F.col("line")
-    last_content = F.max(F.when(~xml.is_blank(line), line_id))
-    last_closing = F.max(F.when(xml.is_closing_root_tag(line), line_id))
-    return F.coalesce(last_content == last_closing, F.lit(False))
+def count_and_check_end(lines: DataFrame, file: Sequence[str] = (), **counters: Column) -> DataFrame:
+    """The counters per file, and ``complete``: whether its last line that is not blank closes the root element."""
+    line, sequence = F.col("line"), F.col("sequence")
+    blocks = with_places(lines).groupBy(*file, "block").agg(
+        *(counter.alias(name) for name, counter in counters.items()),
+        F.max(F.when(~xml.is_blank(line), sequence)).alias("last"),
+        F.max(F.when(xml.is_closing_root_tag(line), sequence)).alias("closing"),
+    )
+    closes = F.max_by(F.col("last").eqNullSafe(F.col("closing")), F.when(F.isnotnull("last"), F.col("block")))
+    totals = [F.sum(name).alias(name) for name in counters]
+    return blocks.groupBy(*file).agg(*totals, F.coalesce(closes, F.lit(False)).alias("complete"))
 
 
-def is_complete(spark: SparkSession, path: str, read: LineReader = read_lines) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether an export is there and its last non-blank line is a closing root tag.
 
     The last bytes of a healthy file settle this at once. Only a file that looks cut off, or is
@@ -88,4 +112,4 @@ def is_complete(spark: SparkSession, path: str, read: LineReader = read_lines) -
         last_piece = f"{path}/{max(pieces, key=lambda name: (len(name), name))}"
     if _ENDS_WITH_ROOT_TAG.search(filesystem.read_tail(spark, last_piece, _TAIL_BYTES)):
         return True
-    return read(spark, path).agg(ends_with_root_tag()).first()[0]
+    return count_and_check_end(read_lines(spark, path)).first().complete

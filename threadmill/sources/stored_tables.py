@@ -86,16 +86,16 @@ class UpsertTable:
     fan_in: int = 16
 
     def read(
-        self, *, before_batch: int | None = None, matching: DataFrame | None = None, since: Column | None = None
+        self, *, before_batch: int | None = None, matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
         """The current rows, or those that a batch found when it began.
 
         Two filters narrow the table before its batches are merged. ``matching`` has some of the key
-        columns. ``since`` is a lower bound on the first ``precedence`` column, and skips old files.
+        columns. ``where`` skips files and pages; if it keeps a row, it must keep its later versions.
         """
         changes = self._changes(self._spans(before_batch))
-        if since is not None:
-            changes = changes.where(F.col(self.precedence[0]) >= since)
+        if where is not None:
+            changes = changes.where(where)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
         return self._latest(changes).where(~F.col("deleted")).drop("batch_id", "deleted")
@@ -109,7 +109,7 @@ class UpsertTable:
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _commit(stamped, self._folder(range(batch_id, batch_id + 1)))
+        self._store(stamped, range(batch_id, batch_id + 1))
 
     def current_folders(self) -> list[str]:
         """The folders that together hold the current state."""
@@ -122,8 +122,10 @@ class UpsertTable:
         merged = range(batch_id - length, batch_id)
         parts = [span for span in self._spans(batch_id) if span.start in merged] if length > 1 else []
         if len(parts) > 1:
-            rows = self._latest(self._changes(parts))
-            _commit(rows.sortWithinPartitions(*self.precedence or self.keys), self._folder(merged))
+            self._store(self._latest(self._changes(parts)), merged)
+
+    def _store(self, rows: DataFrame, span: range) -> None:
+        _commit(rows.sortWithinPartitions(*self.precedence or self.keys), self._folder(span))
 
     def _spans(self, before_batch: int | None = None) -> list[range]:
         """The fewest committed spans of batches that cover all before ``before_batch``."""

@@ -12,37 +12,67 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadmill.session import run_concurrently
-from threadmill.sources import filesystem, layout
+from threadmill.sources import filesystem, layout, snapshots
 from threadmill.sources.manifest import FORUM_TABLES
 
 # Tables keyed by name.
 Tables = Mapping[str, DataFrame]
 
-# Spark keeps this folder inside a table until the write is committed.
-_WRITE_IN_PROGRESS = "_temporary"
+# Spark puts this file into a table when the write is committed, and keeps that folder in it until then.
+_WRITE_COMMITTED, _WRITE_IN_PROGRESS = "_SUCCESS", "_temporary"
 
+_SHARED_PREFIX = "forum_"
 
-def table_path(spark: SparkSession, folder: str, table_name: str) -> str:
-    """Where a forum table, such as ``posts``, is stored.
 
-    ``folder`` is a snapshot as the ingest writes it (``posts.parquet``), or a folder shared with
-    other data, where the forum's tables carry a prefix (``forum_posts.parquet``). What a running or
-    stopped write has left is refused, since it would read as a table with too few rows.
+def find_table(spark: SparkSession, folder: str, table_name: str) -> str | None:
+    """Where a finished table, such as ``posts``, is stored.
+
+    ``folder`` is a snapshot (``posts.parquet``), or a folder shared with other data, where the forum's
+    tables carry a prefix (``forum_posts.parquet``). A table that this library published is finished if
+    it has its receipt, and one that another Spark job put into a snapshot if that write was committed.
     """
-    for path in (f"{folder}/forum_{table_name}.parquet", f"{folder}/{table_name}.parquet"):
-        if filesystem.has_content(spark, path) and not filesystem.exists(spark, f"{path}/{_WRITE_IN_PROGRESS}"):
-            return path
+    shared, own = f"{folder}/{_SHARED_PREFIX}{table_name}.parquet", f"{folder}/{table_name}.parquet"
+    if filesystem.has_content(spark, shared) and not filesystem.exists(spark, f"{shared}/{_WRITE_IN_PROGRESS}"):
+        return shared
+    if table_name in snapshots.staged_tables(spark, folder):
+        return own if snapshots.read_receipt(spark, own) else None
+    proof = f"{own}/{_WRITE_COMMITTED}" if filesystem.is_folder(spark, own) else own
+    return own if filesystem.exists(spark, proof) else None
+
+
+def table_path(spark: SparkSession, folder: str, table_name: str) -> str:
+    """Like :func:`find_table`, but refuses what a running or stopped write has left, as it would have too few rows."""
+    if path := find_table(spark, folder, table_name):
+        return path
     raise FileNotFoundError(f"{folder} has no finished table {table_name}")
 
 
 def read_table(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """Open one forum table. The schema is the manifest's, so opening it runs no job."""
-    return spark.read.schema(FORUM_TABLES[table_name].table_schema).parquet(table_path(spark, folder, table_name))
+    """Open one table under its own schema. If that was declared, opening it runs no job."""
+    path = table_path(spark, folder, table_name)
+    schema = _declared_schema(spark, path, table_name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *table_names: str) -> dict[str, DataFrame]:
-    """Open the named forum tables, or all eight, keyed by name."""
-    return {name: read_table(spark, folder, name) for name in table_names or FORUM_TABLES}
+    """Open the named tables, keyed by name. Without names, all that the folder has of the forum's and the ingest's."""
+    if not table_names:
+        present = [name for name in FORUM_TABLES if find_table(spark, folder, name)]
+        table_names = (*present, *snapshots.staged_tables(spark, folder)) or tuple(FORUM_TABLES)
+    return {name: read_table(spark, folder, name) for name in dict.fromkeys(table_names)}
+
+
+def required_columns(spark: SparkSession, folder: str, table_name: str) -> list[str]:
+    """The columns that every row of a table should have, by the manifest it was loaded with or the built-in one."""
+    schema = snapshots.read_schema(spark, table_path(spark, folder, table_name)) or []
+    declared = [field.name for field in schema if not field.nullable]
+    return declared or (FORUM_TABLES[table_name].required_columns if table_name in FORUM_TABLES else [])
+
+
+def _declared_schema(spark: SparkSession, path: str, table_name: str) -> StructType | None:
+    if path.endswith(f"/{_SHARED_PREFIX}{table_name}.parquet") and table_name in FORUM_TABLES:
+        return FORUM_TABLES[table_name].table_schema
+    return snapshots.read_schema(spark, path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -61,7 +91,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_snapshot(spark: SparkSession, tables: Tables, root: str, run_date: date) -> None:
     """Store tables that are already typed as a run date's snapshot."""
-    run_concurrently(spark, lambda name: write_table(tables[name], layout.snapshot_table(root, run_date, name)), tables)
+
+    def write(name: str) -> None:
+        written = staging.write(tables[name], layout.snapshot_table(root, run_date, name))
+        staging.publish(snapshots.Receipt(name, written["rows"]), tables[name].schema)
+
+    with snapshots.Staging(spark, root, run_date) as staging:
+        run_concurrently(spark, write, tables)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

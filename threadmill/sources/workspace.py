@@ -9,7 +9,9 @@ import uuid
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from threadmill.operators.frames import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +53,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and compute aggregates over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows), observation.get

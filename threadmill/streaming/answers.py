@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.posts import is_answer, is_question
+from threadmill.operators.frames import persisted
+from threadmill.operators.skew import lookup_join
 from threadmill.sources.manifest import FORUM_TABLES
-from threadmill.sources.tables import read_or_empty
+from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.live_table import LiveTable
+from threadmill.streaming.periods import near_any
 
 _SCHEMA = "answer_id bigint, question_id bigint, asked_at timestamp, answered_at timestamp"
 
@@ -19,41 +22,41 @@ _SCHEMA = "answer_id bigint, question_id bigint, asked_at timestamp, answered_at
 class PromptAnswers(LiveTable):
     """Every answer written from 0 to ``within`` after its question, whichever of the two arrives first.
 
-    This is a stream-stream join into Spark's exactly-once file sink. Its state is keyed by
-    question, by time slot and by one of ``salts``, so the answers of a single busy question are
-    split by day, and those of one day once more. The price is ``2 * salts`` small state entries per
-    question. Neither argument may change once the table has a checkpoint.
+    A stream-stream join would fix for good over how many tasks a question's answers are spread. Here
+    each batch meets the stored posts of the times that it touches, in a join that finds the hot questions
+    of that batch and spreads them over all tasks. A pair is stored by the batch that completes it.
     """
 
     feed_schema = FORUM_TABLES["posts"].schema_of("id", "post_type_id", "parent_id", "creation_date")
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1), salts: int = 2) -> None:
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(days=1)) -> None:
         super().__init__(spark, folder)
-        self.within = within
-        self.salts = salts
+        self.table = UpsertTable(spark, self.table_path, _SCHEMA, ["answer_id"])
+        self._posts = UpsertTable(spark, f"{folder}/posts", self.feed_schema.toDDL(), ["id"], ["creation_date"])
+        self._within = within
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        limit = self.within // timedelta(microseconds=1)
-        slot = F.floor(F.unix_micros("creation_date") / limit)
-        questions = (
-            feed.where(is_question())
-            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-            .select(F.col("id").alias("question_id"), "slot", "salt", F.col("creation_date").alias("asked_at"))
+        return feed.where(is_question() | is_answer()).writeStream.foreachBatch(self._apply)
+
+    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        with persisted(arrivals):
+            is_near = near_any(arrivals, "creation_date", "creation_date", self._within)
+            earlier = self._posts.read(before_batch=batch_id, where=is_near)
+            posts = earlier.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            self.table.upsert(self._new_pairs(posts), batch_id)
+            self._posts.upsert(arrivals, batch_id)
+
+    def _new_pairs(self, posts: DataFrame) -> DataFrame:
+        questions = posts.where(is_question()).selectExpr(
+            "id question_id", "creation_date asked_at", "is_new just_asked"
         )
-        answers = feed.where(is_answer()).select(
-            F.col("parent_id").alias("question_id"),
-            slot.alias("slot"),
-            F.pmod(F.hash("id"), F.lit(self.salts)).alias("salt"),
-            F.col("id").alias("answer_id"),
-            F.col("creation_date").alias("answered_at"),
+        answers = posts.where(is_answer()).selectExpr(
+            "id answer_id", "parent_id question_id", "creation_date answered_at", "is_new just_answered"
         )
-        pairs = (
-            answers.join(questions, ["question_id", "slot", "salt"])
-            .where((F.unix_micros("answered_at") - F.unix_micros("asked_at")).between(0, limit))
-            .select("answer_id", "question_id", "asked_at", "answered_at")
-        )
-        return pairs.writeStream.format("parquet").option("path", self.table_path)
+        delay = F.unix_micros("answered_at") - F.unix_micros("asked_at")
+        pairs = lookup_join(answers, questions, "question_id").where("just_asked or just_answered")
+        prompt = pairs.where(delay.between(0, self._within // timedelta(microseconds=1)))
+        return prompt.select("answer_id", "question_id", "asked_at", "answered_at")
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.table_path, _SCHEMA)
+        return self.table.read()

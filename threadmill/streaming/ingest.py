@@ -15,15 +15,13 @@ from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
 
-# Every task writes a file per table, so fewer lines than this are not worth a task of their own.
-_LINES_PER_TASK = 25_000
-
 
 class StreamingIngest(LiveTable):
     """Typed tables partitioned by run date, from a feed of ``(line_id, run_date, source_name, line)``.
 
     A batch owns one partition under each run date. If it is replayed after a failure it
-    overwrites just those, so every line lands exactly once, without any state.
+    overwrites just those, so every line lands exactly once, without any state. Readers see a
+    batch only once the checkpoint records that all its tables are written.
     """
 
     feed_schema = LINE_SCHEMA
@@ -37,10 +35,6 @@ class StreamingIngest(LiveTable):
         return feed.writeStream.foreachBatch(self._load)
 
     def _classify(self, batch: DataFrame) -> DataFrame:
-        # A batch of a few large files would leave most cores idle during the costly parsing.
-        cores = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() <= cores and (tasks := min(cores, batch.count() // _LINES_PER_TASK)) > 1:
-            batch = batch.repartition(tasks, "line_id")
         # A good line needs only its attributes from here on.
         text_of_others = F.when(~parsing.is_good(), F.col("line"))
         return parsing.classify_sources(batch, self.manifest).withColumn("line", text_of_others)
@@ -62,9 +56,9 @@ class StreamingIngest(LiveTable):
             outputs[self._set_aside_path] = lines.where(~parsing.is_good()).drop("attributes")
             run_concurrently(lines.sparkSession, append, outputs.items())
 
-    def table(self, spec: TableSpec) -> DataFrame:
-        """The rows of one table loaded so far, with their ``run_date``."""
-        return self._open(self._path_of(spec), spec.table_schema.toDDL())
+    def table(self, spec: TableSpec, last_batch: int | None = None) -> DataFrame:
+        """The rows of one table with their ``run_date``, up to a given batch or else the last finished one."""
+        return self._open(self._path_of(spec), spec.table_schema.toDDL(), last_batch)
 
     def quarantine(self) -> DataFrame:
         """The bad lines so far, with the ``reason``."""
@@ -73,9 +67,10 @@ class StreamingIngest(LiveTable):
     def read(self) -> DataFrame:
         """``(run_date, table_name, row_count, distinct_ids, bad_lines)`` per file, counted from storage."""
         loaded = ["run_date", F.col("id").cast("string"), F.lit(parsing.GOOD).alias("kind")]
-        ids = {spec.table_name: self.table(spec).select(*loaded) for spec in self.manifest}
+        last_batch = self.last_finished_batch()
+        ids = {spec.table_name: self.table(spec, last_batch).select(*loaded) for spec in self.manifest}
         table_name = parsing.by_source(self.manifest, lambda spec: literal(spec.table_name))
-        others = self._set_aside().select(table_name.alias("table_name"), "run_date", "kind")
+        others = self._set_aside(last_batch).select(table_name.alias("table_name"), "run_date", "kind")
         return (
             union_all([union_labelled(ids), others])
             .groupBy("run_date", "table_name")
@@ -86,13 +81,15 @@ class StreamingIngest(LiveTable):
             )
         )
 
-    def _set_aside(self) -> DataFrame:
+    def _set_aside(self, last_batch: int | None = None) -> DataFrame:
         """Bad lines and frame lines. The latter are the only trace of a file without rows."""
-        return self._open(self._set_aside_path, "line_id bigint, source_name string, line string, kind string")
+        columns = "line_id bigint, source_name string, line string, kind string"
+        return self._open(self._set_aside_path, columns, last_batch)
 
     def _path_of(self, spec: TableSpec) -> str:
         return f"{self.table_path}/{spec.table_name}.parquet"
 
-    def _open(self, path: str, columns: str) -> DataFrame:
+    def _open(self, path: str, columns: str, last_batch: int | None) -> DataFrame:
         schema = f"{columns}, run_date date, batch_id bigint"
-        return read_or_empty(self.spark, path, schema).drop("batch_id")
+        is_whole = F.col("batch_id") <= (self.last_finished_batch() if last_batch is None else last_batch)
+        return read_or_empty(self.spark, path, schema).where(is_whole).drop("batch_id")

@@ -57,6 +57,11 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def last_finished_batch(self) -> int:
+        """The number of the last batch that the checkpoint records as committed, or -1."""
+        names = filesystem.list_names(self.spark, f"{self.checkpoint_path}/commits")
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
     def file_feed(self, path: str, **options: Any) -> DataFrame:
         """The Parquet files that land in a folder, as a feed. ``options`` are those of Spark's file source."""
         reader = self.spark.readStream.schema(self.feed_schema)

@@ -13,6 +13,7 @@ from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.streaming.copies import drop_copies
 from threadmill.streaming.live_table import LiveTable
+from threadmill.streaming.periods import near_any
 
 _SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, comments bigint"
 
@@ -22,8 +23,8 @@ class CommentSessions(LiveTable):
 
     Spark's ``session_window`` emits a session only once a watermark has closed it, after which late
     comments are dropped. Here each batch is merged into the stored sessions of its users instead,
-    so a late comment can still extend a session or join two. A batch looks back only as far as its
-    oldest comment can reach.
+    so a late comment can still extend a session or join two. A batch reads only the sessions around
+    the days of its own comments.
     """
 
     feed_schema = FORUM_TABLES["comments"].schema_of("id", "user_id", "creation_date")
@@ -32,7 +33,7 @@ class CommentSessions(LiveTable):
         super().__init__(spark, folder)
         # A session only ever grows, so of its versions the one that ends last is the current one.
         self.table = UpsertTable(spark, self.table_path, _SCHEMA, ("user_id", "session_start"), ("session_end",))
-        self._gap_micros = gap // timedelta(microseconds=1)
+        self._gap, self._gap_micros = gap, gap // timedelta(microseconds=1)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return drop_copies(feed.dropna()).writeStream.foreachBatch(self._apply)
@@ -47,9 +48,8 @@ class CommentSessions(LiveTable):
             F.count("*").alias("comments"),
         )
         with persisted(arrivals):
-            oldest = arrivals.agg(F.unix_micros(F.min("session_start"))).first()[0]
-            reach = F.timestamp_micros(F.lit(oldest).cast("bigint") - self._gap_micros)
-            stored = self.table.read(before_batch=batch_id, matching=arrivals.select("user_id"), since=reach)
+            is_near = near_any(arrivals, "session_start", "session_end", self._gap)
+            stored = self.table.read(before_batch=batch_id, matching=arrivals.select("user_id"), where=is_near)
             self.table.upsert(self._changes(union_all([arrivals, stored])), batch_id)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
