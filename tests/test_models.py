@@ -1,5 +1,6 @@
 """Models must beat plain baselines on held-out data, ignore what they may not see, and cope with odd rows."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import assert_same_rows
-from tests.samples import question, stored_rows, tags_of
+from tests.samples import answer, question, stored_rows, tags_of
 from threadmill.functions.dates import start_of_day
 from threadmill.models import acceptance, forecast, segments, subject_areas, tagging, topics
+from threadmill.models.kmeans import KMeans
 from threadmill.plans import models as plans
 from threadmill.sources.tables import read_table
 
@@ -98,11 +100,25 @@ def answered_tags(data_dir: str, *, past: bool) -> dict[int, set[str]]:
     return by_user
 
 
-def test_recommended_tags_beat_the_best_known_ones(spark, large_forum):
-    known, later = answered_tags(large_forum, past=True), answered_tags(large_forum, past=False)
+@pytest.fixture
+def specialists_forum(tmp_path) -> str:
+    """Each of 1,500 users answers before and after the cutoff, always within one of ten subjects."""
+    rng = random.Random(1)
+    posts = [question(i, "".join(f"<{i % 10}-{tag}>" for tag in rng.sample(range(12), 2))) for i in range(1000)]
+    for user in range(1500):
+        for created in (samples.INSTANTS[0], samples.INSTANTS[-1]):
+            posts.append(answer(len(posts), rng.randrange(user % 10, 1000, 10), created, owner_user_id=user))
+    return samples.write_forum(tmp_path, posts=posts)
+
+
+@pytest.mark.parametrize(("forum", "least_returning"), [("large_forum", 100), ("specialists_forum", 1000)])
+def test_recommended_tags_beat_the_best_known_ones(spark, request, forum, least_returning):
+    folder = request.getfixturevalue(forum)
+    known, later = answered_tags(folder, past=True), answered_tags(folder, past=False)
+    assert sum(bool(later[user] - known[user]) for user in known) >= least_returning
     fame = Counter(tag for tags in known.values() for tag in tags)
     famous = sorted(fame, key=lambda tag: (-fame[tag], tag))
-    recommended = ranked_lists(plans.recommend_tags_to_answerers(spark, large_forum).collect())
+    recommended = ranked_lists(plans.recommend_tags_to_answerers(spark, folder).collect())
     hits = sum(len(later[user].intersection(recommended[user])) for user in known)
     baseline = sum(len(later[user].intersection([t for t in famous if t not in known[user]][:5])) for user in known)
     assert hits >= 1.2 * baseline > 0
@@ -139,6 +155,28 @@ def test_every_tag_is_in_one_community_named_after_its_most_used_tag(spark, odd_
         assert (row.community, row.community_size) == (min(members, key=lambda tag: (-counts[tag], tag)), len(members))
 
 
+def test_a_question_with_thousands_of_tags_adds_only_as_many_ties(spark):
+    posts = samples.table(spark, "posts", [question(1, "".join(f"<t{n}>" for n in range(3000))), question(2, "<a><b>")])
+    assert subject_areas._ties(subject_areas._tag_lists(posts)).count() == 3001
+    found = subject_areas.tag_communities(posts).groupBy("community", "community_size").count()
+    assert_same_rows(found, [("t0", 3000, 3000), ("a", 2, 2)])
+
+
+def test_clusters_are_the_same_in_any_number_of_partitions(spark, small_forum):
+    users, posts = (read_table(spark, small_forum, name) for name in ("users", "posts"))
+
+    def clusters(partitions):
+        of_questions = topics.assign_topics(posts.repartition(partitions)).select("question_id", "topic")
+        return dict(segments.segment_users(users.repartition(partitions)).collect()), dict(of_questions.collect())
+
+    assert clusters(1) == clusters(4) == clusters(8)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, small_forum, caplog):
+    segments.segment_users(read_table(spark, small_forum, "users"), KMeans(k=5, tolerance=0, max_passes=1))
+    assert "not converged" in caplog.text
+
+
 def test_segments_are_tighter_than_bands_of_reputation(spark, large_forum):
     users = pd.DataFrame(stored_rows(large_forum, "users")).sort_values(["reputation", "id"])
     users["days"] = (users.last_access_date - users.creation_date) / pd.Timedelta(days=1)
@@ -189,6 +227,13 @@ def test_the_forecast_covers_last_years_tags_and_does_not_peek(spark, odd_forum)
     assert_same_rows(blind.drop("actual"), [(row.tag, row.forecast_month, row.forecast) for row in rows])
 
 
+def test_the_forecast_learns_from_the_oldest_posts_too(spark, small_forum):
+    posts = read_table(spark, small_forum, "posts")
+    retagged = posts.withColumn("tags", F.when(F.year("creation_date") == 2012, "<old>").otherwise(F.col("tags")))
+    usual, altered = (sorted(forecast.forecast_tags(own, CUTOFF).collect()) for own in (posts, retagged))
+    assert [row.forecast for row in altered] != pytest.approx([row.forecast for row in usual], rel=1e-6)
+
+
 def test_topics_learned_from_words_agree_with_the_tags_they_never_saw(spark, large_forum):
     assigned = topics.assign_topics(read_table(spark, large_forum, "posts").drop("tags"))
     topic_of, per_tag = dict(assigned.select("question_id", "topic").collect()), defaultdict(Counter)

@@ -16,81 +16,89 @@ from threadmill.functions.dates import month_number, start_of_day, utc_day
 from threadmill.functions.posts import tag_set
 from threadmill.sources.workspace import materialize
 
-_MEMORY_YEARS = 3
-_YEARS_BACK = range(_MEMORY_YEARS + 2)
+# The forecast is for the year 0 back, and its weights are fitted on the year 1 back, whose outcome is known.
+_TARGETS = (0, 1)
+_YEARS_BACK = (0, 1, 2)
+_SERIES = (*(f"year_{back}" for back in _YEARS_BACK), *(f"before_{target}" for target in _TARGETS))
 
 # Half of the forum's latest growth or decline is expected to go on, within limits.
 _TREND_DAMPING = 0.5
 _GROWTH_LIMITS = (0.5, 2.0)
 
 
-def forecast_tags(posts: DataFrame, cutoff: date) -> DataFrame:
+def forecast_tags(posts: DataFrame, cutoff: date, yearly_decay: float = 0.6) -> DataFrame:
     """``(tag, forecast_month, actual, forecast)`` for the twelve months from that of ``cutoff``.
 
     Covers the tags used in the twelve months before. The first estimate is the tag's share of that
     year times the forum's expected volume for the month. Two corrections pull it towards the tag's
-    three-year share and towards the tag's own seasons. Their weights are those that would have
+    long-run share and towards the tag's own seasons. Both come from all earlier posts, each year
+    counting ``yearly_decay`` times as much as the one after it. Their weights are those that would have
     forecast the last known year best, so a small forum gets smoothing and a large one trends.
     """
     first_month = cutoff.replace(day=1)
-    history = materialize(_monthly_history(posts, first_month))
-    sums = history.groupBy("month").agg(*(F.sum(f"posts_{back}") for back in _YEARS_BACK)).collect()
-    totals = np.zeros((len(_YEARS_BACK), 12))
-    for month, *counts in sums:
-        totals[:, month] = counts
+    history = materialize(_monthly_history(posts, first_month, yearly_decay))
+    totals = {series: np.zeros(12) for series in _SERIES}
+    for month, *counts in history.groupBy("month").sum(*(f"monthly_{series}" for series in _SERIES)).collect():
+        for series, count in zip(_SERIES, counts):
+            totals[series][month] = count
 
     share_weight, season_weight = _fit_weights(history, totals)
-    last_year, year_before = totals[1].sum(), totals[2].sum()
+    last_year, year_before = totals["year_1"].sum(), totals["year_2"].sum()
     growth = np.clip(last_year / year_before, *_GROWTH_LIMITS) if year_before else 1.0
     estimate, share_pull, season_pull = _terms(totals, 0, last_year * growth**_TREND_DAMPING)
-    return history.where(F.col("total_1") > 0).select(
+    return history.where(F.col("total_year_1") > 0).select(
         "tag",
         F.add_months(F.lit(first_month), "month").alias("forecast_month"),
-        F.col("posts_0").alias("actual"),
+        F.col("monthly_year_0").alias("actual"),
         F.greatest(estimate + share_weight * share_pull + season_weight * season_pull, F.lit(0.0)).alias("forecast"),
     )
 
 
-def _monthly_history(posts: DataFrame, first_month: date) -> DataFrame:
-    """Twelve rows per tag. ``posts_n`` and ``total_n`` count the month and the year, n years before the forecast."""
-    start, end = (first_month.replace(year=first_month.year + years) for years in (-_YEARS_BACK[-1], 1))
-    created = F.col("creation_date")
+def _monthly_history(posts: DataFrame, first_month: date, yearly_decay: float) -> DataFrame:
+    """Twelve rows per tag, with its ``monthly_`` and ``total_`` posts in each series.
+
+    ``year_n`` is the year n years before the forecast, and ``before_n`` the decayed sum of all before that.
+    """
+    created, back, count = F.col("creation_date"), F.col("back"), F.col("count")
     offset = month_number(utc_day(created)) - month_number(F.lit(first_month))
-    in_year = {back: F.col("offset").between(-12 * back, -12 * back + 11) for back in _YEARS_BACK}
+    amounts = [F.when(back == year, count) for year in _YEARS_BACK]
+    amounts += [F.when(back > target, count * F.pow(yearly_decay, back - target - 1)) for target in _TARGETS]
+    month = F.col("months")[F.col("month")]
     return (
-        posts.where((created >= start_of_day(start)) & (created < start_of_day(end)) & F.col("tags").isNotNull())
+        posts.where((created < start_of_day(first_month.replace(year=first_month.year + 1))) & F.isnotnull("tags"))
         .select(F.explode(tag_set("tags")).alias("tag"), offset.alias("offset"))
-        .groupBy("tag", "offset")
+        .groupBy("tag", F.pmod("offset", F.lit(12)).alias("month"), (-F.floor(F.col("offset") / 12)).alias("back"))
         .count()
+        .repartition("tag")
+        .groupBy("tag", "month")
+        .agg(*(F.sum(amount).alias(series) for series, amount in zip(_SERIES, amounts)))
         .groupBy("tag")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("series"),
-            *(F.sum(F.when(in_year[back], F.col("count")).otherwise(0)).alias(f"total_{back}") for back in _YEARS_BACK),
+            F.map_from_entries(F.collect_list(F.struct("month", F.struct(*_SERIES)))).alias("months"),
+            *(F.zeroifnull(F.sum(series)).alias(f"total_{series}") for series in _SERIES),
         )
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(11))))
-        .selectExpr(
-            "* EXCEPT (series)", *(f"zeroifnull(series[month - {12 * back}]) AS posts_{back}" for back in _YEARS_BACK)
-        )
+        .withColumns({f"monthly_{series}": F.zeroifnull(month[series]) for series in _SERIES})
+        .drop("months")
     )
 
 
-def _terms(totals: np.ndarray, target: int, volume: float) -> tuple[Column, Column, Column]:
+def _terms(totals: dict[str, np.ndarray], target: int, volume: float) -> tuple[Column, Column, Column]:
     """The first estimate for a year of some ``volume`` and its two corrections, from the years before it."""
-    past = range(target + 1, target + 1 + _MEMORY_YEARS)
-    by_month = totals[past].sum(axis=0)
-    season = F.lit(((by_month + 1) / (by_month + 1).sum()).tolist())[F.col("month")]
-    recent_scale, long_scale = (float(volume / max(uses, 1)) for uses in (totals[past[0]].sum(), by_month.sum()))
-
-    by_recent_share = F.col(f"total_{past[0]}") * recent_scale * season
-    by_long_share = sum(F.col(f"total_{back}") for back in past) * long_scale * season
-    by_own_seasons = sum(F.col(f"posts_{back}") for back in past) * long_scale
+    recent, past = f"year_{target + 1}", f"before_{target}"
+    season = F.lit(((totals[past] + 1) / (totals[past] + 1).sum()).tolist())[F.col("month")]
+    recent_scale, long_scale = (float(volume / (totals[series].sum() or 1)) for series in (recent, past))
+
+    by_recent_share = F.col(f"total_{recent}") * recent_scale * season
+    by_long_share = F.col(f"total_{past}") * long_scale * season
+    by_own_seasons = F.col(f"monthly_{past}") * long_scale
     return by_recent_share, by_long_share - by_recent_share, by_own_seasons - by_long_share
 
 
-def _fit_weights(history: DataFrame, totals: np.ndarray) -> list[float]:
+def _fit_weights(history: DataFrame, totals: dict[str, np.ndarray]) -> list[float]:
     """Least squares on the last known year. Spark sums the normal equations over all tags and months."""
-    estimate, *pulls = _terms(totals, 1, totals[1].sum())
-    error = F.col("posts_1") - estimate
+    estimate, *pulls = _terms(totals, 1, totals["year_1"].sum())
+    error = F.col("monthly_year_1") - estimate
     sums = history.agg(*(F.zeroifnull(F.sum(pull * other)) for pull in pulls for other in (*pulls, error))).first()
     equations = np.reshape(sums, (len(pulls), -1))
     weights = np.linalg.solve(equations[:, :-1] + np.eye(len(pulls)), equations[:, -1])

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import SECONDS_PER_DAY
+from threadmill.models.kmeans import KMeans, nearest_centre
 
 _COUNTERS = ("reputation", "views", "up_votes", "down_votes")
 
-# In standard deviations: once no centre moves further, hardly any user would change sides.
-_SETTLED = 0.005
+# The tolerance is in standard deviations: once no centre moves further, hardly any user would change sides.
+FIVE_SEGMENTS = KMeans(k=5, tolerance=0.005)
 
 
-def segment_users(users: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_users(users: DataFrame, clustering: KMeans = FIVE_SEGMENTS) -> DataFrame:
     """``(user_id, segment)`` by k-means on reputation, profile views, votes cast and days on the forum.
 
     The measures are heavy-tailed, so each is taken as ``ln(1 + x)`` and then standardised.
@@ -23,14 +23,13 @@ def segment_users(users: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     """
     days = (F.unix_micros("last_access_date") - F.unix_micros("creation_date")) / (SECONDS_PER_DAY * 1e6)
     measures = [F.log1p(F.greatest(value, F.lit(0))) for value in (*map(F.col, _COUNTERS), days)]
-    means, deviations = users.agg(F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))).first()
-    if not any(deviations):
-        return users.select(F.col("id").alias("user_id"), F.lit(0).alias("segment"))
-
+    # Rounding hides the last bits, which depend on the order in which partitions were summed.
+    moments = [F.array(*(F.round(moment(value), 6) for value in measures)) for moment in (F.avg, F.stddev_pop)]
+    means, deviations = users.agg(*moments).first()
     scaled = [(value - mean) / spread for value, mean, spread in zip(measures, means, deviations) if spread]
-    points = users.select(F.col("id").alias("user_id"), array_to_vector(F.array(*scaled)).alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100).fit(points)
+    if not scaled:
+        return users.select(F.col("id").alias("user_id"), F.lit(0).alias("segment"))
 
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = [sorted(centres).index(centre) for centre in centres]
-    return model.transform(points).select("user_id", F.lit(numbers)[F.col("prediction")].alias("segment"))
+    points = users.withColumns({"dimensions": F.lit(list(range(len(scaled)))), "values": F.array(*scaled)})
+    centres = np.array(sorted(map(tuple, clustering.fit(points, len(scaled)))))
+    return points.select(F.col("id").alias("user_id"), nearest_centre(centres).alias("segment"))

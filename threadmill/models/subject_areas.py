@@ -4,24 +4,48 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import start_of_day
+from threadmill.functions.posts import is_question, tag_set
 from threadmill.graph.communities import find_communities
-from threadmill.operators.ranking import top_k_per_group
+from threadmill.operators.ranking import top_k_per_group, with_running_totals
 from threadmill.operators.skew import hot_keys_of, lookup_join
-from threadmill.reports.combinations import count_tags
 from threadmill.reports.subjects import answers_by_tag
 from threadmill.sources.workspace import materialize, materialize_and_measure
 
 # No tag is empty, so no area has this name.
 _WHOLE_FORUM = ""
 
+# Up to this many tags, which is all that forums allow, a clique has at most twice the edges of a star.
+_LARGEST_CLIQUE = 5
 
-def _with_areas(per_tag: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def _tag_lists(posts: DataFrame) -> DataFrame:
+    """``(tags, questions)`` for every distinct set of tags on questions."""
+    lists = posts.where(is_question()).select(F.sort_array(tag_set("tags")).alias("tags"))
+    return lists.groupBy("tags").agg(F.count("*").alias("questions"))
+
+
+def _ties(tag_lists: DataFrame) -> DataFrame:
+    """``(source, target, weight)``: edges whose number is linear in the uses of tags, however long a list is.
+
+    A short list ties all its tags to each other. A longer one becomes a node itself, named as no tag
+    can be, and each of its tags is tied to that node as strongly as to the largest clique.
+    """
+    tags, is_short = F.col("tags"), F.size("tags") <= _LARGEST_CLIQUE
+    lists = tag_lists.withColumn("hub", F.array(F.concat(F.lit("><"), F.xxhash64(tags))))
+    partners = F.when(is_short, F.slice(tags, F.col("place") + 2, _LARGEST_CLIQUE)).otherwise(F.col("hub"))
+    weight = F.col("questions") * F.when(is_short, 1).otherwise(_LARGEST_CLIQUE - 1)
+    ends = lists.select("*", F.posexplode(tags).alias("place", "source"))
+    edges = ends.select("source", F.explode(partners).alias("target"), weight.alias("weight"))
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _with_areas(per_tag: DataFrame, tag_lists: DataFrame) -> DataFrame:
     """Add each tag's ``area``. A tag that never shares a question is an area of its own."""
-    communities = find_communities(pairs.toDF("source", "target", "weight")).toDF("tag", "area")
+    communities = find_communities(_ties(tag_lists)).toDF("tag", "area")
     return per_tag.join(communities, "tag", "left").withColumn("area", F.coalesce("area", "tag"))
 
 
@@ -30,8 +54,9 @@ def tag_communities(posts: DataFrame) -> DataFrame:
 
     A community is named after its most used tag, and its size is its number of tags.
     """
-    counts = count_tags(posts)
-    tags, found = materialize_and_measure(_with_areas(counts.singles, counts.pairs), large=hot_keys_of("area"))
+    lists = materialize(_tag_lists(posts))
+    uses = lists.withColumn("tag", F.explode("tags")).groupBy("tag").agg(F.sum("questions").alias("questions"))
+    tags, found = materialize_and_measure(_with_areas(uses, lists), large=hot_keys_of("area"))
     areas = tags.groupBy("area").agg(
         F.min_by("tag", F.struct(-F.col("questions"), "tag")).alias("community"), F.count("*").alias("community_size")
     )
@@ -55,7 +80,7 @@ def recommend_tags(posts: DataFrame, cutoff: date, k: int = 5, curiosity: float
         hot_tags=hot_keys_of("tag"),
     )
     popularity = known.groupBy("tag").agg(F.sum("answers").alias("popularity"))
-    lists = materialize(_ranked_lists(_with_areas(popularity, count_tags(earlier).pairs)))
+    lists = materialize(_ranked_lists(_with_areas(popularity, _tag_lists(earlier))))
 
     is_forum = F.col("area") == _WHOLE_FORUM
     places = F.sequence(F.lit(1), F.col("known").cast("int") + k)
@@ -80,11 +105,10 @@ def _own_area_and_forum() -> Column:
 
 
 def _ranked_lists(popularity: DataFrame) -> DataFrame:
-    """``(area, tag, place, share)``. A list has a row per tag name, however many posts and users there are."""
-    area = Window.partitionBy("area")
-    return popularity.withColumn("area", _own_area_and_forum()).select(
-        "area",
-        "tag",
-        F.row_number().over(area.orderBy(F.desc("popularity"), "tag")).alias("place"),
-        (F.col("popularity") / F.sum("popularity").over(area)).alias("share"),
-    )
+    """``(area, tag, place, share)``. The forum's own list has every tag, so lists are numbered by many tasks."""
+    entries = popularity.withColumn("area", _own_area_and_forum())
+    entries, found = materialize_and_measure(entries, hot=hot_keys_of("area"))
+    ranked = with_running_totals(entries, ["area"], [F.desc("popularity"), "tag"], place=F.lit(1))
+    totals = entries.groupBy("area").agg(F.sum("popularity").alias("total"))
+    share = (F.col("popularity") / F.col("total")).alias("share")
+    return lookup_join(ranked, totals, "area", hot_keys=found["hot"]).select("area", "tag", "place", share)

@@ -6,32 +6,32 @@ hashed, which gives the model a fixed size without leaving any word or question
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import utc_year
 from threadmill.functions.posts import is_question
 from threadmill.functions.text import question_words
+from threadmill.models.kmeans import KMeans, nearest_centre
 from threadmill.operators.frames import union_all
 from threadmill.operators.ranking import top_k_per_group
-from threadmill.sources.workspace import materialize_and_measure
+from threadmill.sources.workspace import materialize, materialize_and_measure
 
-_WORD_BUCKETS = 2**15
+WORD_BUCKETS = 2**16
 _WORDS_SHOWN = 10
 
-# In cosine distance: once no centre moves further, hardly any question would change its topic.
-_SETTLED = 0.002
+# The tolerance is a cosine distance of 0.002: below it, hardly any question would change its topic.
+TWENTY_TOPICS = KMeans(k=20, tolerance=0.06, spherical=True)
 
 
-def topic_shares(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
+def topic_shares(posts: DataFrame, clustering: KMeans = TWENTY_TOPICS, word_buckets: int = WORD_BUCKETS) -> DataFrame:
     """``(creation_year, topic, top_words, questions, share)`` from the titles and bodies of all questions.
 
     ``share`` is the topic's part of that year's questions, and ``top_words`` are the words that
     mark the topic best. Questions without a telling word are counted under a null topic.
     """
-    assigned = assign_topics(posts, topics, seed)
+    assigned = materialize(assign_topics(posts, clustering, word_buckets))
     return (
         assigned.groupBy("creation_year", "topic")
         .agg(F.count("*").alias("questions"))
@@ -41,10 +41,11 @@ def topic_shares(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame
     )
 
 
-def assign_topics(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
+def assign_topics(posts: DataFrame, clustering: KMeans = TWENTY_TOPICS, word_buckets: int = WORD_BUCKETS) -> DataFrame:
     """``(question_id, creation_year, words, topic)`` for every question, with its distinct words.
 
-    Words are weighted by their rarity, so stop words of any language have next to no say.
+    Words are weighted by their rarity, so stop words of any language have next to no say. They are
+    hashed into ``word_buckets``, which should exceed the vocabulary, or rare words share their weight.
     """
     texts = posts.where(is_question()).select(
         F.col("id").alias("question_id"),
@@ -55,17 +56,18 @@ def assign_topics(posts: DataFrame, topics: int = 20, seed: int = 1) -> DataFram
     if texts.isEmpty():
         return without_topics
 
-    hashed = HashingTF(inputCol="words", outputCol="buckets", numFeatures=_WORD_BUCKETS, binary=True).transform(texts)
-    weighted = IDF(inputCol="buckets", outputCol="features").fit(hashed).transform(hashed).drop("buckets")
-    has_direction = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
-    documents, found = materialize_and_measure(weighted, telling=F.count_if(has_direction))
+    hashed = HashingTF(inputCol="words", outputCol="buckets", numFeatures=word_buckets, binary=True).transform(texts)
+    weighted = IDF(inputCol="buckets", outputCol="weights").fit(hashed).transform(hashed)
+    vector = F.unwrap_udt("direction")
+    points = Normalizer(inputCol="weights", outputCol="direction").transform(weighted)
+    points = points.select(*texts.columns, vector["indices"].alias("dimensions"), vector["values"].alias("values"))
+    has_direction = F.coalesce(F.array_max("values") > 0, F.lit(False))
+    documents, found = materialize_and_measure(points, telling=F.count_if(has_direction))
     if not found["telling"]:
         return without_topics
 
     telling = documents.where(has_direction)
-    # The default start favours far-off points, and among short texts those are the freaks.
-    clustering = KMeans(k=topics, distanceMeasure="cosine", initMode="random", tol=_SETTLED, seed=seed)
-    assigned = clustering.fit(telling).transform(telling).withColumnRenamed("prediction", "topic")
+    assigned = telling.withColumn("topic", nearest_centre(clustering.fit(telling, word_buckets)))
     return union_all([assigned, documents.where(~has_direction)]).select(*without_topics.columns)
 
 
