@@ -74,6 +74,35 @@ def test_the_nearest_origin_wins_and_then_the_smallest(spark):
     assert_same_rows(found, [(node, *min(options)) for node, options in routes.items()])
 
 
+@pytest.mark.parametrize(("batch_rows", "chunks"), [("10000", 1), ("1", 10)])
+def test_a_chain_of_500_links_takes_two_steps_per_chunk(spark, monkeypatch, batch_rows, chunks):
+    follow, steps = paths._follow_within_chunks, []
+
+    def count_and_follow(edges):
+        steps.append(edges)
+        return follow(edges.orderBy("source"))
+
+    monkeypatch.setattr(paths, "_follow_within_chunks", count_and_follow)
+    pairs = [*pairwise(range(501)), *pairwise(range(1000, 1200))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = paths.nearest_origins(as_edges(spark, pairs), spark.range(1))
+    assert_same_rows(found, [(node, node, 0) for node in range(501)])
+    assert len(steps) <= 2 * chunks
+
+
+def test_copies_of_one_pair_are_gone_before_any_join(spark, monkeypatch):
+    join, joined = components.lookup_join, []
+
+    def count_and_join(rows, *others, **options):
+        joined.append(rows.count())
+        return join(rows, *others, **options)
+
+    monkeypatch.setattr(components, "lookup_join", count_and_join)
+    found = components.connected_components(as_edges(spark, [(1, 2)] * 3000 + [(3, 3)]))
+    assert_same_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+    assert max(joined) <= 3
+
+
 def assert_within_one_percent_of_exact_ranks(found, pairs):
     edges = {(source, target) for source, target in pairs if source != target}
     index = {node: place for place, node in enumerate({end for edge in edges for end in edge})}

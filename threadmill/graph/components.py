@@ -17,7 +17,7 @@ from threadmill.sources.workspace import materialize_and_measure
 _ENDS = ("source", "target")
 
 # A million edges at Spark's default batch size, which bounds a task's memory at about 200 MB.
-_BATCHES_PER_CHUNK = 100
+BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
     of steps, each on less data than the one before.
     """
-    merges = []
+    # Equal rows would get equal salts, so repeats go before the first join.
+    edges, merges = edges.select(*_ENDS).distinct(), []
     for step in count():
         hubs = {end: hot_keys_of(end) for end in _ENDS}
         edges, graph = materialize_and_measure(edges, edges=F.count("*"), **hubs)
@@ -61,7 +62,7 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
     # Nested so that it travels to the executors by value, and they need not have this package.
     def best_in_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             source, target, source_rank, target_rank = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
             nodes, first, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
             ranks = np.concatenate([source_rank, target_rank])[first]

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.graph.components import BATCHES_PER_CHUNK, connected_components
 from threadmill.graph.edges import both_directions, simple
 from threadmill.operators.frames import union_all
 from threadmill.operators.skew import hot_keys_of, lookup_join
-from threadmill.sources.workspace import materialize_and_measure
+from threadmill.sources.workspace import materialize, materialize_and_measure
+
+# Most searches end within so many steps. For a longer one it pays to drop what it can never reach.
+_STEPS_BEFORE_PRUNING = 8
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -41,25 +50,66 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for all nodes that ``(source, target)`` edges connect to one of the ``origins``.
 
-    Edges can be walked both ways, and of equally near origins the smallest counts. The search is
-    breadth-first. A neighbour of one level lies in that level, the one before or the next, so a
-    step checks against two levels and not against everything seen.
+    Edges can be walked both ways, and of equally near origins the smallest counts. In each step every
+    task follows the known routes as far as its own chunk of edges leads, which is one hop at least.
+    Edges whose source is settled are then dropped. So the long, thin tails of a graph end up in few
+    chunks, and take a few steps instead of one per hop. There is no limit on the distance.
     """
-    steps, graph = materialize_and_measure(simple(both_directions(edges)), hubs=hot_keys_of("source"))
-    levels: list[DataFrame] = []
-    level = origins.toDF("node").distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    while True:
-        level, reached = materialize_and_measure(level, nodes=F.count("*"))
-        levels.append(level)
-        if not reached["nodes"]:
-            return union_all(levels)
-        onward = lookup_join(steps, level.withColumnRenamed("node", "source"), "source", hot_keys=graph["hubs"])
-        arrivals = onward.select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "origin")
-        visited = union_all(levels[-2:]).select("node", F.lit(True).alias("visited"))
-        level = (
-            union_all([arrivals, visited])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"), F.count("visited").alias("visits"))
-            .where(F.col("visits") == 0)
-            .drop("visits")
+    routes = materialize(origins.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS origin"))
+    open_edges, graph = materialize_and_measure(simple(both_directions(edges)), hubs=hot_keys_of("source"))
+    frontier = 0
+    for step in count():
+        if step == _STEPS_BEFORE_PRUNING:
+            open_edges = lookup_join(open_edges, _reachable(open_edges, routes), "source", "left_semi", graph["hubs"])
+        labelled = lookup_join(open_edges, routes.withColumnRenamed("node", "source"), "source", "left", graph["hubs"])
+        labelled = materialize(labelled.where(F.coalesce(F.col("hops") >= frontier, F.lit(True))).hint("rebalance"))
+        routes, changes = materialize_and_measure(
+            _shortest(routes, _follow_within_chunks(labelled)), nearest=F.min(F.when(F.col("changed"), F.col("hops")))
         )
+        routes, open_edges, frontier = routes.drop("changed"), labelled.select("source", "target"), changes["nearest"]
+        if frontier is None:
+            return routes
+
+
+def _reachable(edges: DataFrame, routes: DataFrame) -> DataFrame:
+    """As ``source``, the nodes whose component holds a node with a route."""
+    members = materialize(connected_components(edges))
+    reached = members.join(routes, "node", "left_semi").select("component").distinct()
+    return lookup_join(members, reached, "component", "left_semi").select(F.col("node").alias("source"))
+
+
+def _shortest(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The best route to every node, and whether it has ``changed``. On a tie the known one wins."""
+    both = union_all([known.withColumn("changed", F.lit(False)), found.withColumn("changed", F.lit(True))])
+    return both.groupBy("node").agg(F.min(F.struct("hops", "origin", "changed")).alias("best")).select("node", "best.*")
+
+
+def _follow_within_chunks(edges: DataFrame) -> DataFrame:
+    """``(node, hops, origin)`` for the routes that continue those of the edges' sources, by Bellman-Ford."""
+
+    # Nested so that it travels to the executors by value, and they need not have this package.
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            table = pa.Table.from_batches(chunk).sort_by("source")
+            nodes, ends = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
+            source, target = ends.reshape(2, -1)
+            first_edge = np.searchsorted(source, np.arange(len(nodes) + 1))
+
+            # A route is one number that sorts by hops and then by origin.
+            known = table.drop_null()
+            origins, origin_rank = np.unique(known["origin"].to_numpy(), return_inverse=True)
+            active = np.searchsorted(nodes, known["source"].to_numpy())
+            route = np.full(len(nodes), np.iinfo(np.int64).max)
+            route[active] = known["hops"].to_numpy().astype(np.int64) * len(origins) + origin_rank
+            before = route.copy()
+            while len(active := np.unique(active)):
+                degrees = first_edge[active + 1] - first_edge[active]
+                out = np.repeat(first_edge[active + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+                out = out[route[source[out]] + len(origins) < route[target[out]]]
+                np.minimum.at(route, target[out], route[source[out]] + len(origins))
+                active = target[out]
+            better = route < before
+            hops, rank = np.divmod(route[better], len(origins))
+            yield pa.record_batch({"node": nodes[better], "hops": hops.astype(np.int32), "origin": origins[rank]})
+
+    return edges.mapInArrow(follow, "node bigint, hops int, origin bigint")

@@ -17,6 +17,9 @@ from threadmill.sources.workspace import materialize_and_measure
 # No tag is empty, so the empty string can stand for "any tag" in a table of counts.
 _ANY = ""
 
+# A question with more tags than this has its pairs formed by several tasks.
+_TAGS_PER_BLOCK = 32
+
 
 class TagCounts(NamedTuple):
     """How many questions have two given tags, one given tag, and any tag at all.
@@ -38,18 +41,22 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
 def count_tags(posts: DataFrame) -> TagCounts:
     """Count pairs of tags, single tags and tagged questions in one scan.
 
-    Pairs are formed inside each question's own row, from its handful of tags, and counted before
-    the shuffle. No rows are joined, so a tag on a third of all questions costs no more than another.
+    Each tag is paired only with those after it in the question's own list. Equal lists are counted
+    first, and long ones are dealt out in blocks. No rows are joined, so a tag on a third of all
+    questions costs no more than another.
     """
-    tag_a, tag_b = F.col("tag_a"), F.col("tag_b")
+    tag_a, tag_b, tags, first = F.col("tag_a"), F.col("tag_b"), F.col("tags"), F.col("first")
+    partners = F.when(tag_a == _ANY, tags).otherwise(F.slice(tags, first + F.col("place") + 1, F.size(tags)))
     counts, found = materialize_and_measure(
         _tag_sets(posts)
-        .select(F.array_prepend("tags", _ANY).alias("tags"))
-        .withColumn("tag_a", F.explode_outer("tags"))
-        .withColumn("tag_b", F.explode_outer("tags"))
-        .where((tag_a < tag_b) | (tag_a == _ANY))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count("*").alias("questions")),
+        .select(F.array_prepend(tags, _ANY).alias("tags"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(tags), F.lit(_TAGS_PER_BLOCK))))
+        .groupBy(tags, first)
+        .count()
+        .select("*", F.posexplode(F.slice(tags, first, _TAGS_PER_BLOCK)).alias("place", "tag_a"))
+        .select("count", tag_a, F.explode(partners).alias("tag_b"))
+        .groupBy(tag_a, tag_b)
+        .agg(F.sum("count").alias("questions")),
         tagged=F.zeroifnull(F.max("questions")),
         hot_a=hot_keys_of("tag_a"),
         hot_b=hot_keys_of("tag_b"),

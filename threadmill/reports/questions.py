@@ -13,6 +13,9 @@ from threadmill.sources.workspace import materialize_and_measure
 
 BOUNTY_DAYS = 7
 
+# The answers of a question are sorted in runs of one score and at most 2 ** _RUN_BITS ids.
+_RUN_BITS = 16
+
 
 def rank_questions(posts: DataFrame, order: Column, k: int) -> DataFrame:
     """The first ``k`` questions in an order, ties by ascending id. Each task keeps only its own ``k`` best."""
@@ -108,23 +111,20 @@ def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
         )
     )
 
-    # The list is the one thing that must be gathered per question, so it carries two numbers per
-    # answer and nothing else.
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score").cast("bigint"), "id")))["id"]
-    answers = posts.where(is_answer()).withColumnRenamed("parent_id", "question_id")
-    answer_lists = answers.groupBy("question_id").agg(best_first.alias("answer_ids"))
-
+    answers = posts.where(is_answer()).select(F.col("parent_id").alias("question_id"), "id", "score")
+    accepted = answers.select("question_id", F.col("id").alias("accepted_answer_id"), F.lit(True).alias("has_accepted"))
     return (
         posts.where(is_question())
         .withColumnRenamed("id", "question_id")
+        .join(accepted, ["question_id", "accepted_answer_id"], "left")
         .join(activity, "question_id")
-        .join(answer_lists, "question_id", "left")
+        .join(_answer_lists(answers), "question_id", "left")
         .select(
             "question_id",
             "title",
             utc_year("creation_date").alias("creation_year"),
             F.coalesce("answer_ids", F.array()).alias("answer_ids"),
-            F.coalesce(F.array_contains("answer_ids", F.col("accepted_answer_id")), F.lit(False)).alias("has_accepted"),
+            F.isnotnull("has_accepted").alias("has_accepted"),
             "comments",
             "participants",
             "last_activity",
@@ -132,6 +132,14 @@ def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def _answer_lists(answers: DataFrame) -> DataFrame:
+    """The one thing that must be gathered per question. Many tasks sort its runs, and one only lines them up."""
+    rank, stretch = (-F.col("score").cast("bigint")).alias("rank"), F.shiftright("id", _RUN_BITS).alias("stretch")
+    runs = answers.groupBy("question_id", rank, stretch).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "stretch", "ids")))
+    return runs.groupBy("question_id").agg(F.flatten(in_order["ids"]).alias("answer_ids"))
+
+
 def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
     """Per dated bounty offer: the answers its question had before that day, and those of the following week.
 
