@@ -114,5 +114,6 @@ def odd_corpus(folder: Path, sample_dir: str) -> Corpus:
         (903, None),
         (904, "?!"),
     ]
-    labels = [*read_rows(sample_dir, "labels", "doc_id", "quality", "toxic"), (5001, 0, None), (5009, None, 1), (None, 1, 0)]
+    labels = read_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
+    labels += [(5001, 0, None), (5009, None, 1), (None, 1, 0)]
     return write_corpus(folder, rows, benchmark, labels)

@@ -20,7 +20,8 @@ def plain_digests(turns):
     for conv_id, own in conversations.items():
         said = [turn[2:] for turn in sorted(own)]
         learnt = "".join(text for role, text in said if role == "assistant")
-        yield conv_id, len(said), sha256("".join(f"{role}\n{text}\n" for role, text in said)), len(learnt), sha256(learnt)
+        listed = "".join(f"{role}\n{text}\n" for role, text in said)
+        yield conv_id, len(said), sha256(listed), len(learnt), sha256(learnt)
 
 
 def test_a_conversation_by_hand(spark):
@@ -33,7 +34,8 @@ def test_a_conversation_by_hand(spark):
 def test_reading_back_gives_the_turns_and_the_learnt_text(spark, small_forum):
     turns = read_rows(small_forum, "conversations", "conv_id", "turn", "role", "text")
     turns += [(-1, 0, None, None), (-1, None, "assistant", "last"), (-1, -3, "assistant", ""), (None, 0, "user", "x")]
-    turns += [(-2, 0, "user", "b"), (-2, 0, "user", "a"), (-2, 0, "user", "a"), (-3, 2**62, "assistant", "é" * 3_000_000)]
+    turns += [(-2, 0, "user", "b"), (-2, 0, "user", "a"), (-2, 0, "user", "a")]
+    turns += [(-3, 2**62, "assistant", "é" * 3_000_000)]
     digests = read_back(format_conversations(small_table(spark, turns, TURNS)))
     assert_same_rows(digests.drop("formatted_chars"), plain_digests(turns))
 

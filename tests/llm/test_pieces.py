@@ -79,7 +79,8 @@ def test_any_text_survives_the_round_trip(codec, texts):
 def test_decoding_a_table(spark, codec):
     rows = [(1, " two  spaces▁😀"), (None, ""), (2, None)]
     encoded = pieces.encode(with_clashing_columns(documents(spark, rows)), codec).drop("text")
-    assert_same_rows(pieces.decode(encoded, codec).select("doc_id", "text", "x"), [(i, t or "", "mine") for i, t in rows])
+    decoded = pieces.decode(encoded, codec).select("doc_id", "text", "x")
+    assert_same_rows(decoded, [(doc_id, text or "", "mine") for doc_id, text in rows])
 
     first_byte = 3
     odd = [(None,), ([1, 2],), ([None, -1, codec.size],), ([first_byte + 0xC3],)]

@@ -44,7 +44,8 @@ def test_the_model_does_not_depend_on_layout_or_other_columns(spark):
     docs = documents(spark, [(i, f"{prose(i, 5)} {('poor', 'fair', 'fine')[i % 3]}") for i in range(300)])
     ratings = small_table(spark, [(i, i % 3) for i in range(200)], "doc_id long, grade int")
     clashing = with_clashing_columns(docs).repartition(5)
-    model, again = fit_grader(docs, ratings, sample_rows=90), fit_grader(clashing, ratings.repartition(3), sample_rows=90)
+    model = fit_grader(docs, ratings, sample_rows=90)
+    again = fit_grader(clashing, ratings.repartition(3), sample_rows=90)
     assert np.array_equal(model.weights, again.weights)
     assert all(row.kept == (row.doc_id % 3 > 0) and row.Result == "mine" for row in grade(clashing, model, 1).collect())
 

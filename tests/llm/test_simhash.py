@@ -36,7 +36,8 @@ def plain_groups(fingerprints, radius):
 def test_fingerprints_and_groups_match_brute_force(spark, odd_corpus):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in odd_corpus.documents]
     group = plain_groups({value for _, value in prints}, 3)
-    first = {own: min((i for i, value in prints if value in own and i is not None), default=None) for own in group.values()}
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
+    first = {own: min((doc_id for doc_id, value in named if value in own), default=None) for own in group.values()}
     expected = [(doc_id, f"{value:016x}", first[group[value]]) for doc_id, value in prints]
     assert_same_rows(queries.near_duplicate_groups(spark, odd_corpus.folder), expected)
 
@@ -48,7 +49,7 @@ def test_links_connect_exactly_what_all_close_pairs_would(spark, radius):
         for _ in range(6):
             values.add(value - (value >> 63 << 64))
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.choice([1, radius, radius, radius + 1])))
-    links = simhash.close_pairs(small_table(spark, [(value,) for value in values], "fingerprint long"), radius).collect()
+    links = simhash.close_pairs(small_table(spark, zip(values), "fingerprint long"), radius).collect()
     assert groups_of(values, links) == plain_groups(values, radius)
 
 

@@ -33,7 +33,8 @@ def test_removal_matches_brute_force(spark, odd_corpus):
 @pytest.mark.parametrize("bucket_bytes", [300, 1 << 20], ids=["heavy minimisers", "light minimisers"])
 def test_passages_that_a_third_of_the_documents_share(spark, small_keys_are_hot, nothing_is_broadcast, bucket_bytes):
     draw, passage = random.Random(0), prose(0, 20)
-    rows = [(i, f"{prose(i, i % 7)} {passage if i % 3 == 0 else ''} {' '.join(draw.choices('ab', k=20))}") for i in range(240)]
+    tails = [" ".join(draw.choices("ab", k=20)) for _ in range(240)]
+    rows = [(i, f"{prose(i, i % 7)} {passage if i % 3 == 0 else ''} {tail}") for i, tail in enumerate(tails)]
     rows += [(1000 - i, prose(999, 30)) for i in range(40)] + [(3, passage), (None, passage), (-1, None)]
     docs = with_clashing_columns(documents(spark, rows)).repartition(5)
     cut = substrings.remove_repeated_passages(docs, window=9, phrase_words=3, bucket_bytes=bucket_bytes).collect()

@@ -90,7 +90,9 @@ def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
-def by_chunks(kernel: Callable[..., pa.Array], first: pa.Array, *others: pa.Array, limit: int = CHUNK_BYTES) -> pa.Array:
+def by_chunks(
+    kernel: Callable[..., pa.Array], first: pa.Array, *others: pa.Array, limit: int = CHUNK_BYTES
+) -> pa.Array:
     """Apply a kernel to columns, taking rows until ``first``, of strings or lists, has ``limit`` bytes or elements."""
     offsets = list_offsets(first) if pa.types.is_nested(first.type) else flat_bytes(first)[1]
     runs = list(chunks(offsets, limit)) or [slice(0)]

@@ -30,7 +30,7 @@ from threadmill.llm.buffers import (
     struct_array,
     text_chunks,
 )
-from threadmill.llm.columns import text_or_empty
+from threadmill.llm.columns import valid_text
 
 _ESCAPE = "\\"
 _LAST_BLOCK = 2**63 - 1
@@ -58,12 +58,17 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         if any(len(control) < 2 or _ESCAPE in control for control in self.controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
-        for mark in (self.opening, self.separator, self.closing):
+        for mark in self.marks:
             if not any(control in mark for control in self.controls):
                 raise ValueError(f"texts could forge {mark!r}, since it holds no control string")
             if any(mark.startswith(mark[cut:]) for cut in range(1, len(mark))):
                 raise ValueError(f"texts could shift {mark!r}, since it ends as it begins")
 
+    @property
+    def marks(self) -> tuple[str, str, str]:
+        """What the template adds to each turn, in order."""
+        return self.opening, self.separator, self.closing
+
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The roles and texts that a formatted conversation was made from."""
         turn = f"{re.escape(self.opening)}(.*?){re.escape(self.separator)}(.*?){re.escape(self.closing)}"
@@ -97,9 +102,9 @@ def format_conversations(
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_BLOCK)).alias("block"),
         "turn",
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
-        F.make_valid_utf8(text_or_empty()).alias("text"),
+        valid_text().alias("text"),
     )
-    size = F.octet_length("role") + F.octet_length("text") + len(template.opening + template.separator + template.closing)
+    size = F.octet_length("role") + F.octet_length("text") + len("".join(template.marks))
     in_order = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
     placed = rows.withColumn("before", F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size)
     parts = placed.groupBy("conv_id", "block", F.floor(F.col("before") / part_bytes).alias("piece")).agg(
@@ -110,7 +115,8 @@ def format_conversations(
         for batch in batches:
             for run in chunks(offsets_of(batch["size"].to_numpy())):
                 texts, spans = _assemble(batch["turns"][run], template, loss_roles)
-                yield batch[run].select(["conv_id", "part"]).append_column("text", texts).append_column("loss_spans", spans)
+                keys = batch[run].select(["conv_id", "part"])
+                yield keys.append_column("text", texts).append_column("loss_spans", spans)
 
     keyed = parts.select("conv_id", F.struct("block", "piece").alias("part"), "turns", "size")
     return keyed.mapInArrow(assemble, _FORMATTED)
@@ -145,7 +151,7 @@ def _assemble(conversations: pa.Array, template: ChatTemplate, loss_roles: Seque
     """The formatted text and the loss spans of each list of turns."""
     turns, first_turns = conversations.flatten(), list_offsets(conversations)
     roles, texts = (_Escaped(turns.field(name), template.controls) for name in ("role", "text"))
-    marks = [np.frombuffer(mark.encode(), np.uint8) for mark in (template.opening, template.separator, template.closing)]
+    marks = [np.frombuffer(mark.encode(), np.uint8) for mark in template.marks]
 
     # A row per turn and a column per segment: mark, role, mark, text, mark.
     lengths = np.empty((len(turns), 5), np.int64)
@@ -165,7 +171,8 @@ def _assemble(conversations: pa.Array, template: ChatTemplate, loss_roles: Seque
     origins = np.repeat(characters_before[text_offsets[:-1]], np.diff(first_turns))
     learnt = pc.is_in(turns.field("role"), pa.array(loss_roles, pa.string())).to_numpy(zero_copy_only=False)
     start, end = ((characters_before[starts[:, segment]] - origins)[learnt] for segment in (3, 4))
-    return string_array(output, text_offsets), list_array(struct_array(start=start, end=end), offsets_of(learnt)[first_turns])
+    spans = list_array(struct_array(start=start, end=end), offsets_of(learnt)[first_turns])
+    return string_array(output, text_offsets), spans
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

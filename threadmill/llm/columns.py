@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """Like :func:`text_or_empty`, with U+FFFD for bytes that are no UTF-8, for code that decodes characters."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated. It is never null, so it can always be joined on."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

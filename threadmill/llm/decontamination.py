@@ -61,12 +61,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     counts once, and an item without an id hits words but is not listed in ``item_ids``.
     """
     found = _search(docs, benchmark, matching)
-    spans = found.occurrences.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    spans = found.occurrences.groupBy("row_key").agg(in_order.alias("spans"))
     with_items = found.occurrences.select("row_key", "window").distinct().join(store_for_join(found.windows), "window")
     items = with_items.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     report = found.lengths.join(spans.join(items, "row_key"), "row_key", "left")
     report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
-    return report.select("row_key.doc_id", "n_words", covered_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
+    n_hit = covered_length(F.col("spans")).alias("n_hit")
+    return report.select("row_key.doc_id", "n_words", n_hit, "spans", "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.attention import Architecture, AttentionModel
 from threadmill.llm.buffers import by_chunks, flat_bytes, split_words, string_array
-from threadmill.llm.columns import row_key, text_or_empty
+from threadmill.llm.columns import row_key, valid_text
 from threadmill.llm.steps import store
 from threadmill.llm.viterbi import PieceCodec
 
@@ -53,7 +53,7 @@ class SubwordCorpus:
         def subwords(texts: pa.Array) -> pa.Array:
             return by_chunks(lambda chunk: _pack_ids(chunk, codec, id_type), texts, limit=_CHUNK_BYTES)
 
-        ids = subwords(F.make_valid_utf8(text_or_empty()))
+        ids = subwords(valid_text())
         self._rows = store(docs.select(row_key(), learn_from.alias("is_learnt"), ids.alias("ids")))
 
     def train(self, training: Training = Training()) -> AttentionModel:

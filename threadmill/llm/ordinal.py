@@ -34,7 +34,7 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Fitting:
-    """Settings of the optimiser. ``sparsity`` is the L1 penalty; features of fewer than ``least_rows`` get no weight."""
+    """``sparsity`` is the L1 penalty. Features that fewer than ``least_rows`` rows have get no weight."""
 
     steps: int = 800
     batch_rows: int = 128
@@ -101,7 +101,8 @@ class _Ftrl:
     def step(self, gradient: np.ndarray) -> None:
         moved = np.flatnonzero(gradient)
         norms = np.hypot(self._norms[moved], gradient[moved])
-        sums = self._sums[moved] + gradient[moved] - (norms - self._norms[moved]) / self._learning_rate * self.values[moved]
+        anchor = (norms - self._norms[moved]) / self._learning_rate * self.values[moved]
+        sums = self._sums[moved] + gradient[moved] - anchor
         self._sums[moved], self._norms[moved] = sums, norms
         self.values[moved] = (sums.clip(-self._sparsity, self._sparsity) - sums) * self._learning_rate / (1 + norms)
 

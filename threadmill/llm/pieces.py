@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.buffers import by_chunks, struct_array
-from threadmill.llm.columns import text_or_empty
+from threadmill.llm.columns import valid_text
 from threadmill.llm.steps import with_fields
 from threadmill.llm.viterbi import PieceCodec
 from threadmill.llm.vocabulary import read_vocabulary
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     def encoded(texts: pa.Array) -> pa.Array:
         return by_chunks(there_and_back, texts, limit=ENCODING_CHUNK_BYTES)
 
-    return with_fields(docs, encoded(F.make_valid_utf8(text_or_empty())))
+    return with_fields(docs, encoded(valid_text()))
 
 
 def decode(rows: DataFrame, codec: PieceCodec) -> DataFrame:

@@ -27,7 +27,7 @@ from threadmill.llm.buffers import (
     split_words,
     struct_array,
 )
-from threadmill.llm.columns import text_or_empty
+from threadmill.llm.columns import valid_text
 from threadmill.llm.ordinal import Fitting, OrdinalModel, SparseRows, fit_ordinal
 from threadmill.llm.steps import store_and_measure, store_for_join, with_fields
 
@@ -61,13 +61,14 @@ def fit_grader(
 
     def as_lists(texts: pa.Array) -> pa.Array:
         rows = hashed_features(texts)
-        return struct_array(features=list_array(rows.features, rows.offsets), values=list_array(rows.values, rows.offsets))
+        features, values = (list_array(part, rows.offsets) for part in (rows.features, rows.values))
+        return struct_array(features=features, values=values)
 
     @F.arrow_udf("features array<int>, values array<float>")
     def featurised(texts: pa.Array) -> pa.Array:
         return by_chunks(as_lists, texts)
 
-    examples = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")).join(store_for_join(chosen), "doc_id").distinct()
+    examples = docs.select("doc_id", valid_text().alias("text")).join(store_for_join(chosen), "doc_id").distinct()
     examples = with_fields(examples, featurised("text")).withColumn("place", _unit_hash("text", "doc_id", "grade"))
     examples, measured = store_and_measure(examples.drop("text", "doc_id"), size=F.sum(F.size("features")))
     sample = examples.where(F.col("place") <= sample_features / (measured["size"] or 1)).toArrow().sort_by("place")
@@ -94,7 +95,7 @@ def grade(docs: DataFrame, model: OrdinalModel, least_grade: float, least_probab
     def predicted(texts: pa.Array) -> pa.Array:
         return by_chunks(predict, texts)
 
-    graded = with_fields(docs, predicted(F.make_valid_utf8(text_or_empty())) if len(model.grades) else F.lit(None).cast(result_type))
+    graded = with_fields(docs, predicted(valid_text()) if len(model.grades) else F.lit(None).cast(result_type))
     return graded.withColumn("kept", F.coalesce(F.col("tail_probability") >= least_probability, F.lit(True)))
 
 

@@ -50,7 +50,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """
     name = unused_name(rows, "result")
     computed = rows.select("*", F.explode(F.array(result)).alias(name))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def join_by_row_key(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
