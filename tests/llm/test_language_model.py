@@ -100,7 +100,7 @@ def test_training_helps_on_held_out_texts_whatever_the_layout(spark, small_forum
     docs, held_out = queries.read(spark, small_forum), queries.is_held_out(F.col("doc_id"))
     training = Training(replica_tokens=200_000)
     corpus = SubwordCorpus(docs, codec, ~held_out)
-    model, untrained = corpus.train(training), corpus.train(replace(training, learning_rate=0, rounds=1))
+    model, untrained = corpus.train(training), corpus.train(replace(training, learning_rate=0, phases=1))
 
     def mean_score(of, own):
         scores = of.score(own).select("row_key.doc_id", "*").where(held_out)

@@ -51,7 +51,7 @@ def test_each_rule_catches_its_own_junk(spark):
         "cut_off_lines": "…\n".join(own),
         "insults": "Idiots, " + " ".join(own) + " moron!",
     }
-    judged = quality_rules.judge(documents(spark, list(enumerate(junk.values()))))
+    judged = quality_rules.apply_rules(documents(spark, list(enumerate(junk.values()))))
     assert_same_rows(judged.drop("text"), [(i, name, name is None) for i, name in enumerate(junk)])
 
 
@@ -75,7 +75,7 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 def test_a_rejected_text_meets_no_further_rule(spark, monkeypatch):
     trap = Rule("trap", lambda text: F.raise_error(text.content).isNull())
     monkeypatch.setattr(quality_rules, "order_rules", lambda estimates: [quality_rules.TOO_SHORT, trap])
-    assert quality_rules.judge(documents(spark, [(1, "short")]), rules=[]).first().rejected_by == "too_short"
+    assert quality_rules.apply_rules(documents(spark, [(1, "short")]), rules=[]).first().rejected_by == "too_short"
 
 
 def test_kept_rows_come_back_whole(spark):

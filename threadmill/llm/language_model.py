@@ -1,7 +1,7 @@
 """Learning the attention model from a corpus, and scoring the corpus with it.
 
 Training is one pass over all training texts, by local steps and averaging (McMahan et al., 2017).
-Texts are dealt by hash to *replicas* of bounded size. In each round some replicas learn side by side
+Texts are dealt by hash to *replicas* of bounded size. In each phase some replicas learn side by side
 from the same weights, and Spark averages their changes. Since nothing depends on how the input is
 partitioned, a rerun or a repeated task gives the same model, up to rounding.
 """
@@ -31,11 +31,11 @@ _CHUNK_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The number of replicas grows from round to round by a constant factor, starting with one."""
+    """The number of replicas grows from phase to phase by a constant factor, starting with one."""
 
     architecture: Architecture = Architecture()
     replica_tokens: int = 2_000_000
-    rounds: int = 3
+    phases: int = 3
     learning_rate: float = 0.2
 
 
@@ -65,11 +65,11 @@ class SubwordCorpus:
         counts = self._count_tokens(sequences)
         model = AttentionModel.from_counts(counts, training.architecture)
         replicas = ceil(counts.sum() / training.replica_tokens)
-        ends = {ceil(replicas ** (number / (training.rounds - 1))) for number in range(training.rounds - 1)}
+        ends = {ceil(replicas ** (number / (training.phases - 1))) for number in range(training.phases - 1)}
         replica = F.pmod(F.xxhash64("row_key"), F.lit(max(1, replicas))).alias("replica")
         for number, (first, end) in enumerate(pairwise(sorted({0, *ends, replicas}))):
             own = sequences.select(replica, "row_key.*", "ids").where(F.col("replica").between(first, end - 1))
-            model = self._train_round(model, own.distinct(), training.learning_rate / (1 + number))
+            model = self._train_phase(model, own.distinct(), training.learning_rate / (1 + number))
         return model
 
     def score(self, model: AttentionModel) -> DataFrame:
@@ -103,7 +103,7 @@ class SubwordCorpus:
         totals = sequences.select("ids").mapInArrow(count, "token long, count long").groupBy("token").sum("count")
         return np.bincount(*(column.to_numpy() for column in totals.toArrow().columns), size)
 
-    def _train_round(self, model: AttentionModel, sequences: DataFrame, learning_rate: float) -> AttentionModel:
+    def _train_phase(self, model: AttentionModel, sequences: DataFrame, learning_rate: float) -> AttentionModel:
         """Move every row of the weights by its mean change in the replicas that changed it."""
         id_type, names = self._id_type, [f"change_{column}" for column in range(model.shape.width)]
 

@@ -73,7 +73,7 @@ DEFAULT_RULES = (
 )
 
 
-def judge(
+def apply_rules(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, with_measures: bool = False, sample_rows: int = 1000
 ) -> DataFrame:
     """Add ``kept``, and ``rejected_by``: the name of the first rule of the cascade that the text breaks, or null.
@@ -99,7 +99,7 @@ def judge(
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 1000) -> DataFrame:
     """The documents that break no rule, with their own columns."""
-    judged = judge(docs.select("text", F.struct("*").alias("row")), rules, sample_rows=sample_rows)
+    judged = apply_rules(docs.select("text", F.struct("*").alias("row")), rules, sample_rows=sample_rows)
     return judged.where("kept").select("row.*")
 
 

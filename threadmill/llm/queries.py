@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_path: str |
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, whether it is too short or repetitive, and whether it passes all rules."""
-    judged = quality_rules.judge(read(spark, data_dir), with_measures=True)
+    judged = quality_rules.apply_rules(read(spark, data_dir), with_measures=True)
     measured = Text(F.col("text"), F.lit(None), F.struct(*MEASURES))
     base_failed = quality_rules.TOO_SHORT.rejects(measured) | quality_rules.REPEATED_PHRASES.rejects(measured)
     return judged.select("doc_id", *MEASURES, base_failed.alias("base_failed"), "kept")
