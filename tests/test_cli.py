@@ -63,7 +63,8 @@ def test_a_drafted_snapshot_is_published_and_profiled_under_its_own_schema(spark
     draft = f"{tmp_path}/draft.json"
     for command in (["draft-manifest", "--output", draft], ["ingest", "--manifest", draft], ["publish"]):
         assert main([*command, *lake]) == SUCCESS
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{DAY}/top_scored_questions.parquet"), [("why", 0, "<a>")])
+    top_scored = spark.read.parquet(f"{tmp_path}/reports/{DAY}/top_scored_questions.parquet")
+    assert_same_rows(top_scored, [(1, "why", 0, "<a>")])
     by_year = spark.read.parquet(f"{tmp_path}/reports/{DAY}/top_tags_by_year.parquet")
     assert by_year.first().asDict() == {"creation_year": 2020, "a": 1}
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_in_order
 from threadmill.operators.frames import distinct_names
 from threadmill.operators.quantiles import medians, nearest_rank, order_statistics
+from threadmill.operators.ranking import with_running_totals
 from threadmill.operators.sequences import value_changes
 from threadmill.operators.skew import find_hot_keys, lookup_join
 from threadmill.session import session_settings
@@ -77,3 +78,14 @@ def test_changes_in_a_hot_sequence_are_found_across_its_stretches(spark, small_k
 
 def test_names_from_data_are_made_distinct():
     assert distinct_names(["a", "A", "a_", "", ".net"]) == ("a", "A_", "a__", "_", ".net")
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 'hot', string(id)) AS key", "id")
+    with session_settings(spark, AS_IF_LARGE):
+        totals = with_running_totals(rows, ["key"], [F.desc("id")], place=F.lit(1), total=F.col("id"))
+        found = totals.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in found if row.key == "hot"]
+    assert sorted(row[1:4] for row in hot) == [(n, 2000 - n, sum(range(n, 2000))) for n in range(2000)]
+    assert sorted(row[1:4] for row in found if row.key != "hot") == [(n, 1, n) for n in range(2000, 3000)]
+    assert len({row.task for row in hot}) > 1

@@ -1,13 +1,18 @@
 """Rows won back from split and glued lines. All damaged lines here are made up for the tests."""
 
+import re
+from bisect import bisect_right
 from datetime import date
+from itertools import accumulate, groupby
 
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.test_parsing import attributes_by_expat
 from threadmill.ingest import parsing, recovery
 from threadmill.plans import ingest
-from threadmill.sources.manifest import FORUM_TABLES
+from threadmill.sources.line_archive import read_document_archive
+from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES
 from threadmill.sources.tables import small_table
 
 DAY, MANIFEST = date(2024, 5, 1), [FORUM_TABLES["badges"]]
@@ -64,5 +69,30 @@ def test_recovered_rows_join_the_good_ones_and_a_rerun_doubles_none(spark, lines
     assert quarantined == [15, 16, 30, 50, 60, 70, 80, 90, 110, 120, 130, 140]
 
 
+def elements_in(text: str):
+    """The start and end of every row element that another XML parser accepts, outside of sections."""
+    for found in re.finditer(r"(?s)<!--.*?(?:-->|\Z)|<\?.*?(?:\?>|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|(<row[^<]*)", text):
+        for end in re.finditer("/>", found[1] or ""):
+            if attributes_by_expat(found[1][: end.end()]) is not None:
+                yield found.start(), found.start() + end.end()
+
+
+def test_the_sample_documents_against_joining_each_run_in_python(spark, small_forum):
+    lines = parsing.classify_sources(read_document_archive(spark, small_forum), FORUM_MANIFEST).drop("attributes")
+    in_order, candidates = lines.orderBy("source_name", "document", "line_id").collect(), []
+    for (source_name, _, kind), own in groupby(in_order, lambda row: (row.source_name, row.document, row.kind)):
+        ids, texts = zip(*((row.line_id, row.line.removesuffix("\r")) for row in own))
+        text, ends = "".join(texts), list(accumulate(map(len, texts)))
+        for start, end in elements_in(text if kind == parsing.MALFORMED else ""):
+            first, last = (ids[bisect_right(ends, place)] for place in (start, end - 1))
+            candidates.append((source_name, first, last, text[start:end]))
+    well_formed = small_table(spark, candidates, "source_name string, line_id long, last_line_id long, line string")
+    expected = parsing.classify_sources(well_formed, FORUM_MANIFEST).where(parsing.is_good()).select(well_formed.columns)
+
+    found = ingest.recover_split_rows(spark, small_forum).where("origin = 'loose_lines'")
+    assert len(candidates) > 100
+    assert_same_rows(found.select("source_name", "line_id", "last_line_id", "element"), expected.collect())
+
+
 def test_no_lines_give_no_rows(spark, empty_forum):
     assert ingest.recover_split_rows(spark, empty_forum).collect() == []

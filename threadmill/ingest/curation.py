@@ -56,21 +56,21 @@ def curate(spark: SparkSession, tables: Tables, root: str, run_date: date) -> li
     its parent is no question. Removed rows go to ``removed/<run_date>/`` with their ``reason``.
     Curating the result again changes nothing.
     """
-    surveyed = dict(zip(tables, run_concurrently(spark, lambda name: _Survey(name, tables[name]), tables)))
-    posts = surveyed["posts"]
+    sifted = dict(zip(tables, run_concurrently(spark, lambda name: _Sifted(name, tables[name]), tables)))
+    posts = sifted["posts"]
     posts.look_up("parent_id", posts.kept().where(is_question()), "has_no_question")
     posts.remove(is_answer() & (F.isnull("parent_id") | F.col("has_no_question")))
-    targets = {name: materialize(surveyed[name].kept().select("id")) for name in ("posts", "users")}
+    targets = {name: materialize(sifted[name].kept().select("id")) for name in ("posts", "users")}
 
     with Staging(spark, root, run_date) as staging:
-        staged = run_concurrently(spark, lambda name: _stage(staging, surveyed[name], targets), tables)
+        staged = run_concurrently(spark, lambda name: _stage(staging, sifted[name], targets), tables)
         for account, receipt in staged:
             removed = layout.removed_rows(root, run_date, account.table_name)
             staging.publish(receipt, tables[account.table_name].schema, removed)
     return [account for account, _ in staged]
 
 
-class _Survey:
+class _Sifted:
     """A table whose rows each have a ``reason`` to be removed, or a null there."""
 
     def __init__(self, name: str, rows: DataFrame) -> None:
@@ -127,7 +127,7 @@ def _unfold(rows: DataFrame, copies: Column, per_task: int = 100_000) -> DataFra
     return firsts.repartition(partitions, "id", "first").withColumn("copy", F.explode(numbers))
 
 
-def _stage(staging: Staging, table: _Survey, targets: Mapping[str, DataFrame]) -> tuple[Account, Receipt]:
+def _stage(staging: Staging, table: _Sifted, targets: Mapping[str, DataFrame]) -> tuple[Account, Receipt]:
     dangles = {key.column_name: F.col(f"{key.column_name}_dangles") for key in table.keys}
     for key in table.keys:
         table.look_up(key.column_name, targets[key.target], f"{key.column_name}_dangles")

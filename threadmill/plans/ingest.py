@@ -204,8 +204,11 @@ def recover_split_rows(spark: SparkSession, data_dir: str, *, store: str = "") -
 def curate_snapshot(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """Write a copy of a snapshot without repeats, orphans or dangling references, and account for every row."""
     root = store or new_folder(spark, "curated")
+    curated = layout.snapshot_folder(root, run_date)
+    if curated == data_dir.rstrip("/"):
+        raise FileExistsError(f"{curated} is the input; the curated copy needs a lake of its own")
     accounts = curation.curate(spark, read_tables(spark, data_dir, *FORUM_TABLES), root, run_date)
-    kept = dict(row_counts(read_tables(spark, layout.snapshot_folder(root, run_date))).collect())
+    kept = dict(row_counts(read_tables(spark, curated)).collect())
     return small_table(
         spark,
         [(*account[:-1], kept[account.table_name], account.cleared_references) for account in accounts],

@@ -10,7 +10,7 @@ from threadmill.ingest.parsing import good_rows
 from threadmill.plans import PREVIOUS_RUN_DATE, RUN_DATE
 from threadmill.profiling import audits, raw, roundtrip, tables
 from threadmill.sources.line_archive import of_sources
-from threadmill.sources.lines import open_lines
+from threadmill.sources.lines import open_lines, open_lines_by_source
 from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES
 from threadmill.sources.tables import read_tables, required_columns
 from threadmill.sources.workspace import new_folder
@@ -77,6 +77,6 @@ def roundtrip_audit(
     spark: SparkSession, data_dir: str, *, run_date: date = PREVIOUS_RUN_DATE, store: str = ""
 ) -> DataFrame:
     """Check that Parquet gives back the schema and the column summaries of the XML it was written from."""
-    lines = open_lines(spark, data_dir, run_date)
+    lines = open_lines_by_source(spark, data_dir, run_date)
     parsed = {spec.table_name: good_rows(of_sources(lines, [spec]), spec) for spec in FORUM_MANIFEST}
     return roundtrip.write_and_compare(spark, parsed, store or new_folder(spark, "lake"), run_date)

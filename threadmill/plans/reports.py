@@ -213,6 +213,8 @@ def badge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str = "") -> DataFrame:
     """File the tables as a dated snapshot, save its standard reports and return the points of their charts."""
     root, snapshot = store or new_folder(spark, "lake"), read_tables(spark, data_dir, "posts", "users", "tags")
-    # No report reads the bodies, which are most of the bytes.
-    write_snapshot(spark, snapshot | {"posts": snapshot["posts"].drop("body")}, root, run_date)
+    if not store:
+        # Only the reports will read this copy, and they do not need the bodies, which are most of the bytes.
+        snapshot["posts"] = snapshot["posts"].drop("body")
+    write_snapshot(spark, snapshot, root, run_date)
     return publishing.publish_reports(spark, root, run_date)

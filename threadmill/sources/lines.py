@@ -10,6 +10,8 @@ from threadmill.operators.frames import union_all
 from threadmill.sources import filesystem, raw_files
 from threadmill.sources.documents import read_documents
 from threadmill.sources.line_archive import archive_path, read_archive
+from threadmill.sources.tables import write_table
+from threadmill.sources.workspace import new_folder
 
 
 def open_lines(spark: SparkSession, folder: str, *run_dates: date, free_layout: bool = False) -> DataFrame:
@@ -27,5 +29,13 @@ def open_lines(spark: SparkSession, folder: str, *run_dates: date, free_layout:
     return union_all(read(spark, folder, run_date) for run_date in found)
 
 
+def open_lines_by_source(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """Like :func:`open_lines`, for jobs that read source after source. An archive is laid out by source first."""
+    lines = open_lines(spark, folder, run_date)
+    if filesystem.exists(spark, archive_path(folder)):
+        return write_table(lines, new_folder(spark, "lines"), partition_by=["source_name"])
+    return lines
+
+
 def _read_row_elements(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     return raw_files.dated(read_documents(spark, raw_files.require_sources(spark, root, run_date)).rows, run_date)
