@@ -70,6 +70,14 @@ def test_tenure_cuts_both_times_down_to_whole_seconds(spark):
     assert users.longest_tenure(accounts).first().time_on_forum_in_seconds == 1
 
 
+def test_the_answers_of_a_busy_question_are_sorted_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(questions, "_RUN_BITS", 3)
+    answers = [answer(post_id, 1000, score=post_id % 3) for post_id in range(-100, 200)]
+    posts = samples.table(spark, "posts", [question(1000), *answers])
+    (thread,) = questions.threads(posts, samples.table(spark, "comments", [])).collect()
+    assert thread.answer_ids == sorted(range(-100, 200), key=lambda post_id: (-(post_id % 3), post_id))
+
+
 def test_a_question_leaves_the_backlog_once(spark):
     january, february, april = (datetime(2020, month, 1) for month in (1, 2, 4))
     posts = [

@@ -103,6 +103,8 @@ def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     deliver(sessions, comments(0))
     deliver(sessions, comments(120.01))
     assert_same_rows(sessions.read(), [(7, at(-5), at(60), 4), (7, at(90.01), at(120.01), 2)])
+    deliver(sessions, comments(500_000, 75))
+    assert_same_rows(sessions.read(), [(7, at(-5), at(120.01), 7), (7, at(500_000), at(500_000), 1)])
 
 
 def test_an_answer_may_arrive_long_before_its_question(spark, tmp_path):
