@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
@@ -49,3 +52,9 @@ def assert_agrees_with_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, rows_in_order(expected))
+
+
+def assert_loads_without_the_package(*code) -> None:
+    """A process that cannot import this library, like an executor's, can still load the code."""
+    loader = "import pickle, sys; sys.modules['threadmill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(code), check=True)

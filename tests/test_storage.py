@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_loads_without_the_package, assert_same_rows
 from threadmill.history import exports
+from threadmill.models import kmeans
 from threadmill.session import session_settings
-from threadmill.sources import workspace
+from threadmill.sources import documents, workspace
 from threadmill.sources.manifest import FORUM_TABLES
 from threadmill.sources.stored_tables import UpsertTable
 from threadmill.sources.tables import read_table, small_table
@@ -43,6 +44,10 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark) in file for file in stored.inputFiles())
 
 
+def test_code_that_runs_in_tasks_travels_with_them():
+    assert_loads_without_the_package(documents._scan_block, documents._chain_blocks, kmeans._Points)
+
+
 def test_session_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "1", "made.up": "x"}):

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.operators.frames import union_labelled
 from threadmill.sources import markup
+from threadmill.sources.markup import STATES, Scan, has_forbidden_character
 from threadmill.sources.raw_files import LINE_ID_TYPE, read_lines
 from threadmill.sources.workspace import materialize
 
@@ -91,7 +92,7 @@ def _whole_text(pieces: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _scan_block(pieces: Iterable[dict]) -> Iterator[dict]:
-    scans = [markup.Scan(state) for state in markup.STATES]
+    scans = [Scan(state) for state in STATES]
     opens_document = False
     for place, piece in enumerate(pieces):
         text = piece["line"].decode(errors="surrogateescape")
@@ -102,7 +103,7 @@ def _scan_block(pieces: Iterable[dict]) -> Iterator[dict]:
             continue
         rows = [None if scan.is_flawed else scan.read(text, opens_document) for scan in scans]
         opens_document = False
-        if markup.has_forbidden_character(text):
+        if has_forbidden_character(text):
             for scan in scans:
                 scan.is_flawed = True
         elif any(rows):
@@ -113,12 +114,12 @@ def _scan_block(pieces: Iterable[dict]) -> Iterator[dict]:
 
 def _chain_blocks(blocks: list[dict]) -> list[dict]:
     """Which assumption held for each block of a document. There is one block per file split, however many rows."""
-    whole, verdicts = markup.Scan(), []
+    whole, verdicts = Scan(), []
     for block in sorted(blocks, key=lambda block: block["block_start"]):
-        assumption = markup.STATES.index(whole.state)
+        assumption = STATES.index(whole.state)
         opens_root = not whole.outline
         verdicts.append({"block_start": block["block_start"], "assumption": assumption, "opens_root": opens_root})
-        scan = markup.Scan(**block["scans"][assumption])
+        scan = Scan(**block["scans"][assumption])
         whole.extend(scan.outline)
         whole.state, whole.is_flawed = scan.state, whole.is_flawed or scan.is_flawed
     return [verdict | {"well_formed": whole.is_whole_document()} for verdict in verdicts]

@@ -11,22 +11,22 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from threadmill.functions import xml
+from threadmill.functions.xml import ATTRIBUTES, FORBIDDEN_CHARACTERS, NAME, NAME_AND_VALUE, REFERENCE, SECTIONS, SPACE
 
 # Entries of an outline besides "name" and "/name": exactly one whole element, and any other content.
 ELEMENT, CONTENT = "<>", "..."
 
 # Where a piece can begin: in plain text, or within something that ends at this mark. The last is an inline DTD.
 IN_TEXT = ""
-STATES = (IN_TEXT, *xml.SECTIONS.values(), "]>")
-
-_START_TAG = re.compile(rf"({xml.NAME})({xml.ATTRIBUTES})(/?)>")
-_END_TAG = re.compile(rf"(/{xml.NAME}){xml.SPACE}*+>")
-_NAME_AND_VALUE = re.compile(xml.NAME_AND_VALUE)
-_INSTRUCTION = re.compile(rf"\?({xml.NAME})(?:{xml.SPACE}|\?>)")
-_DOCTYPE = re.compile(rf"!DOCTYPE{xml.SPACE}[^\[>]*+([\[>])")
-_TEXT = re.compile(rf"(?:[^&\]]++|{xml.REFERENCE}|\](?!\]>))*+")
-_FORBIDDEN = re.compile(rf"[{xml.FORBIDDEN_CHARACTERS}\uD800-\uDFFF]")
+STATES = (IN_TEXT, *SECTIONS.values(), "]>")
+
+_START_TAG = re.compile(rf"({NAME})({ATTRIBUTES})(/?)>")
+_END_TAG = re.compile(rf"(/{NAME}){SPACE}*+>")
+_NAME_AND_VALUE = re.compile(NAME_AND_VALUE)
+_INSTRUCTION = re.compile(rf"\?({NAME})(?:{SPACE}|\?>)")
+_DOCTYPE = re.compile(rf"!DOCTYPE{SPACE}[^\[>]*+([\[>])")
+_TEXT = re.compile(rf"(?:[^&\]]++|{REFERENCE}|\](?!\]>))*+")
+_FORBIDDEN = re.compile(rf"[{FORBIDDEN_CHARACTERS}\uD800-\uDFFF]")
 _NUMERIC_REFERENCE = re.compile(r"&#(x?)0*([0-9a-fA-F]+);")
 
 
@@ -91,8 +91,8 @@ class Scan:
             self.is_flawed |= not target or (target[1].lower() == "xml" and not opens_document)
         elif piece.startswith("![CDATA["):
             self.extend([CONTENT])
-        if opening := next((mark for mark in xml.SECTIONS if piece.startswith(mark[1:])), None):
-            self.state = xml.SECTIONS[opening]
+        if opening := next((mark for mark in SECTIONS if piece.startswith(mark[1:])), None):
+            self.state = SECTIONS[opening]
             self._skip(piece[len(opening) - 1 :])
         elif (doctype := _DOCTYPE.match(piece)) and not self.outline:
             self.state = STATES[-1] if doctype[1] == "[" else IN_TEXT
