@@ -3,10 +3,11 @@
 import pytest
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_loads_without_the_package, assert_same_rows
 from tests.llm.corpora import prose, write_corpus
-from threadmill.llm import pieces, queries
+from threadmill.llm import attention, pieces, quality_classifier, queries, unigram
 from threadmill.llm.steps import store
+from threadmill.sources.workspace import shared_folder
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, codec):
@@ -28,6 +29,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, c
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == queries.read(spark, folder).dtypes
         docs = store(stage(spark, docs, folder))
+        assert all(shared_folder(spark) in file for file in docs.inputFiles())
         kept.append(sorted(row.doc_id or 0 for row in docs.select("doc_id").collect()))
     assert kept == [[0, 2, 3, 3, 4, 5, 6], [0, 2, 3, 5, 6], [0, 2, 3, 6], [0, 2, 3, 6], [0, 2, 3, 6]]
 
@@ -36,6 +38,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, c
     assert_same_rows(decoded, [(doc_id, text, len(text), True) for doc_id, text in texts.items()])
 
 
+def test_code_that_runs_in_tasks_travels_with_them(codec):
+    kernels = attention.AttentionModel, quality_classifier.hashed_features, unigram.look_up
+    assert_loads_without_the_package(codec, *kernels)
+
+
 @pytest.mark.parametrize(
     "query",
     [
