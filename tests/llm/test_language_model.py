@@ -9,13 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, lower, with_clashing_columns, words
 from threadmill.llm import queries
 from threadmill.llm.attention import Architecture, AttentionModel, Windows
 from threadmill.llm.buffers import offsets_of
-from threadmill.llm.language_model import SubwordCorpus, Training
-from threadmill.llm.unigram import unigram_scores
+from threadmill.llm.language_model import Corpus, Training
 
 SHAPE = Architecture(width=4, classes=3, overlap=2, stride=3)
 
@@ -29,10 +27,10 @@ def random_model():
 def next_token_chances(model, context):
     layers = model._layers(model.weights)
     inputs = layers.embedding[context]
-    attention = np.exp(inputs @ (inputs[-1] @ layers.query) + layers.distance_bias[: len(context)][::-1])
+    attention = np.exp2(inputs @ (inputs[-1] @ layers.query) + layers.distance_bias[: len(context)][::-1])
     summary = attention @ inputs / attention.sum()
-    odds = np.exp(inputs[-1] @ layers.output_of_token + summary @ layers.output_of_context + layers.class_bias)
-    return (odds / odds.sum())[model.token_class] * np.exp(model.log_share_of_class)
+    odds = np.exp2(np.concatenate([inputs[-1], summary, [1]]) @ layers.output)
+    return (odds / odds.sum())[model.token_class] * np.exp2(model.log_share_of_class)
 
 
 def is_held_out(doc_id):
@@ -62,12 +60,20 @@ def test_every_token_is_scored_once_from_earlier_tokens_of_its_own_text(random_m
             target = place + SHAPE.overlap + 1
             chances = next_token_chances(random_model, tape[place - place % SHAPE.stride : target])
             assert chances.sum() == pytest.approx(1)
-            total += math.log(chances[tape[target]])
+            total += math.log2(chances[tape[target]])
         expected.append(total)
     ids, offsets = np.concatenate(sequences), offsets_of([len(sequence) for sequence in sequences])
     assert random_model.log_probabilities(ids, offsets) == pytest.approx(expected)
 
 
+def test_scores_too_large_for_32_bits_still_give_the_right_chances(random_model):
+    ids, offsets = np.array([0, 2, 2, 4, 1]), np.array([0, 5])
+    random_model._layers(random_model.weights).query[:] *= 40
+    shifted = replace(random_model, weights=random_model.weights.astype(np.float32))
+    shifted._layers(shifted.weights).output[-1] += 500
+    assert shifted.log_probabilities(ids, offsets) == pytest.approx(random_model.log_probabilities(ids, offsets), 1e-3)
+
+
 def test_gradients_match_finite_differences(random_model):
     ids, offsets = np.array([0, 2, 2, 4, 1, 0, 0, 4, 2]), np.array([0, 7, 9])
     rows, gradient = random_model.gradient(*Windows(ids, offsets, 5, SHAPE).batch(slice(None)))
@@ -89,31 +95,32 @@ def test_the_query_has_the_exact_baseline_and_a_score_for_every_row(spark, odd_c
     assert len({round(row.score, 4) for row in rows if row.n_tokens == 1}) == 1
 
 
-def test_the_baseline_is_the_same_when_few_words_are_common(spark, odd_corpus, nothing_is_broadcast):
+def test_the_baseline_is_the_same_when_few_words_are_common(spark, odd_corpus, codec, nothing_is_broadcast):
     docs = with_clashing_columns(queries.read(spark, odd_corpus.folder))
-    scores = unigram_scores(docs, ~queries.is_held_out(F.col("doc_id")), common_words=300)
-    rows = scores.select("row_key.doc_id", *scores.columns[1:]).collect()
+    corpus = Corpus(docs, codec, ~queries.is_held_out(F.col("doc_id")), common_words=300)
+    scores = corpus.score(AttentionModel.from_counts(np.zeros(codec.size + 1), Architecture()))
+    rows = scores.drop("is_learnt", "n_subwords", "score").collect()
     assert_same_scores(list(map(tuple, rows)), list(plain_unigram(odd_corpus.documents)))
 
 
 def test_training_helps_on_held_out_texts_whatever_the_layout(spark, small_forum, codec):
     docs, held_out = queries.read(spark, small_forum), queries.is_held_out(F.col("doc_id"))
     training = Training(replica_tokens=200_000)
-    corpus = SubwordCorpus(docs, codec, ~held_out)
+    corpus = Corpus(docs, codec, ~held_out)
     model, untrained = corpus.train(training), corpus.train(replace(training, learning_rate=0, phases=1))
 
     def mean_score(of, own):
-        scores = of.score(own).select("row_key.doc_id", "*").where(held_out)
+        scores = of.score(own).where(held_out)
         return scores.agg(F.sum("score") / F.sum("n_subwords")).first()[0]
 
     assert mean_score(corpus, model) > mean_score(corpus, untrained) + 0.15
-    again = SubwordCorpus(with_clashing_columns(docs).repartition(5), codec, ~held_out).train(training)
+    again = Corpus(with_clashing_columns(docs).repartition(5), codec, ~held_out).train(training)
     assert np.allclose(again.weights, model.weights, atol=1e-3)
 
 
 def test_without_training_rows_every_token_is_equally_likely(spark, codec):
     docs = documents(spark, [(1, "The"), (2, None)])
-    corpus, each = SubwordCorpus(docs, codec, F.lit(False)), -math.log10(codec.size + 1)
-    scores = corpus.score(corpus.train()).orderBy("row_key").collect()
+    corpus, each = Corpus(docs, codec, F.lit(False)), -math.log10(codec.size + 1)
+    scores = corpus.score(corpus.train()).orderBy("doc_id").collect()
     assert [row.score for row in scores] == pytest.approx([2 * each, each], abs=1e-5)
-    assert_same_rows(unigram_scores(docs, F.lit(False)).drop("row_key"), [(2, 0, 0, 0.0), (1, 0, 0, 0.0)])
+    assert [row[-4:] for row in scores] == [(2, 0, 0, 0.0), (1, 0, 0, 0.0)]

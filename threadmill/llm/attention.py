@@ -6,13 +6,14 @@ the embeddings serve as both keys and values. Positions enter as a learnt bias p
 
 The output is factored (Goodman, 2001): the network predicts the class of the next token, and the
 token's share of its class comes from counts. That is a proper distribution over the whole vocabulary
-at the cost of a softmax over the classes.
+at the cost of a softmax over the classes. Scores are in bits, since powers of two are the cheapest.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from math import prod
+from itertools import accumulate, pairwise
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ from threadmill.llm.buffers import offsets_of, owners_of, ranges
 
 _WINDOWS_PER_BATCH = 256
 
-# Attention scores and logits are clipped to this, so that their exponentials are finite in 32 bits.
-_LARGEST_EXPONENT = 30.0
+_SAFE_SUM = 2.0**70
+_LEAST_CHANCE = 2.0**-120
 
 
 @dataclass(frozen=True)
@@ -44,19 +45,21 @@ class Architecture:
 class _Layers(NamedTuple):
     embedding: np.ndarray
     query: np.ndarray
-    output_of_token: np.ndarray
-    output_of_context: np.ndarray
-    class_bias: np.ndarray
+    output: np.ndarray  # rows for the current token, rows for its context, and the bias
     distance_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
+    """Arrays with one matrix per window. The odds of the classes are left undivided by their sums."""
+
     inputs: np.ndarray
-    current: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
+    features: np.ndarray
     odds: np.ndarray
+    odds_sums: np.ndarray
 
 
 class Windows:
@@ -85,7 +88,7 @@ class Windows:
         """The input tokens of some windows, their targets, and which of those are not padding."""
         tokens = self._views[self._starts[which]].astype(np.intp)
         is_real = np.arange(self._shape.stride) < self._targets_left[which, None]
-        return tokens[:, :-1], tokens[:, self._shape.overlap + 1 :].ravel(), is_real.ravel()
+        return tokens[:, :-1], tokens[:, self._shape.overlap + 1 :], is_real
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,11 @@ class AttentionModel:
         shape = replace(shape, classes=len(class_mass))
         size = sum(map(prod, _layer_shapes(shape, len(counts))))
         weights = np.zeros((-(-size // shape.width), shape.width), np.float32)
-        model = cls(shape, token_class, np.log(smoothed / class_mass[token_class]), weights)
+        model = cls(shape, token_class, np.log2(smoothed / class_mass[token_class]), weights)
         layers = model._layers(weights)
         layers.embedding[:] = np.random.default_rng(seed).normal(0, shape.width**-0.5, layers.embedding.shape)
-        layers.class_bias[:] = np.log(class_mass / class_mass.mean())
-        layers.distance_bias[:] = -np.log1p(np.arange(shape.window))
+        layers.output[-1] = np.log2(class_mass / class_mass.mean())
+        layers.distance_bias[:] = -np.log2(1 + np.arange(shape.window))
         return model
 
     @property
@@ -119,16 +122,16 @@ class AttentionModel:
         return len(self.token_class) - 1
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each sequence's probability, its end included."""
+        """The binary logarithm of each sequence's probability, its end included."""
         windows, layers = Windows(ids, offsets, self.boundary, self.shape), self._layers(self.weights)
         mask, sums = self._mask(layers), np.empty(len(windows))
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             which = slice(start, start + _WINDOWS_PER_BATCH)
             tokens, targets, is_real = windows.batch(which)
-            odds = self._forward(layers, mask, tokens).odds
-            of_class = odds[np.arange(len(targets)), self.token_class.take(targets)] / _row_sums(odds)
-            logs = np.log(of_class) + self.log_share_of_class.take(targets)
-            sums[which] = (logs * is_real).reshape(len(tokens), -1).sum(axis=1)
+            seen = self._forward(layers, mask, tokens)
+            of_class = np.maximum(seen.odds.take(self._target_cells(targets)) / seen.odds_sums[..., 0], _LEAST_CHANCE)
+            logs = np.log2(of_class) + self.log_share_of_class.take(targets)
+            sums[which] = (logs * is_real).sum(axis=1)
         return np.bincount(windows.sequence, sums)
 
     def trained(self, ids: np.ndarray, offsets: np.ndarray, learning_rate: float) -> AttentionModel:
@@ -139,56 +142,59 @@ class AttentionModel:
         squares = np.ones(len(self.weights), np.float32)
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             rows, gradient = model.gradient(*windows.batch(order[start : start + _WINDOWS_PER_BATCH]))
-            squares[rows] += _row_sums(gradient * gradient) / self.shape.width
+            squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.shape.width
             model.weights[rows] -= gradient * (learning_rate / np.sqrt(squares[rows]))[:, None]
         return model
 
     def gradient(self, tokens: np.ndarray, targets: np.ndarray, is_real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that a batch depends on, and the gradient of its negative log probability there."""
-        shape, layers = self.shape, self._layers(self.weights)
-        seen = self._forward(layers, self._mask(layers), tokens)
-        is_used = np.bincount(tokens.ravel(), minlength=len(self.weights)) > 0
-        is_used[len(layers.embedding) :] = True
-        rows = np.flatnonzero(is_used)
-        gradient = np.zeros((len(rows), shape.width), self.weights.dtype)
-        slopes = self._layers(gradient, absent_tokens=len(self.weights) - len(rows))
-
-        d_logits = seen.odds
-        d_logits *= (is_real / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(targets)), self.token_class.take(targets)] -= is_real
-        slopes.class_bias[:] = _row_sums(d_logits.T)
-        slopes.output_of_token[:] = seen.current.T @ d_logits
-        slopes.output_of_context[:] = seen.context.T @ d_logits
-
-        d_context = (d_logits @ layers.output_of_context.T).reshape(seen.queries.shape)
-        d_scores = d_context @ seen.inputs.swapaxes(1, 2)
-        d_scores -= _row_sums(d_context * seen.context.reshape(d_context.shape))[..., None]
+        layers = self._layers(self.weights)
+        is_used = np.zeros(len(self.weights), bool)
+        is_used[tokens] = is_used[len(layers.embedding) :] = True
+        rows, row_of = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+        row_of[rows] = np.arange(len(rows))
+        gradient = np.zeros((len(rows), self.shape.width), self.weights.dtype)
+        slopes = self._layers(gradient, absent_tokens=len(is_used) - len(rows))
+        d_inputs = self._backward(layers, self._forward(layers, self._mask(layers), tokens), targets, is_real, slopes)
+        _add_rows(gradient, row_of.take(tokens), d_inputs)
+        return rows, gradient
+
+    def _forward(self, layers: _Layers, mask: np.ndarray, tokens: np.ndarray) -> _Activations:
+        width, inputs = self.shape.width, layers.embedding.take(tokens, axis=0)
+        keys, current = _transposed(inputs), inputs[:, self.shape.overlap :]
+        queries = current @ layers.query
+        attention, sums = _powers(queries, keys, mask)
+        attention *= 1 / sums
+        features = np.empty((*queries.shape[:2], 2 * width + 1), inputs.dtype)
+        features[..., :width], features[..., -1] = current, 1
+        context = np.matmul(attention, inputs, out=features[..., width:-1])
+        return _Activations(inputs, keys, queries, attention, context, features, *_powers(features, layers.output))
+
+    def _backward(
+        self, layers: _Layers, seen: _Activations, targets: np.ndarray, is_real: np.ndarray, slopes: _Layers
+    ) -> np.ndarray:
+        """Fill in the slopes of all layers but the embedding, and return those of the inputs."""
+        width, overlap = self.shape.width, self.shape.overlap
+        d_logits = np.multiply(seen.odds, is_real[..., None] / seen.odds_sums, out=seen.odds)
+        d_logits.ravel()[self._target_cells(targets)] -= is_real
+        slopes.output[:] = _sum_of_windows(seen.features.swapaxes(1, 2) @ d_logits)
+
+        d_context = d_logits @ _transposed(layers.output[width:-1])
+        per_bit = d_context * log(2)
+        d_scores = per_bit @ seen.keys
+        d_scores -= np.einsum("wsd,wsd->ws", per_bit, seen.context)[..., None]
         d_scores *= seen.attention
-        per_cell = _row_sums(d_scores.reshape(len(tokens), -1).T)
-        slopes.distance_bias[:] = np.bincount(self._distances().clip(0).ravel(), per_cell)
+        slopes.distance_bias[:] = np.bincount(self._distances().clip(0).ravel(), _sum_of_windows(d_scores).ravel())
 
-        d_queries = (d_scores @ seen.inputs).reshape(seen.current.shape)
-        slopes.query[:] = seen.current.T @ d_queries
+        d_queries = d_scores @ seen.inputs
+        slopes.query[:] = _sum_of_windows(seen.keys[..., overlap:] @ d_queries)
         d_inputs = seen.attention.swapaxes(1, 2) @ d_context
         d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
-        d_current = d_logits @ layers.output_of_token.T + d_queries @ layers.query.T
-        d_inputs[:, shape.overlap :] += d_current.reshape(d_context.shape)
-        cells = (np.cumsum(is_used) - 1).take(tokens)[..., None] * shape.width + np.arange(shape.width)
-        np.add.at(gradient.ravel(), cells.ravel(), d_inputs.ravel())
-        return rows, gradient
+        d_inputs[:, overlap:] += d_logits @ _transposed(layers.output[:width]) + d_queries @ _transposed(layers.query)
+        return d_inputs
 
-    def _forward(self, layers: _Layers, mask: np.ndarray, tokens: np.ndarray) -> _Activations:
-        inputs = layers.embedding.take(tokens, axis=0)
-        current = inputs[:, self.shape.overlap :].reshape(-1, self.shape.width)
-        queries = (current @ layers.query).reshape(len(tokens), -1, self.shape.width)
-        attention = _exponentiate(queries @ inputs.swapaxes(1, 2))
-        attention *= mask
-        attention *= (1 / _row_sums(attention))[..., None]
-        context = (attention @ inputs).reshape(current.shape)
-        logits = current @ layers.output_of_token
-        logits += context @ layers.output_of_context
-        logits += layers.class_bias
-        return _Activations(inputs, current, queries, attention, context, _exponentiate(logits))
+    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self.token_class.take(targets)
 
     def _distances(self) -> np.ndarray:
         """How far each input lies before each scored position; negative for those after it."""
@@ -197,18 +203,17 @@ class AttentionModel:
     def _mask(self, layers: _Layers) -> np.ndarray:
         """The factor on each attention weight: its distance's bias, and zero for the future."""
         distances = self._distances()
-        return _exponentiate(layers.distance_bias[distances.clip(0)]) * (distances >= 0)
+        return np.exp2(layers.distance_bias[distances.clip(0)]) * (distances >= 0)
 
     def _layers(self, matrix: np.ndarray, absent_tokens: int = 0) -> _Layers:
         """Views of the parts of a matrix that is laid out like ``weights``, less the rows of some tokens."""
         shapes = _layer_shapes(self.shape, len(self.token_class) - absent_tokens)
-        parts = np.split(matrix.ravel(), np.cumsum([prod(shape) for shape in shapes]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        flat, bounds = matrix.ravel(), pairwise(accumulate(map(prod, shapes), initial=0))
+        return _Layers(*(flat[start:end].reshape(shape) for (start, end), shape in zip(bounds, shapes)))
 
 
 def _layer_shapes(shape: Architecture, tokens: int) -> list[tuple[int, ...]]:
-    output = shape.width, shape.classes
-    return [(tokens, shape.width), (shape.width, shape.width), output, output, (shape.classes,), (shape.window,)]
+    return [(tokens, shape.width), (shape.width, shape.width), (2 * shape.width + 1, shape.classes), (shape.window,)]
 
 
 def _classes_of_equal_mass(mass: np.ndarray, classes: int) -> np.ndarray:
@@ -223,11 +228,37 @@ def _classes_of_equal_mass(mass: np.ndarray, classes: int) -> np.ndarray:
     return token_class
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    """The exponentials of clipped values, in place."""
-    return np.exp(np.clip(values, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, because small products are several times slower if their right side is only a transposed view."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a matrix product is several times faster than ``sum``."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+    """Sums along the last axis, which is kept. For short rows a product is several times faster than ``sum``."""
+    sums = values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    return sums.reshape(*values.shape[:-1], 1)
+
+
+def _sum_of_windows(matrices: np.ndarray) -> np.ndarray:
+    return (np.ones(len(matrices), matrices.dtype) @ matrices.reshape(len(matrices), -1)).reshape(matrices.shape[1:])
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """``matrix[rows] += amounts`` where rows may repeat. NumPy is quick at that only in one dimension."""
+    cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
+    np.add.at(matrix.ravel(), cells.ravel(), amounts.ravel())
+
+
+def _powers(left: np.ndarray, right: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators of the softmax of ``left @ right``, and their sums. Maxima are taken off only if need be."""
+    with np.errstate(all="ignore"):
+        powers = left @ right
+        np.exp2(powers, out=powers)
+        if mask is not None:
+            powers *= mask
+        sums = _row_sums(powers)
+        if not 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
+            scores = left @ right + (0 if mask is None else np.log2(mask))
+            powers = np.exp2(scores - scores.max(axis=-1, keepdims=True))
+            sums = _row_sums(powers)
+    return powers, sums

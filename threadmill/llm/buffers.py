@@ -12,6 +12,9 @@ import pyarrow as pa
 # Kernels need working arrays of some tens of bytes per input byte, so they take this much text at a time.
 CHUNK_BYTES = 4 << 20
 
+# Work that is done once per distinct word needs less memory, and gets cheaper the more text it covers.
+WORD_CHUNK_BYTES = 5 * CHUNK_BYTES
+
 # 2**64 divided by the golden ratio: an odd multiplier that carries every input bit into the top bits.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,10 +130,16 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Find the words of texts, and number them so that further work is done once per distinct word."""
+    lists = [_word_lists(texts[rows]) for rows in list(chunks(flat_bytes(texts)[1], CHUNK_BYTES // 8)) or [slice(0)]]
+    words = pa.chunked_array([part.values for part in lists]).dictionary_encode().combine_chunks()
+    counts = np.concatenate([part.value_lengths() for part in lists])
+    return Words(words.dictionary, words.indices.to_numpy(), offsets_of(counts))
+
+
+def _word_lists(texts: pa.Array) -> pa.ListArray:
     data, offsets = flat_bytes(texts)
     starts, ends = word_bounds(data, offsets)
-    words = string_array(data[_in_word(data)], offsets_of(ends - starts)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
+    return list_array(string_array(data[_in_word(data)], offsets_of(ends - starts)), np.searchsorted(starts, offsets))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

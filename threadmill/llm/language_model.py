@@ -20,13 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.attention import Architecture, AttentionModel
-from threadmill.llm.buffers import by_chunks, flat_bytes, split_words, string_array
-from threadmill.llm.columns import row_key, valid_text
+from threadmill.llm.buffers import (
+    WORD_CHUNK_BYTES,
+    Words,
+    by_chunks,
+    flat_bytes,
+    split_words,
+    string_array,
+    text_chunks,
+)
+from threadmill.llm.columns import ROW_KEY, row_key, valid_text
 from threadmill.llm.steps import store
+from threadmill.llm.unigram import LOOKED_UP, WordCounts, look_up
 from threadmill.llm.viterbi import PieceCodec
 
-# Only the distinct words of a chunk reach the search for pieces, so a chunk can be large.
-_CHUNK_BYTES = 8 << 20
+# So many bytes of distinct words are cut into pieces at a time, and so many bytes of ids into windows.
+_KERNEL_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -39,55 +48,62 @@ class Training:
     learning_rate: float = 0.2
 
 
-class SubwordCorpus:
+class Corpus:
     """Documents as stored sequences of subword ids: those of their words, with A to Z lower-cased.
 
-    Rows for which ``learn_from`` is false or null are scored but not learnt from.
+    Rows for which ``learn_from`` is false or null are scored but not learnt from. ``common_words``
+    bounds the part of the unigram baseline that goes to every task, and changes no result.
     """
 
-    def __init__(self, docs: DataFrame, codec: PieceCodec, learn_from: Column) -> None:
-        self._vocabulary_size = codec.size
-        self._id_type = id_type = np.min_scalar_type(codec.size)
+    def __init__(self, docs: DataFrame, codec: PieceCodec, learn_from: Column, common_words: int = 1 << 21) -> None:
+        texts = docs.select(row_key(), learn_from.alias("is_learnt"), valid_text().alias("text"))
+        self._baseline = WordCounts(texts.where("is_learnt"), common_words)
+        self._vocabulary_size, self._id_type = codec.size, np.min_scalar_type(codec.size)
+        common, id_type = self._baseline.common, self._id_type
 
-        @F.arrow_udf("binary")
-        def subwords(texts: pa.Array) -> pa.Array:
-            return by_chunks(lambda chunk: _pack_ids(chunk, codec, id_type), texts, limit=_CHUNK_BYTES)
+        def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
+                words = split_words(pc.ascii_lower(chunk["text"]))
+                with_ids = chunk.drop_columns("text").append_column("ids", _pack_ids(words, codec, id_type))
+                yield with_ids.append_column("words", look_up(words, common))
 
-        ids = subwords(valid_text())
-        self._rows = store(docs.select(row_key(), learn_from.alias("is_learnt"), ids.alias("ids")))
+        rows = texts.mapInArrow(tokenise, f"{ROW_KEY}, is_learnt boolean, ids binary, words {LOOKED_UP}")
+        self._rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
 
     def train(self, training: Training = Training()) -> AttentionModel:
         """Learn a model from every token of the training rows. Without any, it is uniform over the vocabulary.
 
-        Rows that repeat both id and text all enter the counts, but the network learns from them once.
+        Copies of a text all enter the counts, but the network learns from it once, so no flood can swamp it.
         """
-        sequences = self._rows.where("is_learnt").select("row_key", "ids")
+        sequences = self._rows.where("is_learnt").select("row_key.text_hash", "ids")
         counts = self._count_tokens(sequences)
         model = AttentionModel.from_counts(counts, training.architecture)
         replicas = ceil(counts.sum() / training.replica_tokens)
         ends = {ceil(replicas ** (number / (training.phases - 1))) for number in range(training.phases - 1)}
-        replica = F.pmod(F.xxhash64("row_key"), F.lit(max(1, replicas))).alias("replica")
+        replica = F.pmod("text_hash", F.lit(max(1, replicas))).alias("replica")
         for number, (first, end) in enumerate(pairwise(sorted({0, *ends, replicas}))):
-            own = sequences.select(replica, "row_key.*", "ids").where(F.col("replica").between(first, end - 1))
+            own = sequences.select(replica, "*").where(F.col("replica").between(first, end - 1))
             model = self._train_phase(model, own.distinct(), training.learning_rate / (1 + number))
         return model
 
     def score(self, model: AttentionModel) -> DataFrame:
-        """``(row_key, n_subwords, score)`` for every row: the log10 probability of its ids and of the end after them.
+        """``(doc_id, is_learnt, n_subwords, score, n_tokens, n_known, train_tokens, base_score)`` for every row.
 
-        A null or empty text has only that end.
+        ``score`` is the log10 probability of the ids and of the end after them, and the last four
+        columns are the unigram baseline's. A null or empty text has only its end.
         """
         id_type = self._id_type
 
         def log10_probabilities(packed: pa.Array) -> pa.Array:
-            return pa.array(model.log_probabilities(*_unpack_ids(packed, id_type)) / np.log(10))
+            return pa.array(model.log_probabilities(*_unpack_ids(packed, id_type)) * np.log10(2))
 
         @F.arrow_udf("double")
         def score(ids: pa.Array) -> pa.Array:
-            return by_chunks(log10_probabilities, ids)
+            return by_chunks(log10_probabilities, ids, limit=_KERNEL_BYTES)
 
-        n_subwords = (F.octet_length("ids") / id_type.itemsize).cast("long")
-        return self._rows.select("row_key", n_subwords.alias("n_subwords"), score("ids").alias("score"))
+        results = {"n_subwords": (F.octet_length("ids") / id_type.itemsize).cast("long"), "score": score("ids")}
+        scored = self._rows.withColumns(results).select("row_key.doc_id", "is_learnt", *results, "row", "words")
+        return self._baseline.with_scores(scored)
 
     def _count_tokens(self, sequences: DataFrame) -> np.ndarray:
         """The count of every id, and last that of the ends."""
@@ -108,7 +124,7 @@ class SubwordCorpus:
         id_type, names = self._id_type, [f"change_{column}" for column in range(model.shape.width)]
 
         def learn(replica: pa.Table) -> pa.Table:
-            in_order = replica.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["ids"].combine_chunks()
+            in_order = replica.sort_by("text_hash")["ids"].combine_chunks()
             change = model.trained(*_unpack_ids(in_order, id_type), learning_rate).weights - model.weights
             rows = np.flatnonzero(change.any(axis=1))
             return pa.table([rows, *change[rows].T], ["row", *names])
@@ -120,11 +136,11 @@ class SubwordCorpus:
         return replace(model, weights=weights)
 
 
-def _pack_ids(texts: pa.Array, codec: PieceCodec, id_type: np.dtype) -> pa.Array:
-    words = split_words(pc.ascii_lower(texts))
-    ids = codec.encode(words.distinct).take(words.codes)
+def _pack_ids(words: Words, codec: PieceCodec, id_type: np.dtype) -> pa.Array:
+    of_distinct = by_chunks(codec.encode, words.distinct, limit=_KERNEL_BYTES)
+    ids = of_distinct.cast(pa.list_(pa.from_numpy_dtype(id_type))).take(words.codes)
     offsets = ids.offsets.to_numpy()[words.offsets].astype(np.int64)
-    return string_array(ids.flatten().to_numpy().astype(id_type), offsets * id_type.itemsize, pa.binary())
+    return string_array(ids.values.to_numpy(), offsets * id_type.itemsize, pa.binary())
 
 
 def _unpack_ids(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from threadmill.llm import pieces, pii, quality_rules
 from threadmill.llm.columns import text_or_empty
 from threadmill.llm.decontamination import contamination
-from threadmill.llm.language_model import SubwordCorpus
+from threadmill.llm.language_model import Corpus
 from threadmill.llm.quality_classifier import fit_grader, grade
 from threadmill.llm.sharding import assign_shards
 from threadmill.llm.simhash import near_duplicates
 from threadmill.llm.substrings import remove_repeated_passages
 from threadmill.llm.text_measures import MEASURES, Text
-from threadmill.llm.unigram import unigram_scores
 
 # Grades that the labels amount to.
 JUNK, TOXIC, CLEAN = range(3)
@@ -75,12 +74,10 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's log10 probability under the attention model, beside that under a unigram model of words."""
-    docs, learn_from = read(spark, data_dir), ~is_held_out(F.col("doc_id"))
-    baseline = unigram_scores(docs, learn_from)
-    corpus = SubwordCorpus(docs, pieces.load_codec(model_path), learn_from)
-    scores = baseline.join(corpus.score(corpus.train()).dropDuplicates(["row_key"]), "row_key")
-    held_out = is_held_out(F.col("row_key.doc_id")).alias("held_out")
-    return scores.select("row_key.doc_id", held_out, *baseline.drop("row_key").columns, "score", "n_subwords")
+    corpus = Corpus(read(spark, data_dir), pieces.load_codec(model_path), ~is_held_out(F.col("doc_id")))
+    scores = corpus.score(corpus.train()).withColumn("held_out", ~F.col("is_learnt"))
+    baseline = "n_tokens", "n_known", "train_tokens", "base_score"
+    return scores.select("doc_id", "held_out", *baseline, "score", "n_subwords")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

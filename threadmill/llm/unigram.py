@@ -1,4 +1,8 @@
-"""An add-one unigram model over words: the exact yardstick for the attention model."""
+"""An add-one unigram model over words: the exact yardstick for the attention model.
+
+Tokens are the words, with A to Z lower-cased, and one end per text. Common words are looked up in
+every task. All others are joined to their counts, and being rare, none of them is a hot key.
+"""
 
 from __future__ import annotations
 
@@ -8,81 +12,81 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.buffers import list_array, owners_of, split_words, text_chunks
-from threadmill.llm.columns import ROW_KEY, row_key, text_or_empty
+from threadmill.llm.buffers import (
+    WORD_CHUNK_BYTES,
+    Words,
+    list_array,
+    owners_of,
+    split_words,
+    struct_array,
+    text_chunks,
+)
 from threadmill.llm.steps import store, store_and_measure
 
+LOOKED_UP = "struct<n_words: long, known: long, logs: double, rare: array<string>>"
+
 # No word is empty, so that stands for the end of a text.
 _END = ""
 _LONGEST_COMMON_WORD = 48
 
-_LOOKED_UP = f"{ROW_KEY}, n_words long, known long, logs double, rare array<string>"
 
+class WordCounts:
+    """The tokens of all rows of ``texts``, counted with their repeats.
+
+    ``common`` holds those that make up one token in ``common_words`` or more, so there cannot be more than that.
+    """
 
-def unigram_scores(docs: DataFrame, learn_from: Column, common_words: int = 1 << 21) -> DataFrame:
-    """``(row_key, n_tokens, n_known, train_tokens, base_score)`` for every row.
+    def __init__(self, texts: DataFrame, common_words: int) -> None:
+        counted = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
+        self._counts, totals = store_and_measure(
+            counted.groupBy("word").agg(F.sum("count").alias("count")),
+            tokens=F.sum("count"),
+            distinct=F.count("*"),
+            ends=F.sum(F.when(F.col("word") == _END, F.col("count"))),
+        )
+        self._tokens, self._distinct, self._ends = (totals[name] or 0 for name in ("tokens", "distinct", "ends"))
+        is_common = (F.col("count") >= self._tokens / common_words) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
+        self.common = self._counts.where(is_common).toArrow()
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Trade a unique ``row`` and the ``words`` of :func:`look_up` for the text's counts and its ``base_score``.
+
+        That sums ``log10((count + 1) / (train_tokens + distinct tokens + 1))``, and is zero if nothing was counted.
+        """
+        # A partition of the vocabulary is far smaller than one of its uses, and hashing it spares sorting those.
+        uses = rows.select("row", F.explode("words.rare").alias("word")).join(self._counts.hint("shuffle_hash"), "word")
+        rare = uses.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+        n_tokens = F.col("words.n_words") + 1
+        logs = F.col("words.logs") + F.zeroifnull("logs") + log10(self._ends + 1)
+        scores = {
+            "n_tokens": n_tokens,
+            "n_known": F.col("words.known") + F.zeroifnull("known") + int(self._ends > 0),
+            "train_tokens": F.lit(self._tokens).cast("long"),
+            "base_score": logs - n_tokens * log10(self._tokens + self._distinct + 1),
+        }
+        slim = rows.withColumn("words", F.col("words").dropFields("rare"))
+        return slim.join(store(rare), "row", "left").withColumns(scores).drop("row", "words", "known", "logs")
 
-    Tokens are the words, with A to Z lower-cased, and one end; a null or empty text is only its end.
-    They are counted in all rows for which ``learn_from`` holds, repeats included. ``base_score`` sums
-    ``log10((count + 1) / (train_tokens + distinct tokens + 1))``, and is zero if nothing was learnt.
 
-    Words that make up one token in ``common_words`` or more go to every task, and there cannot be more
-    of them than that. All other words are joined to their counts, and none of them is a hot key.
-    """
-    texts = docs.select(row_key(), text_or_empty().alias("text"), learn_from.alias("is_learnt"))
-    counted = texts.where("is_learnt").select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts, totals = store_and_measure(
-        counted.groupBy("word").agg(F.sum("count").alias("count")),
-        tokens=F.sum("count"),
-        distinct=F.count("*"),
-        ends=F.sum(F.when(F.col("word") == _END, F.col("count"))),
-    )
-    tokens, ends = totals["tokens"] or 0, totals["ends"] or 0
-    is_common = (F.col("count") >= tokens / common_words) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = counts.where(is_common).toArrow()
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield _look_up_common(chunk, common)
-
-    looked_up = texts.drop("is_learnt").mapInArrow(look_up, _LOOKED_UP)
-    rows = store(looked_up.withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
-    rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    n_tokens = F.col("n_words") + 1
-    logs = F.col("logs") + F.zeroifnull("rare_logs") + log10(ends + 1)
-    return rows.join(store(rare), "row", "left").select(
-        "row_key",
-        n_tokens.alias("n_tokens"),
-        (F.col("known") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - n_tokens * log10(tokens + totals["distinct"] + 1)).alias("base_score"),
+def look_up(words: Words, common: pa.Table) -> pa.Array:
+    """For each text a :data:`LOOKED_UP`: its common words summed up, and a list of the others."""
+    counts = common["count"].take(pc.index_in(words.distinct, common["word"])).fill_null(0).to_numpy()
+    rare = np.flatnonzero((counts == 0).take(words.codes))
+    rare_offsets = np.searchsorted(rare, words.offsets)
+    logs = np.bincount(owners_of(words.offsets), np.log10(counts + 1)[words.codes], len(words.offsets) - 1)
+    return struct_array(
+        n_words=np.diff(words.offsets),
+        known=np.diff(words.offsets - rare_offsets),
+        logs=logs.astype(float),
+        rare=list_array(words.distinct.take(words.codes[rare]), rare_offsets),
     )
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, WORD_CHUNK_BYTES):
         words = split_words(pc.ascii_lower(chunk["text"]))
         tokens = pa.concat_arrays([words.distinct, pa.array([_END])])
         yield pa.record_batch({"word": tokens, "count": np.append(np.bincount(words.codes), len(chunk))})
-
-
-def _look_up_common(chunk: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
-    """Sum the logarithms of each text's common words, and list its others."""
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    counts = common["count"].take(pc.index_in(words.distinct, common["word"])).fill_null(0).to_numpy()
-    rare = np.flatnonzero((counts == 0)[words.codes])
-    rare_offsets = np.searchsorted(rare, words.offsets)
-    logs = np.bincount(owners_of(words.offsets), np.log10(counts + 1)[words.codes], len(chunk))
-    return pa.record_batch(
-        {
-            "row_key": chunk["row_key"],
-            "n_words": np.diff(words.offsets),
-            "known": np.diff(words.offsets - rare_offsets),
-            "logs": logs.astype(float),
-            "rare": list_array(words.distinct.take(words.codes[rare]), rare_offsets),
-        }
-    )

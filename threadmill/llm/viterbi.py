@@ -30,8 +30,8 @@ _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 _SLOT_BITS = 20
 _SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
 
-# Characters in one lattice; small enough for its arrays to stay in the processor's cache.
-_LATTICE_CHARACTERS = 1 << 15
+# Characters in one lattice: enough to outweigh the cost of calling NumPy, in a few megabytes.
+_LATTICE_CHARACTERS = 1 << 17
 
 
 def _hash_text(text: str) -> int:
@@ -111,7 +111,9 @@ class _MergeOrder:
         verdicts = self._verdicts.take(slots)
         new = np.flatnonzero(verdicts >> 1 != pairs)
         if len(new):
-            verdicts[new] = self._verdicts[slots[new]] = pairs[new] << 1 | self._replay(left[new], right[new])
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            found = distinct << 1 | self._replay(*np.divmod(distinct, len(self._hashes)))
+            verdicts[new] = self._verdicts[slots[new]] = found[places]
         return (verdicts & 1).astype(bool)
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
