@@ -79,7 +79,7 @@ def test_documents_cut_into_many_blocks_are_read_as_another_parser_reads_them(sp
         text = f"{rng.choice(['', parts[5]])}<{root}>{''.join(rng.choices(parts, k=10))}</{root}> "
         place = rng.choice([0, len(text), rng.randrange(len(text)), rng.randrange(len(text))])
         damaged = rng.choice([text, text[: place or 9], text[:place] + rng.choice(damage) + text[place:] + " "])
-        return rng.choice(["", '<?xml version="1.0"?>', "﻿"]) + damaged
+        return rng.choice(["", '<?xml version="1.0"?>', "\ufeff"]) + damaged
 
     documents = [document() for _ in range(120)]
     small_blocks = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "4"}

@@ -87,11 +87,12 @@ def test_the_sample_documents_against_joining_each_run_in_python(spark, small_fo
             first, last = (ids[bisect_right(ends, place)] for place in (start, end - 1))
             candidates.append((source_name, first, last, text[start:end]))
     well_formed = small_table(spark, candidates, "source_name string, line_id long, last_line_id long, line string")
-    expected = parsing.classify_sources(well_formed, FORUM_MANIFEST).where(parsing.is_good()).select(well_formed.columns)
+    expected = parsing.classify_sources(well_formed, FORUM_MANIFEST).where(parsing.is_good())
 
     found = ingest.recover_split_rows(spark, small_forum).where("origin = 'loose_lines'")
     assert len(candidates) > 100
-    assert_same_rows(found.select("source_name", "line_id", "last_line_id", "element"), expected.collect())
+    places = well_formed.drop("line").columns
+    assert_same_rows(found.select(*places, "element"), expected.select(*places, "line").collect())
 
 
 def test_no_lines_give_no_rows(spark, empty_forum):

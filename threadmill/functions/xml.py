@@ -24,12 +24,12 @@ ATTRIBUTE_PREFIX = "_"
 ROW_MARKER = ATTRIBUTE_PREFIX
 
 # Character classes and predefined entities of XML 1.0, fifth edition.
-FORBIDDEN_CHARACTERS = r"\x00-\x08\x0B\x0C\x0E-\x1F￾￿"
+FORBIDDEN_CHARACTERS = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 _NAME_START = (
-    r"A-Za-z_:\xC0-\xD6\xD8-\xF6\xF8-˿Ͱ-ͽͿ-῿‌‍⁰-↏"
-    r"Ⰰ-⿯、-퟿豈-﷏ﷰ-�" + "\U00010000-\U000effff"
+    r"A-Za-z_:\xC0-\xD6\xD8-\xF6\xF8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
+    r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD" + "\U00010000-\U000effff"
 )
-_NAME_CHARACTER = rf"[{_NAME_START}0-9.\xB7̀-ͯ‿⁀-]"
+_NAME_CHARACTER = rf"[{_NAME_START}0-9.\xB7\u0300-\u036F\u203F\u2040-]"
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 _IS_LEGAL_CODE = (
     "code IN (9, 10, 13) OR code BETWEEN 32 AND 55295 OR code BETWEEN 57344 AND 65533 OR code BETWEEN 65536 AND 1114111"
