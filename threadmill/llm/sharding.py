@@ -53,7 +53,8 @@ def assign_shards(
     shard_of, first_slot_of = _deal_ranges(ranges, len(splitters) + 1, shards)
 
     key_name, range_name = unused_name(docs, "key"), unused_name(docs, "range")
-    ranged = docs.withColumns({key_name: key, "size": size}).withColumn(range_name, _range_of(F.col(key_name), splitters))
+    keyed = docs.withColumns({key_name: key, "size": size})
+    ranged = keyed.withColumn(range_name, _range_of(F.col(key_name), splitters))
     place = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name, "doc_id")) - 1
     shard, first_slot = (long_array(values)[F.col(range_name)] for values in (shard_of, first_slot_of))
     return ranged.withColumns({"shard": shard.cast("int"), "slot": first_slot + place}).drop(key_name, range_name)
