@@ -81,7 +81,7 @@ def remove_repeated_passages(
     def cut(text: pa.Array, removed: pa.Array) -> pa.Array:
         return by_chunks(_cut_words, text.fill_null(""), removed, text.is_null())
 
-    marked = join_by_row_key(docs, store_for_join(spans), "left")
+    marked = join_by_row_key(docs, store(spans), "left")
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     return with_fields(marked, cut("text", "removed_spans"))
 
