@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -9,14 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.buffers import by_chunks, struct_array
+from threadmill.llm.buffers import chunks, flat_bytes, list_offsets, struct_array
 from threadmill.llm.columns import valid_text
 from threadmill.llm.steps import with_fields
 from threadmill.llm.viterbi import PieceCodec
 from threadmill.llm.vocabulary import read_vocabulary
 
-# Each distinct word of a chunk is searched once, so larger chunks are cheaper per byte.
-ENCODING_CHUNK_BYTES = 6 << 20
+# Ids and working arrays are many times the size of their text, so results leave the worker chunk by chunk.
+_TEXT_BYTES_PER_CHUNK = 2 << 20
+_IDS_PER_CHUNK = 1 << 20
 
 
 @lru_cache(maxsize=4)
@@ -40,8 +42,10 @@ def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
         return struct_array(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=is_same)
 
     @F.arrow_udf("ids array<int>, n_tokens long, round_trip boolean")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return by_chunks(there_and_back, texts, limit=ENCODING_CHUNK_BYTES)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for run in chunks(flat_bytes(texts)[1], _TEXT_BYTES_PER_CHUNK):
+                yield there_and_back(texts[run])
 
     return with_fields(docs, encoded(valid_text()))
 
@@ -54,7 +58,9 @@ def decode(rows: DataFrame, codec: PieceCodec) -> DataFrame:
     """
 
     @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return by_chunks(codec.decode, ids)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for run in chunks(list_offsets(ids), _IDS_PER_CHUNK):
+                yield codec.decode(ids[run])
 
     return rows.withColumn("text", F.make_valid_utf8(decoded("ids").cast("string")))
