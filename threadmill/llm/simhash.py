@@ -29,6 +29,7 @@ from threadmill.llm.columns import (
     words_of,
 )
 from threadmill.llm.steps import join_by_row_key, store, store_and_measure, store_for_join, unused_name
+from threadmill.operators.frames import union_all
 from threadmill.operators.skew import hot_keys_of, lookup_join
 
 _HASHES_PER_CHUNK = 1 << 19
@@ -67,7 +68,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(np.packbits(is_set, axis=1, bitorder="little").view(np.int64).ravel())
 
 
-def close_pairs(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, radius: int = 3, waves: int = 2) -> DataFrame:
     """``(source, target)``: links that connect distinct ``fingerprint`` values as all pairs within ``radius`` would.
 
     The inner variants of a fingerprint differ from it in at most ``radius // 2`` bits. An odd radius
@@ -77,20 +78,28 @@ def close_pairs(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     Whoever reaches a variant is in range of everyone who has it as an inner one, and is linked only
     to the smallest of those. Links thus grow with the variants and never with their square, and the
     fingerprints that share a variant are bounded by the size of the ball, whatever the data.
+
+    At radius 3 the variants take about 9 KB per fingerprint. They are shuffled in ``waves``, one
+    after another, so the executors' disks hold only that share of them at a time.
     """
     half, own, flips = radius // 2, F.col("fingerprint"), F.col("flips")
     inner = _flipped(fingerprints, range(half + 1))
     outer = _flipped(fingerprints, [half + 1]).where(own.bitwiseAND(flips) == flips)
     variant = own.bitwiseXOR(flips).alias("variant")
 
-    # The flips stand in for the fingerprint during the shuffle, since they are mostly zeros and compress well.
-    visitors = (inner.union(outer) if radius % 2 else inner).select(variant, "flips")
-    hosts = inner.groupBy(variant).agg(F.min(own).alias("host"))
-    # Hashing the hosts, which are a ninth of the rows and evenly spread, spares sorting the visitors.
-    met = visitors.join(hosts.hint("shuffle_hash"), "variant")
-    ends = F.col("host"), F.col("variant").bitwiseXOR(flips)
-    pairs = met.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).where("source < target")
-    return pairs.distinct().where(F.bit_count(F.col("source").bitwiseXOR(F.col("target"))) <= radius)
+    def colliding(in_wave: Column) -> DataFrame:
+        # The flips stand in for the fingerprint during the shuffle, since they are mostly zeros and compress well.
+        visitors = (inner.union(outer) if radius % 2 else inner).where(in_wave).select(variant, "flips")
+        hosts = inner.where(in_wave).groupBy(variant).agg(F.min(own).alias("host"))
+        # Hashing the hosts, which are a ninth of the rows and evenly spread, spares sorting the visitors.
+        met = visitors.join(hosts.hint("shuffle_hash"), "variant")
+        ends = F.col("host"), F.col("variant").bitwiseXOR(flips)
+        pairs = met.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        return store(pairs.where("source < target").distinct())
+
+    wave = F.pmod(F.xxhash64(own.bitwiseXOR(flips)), F.lit(waves))
+    pairs = union_all(colliding(wave == number) for number in range(waves)).distinct()
+    return pairs.where(F.bit_count(F.col("source").bitwiseXOR(F.col("target"))) <= radius)
 
 
 def _flipped(fingerprints: DataFrame, bit_counts: Iterable[int]) -> DataFrame:
