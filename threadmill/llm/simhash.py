@@ -140,8 +140,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     groups = store(near_duplicates(docs, shingle_words, radius)).withColumn("tie", F.struct("doc_id", "fingerprint"))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    first_rows = groups.where(is_first).groupBy("tie").agg(F.min("row_key").alias("row_key"), F.count("*").alias("rows"))
-    ties = store(first_rows.where("rows > 1"))
+    first_rows = groups.where(is_first).groupBy("tie")
+    ties = store(first_rows.agg(F.min("row_key").alias("row_key"), F.count("*").alias("rows")).where("rows > 1"))
 
     # Only the few rows whose id is repeated need a shuffle of their texts to be told apart.
     tied = groups.join(ties, "tie", "left_semi")

@@ -64,7 +64,7 @@ def remove_repeated_passages(
     """
     if not 2 <= phrase_words <= window:
         raise ValueError("phrase_words must lie between 2 and the window")
-    texts = docs.select(row_key(), text_or_empty().alias("text")).select("row_key.*", "text").where("doc_id is not null")
+    texts = docs.select(row_key(), text_or_empty().alias("text")).select("row_key.*", "text").dropna()
 
     def search(bucket: pa.Table) -> pa.Table:
         return _search_bucket(bucket, window)
@@ -233,9 +233,10 @@ def _cut_words(texts: pa.Array, spans: pa.Array, is_null: pa.Array) -> pa.Array:
     removed = np.flatnonzero(np.cumsum(opened - closed) > 0)
 
     starts = word_starts[removed]
-    ends = np.minimum(np.append(word_starts, len(data))[removed + 1], offsets[np.searchsorted(offsets, starts, "right")])
+    text_ends = offsets[np.searchsorted(offsets, starts, "right")]
+    lengths = np.minimum(np.append(word_starts, len(data))[removed + 1], text_ends) - starts
     removed_before = np.searchsorted(removed, word_offsets)
-    kept = string_array(np.delete(data, ranges(starts, ends - starts)), offsets - offsets_of(ends - starts)[removed_before])
+    kept = string_array(np.delete(data, ranges(starts, lengths)), offsets - offsets_of(lengths)[removed_before])
     return struct_array(
         text=pc.if_else(is_null, None, kept), n_words=np.diff(word_offsets), n_removed=np.diff(removed_before)
     )
