@@ -6,6 +6,10 @@ from taking its neighbours with it.
 
 Rows are read with regular expressions. ``from_xml`` rejects values over 512 KiB and elements with over
 1,000 attributes, and neither limit can be lifted. The public patterns suit both Java and Python.
+
+Java scans a greedy run of one character class in a tight loop, but a possessive run with several
+calls per character, and it tests a class range by range. Long runs are therefore greedy, in places
+where nothing can backtrack into them, and the common range comes first as an alternative of its own.
 """
 
 from __future__ import annotations
@@ -39,15 +43,16 @@ _IS_LEGAL_CODE = (
 SECTIONS = {"<!--": "-->", "<?": "?>", "<![CDATA[": "]]>"}
 
 SPACE = r"[ \t\r\n]"
-NAME = rf"[{_NAME_START}]{_NAME_CHARACTER}*+"
+NAME = rf"(?>[A-Z]|[{_NAME_START}])(?:[a-z]+|[A-Z]|(?!=){_NAME_CHARACTER})*+"
 REFERENCE = r"&(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);"
-_VALUE = "|".join(rf"{quote}(?:[^{quote}<&]++|{REFERENCE})*+{quote}" for quote in "\"'")
+_VALUE = "|".join(rf"{quote}(?:[^{quote}<&]+|{REFERENCE})*+{quote}" for quote in "\"'")
 ATTRIBUTES = rf"(?:{SPACE}++{NAME}{SPACE}*+={SPACE}*+(?:{_VALUE}))*+{SPACE}*+"
 ROW_ELEMENT = rf"<row{ATTRIBUTES}/>"
 
 # Takes the name and the value, in either kind of quotes, from attributes that are known to be well-formed.
-NAME_AND_VALUE = rf"""{SPACE}++([^=/ \t\r\n]++){SPACE}*+={SPACE}*+(?:"([^"]*+)"|'([^']*+)')"""
+NAME_AND_VALUE = rf"""{SPACE}++([^=/ \t\r\n]+){SPACE}*+={SPACE}*+(?:"([^"]*)"|'([^']*)')"""
 
+_ONLY_LEGAL_CHARACTERS = rf"^(?:[\x20-퟿]+|[^{FORBIDDEN_CHARACTERS}])*+\z"
 _LINE_START = rf"^\x{{FEFF}}?{SPACE}*+"
 _LINE_END = rf"{SPACE}*+\z"
 _ROOT_NAME = rf"(?!row(?!{_NAME_CHARACTER})){NAME}"
@@ -65,7 +70,7 @@ def listed_attributes(line: str) -> str:
     Only numeric references and ampersands are still escaped in it.
     """
     is_row = f"{line} RLIKE {literal(_LINE_START + ROW_ELEMENT + _LINE_END)}"
-    is_clean = f"is_valid_utf8({line}) AND {line} RLIKE " + literal(rf"^[^{FORBIDDEN_CHARACTERS}]*+\z")
+    is_clean = f"is_valid_utf8({line}) AND {line} RLIKE {literal(_ONLY_LEGAL_CHARACTERS)}"
     # The end of the tag matches too, and becomes the marker.
     pattern = literal(rf"\G(?:^[^<]*+<row)?(?:{NAME_AND_VALUE}|[^=]++)")
     listed = f"regexp_replace({line}, {pattern}, {literal(f'{_BEFORE_NAME}{ATTRIBUTE_PREFIX}$1{_BEFORE_VALUE}$2$3')})"
@@ -92,7 +97,7 @@ def attribute_map(resolved: str) -> str:
 
     Null if a name repeats or a reference was illegal.
     """
-    names = f"regexp_extract_all({resolved}, {literal(f'([^{_BEFORE_VALUE}]++)[^{_BEFORE_NAME}]*+')})"
+    names = f"regexp_extract_all({resolved}, {literal(f'([^{_BEFORE_VALUE}]+)[^{_BEFORE_NAME}]*')})"
     count = f"octet_length({resolved}) - octet_length({_replace(resolved, _BEFORE_NAME, '')})"
     is_legal = f"NOT contains({resolved}, {literal(_ILLEGAL)}) AND size(array_distinct({names})) = {count}"
     text = _replace(f"string(substr(binary({resolved}), 2))", "&amp;", "&")
