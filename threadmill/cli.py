@@ -204,7 +204,7 @@ def _parser() -> ArgumentParser:
     strictness.add_argument("--allow-incomplete", action="store_true", help="load files that were cut off")
     strictness.add_argument("--max-bad-lines", type=int, help="refuse a file with more bad lines than this")
     form.add_argument("--free-layout", action="store_true", help="rows may span or share lines")
-    delivery.add_argument("--output", help="save the result here as Parquet, in place of earlier output")
+    delivery.add_argument("--output", help="save the result here as Parquet; an earlier table is set aside")
     delivery.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
 
     parser = ArgumentParser(prog="threadmill", description=__doc__)

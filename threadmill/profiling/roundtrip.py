@@ -13,6 +13,7 @@ from threadmill.operators import summaries
 from threadmill.operators.frames import union_labelled
 from threadmill.session import run_concurrently
 from threadmill.sources import layout
+from threadmill.sources.replacing import replace_table
 from threadmill.sources.tables import Tables, small_table
 
 _COLUMN = ["table_name", "column_name"]
@@ -34,7 +35,7 @@ def write_and_compare(spark: SparkSession, source: Tables, root: str, run_date:
     def write(name: str) -> tuple[list[Row], DataFrame]:
         rows, path, seen = source[name], layout.snapshot_table(root, run_date, name), Observation()
         observed = rows.observe(seen, summaries.column_summaries(rows.schema, _statistics).alias("columns"))
-        observed.write.mode("overwrite").parquet(path)
+        replace_table(observed, path)
         return seen.get["columns"], spark.read.parquet(path)
 
     outcomes = dict(zip(source, run_concurrently(spark, write, source)))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import latest_per_key
 from threadmill.sources import filesystem
+from threadmill.sources.replacing import replace_table
 from threadmill.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 
 
 def _commit(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").parquet(folder)
+    replace_table(rows, folder)
     filesystem.write_text(rows.sparkSession, f"{folder}/{_MARKER}", "")
 
 
@@ -103,7 +104,7 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per changed key. Where ``changes`` has a true ``deleted`` column, the key goes.
 
-        A batch that is replayed after a failure overwrites its own folder, so it takes effect once.
+        A batch that is replayed after a failure replaces its own folder, so it takes effect once.
         """
         self._merge_before(batch_id)
         if "deleted" not in changes.columns:

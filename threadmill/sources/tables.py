@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from threadmill.session import run_concurrently
 from threadmill.sources import filesystem, layout, snapshots
 from threadmill.sources.manifest import FORUM_TABLES
+from threadmill.sources.replacing import replace_table
 
 # Tables keyed by name.
 Tables = Mapping[str, DataFrame]
@@ -83,8 +84,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of earlier output, and return it read back from storage."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table, setting an earlier one aside, and return it read back from storage."""
+    replace_table(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

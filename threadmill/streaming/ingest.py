@@ -10,8 +10,10 @@ from threadmill.functions.values import literal
 from threadmill.ingest import parsing
 from threadmill.operators.frames import persisted, union_all, union_labelled
 from threadmill.session import run_concurrently
+from threadmill.sources import filesystem
 from threadmill.sources.line_archive import LINE_SCHEMA, of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
+from threadmill.sources.replacing import put_in_place, staged_beside
 from threadmill.sources.tables import read_or_empty
 from threadmill.streaming.live_table import LiveTable
 
@@ -20,7 +22,7 @@ class StreamingIngest(LiveTable):
     """Typed tables partitioned by run date, from a feed of ``(line_id, run_date, source_name, line)``.
 
     A batch owns one partition under each run date. If it is replayed after a failure it
-    overwrites just those, so every line lands exactly once, without any state. Readers see a
+    replaces just those, so every line lands exactly once, without any state. Readers see a
     batch only once the checkpoint records that all its tables are written.
     """
 
@@ -42,8 +44,11 @@ class StreamingIngest(LiveTable):
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         def append(output: tuple[str, DataFrame]) -> None:
             path, rows = output
-            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("run_date", "batch_id")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+            with staged_beside(self.spark, path) as staged:
+                rows.write.partitionBy("run_date").parquet(staged)
+                for name in filesystem.list_names(self.spark, staged):
+                    if name.startswith("run_date="):
+                        put_in_place(self.spark, f"{staged}/{name}", f"{path}/{name}/batch_id={batch_id}")
 
         with persisted(self._classify(batch)) as lines:
             good = lines.where(parsing.is_good())
