@@ -61,6 +61,15 @@ def test_bad_lines_go_to_quarantine_and_spare_their_neighbours(spark, tmp_path):
     ]
 
 
+def test_every_bad_line_is_found_again_though_good_ones_share_its_hash(spark, tmp_path):
+    ids = [number if number % 3 else f"x{number}" for number in range(3000)]
+    write_raw(tmp_path, DAY, "Badges", export(*rows(*ids)))
+    with session_settings(spark, TINY_SPLITS):
+        assert ingest_table(spark, BADGES, str(tmp_path), DAY) == Receipt("badges", row_count=2000, bad_lines=1000)
+    quarantine = spark.read.parquet(layout.quarantine_table(str(tmp_path))).orderBy("line_id")
+    assert [row.line for row in quarantine.collect()] == rows(*ids[::3])
+
+
 def test_a_rerun_replaces_its_own_table_and_quarantine_only(spark, tmp_path):
     for run_date in (DAY, NEXT_DAY):
         for spec in (BADGES, VOTES):

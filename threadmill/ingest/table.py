@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.ingest import parsing
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 # Sees a table's typed rows on their way to storage, and may make the write fail.
 Check = Callable[[TableSpec, DataFrame], DataFrame]
 
+# The size of the bitmaps that Spark aggregates.
+_BITMAP_BITS = 32_768
+
 
 class IngestError(RuntimeError):
     """An export or a table was refused. The table and quarantine that it would have replaced are untouched."""
@@ -122,21 +126,33 @@ def _stage(
     """Write the table and its quarantine, and count the rows of both.
 
     Lines go from the parser straight to the writer, so nothing is parked on the executors. Only a
-    file that turns out to have bad lines is read a second time, for those.
+    file that turns out to have bad lines is read a second time, for those. The first pass marks
+    their hashes in a bitmap, so the second need not parse the lines whose hash is unmarked.
     """
     parsed = parsing.split_file(lines, spec, options.empty_is_null)
-    counted, seen = observed(parsed, bad=F.count("bad"))
-    rows = counted.where("good is not null").select("good.*")
+    marked, seen = observed(parsed, bad=F.bitmap_construct_agg(F.when(F.isnotnull("bad"), _bit_of("bad.line"))))
+    rows = marked.where("good is not null").select("good.*")
     table = layout.snapshot_table(staging.root, staging.run_date, spec.table_name)
     row_count = staging.write(check(spec, rows) if check else rows, table)["rows"]
 
-    bad = parsed.where("bad is not null" if seen.get["bad"] else "false").select("bad.*")
+    suspects = lines.where(_is_marked("line", seen.get["bad"]))
+    bad = parsing.split_file(suspects, spec, options.empty_is_null).where("bad is not null").select("bad.*")
     if rejected is not None:
         bad = bad.unionByName(parsing.as_malformed(rejected))
     quarantine = layout.quarantine_partition(staging.root, staging.run_date, spec.source_name)
     return row_count, staging.write(bad, quarantine)["rows"]
 
 
+def _bit_of(line: str) -> Column:
+    return F.pmod(F.xxhash64(line), F.lit(_BITMAP_BITS))
+
+
+def _is_marked(line: str, bitmap: bytes) -> Column:
+    """Whether a line's bit is set. For an empty bitmap this is a constant, so Spark reads nothing."""
+    flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").tobytes()
+    return F.substr(F.lit(flags), _bit_of(line) + 1, F.lit(1)) == b"\x01" if any(flags) else F.lit(False)
+
+
 def read_ingested(spark: SparkSession, spec: TableSpec, root: str, run_date: date) -> DataFrame:
     """Open a table that the ingest has finished. One that was left half-written is refused."""
     path = layout.snapshot_table(root, run_date, spec.table_name)
