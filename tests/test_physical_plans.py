@@ -24,6 +24,19 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plans of all Parquet writes from here on, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -99,3 +112,13 @@ def test_the_lines_of_raw_files_are_not_all_sorted(spark, tmp_path, explain, mon
     assert scans
     for above in scans:
         assert re.findall(r"Sort|HashAggregate|sequence <= \d+", above)[-1] != "Sort"
+
+
+def test_recovery_repeats_no_step_and_each_output_opens_only_its_own_lines(spark, small_forum, tmp_path, written):
+    ingest.recover_split_rows(spark, small_forum, store=str(tmp_path))
+    own_folders = {name: f" = {spec.source_name})" for name, spec in FORUM_TABLES.items()} | {"quarantine": "isnull("}
+    for name, own_folder in own_folders.items():
+        assert own_folder in re.search(r"PartitionFilters: \[.*?]", written[f"{tmp_path}/{name}.parquet"])[0]
+    plans = "\n".join(written.values())
+    assert plans.count(" AS exits#") == 1
+    assert not re.search(r"rangepartitioning\(.*line_id", plans)

@@ -16,6 +16,7 @@ from threadmill.sources.manifest import FORUM_MANIFEST, FORUM_TABLES
 from threadmill.sources.tables import small_table
 
 DAY, MANIFEST = date(2024, 5, 1), [FORUM_TABLES["badges"]]
+SCHEMA = "origin string, run_date date, source_name string, document string, line_id bigint, line string"
 
 LINES = [
     '<row Id="1" />',
@@ -49,8 +50,7 @@ FOUND = [
 def lines(spark):
     rows = [("test", DAY, "Badges", "a", 10 * number, line) for number, line in enumerate(LINES)]
     rows += [("test", DAY, "Badges", "b", 15, '<row Id="10"'), ("test", DAY, "Badges", "c", 16, " />")]
-    schema = "origin string, run_date date, source_name string, document string, line_id bigint, line string"
-    return small_table(spark, rows[::-1], schema)
+    return small_table(spark, rows[::-1], SCHEMA)
 
 
 @pytest.mark.parametrize("block_lines", [1, 3])
@@ -69,6 +69,37 @@ def test_recovered_rows_join_the_good_ones_and_a_rerun_doubles_none(spark, lines
     assert quarantined == [15, 16, 30, 50, 60, 70, 80, 90, 110, 120, 130, 140]
 
 
+@pytest.mark.parametrize(("first", "step"), [(-2000, 300), (-(2**62), 2**59)])
+def test_line_ids_may_lie_close_together_or_far_apart(spark, first, step):
+    ids = {10 * number: first + step * number for number in range(len(LINES))}
+    lines = small_table(spark, [("test", DAY, "Badges", "a", *line) for line in zip(ids.values(), LINES)], SCHEMA)
+    found = recovery.recover_elements(parsing.classify_sources(lines, MANIFEST), MANIFEST, block_lines=3)
+    expected = [(ids[start], position, ids[end], element) for start, position, end, element in FOUND]
+    assert_same_rows(found.elements.select("line_id", "position", "last_line_id", "element"), expected)
+
+
+def test_lines_with_nulls_or_repeated_ids_are_loaded_or_stay_in_quarantine(spark, tmp_path):
+    glued = '<row Id="1" /><row Id="2" />'
+    rows = [
+        *((DAY, "Badges", "no text", *line) for line in [(1, '<row Id="3"'), (2, None), (3, "/>")]),
+        *((DAY, "Badges", "no id", *line) for line in [(None, '<row Id="4"'), (-90_000, "/>")]),
+        *[(DAY, "Badges", "twice", 4, glued), (DAY, "Badges", "twice", 5, '<row Id="5" />')] * 2,
+        (DAY, "Badges", None, 6, glued),
+        (None, "Badges", "no date", 7, glued),
+        (None, "Badges", "no date", 8, '<row Id="6" />'),
+        (DAY, None, "no source", 9, glued),
+    ]
+    lines = small_table(spark, [("test", *row) for row in rows], SCHEMA)
+    trace = recovery.load_with_recovered_rows(lines, str(tmp_path), MANIFEST)
+    assert_same_rows(
+        trace.select("line_id", "position", "last_line_id", "id"),
+        [(-90_000, 1, -90_000, "4"), (4, 1, 4, "1"), (4, 2, 4, "2"), (4, 3, 4, "1"), (4, 4, 4, "2")],
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/badges.parquet").select("id"), zip([1, 1, 2, 2, 4, 5, 5, 6]))
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine.parquet")
+    assert_same_rows(quarantine.select("line_id"), zip([None, 1, 2, 3, 6, 7]))
+
+
 def elements_in(text: str):
     """The start and end of every row element that another XML parser accepts, outside of sections."""
     for found in re.finditer(r"(?s)<!--.*?(?:-->|\Z)|<\?.*?(?:\?>|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|(<row[^<]*)", text):

Cut repeated reads in recover_split_rows

Symptom: recover_split_rows read ten rows for every input line.
Evidence: On 1,008,691 lines, numbering the runs took four passes (3.9 million rows), the eight tables and the quarantine each scanned the same undivided parse (3.5 million), the stretches were stored and read twice (1.3 million), and the open sections were computed twice.
Fix: Each step now reads only what it needs. Parsed rows are stored in a folder per source, running totals are taken over sums of spans of line ids, and one pass over the blocks gives each token its lines.
Effect: at 1 GB of input CPU 1299 -> 1137 s, shuffle 1.18 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.84 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 4865 -> 4323 s, shuffle 7.07 -> 5.32 GB, spill 0.39 -> 0.25 GB, read 20.53 -> 10.96 GB, longest task 74 -> 76 s, peak JVM execution memory of a task 1007 -> 742 MB; with hot keys, at 1 GB of input CPU 1340 -> 1281 s, shuffle 1.18 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.84 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 269 -> 202 MB.

@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from threadmill.functions import xml
 from threadmill.ingest import parsing
 from threadmill.operators.ranking import with_running_totals
-from threadmill.session import run_concurrently
+from threadmill.session import run_concurrently, session_settings
 from threadmill.sources.line_archive import of_sources
 from threadmill.sources.manifest import FORUM_MANIFEST, Manifest, TableSpec
 from threadmill.sources.tables import write_table
-from threadmill.sources.workspace import materialize
+from threadmill.sources.workspace import materialize, new_folder
 
 FILE = ("origin", "run_date", "source_name", "document")
 _BLOCK = (*FILE, "run", "block")
 
+# How many consecutive line ids make a span. No result depends on it.
+_SPAN_IDS = 1024
+
 _OPENING = "|".join(map(re.escape, xml.SECTIONS))
 _CLOSED_SECTION = "|".join(f"{re.escape(opening)}.*?{re.escape(closing)}" for opening, closing in xml.SECTIONS.items())
 _UNCLOSED_OPENING = rf"(?s)^(?:[^<]++|{_CLOSED_SECTION}|(?!{_OPENING})<)*+({_OPENING}|)"
@@ -37,26 +40,33 @@ _TOKEN = rf"(?s){_CLOSED_SECTION}|(?:{_OPENING}).*+|{xml.ROW_ELEMENT}|{xml.SPACE
 class Recovery(NamedTuple):
     """What a search of the malformed lines found."""
 
-    elements: DataFrame  # the file, line_id, position, last_line_id, element and attributes
+    elements: DataFrame  # the file, line_id, position, last_line_id, id, element, attributes and good_source
     spent_lines: DataFrame  # (origin, line_id) of the lines that hold nothing but such elements and white space
 
 
 def recover_elements(lines: DataFrame, manifest: Manifest = FORUM_MANIFEST, block_lines: int = 8192) -> Recovery:
     """Search classified lines, which have the columns of :data:`FILE`, ``line_id``, ``line`` and ``kind``."""
     blocks = _blocks(lines, block_lines)
-    stretches = materialize(_stretches(blocks.join(_open_sections(blocks), list(_BLOCK))))
+    # A block turns into thousands of rows, so Spark must not merge these partitions for being small.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = _stretches(blocks.repartition(partitions, *_BLOCK).join(_open_sections(blocks), list(_BLOCK)))
+    tokens = _store_by_source(parsing.classify_sources(_tokens(stretches), manifest), manifest)
 
-    tokens = stretches.groupBy(*_BLOCK, "token").agg(
-        F.min("line_id").alias("line_id"), F.max("line_id").alias("last_line_id"), F.max("element").alias("line")
+    good = tokens.where(parsing.is_good()).select(
+        *FILE,
+        "token",
+        F.array_min("line_ids").alias("line_id"),
+        F.array_max("line_ids").alias("last_line_id"),
+        parsing.by_source(manifest, _id_as_text).alias("id"),
+        F.col("line").alias("element"),
+        "attributes",
+        "good_source",
     )
-    good = parsing.classify_sources(tokens.where("line is not null"), manifest).where(parsing.is_good())
     position = F.row_number().over(Window.partitionBy("origin", "line_id").orderBy("token"))
-    elements = materialize(good.withColumn("position", position).withColumnRenamed("line", "element"))
 
-    token = [*_BLOCK, "token"]
-    judged = stretches.where("not is_blank").join(elements.select(*token, "position"), token, "left")
-    spent = judged.groupBy("origin", "line_id").agg(F.every(F.isnotnull("position")).alias("spent")).where("spent")
-    return Recovery(elements.drop("run", "block", "token", "kind"), spent.drop("spent"))
+    judged = tokens.select("origin", F.explode("line_ids").alias("line_id"), "kind")
+    spent = judged.groupBy("origin", "line_id").agg(F.every(parsing.is_good()).alias("spent")).where("spent")
+    return Recovery(good.withColumn("position", position).drop("token"), spent.drop("spent"))
 
 
 def load_with_recovered_rows(lines: DataFrame, folder: str, manifest: Manifest = FORUM_MANIFEST) -> DataFrame:
@@ -65,27 +75,39 @@ def load_with_recovered_rows(lines: DataFrame, folder: str, manifest: Manifest =
     ``folder`` gets ``<table>.parquet`` divided by origin and run date, ``recovered.parquet``, and
     ``quarantine.parquet`` with every bad line that was not wholly recovered. A rerun replaces them all.
     """
-    classified = parsing.classify_sources(lines, manifest)
-    classified = materialize(classified.withColumn("line", F.when(parsing.is_bad(), F.col("line"))))
+    classified = parsing.classify_sources(lines, manifest).withColumn("line", F.when(parsing.is_bad(), F.col("line")))
+    classified = _store_by_source(classified, manifest)
     elements, spent_lines = recover_elements(classified, manifest)
 
-    loadable = ["origin", "run_date", "source_name", "attributes"]
+    loadable = ["origin", "run_date", F.col("good_source").alias("source_name"), "attributes"]
     rows = classified.where(parsing.is_good()).select(*loadable).union(elements.select(*loadable))
     outputs = {
         spec.table_name: of_sources(rows, [spec]).selectExpr(*parsing.table_columns(spec), "origin", "run_date")
         for spec in manifest
     }
-    still_bad = classified.where(parsing.is_bad()).join(spent_lines, ["origin", "line_id"], "left_anti")
+    bad = classified.where(F.isnull("good_source") & parsing.is_bad())
+    still_bad = bad.join(spent_lines, ["origin", "line_id"], "left_anti")
     outputs["quarantine"] = still_bad.select(*FILE, "line_id", F.col("kind").alias("reason"), "line")
     run_concurrently(
         lines.sparkSession, lambda name: write_table(outputs[name], f"{folder}/{name}.parquet", FILE[:2]), outputs
     )
 
-    row_id = parsing.by_source(manifest, _id_as_text).alias("id")
-    trace = elements.select(*FILE[:3], "line_id", "position", "last_line_id", row_id, "element")
+    trace = elements.select(*FILE[:3], "line_id", "position", "last_line_id", "id", "element")
     return write_table(trace, f"{folder}/recovered.parquet")
 
 
+def _store_by_source(classified: DataFrame, manifest: Manifest) -> DataFrame:
+    """Store classified rows divided by ``good_source``: the source of a good row, and null for any other.
+
+    A filter on that column lets each table, and the quarantine, open only its own folder.
+    """
+    spark = classified.sparkSession
+    divided = classified.withColumn("good_source", F.when(parsing.is_good(), F.col("source_name")))
+    # A task sorts its rows by folder unless it may open more files than there are folders.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(manifest) + 2)}):
+        return write_table(divided, new_folder(spark, "step"), partition_by=["good_source"])
+
+
 def _id_as_text(spec: TableSpec) -> str:
     field = spec.fields_by_column.get("id")
     return f"string({parsing.typed_value(field) if field else 'NULL'})"
@@ -98,15 +120,16 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     """
     is_malformed = F.col("kind") == parsing.MALFORMED
     text, has_tag = F.col("text"), F.coalesce(F.col("text").contains("<"), F.lit(False)).cast("long")
-    texts = lines.select(*FILE, "line_id", F.when(is_malformed, F.regexp_replace("line", r"\r\z", "")).alias("text"))
-    counted = with_running_totals(texts, FILE, ["line_id"], run=text.isNull().cast("long"), tags=has_tag)
+    texts = lines.select(*FILE, "line_id", F.when(is_malformed, F.col("line")).alias("text"))
+    counted = _with_totals_so_far(texts, run=text.isNull().cast("long"), tags=has_tag)
+    malformed = counted.where(text.isNotNull()).withColumn("text", F.regexp_replace(text, r"\r\z", ""))
 
     def part(tags: Column, own_text: Column) -> Column:
         return F.struct(F.floor(tags / block_lines).alias("block"), own_text.alias("part"))
 
     head = F.substring_index(text, "<", 1)
     halves = F.array(part(F.col("tags") - has_tag, head), part(F.col("tags"), F.substr(text, F.length(head) + 1)))
-    parts = counted.where(text.isNotNull()).select(*FILE, "run", "line_id", F.inline(halves)).where("part != ''")
+    parts = malformed.select(*FILE, "run", "line_id", F.inline(halves)).where("part != ''")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", F.col("part").startswith("<"), "part")))
     gathered = parts.groupBy(*_BLOCK).agg(in_order.alias("parts"))
     return materialize(
@@ -119,6 +142,26 @@ def _blocks(lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
+def _with_totals_so_far(lines: DataFrame, **amounts: Column) -> DataFrame:
+    """Add for each amount its sum over the lines of the file up to this one.
+
+    :func:`with_running_totals` takes four passes, so it gets only one row of sums per span of line ids.
+    The lines themselves are read twice and shuffled once, and no window holds more than one span.
+    """
+    span, own = [*FILE, "span"], {name: F.col(f"{name}_in_span") for name in amounts}
+    # Lines without an id come first.
+    number = F.coalesce(F.floor(F.col("line_id") / _SPAN_IDS), F.lit(-(2**63)))
+    spanned = lines.withColumns({"span": number, **amounts})
+    sums = spanned.groupBy(*span).agg(*(F.sum(name).alias(f"{name}_in_span") for name in amounts))
+    totals = with_running_totals(sums, FILE, ["span"], **own)
+    before = totals.select(*span, *((F.col(name) - own[name]).alias(f"{name}_before") for name in amounts))
+
+    so_far = Window.partitionBy(*span).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = spanned.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    running = ((F.col(f"{name}_before") + F.col(name)).alias(name) for name in amounts)
+    return within.join(before, span).select(*lines.columns, *running)
+
+
 def _open_sections(blocks: DataFrame) -> DataFrame:
     """For each block the ``opening`` of the section that it begins in, or the empty string.
 
@@ -143,26 +186,37 @@ def _open_sections(blocks: DataFrame) -> DataFrame:
 def _stretches(blocks: DataFrame) -> DataFrame:
     """One row for each stretch of a block that lies in one ``token`` and one line.
 
-    The first stretch of a token that looks like a row element carries its text as ``element``.
+    One row of each token ``is_first``. If the token looks like a row element, it carries the text as ``element``.
     """
     tokens = F.regexp_extract_all(F.concat("opening", "text"), F.lit(_TOKEN), 0)
-    of_tokens = blocks.select(*_BLOCK, F.length("opening").alias("lead"), F.posexplode(tokens).alias("token", "text"))
-    of_tokens = _with_starts(of_tokens.withColumn("length", F.length("text")), "token").select(
+    # The n-th token and the n-th part share a row, so one pass over the blocks finds the starts of both.
+    pairs = F.arrays_zip(tokens.alias("text"), F.col("line_ids").alias("line_id"), F.col("lengths").alias("length"))
+    paired = blocks.select(*_BLOCK, F.length("opening").alias("lead"), F.posexplode(pairs).alias("place", "pair"))
+    text = F.col("pair.text")
+    placed = paired.select(
         *_BLOCK,
-        F.greatest(F.col("start") - F.col("lead"), F.lit(0)).alias("start"),
-        "token",
-        F.col("text").rlike(f"^{xml.SPACE}").alias("is_blank"),
-        F.when(F.col("text").startswith("<row") & F.col("text").endswith("/>"), F.col("text")).alias("element"),
+        "place",
+        "pair.line_id",
+        F.when(text.isNotNull(), F.greatest(_start(F.length(text)) - F.col("lead"), F.lit(0))).alias("token_start"),
+        _start(F.col("pair.length")).alias("line_start"),
+        text.rlike(f"^{xml.SPACE}").alias("is_blank"),
+        F.when(text.startswith("<row") & text.endswith("/>"), text).alias("element"),
     )
-    parts = F.arrays_zip(F.col("line_ids").alias("line_id"), F.col("lengths").alias("length"))
-    of_lines = blocks.select(*_BLOCK, F.posexplode(parts).alias("place", "part")).select(*_BLOCK, "place", "part.*")
-    of_lines = _with_starts(of_lines, "place").select(*_BLOCK, "start", "line_id")
+    of_token, of_line = "token_start, place, is_blank, element, NULL", "line_start, NULL, NULL, NULL, line_id"
+    apart = placed.selectExpr(*_BLOCK, f"stack(2, {of_token}, {of_line}) AS (start, token, is_blank, element, line_id)")
 
     so_far = Window.partitionBy(*_BLOCK).orderBy("start")
-    starts = of_tokens.unionByName(of_lines, allowMissingColumns=True)
+    starts = apart.where("start is not null").withColumn("is_first", F.isnotnull("token"))
     return starts.withColumns({name: F.last(name, True).over(so_far) for name in ("token", "is_blank", "line_id")})
 
 
-def _with_starts(parts: DataFrame, order: str) -> DataFrame:
-    end = F.sum("length").over(Window.partitionBy(*_BLOCK).orderBy(order))
-    return parts.withColumn("start", end - F.col("length"))
+def _start(length: Column) -> Column:
+    return F.sum(length).over(Window.partitionBy(*_BLOCK).orderBy("place")) - length
+
+
+def _tokens(stretches: DataFrame) -> DataFrame:
+    """One row per token that is not blank, with the ``line_ids`` it touches and any element's text as ``line``."""
+    # Dealing by token shares the parsing of one very long line among all tasks.
+    dealt = stretches.where("not is_blank").repartition("token", *_BLOCK)
+    gathered = dealt.withColumn("line_ids", F.collect_set("line_id").over(Window.partitionBy("token", *_BLOCK)))
+    return gathered.where("is_first").select(*FILE, "token", "line_ids", F.col("element").alias("line"))
