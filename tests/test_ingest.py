@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StringType
 from tests import samples
 from tests.comparing import assert_same_rows, rows_in_order
 from tests.samples import export, write_raw
-from threadmill.ingest import inference, snapshot, validation
+from threadmill.ingest import inference, parsing, snapshot, validation
 from threadmill.ingest.table import IngestError, IngestOptions, ingest_table, ingest_tables, read_ingested
 from threadmill.session import session_settings
 from threadmill.sources import layout, raw_files
@@ -209,6 +209,58 @@ def test_a_backfill_keeps_earlier_output_of_failed_and_cancelled_tables(spark, t
     assert [loaded_ids(spark, tmp_path, spec) for spec in MANIFEST] == [[2, 3], ["1"], [1]]
 
 
+@pytest.mark.parametrize("tags", [None, ["<tags>", *rows(2), ""], ["<tags>", '<row Id="2']])
+def test_a_backfill_scans_no_file_of_a_failed_or_cancelled_table(spark, tmp_path, monkeypatch, tags):
+    scanned = set()
+
+    def noting_files(scan):
+        def note_and_scan(lines, *others):
+            scanned.update(Path(file).name for file in lines.inputFiles())
+            return scan(lines, *others)
+
+        return note_and_scan
+
+    monkeypatch.setattr(parsing, "split_file", noting_files(parsing.split_file))
+    monkeypatch.setattr(raw_files, "count_and_check_end", noting_files(raw_files.count_and_check_end))
+    for source_name in ("Badges", "Votes"):
+        write_raw(tmp_path, DAY, source_name, export(*rows(1, 1, "x"), "", "<row />"))
+    if tags:
+        write_raw(tmp_path, DAY, "Tags", tags)
+    assert snapshot.backfill(spark, str(tmp_path), MANIFEST) == [
+        (DAY, "badges", "loaded", 3),
+        (DAY, "tags", "failed", None),
+        (DAY, "votes", "cancelled", None),
+    ]
+    assert scanned == {"Badges.xml"}
+
+
+def test_too_many_bad_lines_fail_a_table_before_a_later_missing_file_does(spark, tmp_path):
+    write_raw(tmp_path, DAY, "Badges", export(*rows("x")))
+    outcomes = snapshot.backfill(spark, str(tmp_path), MANIFEST, IngestOptions(max_bad_lines=0))
+    assert [outcome.status for outcome in outcomes] == ["failed", "cancelled", "cancelled"]
+
+
+@pytest.mark.parametrize(
+    ("pieces", "complete"),
+    [
+        ({"0.txt": b""}, False),
+        ({"0.txt": b"<rows>\n</row"}, False),
+        ({"0.txt": b'<row Id="1" /></rows>\n'}, False),
+        ({"0.txt": b'<row Name="' + b"a" * 5000}, False),
+        ({"0.txt": b'<row Id="1" />\n</rows>' + b"\n" * 5000}, True),
+        ({"0.txt": '<row Id="1" />\n</räume >\r\n\ufeff\n'.encode()}, True),
+        ({"9.txt": b'<row Id="1" />', "10.txt": b"</rows>", "11.txt": b""}, True),
+        ({"0.txt": b'<row Id="1" />', "a/1.txt": b"</rows>"}, True),
+        ({"0.txt.gz": gzip.compress(b'<row Id="1" />\n' * 500 + b"</rows>", mtime=ord("="))}, True),
+    ],
+)
+def test_odd_endings_are_judged_by_the_last_line_that_is_not_blank(spark, tmp_path, pieces, complete):
+    for name, content in pieces.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert raw_files.is_complete(spark, str(tmp_path)) == complete
+
+
 def test_a_quarantine_table_is_divided_by_file_and_replaced_by_a_rerun(spark, tmp_path):
     write_raw(tmp_path, DAY, "Badges", export(*rows(1, "x")))
     for _ in range(2):

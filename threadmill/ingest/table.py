@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 # Sees a table's typed rows on their way to storage, and may make the write fail.
 Check = Callable[[TableSpec, DataFrame], DataFrame]
 
+_Export = tuple[DataFrame, DataFrame | None]
+
 # The size of the bitmaps that Spark aggregates.
 _BITMAP_BITS = 32_768
 
@@ -78,28 +80,49 @@ def ingest_tables(
 ) -> Iterator[Receipt]:
     """Stage tables side by side, and publish them in order up to the first that fails.
 
+    Files are checked first, so no table is staged that a missing or cut-off file before it would cancel.
     ``documents`` spares reading files in free layout again if the caller has done so.
     """
 
-    def stage(spec: TableSpec) -> Receipt:
+    def open_export(spec: TableSpec) -> _Export:
+        return _open_export(spark, spec, layout.raw_file(root, run_date, spec.source_name), options, documents)
+
+    def stage(opened: tuple[TableSpec, _Export]) -> Receipt:
+        spec, (lines, rejected) = opened
         path = layout.raw_file(root, run_date, spec.source_name)
-        lines, rejected = _open_export(spark, spec, path, options, documents)
         row_count, bad_lines = _stage(staging, spec, lines, rejected, options, check)
         if options.max_bad_lines is not None and bad_lines > options.max_bad_lines:
             raise IngestError(f"{path} has {bad_lines} bad lines, over {options.max_bad_lines}")
         log.info("%s: %d rows loaded, %d lines quarantined", path, row_count, bad_lines)
         return Receipt(spec.table_name, row_count, bad_lines, attempt)
 
-    with Staging(spark, root, run_date) as staging, as_they_finish(spark, stage, specs) as receipts:
+    exports, failure = _until_failure(spark, open_export, specs)
+    with Staging(spark, root, run_date) as staging, as_they_finish(spark, stage, zip(specs, exports)) as receipts:
         for spec, receipt in zip(specs, receipts):
             quarantine = layout.quarantine_partition(root, run_date, spec.source_name)
             staging.publish(receipt, spec.declared_schema, quarantine)
             yield receipt
+    if failure is not None:
+        raise failure
+
+
+def _until_failure(
+    spark: SparkSession, open_export: Callable[[TableSpec], _Export], specs: Manifest
+) -> tuple[list[_Export], Exception | None]:
+    """The exports before the first that cannot be opened, and its error, which is due once they are published."""
+    exports = []
+    with as_they_finish(spark, open_export, specs) as opened:
+        try:
+            for export in opened:
+                exports.append(export)
+        except Exception as failure:
+            return exports, failure
+    return exports, None
 
 
 def _open_export(
     spark: SparkSession, spec: TableSpec, path: str, options: IngestOptions, documents: Documents | None
-) -> tuple[DataFrame, DataFrame | None]:
+) -> _Export:
     """The lines to be judged, and those of rejected documents if there are any."""
     if not filesystem.exists(spark, path):
         raise IngestError(f"{path} is missing")

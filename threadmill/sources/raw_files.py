@@ -21,6 +21,11 @@ LINE_ID_TYPE = "struct<piece_name_length: int, piece: string, block_start: bigin
 
 _TAIL_BYTES = 4096
 _ENDS_WITH_ROOT_TAG = re.compile(rb"\n[ \t\r]*</(?!row>)[A-Za-z_][\w.-]*>[ \t\r\n]*\Z")
+# Neither a blank line nor a closing tag holds any of this.
+_OTHER_MARKUP = re.compile(rb"""<(?!/)|["'=&]""")
+
+# Spark chooses a decompressor by a file's suffix, and none for these.
+_PLAIN_SUFFIXES = (layout.RAW_SUFFIX, ".txt")
 
 
 def read_lines(spark: SparkSession, path: str, separator: str = "\n", name_by: str = "file_name") -> DataFrame:
@@ -99,17 +104,24 @@ def count_and_check_end(lines: DataFrame, file: Sequence[str] = (), **counters:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether an export is there and its last non-blank line is a closing root tag.
 
-    The last bytes of a healthy file settle this at once. Only a file that looks cut off, or is
-    compressed, is scanned.
+    The last bytes settle this at once for a healthy file, and for one that breaks off among its rows.
+    Only a file that is compressed, or whose end leaves doubt, is scanned.
     """
     if not filesystem.exists(spark, path):
         return False
-    last_piece = path
+    pieces = [path]
     if filesystem.is_folder(spark, path):
-        pieces = [name for name in filesystem.list_names(spark, path) if not name.startswith(("_", "."))]
+        pieces = [f"{path}/{name}" for name in filesystem.list_names(spark, path) if not name.startswith(("_", "."))]
         if not pieces:
             return False
-        last_piece = f"{path}/{max(pieces, key=lambda name: (len(name), name))}"
-    if _ENDS_WITH_ROOT_TAG.search(filesystem.read_tail(spark, last_piece, _TAIL_BYTES)):
+    tail = filesystem.read_tail(spark, max(pieces, key=lambda piece: (len(piece), piece)), _TAIL_BYTES)
+    if _ENDS_WITH_ROOT_TAG.search(tail):
         return True
+    last_line = tail.rstrip(b" \t\r\n").rpartition(b"\n")[2]
+    if _OTHER_MARKUP.search(last_line) and all(_is_plain_file(spark, piece) for piece in pieces):
+        return False
     return count_and_check_end(read_lines(spark, path)).first().complete
+
+
+def _is_plain_file(spark: SparkSession, path: str) -> bool:
+    return path.endswith(_PLAIN_SUFFIXES) and not filesystem.is_folder(spark, path)
