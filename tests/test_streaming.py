@@ -16,6 +16,7 @@ from tests.samples import answer, question
 from threadmill.ingest.sql import FILE_COUNTS
 from threadmill.session import session_settings
 from threadmill.sources.manifest import FORUM_TABLES
+from threadmill.sources.tables import small_table
 from threadmill.streaming import sql
 from threadmill.streaming.answers import PromptAnswers
 from threadmill.streaming.counts import DailyPostCounts, MonthlyTopTags, VoteTallies
@@ -87,6 +88,31 @@ def test_streamed_lines_become_typed_rows_or_are_quarantined(spark, tmp_path):
     assert ingest.read().isEmpty()
 
 
+def test_a_batch_of_lines_is_parsed_once_and_read_only_to_be_written(spark, tmp_path):
+    files = {(NOON.date(), name): samples.export('<row Id="1" />') for name in ("Tags", "Votes")}
+    query = deliver(StreamingIngest(spark, str(tmp_path)), samples.archive(files))
+    # One job for the lines set aside, and one for each table.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 3
+
+
+def test_batches_without_good_lines_or_with_nulls_and_repeats_lose_nothing(spark, tmp_path):
+    day, row = NOON.date(), '<row Id="1" />'
+    # The cut row is made-up damage.
+    batches = [
+        [],
+        [(1, day, "Polls", row), (2, day, None, row)],
+        [(3, day, "Tags", "<tags>"), (4, day, "Users", '<row Id="'), (5, day, "Users", None)],
+        [(6, day, "Votes", row), (6, day, "Votes", row), (None, day, "Votes", "<row />"), (7, None, "Badges", row)],
+    ]
+    ingest = StreamingIngest(spark, str(tmp_path))
+    for lines in batches:
+        deliver(ingest, small_table(spark, lines, ingest.feed_schema.toDDL()).toArrow())
+    assert_same_rows(
+        ingest.read(),
+        [(day, "tags", 0, 0, 0), (day, "users", 0, 0, 2), (day, "votes", 3, 1, 0), (None, "badges", 1, 1, 0)],
+    )
+
+
 def test_a_late_comment_joins_two_sessions(spark, tmp_path):
     def at(minutes: float) -> datetime:
         return NOON + timedelta(minutes=minutes)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill.functions.values import literal
 from threadmill.ingest import parsing
-from threadmill.operators.frames import persisted, union_all, union_labelled
+from threadmill.operators.frames import observed, persisted, union_all, union_labelled
 from threadmill.session import run_concurrently
 from threadmill.sources import filesystem
 from threadmill.sources.line_archive import LINE_SCHEMA, of_sources
@@ -51,14 +51,17 @@ class StreamingIngest(LiveTable):
                         put_in_place(self.spark, f"{staged}/{name}", f"{path}/{name}/batch_id={batch_id}")
 
         with persisted(self._classify(batch)) as lines:
-            good = lines.where(parsing.is_good())
-            present = {row.source_name for row in good.select("source_name").distinct().collect()}
+            # The pass that sets lines aside also notes which tables get rows.
+            good_source = F.when(parsing.is_good(), F.col("source_name"))
+            noted, seen = observed(lines.drop("attributes"), sources=F.collect_set(good_source))
+            append((self._set_aside_path, noted.where(~parsing.is_good())))
+
+            good, present = lines.where(parsing.is_good()), seen.get["sources"]
             outputs = {
                 self._path_of(spec): of_sources(good, [spec]).selectExpr(*parsing.table_columns(spec), "run_date")
                 for spec in self.manifest
                 if spec.source_name in present
             }
-            outputs[self._set_aside_path] = lines.where(~parsing.is_good()).drop("attributes")
             run_concurrently(lines.sparkSession, append, outputs.items())
 
     def table(self, spec: TableSpec, last_batch: int | None = None) -> DataFrame:
